@@ -16,7 +16,7 @@ def run_definition(name: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return database.execute(sql_definition(name)).to_arrow_table()
+        return database.sql(sql_definition(name)).to_arrow_table()
 
 
 def assert_same_rows(

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.hashing import hash_is_among
+
 HOT_KEY_ROWS_SETTING = "spark.wardlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -72,7 +74,7 @@ def lookup(
         hot = HotKeys() if _is_small(entries) else find_hot_keys(facts, on)
     if not hot.hashes:
         return facts.join(entries, list(on), how)
-    spread = F.when(F.xxhash64(*on).isin(*hot.hashes), hot.spread).otherwise(1)
+    spread = F.when(hash_is_among(on, hot.hashes), hot.spread).otherwise(1)
     salted = facts.withColumn(_SALT, F.spark_partition_id() % spread)
     repeated = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)

@@ -47,6 +47,9 @@ RECORD_COLUMNS = tuple(field.name for field in FIELDS)
 PATIENT_KEY = "patient_key"
 NORMALIZED_NAME = "normalized_name"
 
+# The normalized names that front desks enter when they do not know who a patient is.
+PLACEHOLDER_NAMES = ("", "unknown patient")
+
 PATIENTS = Dimension(key=PATIENT_KEY, attributes=RECORD_COLUMNS)
 
 
