@@ -12,11 +12,17 @@ some of these replaced:
 import re
 from pathlib import Path
 
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _USE = re.compile(r"(\w+)(?:\((.*?)\))?(?: as (\w+))?")
 _REPLACEMENT = re.compile(r"(\w+) = (\w+)")
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions: those of queries and of the steps that they share."""
+    return set(_FILES)
+
+
 def sql_definition(name: str) -> str:
     """Return the definition `name` as one statement, with all that it uses in a WITH clause."""
     return _statement(_selects(name), name)
@@ -29,10 +35,7 @@ def _statement(selects: dict[str, str], name: str) -> str:
 
 def _selects(name: str) -> dict[str, str]:
     """The definition and those it uses, each after the ones that it reads."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL definition is named {name}")
-    text = path.read_text(encoding="utf-8").strip()
+    text = _FILES[name].read_text(encoding="utf-8").strip()
     selects: dict[str, str] = {}
     for used, replacements, alias in _USE.findall(", ".join(_USES.findall(text))):
         inputs = {}

@@ -11,7 +11,8 @@ from wardlake.lake import CURRENT_PART, Lake
 from wardlake.operators import scd2
 from wardlake.operators.joins import lookup
 from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action
-from wardlake.schema import PATIENT_KEY, PATIENTS
+from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS
+from wardlake.session import run_together
 from wardlake.silver.jobs import keyed_admissions, renumber_patients
 from wardlake.sources.scratch import materialize_measured
 
@@ -32,6 +33,15 @@ class MergeResult:
         return lookup(self.current_before, keys, [PATIENT_KEY], "left_semi")
 
 
+def adopt(lake: Lake, history: DataFrame, registry: DataFrame) -> None:
+    """Store a patient table and key registry that were kept elsewhere as the lake's own."""
+    run_together(
+        lake.spark,
+        lambda: lake.patient_scd.overwrite(history.select(*PATIENTS.columns)),
+        lambda: lake.patient_registry.overwrite(registry.select(NORMALIZED_NAME, PATIENT_KEY)),
+    )
+
+
 def load_latest(lake: Lake) -> int:
     """Number all patients afresh and replace the table with each one's latest clean admission."""
     patients = renumber_patients(lake)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.gold.marts import MARTS
 from wardlake.history.inputs import patient_changes, patient_history
+from wardlake.history.jobs import adopt
 from wardlake.lake import Lake
 from wardlake.plans import runs
 from wardlake.plans.run_log import RunLog, RunStopped
-from wardlake.session import run_together
 from wardlake.silver.inputs import raw_admissions
 from wardlake.sources.csv_files import unpack_lines
 from wardlake.sources.inputs import read_input
@@ -35,11 +35,7 @@ def silver_load_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the raw admissions into the standing patient table, republish, and return the table."""
     lake = Lake.temporary(spark)
-    run_together(
-        spark,
-        lambda: lake.patient_scd.overwrite(patient_history(spark, data_dir)),
-        lambda: lake.patient_registry.overwrite(read_input(spark, data_dir, "patient_registry")),
-    )
+    adopt(lake, patient_history(spark, data_dir), read_input(spark, data_dir, "patient_registry"))
     runs.incremental_load(lake, raw_admissions(spark, data_dir))
     return lake.patient_scd.read()
 
