@@ -1,7 +1,9 @@
 """Every query that has a SQL definition returns what that definition returns in DuckDB."""
 
+import math
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows, run_definition
@@ -34,7 +36,7 @@ def results(request) -> dict[tuple[str, str], Future]:
     cases = [
         (item.callspec.params["name"], item.callspec.params["setting"])
         for item in request.session.items
-        if item.function is test_query_matches_its_definition
+        if item.module is request.module
     ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
@@ -50,3 +52,12 @@ def test_query_matches_its_definition(request, results, name, setting):
     expected = run_definition(name, request.getfixturevalue(SETTINGS[setting][1]))
     assert_same_rows(results[name, setting].result(), expected, 1e-9 if name in INEXACT else 0.0)
     assert expected.num_rows or setting == "empty"
+
+
+@pytest.mark.parametrize("setting", ["awkward", "empty"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - defined_names()))
+def test_an_estimate_stays_finite_on_odd_input(results, name, setting):
+    result = results[name, setting].result()
+    doubles = [column for column in result.columns if pa.types.is_floating(column.type)]
+    assert all(math.isfinite(x) for column in doubles for x in column.drop_null().to_pylist())
+    assert result.num_rows or setting == "empty"

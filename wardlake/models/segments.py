@@ -49,7 +49,11 @@ def patient_segments(admissions: DataFrame, segments: int = 5) -> DataFrame:
         return F.lit(0.0) if is_constant else (F.expr(_COORDINATES[name]) - mean) / deviation
 
     points = patients.withColumns({name: standardized(name) for name in _COORDINATES})
-    centers = _best_clustering(_weighted_cells(points), segments).clusterCenters()
+    cells, cell_count = _weighted_cells(points)
+    if cell_count <= segments:
+        centers = [cell.features for cell in cells.take(segments)]
+    else:
+        centers = _best_clustering(cells, segments).clusterCenters()
     distances = [
         " + ".join(f"pow({name} - {place}D, 2)" for name, place in zip(_COORDINATES, center))
         for center in centers
@@ -58,8 +62,8 @@ def patient_segments(admissions: DataFrame, segments: int = 5) -> DataFrame:
     return points.selectExpr(*patients.columns, f"array_min(array({choices})).col2 AS segment")
 
 
-def _weighted_cells(points: DataFrame) -> DataFrame:
-    """The mean and the number of the points in each cell of a grid.
+def _weighted_cells(points: DataFrame) -> tuple[DataFrame, int]:
+    """The mean and the number of the points in each cell of a grid, and the number of cells.
 
     Every patient counts, but k-means iterates over some thousand cells instead of all patients.
     Where the coarse grid has too few cells to stand for the points, a very fine one is used.
@@ -71,7 +75,7 @@ def _weighted_cells(points: DataFrame) -> DataFrame:
         cells, found = materialize_measured(cells.orderBy("cell"), cells=F.count("*"))
         if found["cells"] >= _ENOUGH_CELLS:
             break
-    return cells
+    return cells, found["cells"]
 
 
 def _best_clustering(cells: DataFrame, segments: int) -> KMeansModel:

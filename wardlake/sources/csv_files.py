@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 _LOSSLESS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -80,7 +81,7 @@ def write_lossless(rows: DataFrame, folder: str) -> None:
 
     Values may hold line breaks, so a file cannot be split for reading. Files are kept short instead.
     """
-    rows.write.options(**_LOSSLESS, quoteAll="true", maxRecordsPerFile=LINES_PER_FILE).csv(folder)
+    rows.write.options(**_LOSSLESS, maxRecordsPerFile=LINES_PER_FILE).csv(folder)
 
 
 def read_lossless(spark: SparkSession, folder: str) -> DataFrame:
