@@ -1,50 +1,70 @@
 """The jobs that publish the marts, check them, and keep one up to date through merges."""
 
 import logging
-from collections.abc import Iterable
-from functools import partial, reduce
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.gold import totals
-from wardlake.gold.marts import MARTS
+from wardlake.gold import marts, totals
+from wardlake.gold.marts import MART_NAMES, PATIENT_SUMMARY, GroupedMart
 from wardlake.gold.restatements import mart_changes
 from wardlake.history.jobs import merge_changes
 from wardlake.lake import CURRENT_PART, Lake
 from wardlake.operators import scd2
+from wardlake.operators.rows import count_rows
 from wardlake.schema import ValidationError
 from wardlake.session import run_together
+from wardlake.sources.scratch import materialize
 from wardlake.sources.table import Progress
 
 log = logging.getLogger(__name__)
 
 
-def publish_mart(lake: Lake, name: str, current: DataFrame) -> int:
-    """Replace one stored mart with that of the given current rows; count its rows."""
-    return lake.mart(name).overwrite(MARTS[name](current))
-
-
 def publish_marts(lake: Lake, history: DataFrame | None = None) -> dict[str, int]:
     """Replace and validate all marts, from `history` or else the lake's own patient table."""
     history = lake.patient_scd.read() if history is None else history
-    current = scd2.current_versions(history)
-    run_together(lake.spark, *[partial(publish_mart, lake, name, current) for name in MARTS])
+    store_marts(lake, scd2.current_versions(history))
     return validate_marts(lake, history)
 
 
-def mart_counts(lake: Lake) -> DataFrame:
-    """One row per stored mart with its `records` and the `patients` that these stand for."""
+def store_marts(
+    lake: Lake,
+    current: DataFrame,
+    names: Collection[str] = MART_NAMES,
+    on_stored: Callable[[str], None] | None = None,
+) -> None:
+    """Replace the named marts with those of the given current rows, side by side.
+
+    Each family of marts is rolled up from one set of totals, so the patient table is scanned three
+    times for all seven. `on_stored` is told the name of each mart as soon as it is committed.
+    """
+
+    def store(name: str, rows: DataFrame) -> None:
+        lake.mart(name).overwrite(rows)
+        if on_stored:
+            on_stored(name)
 
-    def count(name: str) -> DataFrame:
-        mart = lake.mart(name).read()
-        return mart.selectExpr(
-            f"'{name}' AS mart",
-            "count(*) AS records",
-            f"coalesce(sum({_patients_per_row(mart.columns)}), 0) AS patients",
-        )
+    def roll_up(mart: GroupedMart, shared: DataFrame) -> None:
+        store(mart.name, mart.from_totals(totals.add_up(shared, [mart.key])))
 
-    return reduce(DataFrame.unionByName, map(count, MARTS))
+    def store_family(family: Sequence[GroupedMart]) -> None:
+        shared = materialize(marts.grouped_totals(current, *sorted({mart.key for mart in family})))
+        run_together(lake.spark, *[partial(roll_up, mart, shared) for mart in family])
+
+    families = [[mart for mart in family if mart.name in names] for family in marts.FAMILIES]
+    actions = [partial(store_family, family) for family in families if family]
+    if PATIENT_SUMMARY in names:
+        actions.append(partial(store, PATIENT_SUMMARY, marts.patient_summary(current)))
+    run_together(lake.spark, *actions)
+
+
+def mart_counts(lake: Lake) -> DataFrame:
+    """One row per stored mart with its `records` and the `patients` that these stand for."""
+    stored = {name: lake.mart(name).read() for name in MART_NAMES}
+    patients_per_row = {mart.name: mart.count for mart in marts.GROUPED_MARTS}
+    return count_rows(stored, patients_per_row).toDF("mart", "records", "patients")
 
 
 def validate_marts(lake: Lake, history: DataFrame) -> dict[str, int]:
@@ -55,7 +75,7 @@ def validate_marts(lake: Lake, history: DataFrame) -> dict[str, int]:
     (versions, current), counts = run_together(
         lake.spark,
         history.agg(F.count("*"), F.count_if(scd2.CURRENT)).first,
-        mart_counts(lake).collect,
+        lambda: mart_counts(lake).collect(),
     )
     if wrong := {row.mart: row.patients for row in counts if row.patients != current}:
         raise ValidationError(f"{current} patient rows are current, but marts count {wrong}")
@@ -85,7 +105,3 @@ def merge_and_refresh(lake: Lake, changes: DataFrame) -> DataFrame:
         new = totals.adjusted(old, "hospital", joining=merged.opened, leaving=merged.closed())
         mart.overwrite(totals.with_figures(new), in_step())
     return mart_changes(old, mart.read(), "hospital")
-
-
-def _patients_per_row(columns: Iterable[str]) -> str:
-    return next((name for name in columns if name in ("total_patients", "total_admissions")), "1")

@@ -1,77 +1,84 @@
-"""The seven marts. Each takes the current rows of the patient table.
+"""The seven marts, all built from the current rows of the patient table.
 
 They describe patients by their current record, not admissions: someone admitted three times counts
 once, at the hospital and in the month of the last stay. A null is a group like any other.
 """
 
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.months import month_label
-from wardlake.gold.totals import BILLING_FIGURES, FIGURES, totals_by, with_figures
+from wardlake.gold import totals
 from wardlake.operators.ranking import dense_rank_by_count
 from wardlake.schema import PATIENT_KEY, RECORD_COLUMNS
 
+PATIENT_SUMMARY = "patient_summary"
+
+_BILLING = ("total_billing", "average_billing")
+
 
 def patient_summary(current: DataFrame) -> DataFrame:
     """Each patient's current record, without the doctor."""
     return current.select(PATIENT_KEY, *RECORD_COLUMNS).drop("doctor")
 
 
-def hospital_analytics(current: DataFrame) -> DataFrame:
-    """Patients, mean age and billing per hospital."""
-    return _largest_first(current, "hospital", FIGURES)
-
-
-def condition_analytics(current: DataFrame) -> DataFrame:
-    """Patients, mean age and billing per medical condition."""
-    return _largest_first(current, "medical_condition", FIGURES)
-
-
-def insurance_analytics(current: DataFrame) -> DataFrame:
-    """Patients and billing per insurer."""
-    return _largest_first(current, "insurance_provider", BILLING_FIGURES)
-
-
-def admission_type(current: DataFrame) -> DataFrame:
-    """Patients and billing per type of admission."""
-    return _largest_first(current, "admission_type", BILLING_FIGURES)
-
-
-def monthly_admission(current: DataFrame) -> DataFrame:
-    """Current records and their billing per month of admission, in calendar order."""
-    months = totals_by(current, month_label("admission_date").alias("admission_month"))
-    return (
-        with_figures(months)
-        .select("admission_month", *BILLING_FIGURES)
-        .withColumnRenamed("total_patients", "total_admissions")
-        .orderBy("admission_month")
-    )
-
-
-def hospital_ranking(current: DataFrame) -> DataFrame:
-    """All hospitals by their number of patients. Equal numbers share a rank and none is skipped."""
-    ranked = dense_rank_by_count(totals_by(current, "hospital"), "total_patients", "hospital_rank")
-    return (
-        with_figures(ranked)
-        .select("hospital_rank", "hospital", *BILLING_FIGURES, "average_age")
-        .orderBy("hospital_rank", "hospital")
-    )
-
-
-def _largest_first(current: DataFrame, key: str, figures: Sequence[str]) -> DataFrame:
-    groups = with_figures(totals_by(current, key)).select(key, *figures)
-    return groups.orderBy(F.desc("total_patients"), key)
-
-
-MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "patient_summary": patient_summary,
-    "hospital_analytics": hospital_analytics,
-    "condition_analytics": condition_analytics,
-    "insurance_analytics": insurance_analytics,
-    "monthly_admission": monthly_admission,
-    "admission_type": admission_type,
-    "hospital_ranking": hospital_ranking,
-}
+def grouped_totals(current: DataFrame, *keys: str) -> DataFrame:
+    """The totals of the current rows per combination of record columns and `admission_month`."""
+    dated = current.withColumn("admission_month", month_label("admission_date"))
+    return totals.totals_by(dated, *keys)
+
+
+@dataclass(frozen=True)
+class GroupedMart:
+    """A mart with one row per value of `key`: its `count` of patients, then its `figures`.
+
+    If `rank` names a column, that comes first. Equal counts share a rank and none is skipped.
+    """
+
+    name: str
+    key: str
+    figures: tuple[str, ...]
+    count: str = "total_patients"
+    rank: str | None = None
+    largest_first: bool = True
+
+    def of(self, current: DataFrame) -> DataFrame:
+        """The mart of the given current rows, in its order."""
+        return self.in_order(self.from_totals(grouped_totals(current, self.key)))
+
+    def from_totals(self, groups: DataFrame) -> DataFrame:
+        """The mart's rows, given the totals per `key`."""
+        columns = [self.key, F.col("total_patients").alias(self.count), *self.figures]
+        if self.rank:
+            groups = dense_rank_by_count(groups, "total_patients", self.rank)
+            columns.insert(0, self.rank)
+        return totals.with_figures(groups).select(*columns)
+
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """Sort the mart's rows for a reader. A stored table keeps no order."""
+        first = [F.desc(self.count)] if self.largest_first else []
+        return rows.orderBy(*first, self.key)
+
+
+HOSPITAL_ANALYTICS = GroupedMart("hospital_analytics", "hospital", ("average_age", *_BILLING))
+HOSPITAL_RANKING = GroupedMart(
+    "hospital_ranking", "hospital", (*_BILLING, "average_age"), rank="hospital_rank"
+)
+CONDITION_ANALYTICS = GroupedMart(
+    "condition_analytics", "medical_condition", ("average_age", *_BILLING)
+)
+INSURANCE_ANALYTICS = GroupedMart("insurance_analytics", "insurance_provider", _BILLING)
+ADMISSION_TYPE = GroupedMart("admission_type", "admission_type", _BILLING)
+MONTHLY_ADMISSION = GroupedMart(
+    "monthly_admission", "admission_month", _BILLING, count="total_admissions", largest_first=False
+)
+
+# Marts that are published from one scan. The keys of a family have few combinations between them.
+FAMILIES = (
+    (HOSPITAL_ANALYTICS, HOSPITAL_RANKING),
+    (CONDITION_ANALYTICS, INSURANCE_ANALYTICS, MONTHLY_ADMISSION, ADMISSION_TYPE),
+)
+GROUPED_MARTS = tuple(mart for family in FAMILIES for mart in family)
+MART_NAMES = (PATIENT_SUMMARY, *[mart.name for mart in GROUPED_MARTS])

@@ -17,32 +17,32 @@ def gold_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_hospital_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients, their mean age and their billing per hospital."""
-    return marts.hospital_analytics(_current(spark, data_dir))
+    return marts.HOSPITAL_ANALYTICS.of(_current(spark, data_dir))
 
 
 def gold_condition_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients, their mean age and their billing per medical condition."""
-    return marts.condition_analytics(_current(spark, data_dir))
+    return marts.CONDITION_ANALYTICS.of(_current(spark, data_dir))
 
 
 def gold_insurance_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients and their billing per insurer."""
-    return marts.insurance_analytics(_current(spark, data_dir))
+    return marts.INSURANCE_ANALYTICS.of(_current(spark, data_dir))
 
 
 def gold_monthly_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients and their billing per month of admission."""
-    return marts.monthly_admission(_current(spark, data_dir))
+    return marts.MONTHLY_ADMISSION.of(_current(spark, data_dir))
 
 
 def gold_admission_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients and their billing per type of admission."""
-    return marts.admission_type(_current(spark, data_dir))
+    return marts.ADMISSION_TYPE.of(_current(spark, data_dir))
 
 
 def gold_hospital_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hospitals ranked by their number of current patients."""
-    return marts.hospital_ranking(_current(spark, data_dir))
+    return marts.HOSPITAL_RANKING.of(_current(spark, data_dir))
 
 
 def gold_publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def gold_publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed and return the hospital mart rows that it inserts, updates or deletes."""
+    """Merge the change feed; return the hospital mart rows that it inserts, updates or deletes."""
     lake = lake_with_history(spark, data_dir)
     return jobs.merge_and_refresh(lake, patient_changes(spark, data_dir))
 

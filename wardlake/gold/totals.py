@@ -1,7 +1,8 @@
 """The additive totals behind every mart, and the rounded figures that follow from them.
 
 Totals are counts and exact decimal sums. Those of two sets of rows can be added or subtracted
-without error, which is what lets a mart follow a merge or a stream without being rebuilt.
+without error. That lets several marts share one scan, and lets a mart follow a merge or a stream
+without being rebuilt.
 """
 
 from collections.abc import Sequence

@@ -1,7 +1,8 @@
 """The jobs that write the stored patient table. Each changes it in one all-or-nothing step."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from wardlake.history.changes import decide_export
 from wardlake.lake import CURRENT_PART, Lake
 from wardlake.operators import scd2
 from wardlake.operators.joins import lookup
-from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action
-from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS
+from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action, Dimension
+from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, VERSION_SCHEMA
 from wardlake.session import run_together
+from wardlake.silver.cleaning import with_normalized_name
 from wardlake.silver.jobs import keyed_admissions, renumber_patients
 from wardlake.sources.scratch import materialize_measured
 
@@ -44,20 +46,12 @@ def adopt(lake: Lake, history: DataFrame, registry: DataFrame) -> None:
 
 def load_latest(lake: Lake) -> int:
     """Number all patients afresh and replace the table with each one's latest clean admission."""
-    patients = renumber_patients(lake)
-    versions = scd2.initial_versions(keyed_admissions(lake), PATIENTS, "admission_date")
-    stored = lake.patient_scd.overwrite(versions)
-    log.info("loaded %d records for %d distinct keys", stored, patients)
-    return stored
+    return _load(lake, scd2.initial_versions)
 
 
 def load_full_history(lake: Lake) -> int:
     """Like `load_latest`, but with a version for every day on which a patient was admitted."""
-    patients = renumber_patients(lake)
-    versions = scd2.full_history(keyed_admissions(lake), PATIENTS, "admission_date")
-    stored = lake.patient_scd.overwrite(versions)
-    log.info("loaded %d records for %d distinct keys", stored, patients)
-    return stored
+    return _load(lake, scd2.full_history)
 
 
 def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
@@ -65,22 +59,18 @@ def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
 
     Each decision goes to the change ledger first, where `rejected_changes` finds those set aside.
     """
-    winners = scd2.winning_changes(changes, PATIENTS)
-    decided, actions = _store_decisions(
-        scd2.decide(lake.patient_scd.read(), winners, PATIENTS).unionByName(
-            scd2.unusable_changes(changes, PATIENTS)
-        )
-    )
+    usable = scd2.decide_feed(lake.patient_scd.read(), changes, PATIENTS)
+    unusable = scd2.unusable_changes(changes, PATIENTS)
+    decided, actions = _store_decisions(usable.unionByName(unusable))
     _add_to_ledger(lake, decided)
     return _apply_decisions(lake, decided, actions)
 
 
 def merge_export(lake: Lake) -> MergeResult:
     """Merge each registered patient's latest stored admission, if it is newer than the table."""
-    admissions = keyed_admissions(lake)
-    table = lake.patient_scd
-    table.create_if_missing(scd2.initial_versions(admissions, PATIENTS, "admission_date").schema)
-    return _apply_decisions(lake, *_store_decisions(decide_export(table.read(), admissions)))
+    lake.patient_scd.create_if_missing(VERSION_SCHEMA)
+    latest = decide_export(lake.patient_scd.read(), keyed_admissions(lake))
+    return _apply_decisions(lake, *_store_decisions(latest))
 
 
 def merge_changes_unguarded(lake: Lake, changes: DataFrame) -> None:
@@ -92,8 +82,12 @@ def merge_changes_unguarded(lake: Lake, changes: DataFrame) -> None:
 
 def backfill_changes(lake: Lake, changes: DataFrame) -> None:
     """Merge a feed with late changes at their true place; unusable ones go to the ledger."""
-    _add_to_ledger(lake, scd2.unusable_changes(changes, PATIENTS))
-    lake.patient_scd.overwrite(scd2.backfill(lake.patient_scd.read(), changes, PATIENTS))
+    table = lake.patient_scd
+    run_together(
+        lake.spark,
+        lambda: _add_to_ledger(lake, scd2.unusable_changes(changes, PATIENTS)),
+        lambda: table.overwrite(scd2.backfill(table.read(), changes, PATIENTS)),
+    )
 
 
 def repair(lake: Lake) -> int:
@@ -103,7 +97,22 @@ def repair(lake: Lake) -> int:
 
 def rejected_changes(lake: Lake) -> DataFrame:
     """The changes that merges have set aside, with the reason in `action`."""
-    return lake.change_ledger.read(Action.REJECTED)
+    return lake.change_ledger.read().where(F.col(ACTION).isin(*Action.REJECTED))
+
+
+def _load(lake: Lake, build: Callable[[DataFrame, Dimension, str], DataFrame]) -> int:
+    """Issue a key for every clean admission and store the versions that `build` makes of them.
+
+    Names and fresh keys correspond one to one, so versions are chosen by name and keyed afterwards.
+    The join then meets the few versions of a frequent name instead of all its admissions.
+    """
+    patients = renumber_patients(lake)
+    admissions = with_normalized_name(lake.silver_admissions.read())
+    versions = build(admissions, replace(PATIENTS, key=NORMALIZED_NAME), "admission_date")
+    keyed = versions.join(lake.patient_registry.read(), NORMALIZED_NAME, "left")
+    stored = lake.patient_scd.overwrite(keyed.select(*PATIENTS.columns))
+    log.info("loaded %d records for %d distinct keys", stored, patients)
+    return stored
 
 
 def _store_decisions(decided: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wardlake.schema import PATIENT_KEY
+from wardlake.sources.keyed_table import KeyedTable
 from wardlake.sources.location import Location
 from wardlake.sources.scratch import scratch_folder
 from wardlake.sources.table import Table
 
 CURRENT_PART = "current"
 
+# Partition labels. A redelivered message is an exact copy, so it falls on the same day.
+_DAY_RECEIVED = "unix_seconds(received_at) div 86400"
+_MONTH_ADMITTED = "date_format(admission_date, 'yyyy-MM')"
+_CURRENT_OR_CLOSED = f"if(is_current, '{CURRENT_PART}', 'closed')"
+
 
 class Lake:
     """The tables under one root folder. Jobs take a `Lake` and pass data to each other through it.
@@ -23,25 +30,48 @@ class Lake:
         self.root = Location(spark, root)
         bronze, silver = self.root / "bronze", self.root / "silver"
 
+        # Written by batch jobs.
         self.bronze_admissions = Table(bronze / "admissions")
         self.rejected_files = Table(bronze / "rejected_files")
-
         self.silver_admissions = Table(silver / "admissions")
         self.negative_billing = Table(silver / "negative_billing")
         self.quarantine = Table(silver / "quarantine")
         self.patient_registry = Table(silver / "patient_registry")
-        self.patient_scd = Table(
-            silver / "patient_scd", partition_by=f"if(is_current, '{CURRENT_PART}', 'closed')"
-        )
-        self.change_ledger = Table(silver / "change_ledger", partition_by="action")
-
+        self.patient_scd = Table(silver / "patient_scd", _CURRENT_OR_CLOSED)
+        self.change_ledger = Table(silver / "change_ledger")
         self.hospital_totals = self.mart("hospital_totals")
         self.patient_sketches = self.mart("patient_sketches")
 
+        # Written by streaming jobs.
+        self.messages = Table(bronze / "messages", _DAY_RECEIVED, gather=True)
+        self.seen_messages = Table(bronze / "seen_messages", _DAY_RECEIVED, gather=True)
+        self.rejected_messages = Table(silver / "rejected_messages", _DAY_RECEIVED, gather=True)
+        self.live_admissions = Table(silver / "live_admissions", _MONTH_ADMITTED, gather=True)
+        self.live_patients = KeyedTable(silver / "live_patients", PATIENT_KEY)
+        self.live_patient_scd = KeyedTable(silver / "live_patient_scd", PATIENT_KEY)
+        self.live_hospital_analytics = self.mart("live_hospital_analytics")
+        self.feed_health = self.mart("feed_health")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
         """An empty lake in shared scratch space that lasts until the application ends."""
         return cls(spark, str(scratch_folder(spark, "lake")))
 
     def mart(self, name: str) -> Table:
+        """The gold table of this name."""
         return Table(self.root / "gold" / name)
+
+    def tables(self) -> dict[str, Table | KeyedTable]:
+        """The tables that have been written, under the names that they have here."""
+        named = {
+            name: table
+            for name, table in vars(self).items()
+            if isinstance(table, Table | KeyedTable)
+        }
+        named |= {name: self.mart(name) for name in (self.root / "gold").names()}
+        return {name: table for name, table in named.items() if table.exists()}
+
+    def create_views(self) -> None:
+        """Make the latest version of each of the `tables` a temporary view for Spark SQL."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)

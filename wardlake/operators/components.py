@@ -10,36 +10,50 @@ from wardlake.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The `component` of every `node` at the `source` or `target` of an edge, named after one node.
+    """The `component` of each `node` that is the `source` or `target` of an edge.
 
-    Each pass merges every node into the neighbour with the smallest hash. That shrinks any graph,
-    also a long chain, by a constant factor on average, so passes are logarithmic in number and ever
-    cheaper (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named after one of its nodes. Each pass merges every node into the neighbour with
+    the smallest hash. That shrinks any graph, also a long chain, by a constant factor on average,
+    so passes are logarithmic in number and ever cheaper (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     edges = materialize(edges.selectExpr(both_ways))
     merges = []
     for seed in count():
-        ends = ", ".join(f"struct(xxhash64({end}, {seed}), {end} AS id)" for end in edges.columns)
-        merged = edges.groupBy(F.expr("source AS node")).agg(
-            F.expr(f"min(least({ends})).id AS component")
-        )
-        merges.append(merged)
-        hubs = find_hot_keys(edges, ["source"])
-        contracted = _relabel(_relabel(edges, "source", merged, hubs), "target", merged, hubs)
-        edges, left = materialize_measured(
-            contracted.where("source <> target").distinct(), edges=F.count("*")
-        )
+        merges.append(_merge_into_neighbours(edges, seed))
+        edges, left = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
         if not left["edges"]:
             break
+
     components = merges.pop()
     for merged in reversed(merges):
-        components = _relabel(merged, "component", components)
+        components = materialize(_relabel(merged, "component", components))
     return components
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Replace the nodes in `column` by their component in `labels`, if they have one there."""
-    labels = labels.selectExpr(f"node AS {column}", "component AS label")
+def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the smallest hash among itself and its neighbours."""
+    source, target = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
+        for end in ("source", "target")
+    )
+    smallest = F.min(F.least(source, target))["node"]
+    return edges.groupBy(F.col("source").alias("node")).agg(smallest.alias("component"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The edges that remain between merged nodes. Edges run both ways, so both ends share hubs."""
+    hubs = find_hot_keys(edges, ["source"])
+    for end in ("source", "target"):
+        edges = _relabel(edges, end, merged, hubs)
+    return edges.where("source <> target").distinct()
+
+
+def _relabel(
+    rows: DataFrame, column: str, components: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Replace the nodes in `column` by their component, if they have one."""
+    labels = components.selectExpr(f"node AS {column}", "component AS label")
     labelled = lookup(rows, labels, [column], "left", hot)
     return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too frequent for one task, and over how many to spread each."""
+    """The hashes of keys that are too frequent for one task, and over how many to spread each."""
 
     hashes: tuple[int, ...] = ()
     spread: int = 1
@@ -80,6 +80,18 @@ def lookup(
     return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key is not in `wanted`, if that can be done without a shuffle.
+
+    Put it before the aggregation of a large table that only `wanted` will be joined to. If there
+    are too many keys for Spark to broadcast, all rows come back.
+    """
+    keys = wanted.select(*on)
+    if _is_small(rows) or not _is_small(keys):
+        return rows
+    return rows.join(keys.distinct(), list(on), "left_semi").select(*rows.columns)
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within its broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,18 +1,18 @@
 """PageRank by joins and sums, with its state stored every few steps."""
 
 import math
-from itertools import count, product
+from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import find_hot_keys, lookup
+from wardlake.operators.joins import HotKeys, find_hot_keys, lookup
 from wardlake.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_PASS = 8
 _PASSES_REMEMBERED = 4
-_JUMP = -1
+_JUMP_STATE = -1
 
 
 def page_rank(
@@ -42,58 +42,72 @@ def _transitions(numbered: DataFrame, edges: DataFrame, damping: float, nodes: i
     and makes a step a single join and sum, with no total to be fetched in between. The walk lingers
     in that state half of the time, which keeps it from swinging back and forth.
     """
-    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
-    sources = numbered.join(totals, "node", "left").selectExpr("node AS source", "id", "total")
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    sources = numbered.selectExpr("node AS source", "id").join(totals, "source", "left")
     targets = numbered.selectExpr("node AS target", "id AS next")
-    along_edges = lookup(
-        lookup(edges, sources, ["source"]), targets, ["target"], hot=find_hot_keys(edges, ["target"])
-    ).selectExpr("id", "next", f"{damping}D * weight / total AS chance")
-    jumps = sources.selectExpr(
-        f"stack(2, id, {_JUMP}L, if(total IS NULL, 1, 1 - {damping}D), {_JUMP}L, id, 0.5D / {nodes})"
+    numbered_edges = lookup(
+        lookup(edges, sources, ["source"]),
+        targets,
+        ["target"],
+        hot=find_hot_keys(edges, ["target"]),
     )
-    lingering = numbered.sparkSession.range(_JUMP, _JUMP + 1, 1, 1).selectExpr("id", "id", "0.5D")
-    return along_edges.union(jumps).union(lingering)
+    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
+
+    jump = F.lit(_JUMP_STATE)
+    take_off = sources.select("id", jump, F.when(F.isnull("total"), 1.0).otherwise(1 - damping))
+    land = numbered.select(jump, "id", F.lit(0.5 / nodes))
+    linger = numbered.sparkSession.range(1, numPartitions=1).select(jump, jump, F.lit(0.5))
+    return numbered_edges.select("id", "next", chance).union(take_off).union(land).union(linger)
 
 
 def _steady_state(transitions: DataFrame, tolerance: float, most_passes: int) -> DataFrame:
     """The `score` of each `id` in the long run, scaled to add up to 1 without the jump state.
 
-    A few nodes that only point at each other would make plain iteration crawl. So each pass starts
-    from the blend of the last passes' results whose changes cancel best (Anderson acceleration).
+    A few nodes that only point at each other would make plain iteration crawl. So the state keeps
+    the `results` and `changes` of the last passes, newest first, and the next pass starts from the
+    blend of those results whose changes cancel best (Anderson acceleration).
     """
     hubs = find_hot_keys(transitions, ["id"])
-    state = transitions.where(f"id = {_JUMP}").selectExpr("next AS id", "chance AS start")
-    for number in count():
-        scores = state.selectExpr("id", "start AS score")
-        for _ in range(_STEPS_PER_PASS):
-            flows = lookup(transitions, scores, ["id"], hot=hubs)
-            scores = flows.groupBy(F.expr("next AS id")).agg(F.expr("sum(score * chance) AS score"))
-
-        passes = range(max(0, number + 1 - _PASSES_REMEMBERED), number + 1)
-        overlaps = {f"{i}_{j}": F.expr(f"sum(change_{i} * change_{j})") for i, j in product(passes, passes)}
+    state = transitions.where(F.col("id") == _JUMP_STATE).selectExpr(
+        "next AS id", "chance AS start", "array() AS results", "array() AS changes"
+    )
+    for number in range(1, most_passes + 1):
+        kept = min(number, _PASSES_REMEMBERED)
+        walked = _walk(state.selectExpr("id", "start AS score"), transitions, hubs)
         state, found = materialize_measured(
-            state.join(scores, "id").selectExpr(
+            state.join(walked, "id").selectExpr(
                 "id",
-                *[f"{kind}_{i}" for i in passes[:-1] for kind in ("result", "change")],
-                f"score AS result_{number}",
-                f"score - start AS change_{number}",
+                f"slice(concat(array(score), results), 1, {kept}) AS results",
+                f"slice(concat(array(score - start), changes), 1, {kept}) AS changes",
             ),
-            moved=F.expr(f"sum(abs(change_{number}))"),
-            on_nodes=F.expr(f"sum(if(id = {_JUMP}, 0, result_{number}))"),
-            **overlaps,
+            moved=F.expr("sum(abs(changes[0]))"),
+            on_nodes=F.expr(f"sum(if(id = {_JUMP_STATE}, 0, results[0]))"),
+            dot_products=_dot_products("changes", kept),
         )
         if found["moved"] < tolerance:
-            return state.selectExpr("id", f"result_{number} / {found['on_nodes']}D AS score")
-        if number == most_passes:
-            raise ArithmeticError(f"PageRank still moves by {found['moved']} after {number} passes")
-        weights = _blend(np.reshape([found[name] for name in overlaps], (len(passes), -1)))
-        blend = " + ".join(f"{weight}D * result_{i}" for i, weight in zip(passes, weights))
-        state = state.withColumn("start", F.expr(blend))
-
-
-def _blend(overlaps: np.ndarray) -> np.ndarray:
-    """The weights, adding up to 1, that make the shortest sum of vectors with these dot products."""
-    lengths = np.sqrt(np.diag(overlaps))
-    angles = overlaps / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+            return state.select("id", (F.col("results")[0] / found["on_nodes"]).alias("score"))
+        weights = _cancelling_weights(np.reshape(found["dot_products"], (kept, kept)))
+        blend = sum(F.col("results")[i] * weight for i, weight in enumerate(weights))
+        state = state.withColumn("start", blend)
+    raise ArithmeticError(f"PageRank has not converged after {most_passes} passes")
+
+
+def _walk(scores: DataFrame, transitions: DataFrame, hubs: HotKeys) -> DataFrame:
+    for _ in range(_STEPS_PER_PASS):
+        flows = lookup(transitions, scores, ["id"], hot=hubs)
+        scores = flows.groupBy(F.expr("next AS id")).agg(F.expr("sum(score * chance) AS score"))
+    return scores
+
+
+def _dot_products(vectors: str, count: int) -> Column:
+    """An aggregate: the dot products of the `count` vectors that an array column holds."""
+    pairs = product(range(count), repeat=2)
+    return F.array(*[F.expr(f"sum({vectors}[{i}] * {vectors}[{j}])") for i, j in pairs])
+
+
+def _cancelling_weights(dot_products: np.ndarray) -> list[float]:
+    """The weights, adding up to 1, that give the shortest sum of the vectors."""
+    lengths = np.sqrt(np.diag(dot_products))
+    angles = dot_products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
     weights = np.linalg.solve(angles, 1 / lengths) / lengths
-    return weights / weights.sum()
+    return (weights / weights.sum()).tolist()

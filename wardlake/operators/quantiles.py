@@ -4,7 +4,7 @@ Spark's `percentile` holds all distinct values of a group in one task. Here the
 over the cluster. The q-quantile of n sorted values lies at position 1 + q(n - 1), interpolated.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,29 +22,33 @@ def exact_quantiles(
     Equal values are counted together and cut into ranges of even size. The sizes of the ranges
     tell which of them hold a wanted position, and only those are sorted.
     """
-    values = rows.select(F.struct(*keys).alias("key"), F.col(value).alias("value")).dropna()
-    ranges = materialize(
-        values.groupBy("key", "value")
+    values = materialize(
+        rows.select(F.struct(*keys).alias("key"), F.col(value).alias("value"))
+        .dropna()
+        .groupBy("key", "value")
         .count()
         .repartitionByRange("key", "value")
         .withColumn("range", F.spark_partition_id())
     )
+    holds_a_position = _holds_a_position(fractions.values())
     group = Window.partitionBy("key")
-    holds_a_position = [
-        (F.col("before") < F.ceil(_position(q))) & (F.floor(_position(q)) <= F.expr("before + size"))
-        for q in fractions.values()
-    ]
-    wanted = (
-        ranges.groupBy("key", "range")
-        .agg(F.sum("count").alias("size"))
-        .withColumn("total", F.sum("size").over(group))
-        .withColumn("before", F.sum("size").over(group.orderBy("range")) - F.col("size"))
-        .where(reduce(or_, holds_a_position))
+    wanted_ranges = (
+        values.groupBy("key", "range")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("total", F.sum("count").over(group))
+        .withColumn("reached", F.sum("count").over(group.orderBy("range")))
+        .where(holds_a_position)
+        .selectExpr("key", "range", "total", "reached - count AS before")
+    )
+    within_range = (
+        Window.partitionBy("key", "range")
+        .orderBy("value")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    within_range = F.sum("count").over(Window.partitionBy("key", "range").orderBy("value"))
     return (
-        ranges.join(wanted, ["key", "range"])
-        .withColumn("reached", F.col("before") + within_range)
+        values.join(wanted_ranges, ["key", "range"])
+        .withColumn("reached", F.col("before") + F.sum("count").over(within_range))
+        .where(holds_a_position)
         .groupBy("key")
         .agg(*[histogram_quantile("value", q).alias(name) for name, q in fractions.items()])
         .select("key.*", *fractions)
@@ -66,5 +70,12 @@ def histogram_quantile(value: str, fraction: float) -> Column:
     return F.when(below == above, below).otherwise(below + weight * (above - below))
 
 
+def _holds_a_position(fractions: Collection[float]) -> Column:
+    """Whether the `count` values that end at position `reached` include one that is needed."""
+    first, last = F.expr("reached - count + 1"), F.col("reached")
+    positions = map(_position, fractions)
+    return reduce(or_, [(first <= F.ceil(at)) & (F.floor(at) <= last) for at in positions])
+
+
 def _position(fraction: float) -> Column:
     return F.expr(f"1 + {fraction}D * (total - 1)")

@@ -1,6 +1,5 @@
 """Numbering and ranking a whole table without sending it through one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.sources.scratch import materialize
 
-# `monotonically_increasing_id` keeps the row's index in these low bits and the partition above them.
+# `monotonically_increasing_id` has the row's index in these low bits and the partition above them.
 _INDEX_BITS = 33
 
 
@@ -22,10 +21,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _INDEX_BITS).cast("int")
+    index = F.col(name).bitwiseAND(2**_INDEX_BITS - 1)
+
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
-    return placed.withColumn(name, start + F.col(name).bitwiseAND(2**_INDEX_BITS - 1))
+    first_numbers = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
+    return placed.withColumn(name, F.get(first_numbers, partition) + index)
 
 
 def dense_rank_by_count(groups: DataFrame, count: str, name: str) -> DataFrame:

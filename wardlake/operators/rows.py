@@ -1,15 +1,36 @@
-"""Removing copies and choosing one row per group.
+"""Counting rows, removing copies and choosing one row per group.
 
 All of these are aggregations, so each task reduces its own rows before the shuffle and a group of
 any size reaches its final task as at most one row per upstream task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def count_rows(
+    tables: Mapping[str, DataFrame], weights: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per table, empty ones included, with its `name`, its `rows` and their `weight`.
+
+    `weights` names the column that holds the weight of a table's rows; other tables' rows weigh 1.
+    All tables are scanned in one stage.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    zeros = spark.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(tables))).alias("name"), F.expr("0L AS rows"), F.expr("0L AS weight")
+    )
+    entries = [
+        rows.select(F.lit(name), F.lit(1), (weights or {}).get(name, F.lit(1)))
+        for name, rows in tables.items()
+    ]
+    per_table = reduce(DataFrame.union, entries, zeros).groupBy("name")
+    return per_table.agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight"))
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct row, with `copies`. Null equals null and NaN equals NaN.
 

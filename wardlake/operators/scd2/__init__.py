@@ -16,10 +16,13 @@ from wardlake.operators.scd2.merges import (
     add_versions,
     backfill,
     decide,
+    decide_feed,
     explain_changes,
     merge,
     merge_unguarded,
+    rebuild_timelines,
     unusable_changes,
+    usable_changes,
     versions_to_add,
     winning_changes,
 )
@@ -48,6 +51,7 @@ __all__ = [
     "change_log",
     "current_versions",
     "decide",
+    "decide_feed",
     "explain_changes",
     "full_history",
     "initial_versions",
@@ -56,9 +60,11 @@ __all__ = [
     "merge",
     "merge_unguarded",
     "preferred_versions",
+    "rebuild_timelines",
     "repair",
     "snapshot",
     "unusable_changes",
+    "usable_changes",
     "validity_spans",
     "versions_to_add",
     "winning_changes",

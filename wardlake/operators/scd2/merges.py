@@ -11,7 +11,7 @@ A feed has the table's columns and a `change_id`. Rows with the same `change_id`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, narrow_to
 from wardlake.operators.rows import distinct_rows, first_per_group, highest
 from wardlake.operators.scd2.dimension import CHANGE_ID, CURRENT, END, START, Dimension
 from wardlake.operators.scd2.versions import chain_versions, current_versions, preference
@@ -33,6 +33,11 @@ class Action:
     APPLIED = (NEW_KEY, NEW_VERSION)
 
 
+def usable_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The changes that have a key and a start."""
+    return changes.where(_is_usable(dimension))
+
+
 def unusable_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct changes that lack a key or a start, in the shape that `decide` returns."""
     unusable = changes.where(~_is_usable(dimension)).select(*_change_columns(dimension))
@@ -41,7 +46,7 @@ def unusable_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
 
 def winning_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
     """The change with the highest `change_id` for each key and start."""
-    usable = changes.where(_is_usable(dimension)).select(*_change_columns(dimension))
+    usable = usable_changes(changes, dimension).select(*_change_columns(dimension))
     return first_per_group(usable, [dimension.key, START], highest(CHANGE_ID))
 
 
@@ -67,9 +72,15 @@ def decide(history: DataFrame, candidates: DataFrame, dimension: Dimension) -> D
     return compared.select(*candidates.columns, action.alias(ACTION))
 
 
+def decide_feed(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """`decide` on the winning changes. Of a small feed, only its own keys' history is shuffled."""
+    concerned = narrow_to(history, changes, [dimension.key])
+    return decide(concerned, winning_changes(changes, dimension), dimension)
+
+
 def explain_changes(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """What `merge` would do with each distinct `change_id`."""
-    decided = decide(history, winning_changes(changes, dimension), dimension)
+    decided = decide_feed(history, changes, dimension)
     passed_over = F.when(_is_usable(dimension), Action.SUPERSEDED).otherwise(Action.UNUSABLE)
     return (
         changes.select(CHANGE_ID, dimension.key, START)
@@ -103,7 +114,7 @@ def add_versions(history: DataFrame, added: DataFrame, dimension: Dimension) ->
 
 def merge(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """The table after a guarded merge. Merging the same feed again changes nothing."""
-    decided = decide(history, winning_changes(changes, dimension), dimension)
+    decided = decide_feed(history, changes, dimension)
     return add_versions(history, versions_to_add(decided, dimension), dimension)
 
 
@@ -115,7 +126,7 @@ def merge_unguarded(history: DataFrame, changes: DataFrame, dimension: Dimension
     if nothing changed or they then end before they start.
     """
     key = dimension.key
-    usable = changes.where(_is_usable(dimension)).select(CHANGE_ID, *dimension.columns)
+    usable = usable_changes(changes, dimension).select(CHANGE_ID, *dimension.columns)
     current_keys = current_versions(history).select(key).distinct().withColumn("_inserts", F.lit(1))
     inserted = (
         first_per_group(usable, [key], highest(CHANGE_ID))
@@ -126,23 +137,29 @@ def merge_unguarded(history: DataFrame, changes: DataFrame, dimension: Dimension
 
 
 def backfill(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """The table with every change at its place in time; keys without a change stay as they are.
+    """The table with every change at its place in time; keys without a change stay as they are."""
+    usable = usable_changes(changes, dimension)
+    changed_keys = usable.select(dimension.key).distinct()
+    touched = lookup(history, changed_keys, [dimension.key], "left_semi")
+    untouched = lookup(history, changed_keys, [dimension.key], "left_anti")
+    rebuilt = rebuild_timelines(touched, usable, dimension)
+    return untouched.unionByName(rebuilt).select(*history.columns)
+
+
+def rebuild_timelines(history: DataFrame, usable: DataFrame, dimension: Dimension) -> DataFrame:
+    """One gapless timeline for each key in `history` or among the `usable` changes.
 
     At one start the highest `change_id` wins, and any change wins over a row that came from none.
     If `history` has a `change_id` column it is kept and respected, so a feed gives the same table
     however it is cut into batches and in whatever order they arrive.
     """
-    key = dimension.key
-    usable = changes.where(_is_usable(dimension)).select(*dimension.columns, CHANGE_ID)
-    changed_keys = usable.select(key).distinct()
-    contenders = usable.unionByName(
-        lookup(history, changed_keys, [key], "left_semi"), allowMissingColumns=True
+    contenders = usable.select(*dimension.columns, CHANGE_ID).unionByName(
+        history, allowMissingColumns=True
     )
     winners = first_per_group(
-        contenders, [key, START], F.isnull(CHANGE_ID), highest(CHANGE_ID), *preference()
+        contenders, [dimension.key, START], F.isnull(CHANGE_ID), highest(CHANGE_ID), *preference()
     )
-    untouched = lookup(history, changed_keys, [key], "left_anti").select(*history.columns)
-    return untouched.unionByName(chain_versions(winners, dimension).select(*history.columns))
+    return chain_versions(winners, dimension).select(*history.columns)
 
 
 def _is_usable(dimension: Dimension) -> Column:

@@ -1,14 +1,14 @@
 """Named queries that run several layers over a data folder."""
 
 from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.gold.marts import MARTS
+from wardlake.gold.marts import HOSPITAL_RANKING, MART_NAMES
 from wardlake.history.inputs import patient_changes, patient_history
 from wardlake.history.jobs import adopt
 from wardlake.lake import Lake
+from wardlake.operators.rows import count_rows
 from wardlake.plans import runs
 from wardlake.plans.run_log import RunLog, RunStopped
 from wardlake.silver.inputs import raw_admissions
@@ -22,7 +22,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = str(lake.root / "landing")
     unpack_lines(read_input(spark, data_dir, "export_lines"), exports)
     runs.full_load(lake, exports)
-    return lake.mart("hospital_ranking").read().orderBy("hospital_rank", "hospital")
+    return HOSPITAL_RANKING.in_order(lake.mart(HOSPITAL_RANKING.name).read())
 
 
 def silver_load_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,6 @@ def medallion_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     silver_to_gold(RunLog(lake, first_attempt.run_id))
 
     tables = {"silver_admissions": lake.silver_admissions, "patient_scd": lake.patient_scd}
-    tables |= {name: lake.mart(name) for name in MARTS}
-    counts = [
-        table.read().selectExpr(f"'{name}' AS table_name", "count(*) AS records")
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    tables |= {name: lake.mart(name) for name in MART_NAMES}
+    counts = count_rows({name: table.read() for name, table in tables.items()})
+    return counts.selectExpr("name AS table_name", "rows AS records")

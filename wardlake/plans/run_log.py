@@ -9,6 +9,8 @@ from wardlake.lake import Lake
 
 log = logging.getLogger(__name__)
 
+_DONE = ".done"
+
 
 class RunStopped(Exception):
     """A run has reached the stage after which it was asked to stop."""
@@ -29,16 +31,23 @@ class RunLog:
 
     def finished(self) -> set[str]:
         """The names of the recorded stages."""
-        return {name.removesuffix(".done") for name in self._folder.names("*.done")}
+        return {name.removesuffix(_DONE) for name in self._folder.names(f"*{_DONE}")}
 
     def stage(self, name: str, job: Callable[..., object], *arguments: object) -> None:
         """Call `job(*arguments)` unless this run has already finished the stage `name`."""
-        record = self._folder / f"{name}.done"
-        if record.exists():
+        if name in self.finished():
             log.info("run %s: %s was finished before", self.run_id, name)
+            self._stop_if_asked(name)
         else:
             job(*arguments)
-            record.create_text(datetime.now(timezone.utc).isoformat())
-            log.info("run %s: finished %s", self.run_id, name)
+            self.record(name)
+
+    def record(self, name: str) -> None:
+        """Note that the stage `name` is finished."""
+        (self._folder / f"{name}{_DONE}").create_text(datetime.now(timezone.utc).isoformat())
+        log.info("run %s: finished %s", self.run_id, name)
+        self._stop_if_asked(name)
+
+    def _stop_if_asked(self, name: str) -> None:
         if name == self._stop_after:
             raise RunStopped(f"run {self.run_id} stopped after {name}")

@@ -1,21 +1,19 @@
-"""The full load and the recurring load. Both resume where they stopped if given the same run log."""
+"""The full load and the recurring load. Given the same run log, both resume where they stopped."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.bronze.jobs import ingest_exports
-from wardlake.gold.jobs import publish_mart, validate_marts
-from wardlake.gold.marts import MARTS
+from wardlake.gold.jobs import store_marts, validate_marts
+from wardlake.gold.marts import MART_NAMES
 from wardlake.history import jobs as history
 from wardlake.history.lookups import FIRST_KEY
 from wardlake.lake import CURRENT_PART, Lake
 from wardlake.operators.scd2 import CURRENT
 from wardlake.plans.run_log import RunLog
 from wardlake.schema import PATIENT_KEY, ValidationError
-from wardlake.session import run_together
 from wardlake.silver import jobs as silver
 from wardlake.silver.keys import with_keys
 
@@ -65,9 +63,8 @@ def incremental_load(lake: Lake, bronze: DataFrame, run: RunLog | None = None) -
 
 def publish_gold(lake: Lake, run: RunLog) -> dict[str, int]:
     """Publish the marts that this run still lacks, side by side, then validate all of them."""
-    current = lake.patient_scd.read([CURRENT_PART])
-    stages = [partial(run.stage, name, publish_mart, lake, name, current) for name in MARTS]
-    run_together(lake.spark, *stages)
+    missing = set(MART_NAMES) - run.finished()
+    store_marts(lake, lake.patient_scd.read([CURRENT_PART]), missing, on_stored=run.record)
     return validate_marts(lake, lake.patient_scd.read())
 
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wardlake.operators.scd2 import Dimension
+from wardlake.operators.scd2 import CURRENT, END, START, Dimension
 
 
 class Field(NamedTuple):
@@ -44,6 +44,9 @@ HEADERS = tuple(field.header for field in FIELDS)
 RAW_COLUMNS = tuple(field.raw_name for field in FIELDS)
 RECORD_COLUMNS = tuple(field.name for field in FIELDS)
 
+RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
+RECORD_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
+
 PATIENT_KEY = "patient_key"
 NORMALIZED_NAME = "normalized_name"
 
@@ -51,6 +54,10 @@ NORMALIZED_NAME = "normalized_name"
 PLACEHOLDER_NAMES = ("", "unknown patient")
 
 PATIENTS = Dimension(key=PATIENT_KEY, attributes=RECORD_COLUMNS)
+VERSION_SCHEMA = (
+    f"{PATIENT_KEY} string, {RECORD_SCHEMA}, {START} date, {END} date, {CURRENT} boolean"
+)
+REGISTRY_SCHEMA = f"{NORMALIZED_NAME} string, {PATIENT_KEY} string"
 
 
 class ValidationError(Exception):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlake.lake import Lake
 from wardlake.operators.rows import count_copies
+from wardlake.schema import REGISTRY_SCHEMA
 from wardlake.session import run_together
 from wardlake.silver import cleaning, keys, quality
 
@@ -80,7 +81,7 @@ def renumber_patients(lake: Lake) -> int:
 def register_patients(lake: Lake, records: DataFrame) -> int:
     """Issue keys to the names in `records` that have none yet; count them. No key ever changes."""
     registry = lake.patient_registry
-    registry.create_if_missing(keys.REGISTRY_SCHEMA)
+    registry.create_if_missing(REGISTRY_SCHEMA)
     issued = registry.append(keys.new_keys(registry.read(), records))
     log.info("issued %d new patient keys", issued)
     return issued

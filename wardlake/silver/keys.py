@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlake.functions.names import (
     fixed_width_key,
@@ -17,7 +16,6 @@ from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY
 from wardlake.silver.cleaning import with_normalized_name
 from wardlake.silver.quality import records_per_name
 
-REGISTRY_SCHEMA = StructType().add(NORMALIZED_NAME, "string").add(PATIENT_KEY, "string")
 PREVIEW_COLUMNS = (PATIENT_KEY, "name", "age", "hospital", "admission_date")
 
 

@@ -1,0 +1,66 @@
+"""A table that takes many small upserts without being rewritten for each."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlake.operators.joins import lookup
+from wardlake.sources.location import Location
+from wardlake.sources.table import Progress, Table
+
+_TIER = "_tier"
+_SETTLED, _RECENT = "settled", "recent"
+
+
+class KeyedTable:
+    """A table in which an upsert replaces all rows of the keys that it names.
+
+    The keys of a batch are scattered, so they would touch every file however the table were
+    partitioned. Their rows go to a small recent partition instead, which hides the settled rows
+    of the same keys. Once it outgrows `recent_share` of the settled one, the two are joined.
+    """
+
+    def __init__(self, location: Location, key: str, recent_share: float = 0.05):
+        self.stored = Table(location, partition_by=_TIER)
+        self._key = key
+        self._recent_share = recent_share
+
+    def exists(self) -> bool:
+        return self.stored.exists()
+
+    def has_reached(self, progress: Progress) -> bool:
+        return self.stored.has_reached(progress)
+
+    def create_if_missing(self, columns: str) -> None:
+        self.stored.create_if_missing(f"{columns}, {_TIER} string")
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        version = self.stored.version()
+        settled, recent = self._tier(_SETTLED, version), self._tier(_RECENT, version)
+        return self._replaced(settled, recent, recent) if recent.inputFiles() else settled
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in the frame `keys`."""
+        return self._matching(self.read(), keys, "left_semi")
+
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        self.stored.overwrite(rows.withColumn(_TIER, F.lit(_SETTLED)), progress)
+
+    def upsert(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Put `rows` in the place of all rows whose key occurs in the frame `keys`, in one step."""
+        if self.stored.size([_RECENT]) >= self._recent_share * self.stored.size([_SETTLED]):
+            self.overwrite(self._replaced(self.read(), keys, rows), progress)
+        else:
+            recent = self._replaced(self._tier(_RECENT), keys, rows)
+            recent = recent.withColumn(_TIER, F.lit(_RECENT))
+            self.stored.replace_partitions([_RECENT], recent, progress)
+
+    def _tier(self, tier: str, version: int | None = None) -> DataFrame:
+        return self.stored.read([tier], version).drop(_TIER)
+
+    def _replaced(self, old: DataFrame, keys: DataFrame, new: DataFrame) -> DataFrame:
+        return self._matching(old, keys, "left_anti").unionByName(new)
+
+    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        distinct_keys = keys.select(self._key).distinct()
+        return lookup(rows, distinct_keys, [self._key], how).select(*rows.columns)

@@ -24,8 +24,10 @@ from pyspark.sql.types import StructType
 
 from wardlake.sources.location import Location
 
+_DATA = "data"
 _PART = "part"
 _UNPARTITIONED = "all"
+_MOST_WRITES = 32
 
 
 class Progress(NamedTuple):
@@ -99,14 +101,18 @@ class Table:
         label = F.expr(self._latest().partition_by or f"'{_UNPARTITIONED}'").cast("string")
         return sorted(row[0] for row in rows.select(label).distinct().collect())
 
+    def size(self, partitions: Collection[str] | None = None) -> int:
+        """The bytes that the latest version, or some of its partitions, takes up."""
+        return sum((self.location / name).size() for name in self._latest().folders_of(partitions))
+
     def has_reached(self, progress: Progress) -> bool:
         """Whether a write with this or a later position of the source has been committed."""
         return self._latest().progress.get(progress.source, -1) >= progress.position
 
-    def create_if_missing(self, schema: StructType) -> None:
-        """Store an empty first version, so that the table can be read before it is written."""
+    def create_if_missing(self, columns: str) -> None:
+        """Store an empty first version with columns such as `"id bigint, name string"`."""
         if not self.exists():
-            self._commit(Version(1, self._partition_by, schema.jsonValue()))
+            self._commit(Version(1, self._partition_by, StructType.fromDDL(columns).jsonValue()))
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Replace the whole table with `rows` and return their number."""
@@ -126,10 +132,30 @@ class Table:
             raise ValueError(f"the rows do not have the columns of the table at {self.location}")
         return self._add(replace(state, folders=kept), rows, progress)
 
+    def compact(self, most_writes: int = _MOST_WRITES) -> list[str]:
+        """Rewrite the partitions that more than `most_writes` appends have added to; name them."""
+        scattered = [
+            label for label, names in self._latest().folders.items() if len(names) > most_writes
+        ]
+        if scattered:
+            self.replace_partitions(scattered, self.read(scattered))
+        return scattered
+
     def restore(self, version: int) -> None:
         """Undo later writes by committing an earlier version again. No data is copied."""
         self._commit(replace(self._load(version), number=self.version() + 1))
 
+    def unused_folders(self, versions_kept: int = 1) -> list[str]:
+        """The data folders that none of the latest `versions_kept` versions reads.
+
+        An operator may delete them while no job writes the table or still reads an older version.
+        """
+        latest = self.version()
+        kept = [self._load(number) for number in range(latest, 0, -1)[:versions_kept]]
+        used = {name.split("/")[1] for state in kept for name in state.folders_of()}
+        data = self.location / _DATA
+        return [str(data / name) for name in data.names() if name not in used]
+
     def _scan(self, state: Version, folders: set[str]) -> DataFrame:
         paths = [str(self.location / name) for name in sorted(folders)]
         return self.location.spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
@@ -145,7 +171,7 @@ class Table:
         return count
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[dict[str, str], int]:
-        name = f"data/{uuid4().hex}"
+        name = f"{_DATA}/{uuid4().hex}"
         target = self.location / name
         if partition_by:
             rows = rows.withColumn(_PART, F.expr(partition_by).cast("string"))
@@ -153,10 +179,11 @@ class Table:
         observation = Observation()
         writer = rows.observe(observation, F.expr("count(*) AS rows")).write
         writer.parquet(str(target), partitionBy=_PART if partition_by else None)
-        if not partition_by:
-            return {_UNPARTITIONED: name}, observation.get["rows"]
-        prefix = f"{_PART}="
-        written = {part.removeprefix(prefix): f"{name}/{part}" for part in target.names(f"{prefix}*")}
+        if partition_by:
+            parts = target.names(f"{_PART}=*")
+            written = {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in parts}
+        else:
+            written = {_UNPARTITIONED: name}
         return written, observation.get["rows"]
 
     def _commit(self, state: Version) -> None:

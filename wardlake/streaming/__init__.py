@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables up to date from the live feeds.
 
 Nothing may be dropped for lateness, so there is no watermark, and without one Spark's state store
-would grow for ever. What a job has seen lives in its tables instead, partitioned so that a batch
-reads and rewrites only the partitions that its rows fall in. Each write records its batch, which
-makes a batch that is delivered again after a failure harmless.
+would grow for ever. What a job has seen lives in its tables instead, laid out so that a batch does
+not rewrite them. Each write records its batch, which makes a batch that is delivered again after a
+failure harmless.
 """

@@ -1,35 +1,33 @@
-"""The live feeds as streams, and running a sink over a stream."""
+"""The live feeds as streams, and running a job over a stream."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlake.schema import FIELDS
+from wardlake.schema import VERSION_SCHEMA
 from wardlake.sources.location import Location
-from wardlake.sources.scratch import scratch_folder
+from wardlake.sources.scratch import cached, scratch_folder
 from wardlake.sources.table import Progress
 
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp, received_at timestamp, payload string"
-CHANGE_SCHEMA = ", ".join(
-    [
-        "change_id bigint, received_at timestamp, patient_key string",
-        *[f"{field.name} {field.type}" for field in FIELDS],
-        "effective_start_date date, effective_end_date date, is_current boolean",
-    ]
-)
+CHANGE_SCHEMA = f"change_id bigint, received_at timestamp, {VERSION_SCHEMA}"
 
-# A partition label for messages. A redelivery is an exact copy, so it falls on the same day.
-DAY_RECEIVED = "unix_seconds(received_at) div 86400"
 
+class StreamJob(ABC):
+    """Follows a feed with the columns `feed_schema` and applies its batches to stored tables."""
 
-class Sink(Protocol):
-    """Applies the batches of a stream to stored tables."""
+    feed_schema = MESSAGE_SCHEMA
 
+    @abstractmethod
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        """The steps that look at one row at a time. They are declared on the stream itself."""
+
+    @abstractmethod
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        """Apply one batch. Applying it again, also after a failure half way, must be harmless."""
+        """Apply one prepared batch. Applying it again, also after a failure, must be harmless."""
 
 
 def read_feed(
@@ -42,24 +40,20 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Feed any stream to `sink`, resuming from `checkpoint`.
+def start(
+    job: StreamJob, feed: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Run `job` over a stream from any source, resuming from `checkpoint`.
 
     With `every`, such as `"1 minute"`, the query runs until it is stopped. Otherwise it works off
     what has arrived and ends.
     """
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink.apply(rows, Progress(f"stream {query_id}", batch_id))
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(apply).start()
+    return _writer(job, feed, checkpoint).trigger(**trigger).start()
 
 
-def replay(archive: DataFrame, schema: str, sink: Sink, deliveries: int = 3) -> None:
-    """Stream an archived feed to `sink` as it once arrived, to backfill or rehearse a live job.
+def replay(job: StreamJob, archive: DataFrame, deliveries: int = 3) -> None:
+    """Stream an archived feed to `job` as it once arrived, to backfill or rehearse a live job.
 
     The archive is delivered in equal periods of `received_at`. After each the query stops, and for
     the next it starts again from its checkpoint, as a scheduled job would.
@@ -67,10 +61,21 @@ def replay(archive: DataFrame, schema: str, sink: Sink, deliveries: int = 3) ->
     spark = archive.sparkSession
     folder = scratch_folder(spark, "replay")
     inbox = (folder / "inbox").make_folder()
-    stream = read_feed(spark, str(inbox), schema)
+    feed = read_feed(spark, str(inbox), job.feed_schema)
+    writer = _writer(job, feed, str(folder / "checkpoint")).trigger(availableNow=True)
     for number, period in enumerate(_split_by_arrival(archive, folder / "periods", deliveries)):
         period.move_to(inbox / f"delivery-{number}")
-        start(stream, sink, str(folder / "checkpoint")).awaitTermination()
+        writer.start().awaitTermination()
+
+
+def _writer(job: StreamJob, feed: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(rows):
+            job.apply(rows, Progress(f"stream {query_id}", batch_id))
+
+    writer = job.prepare(feed).writeStream
+    return writer.option("checkpointLocation", checkpoint).foreachBatch(apply)
 
 
 def _split_by_arrival(archive: DataFrame, folder: Location, periods: int) -> Iterator[Location]:

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.lake import Lake
-from wardlake.operators.rows import count_copies
-from wardlake.session import no_rows
-from wardlake.sources.scratch import cached
-from wardlake.sources.table import Progress, Table
-from wardlake.streaming.feeds import DAY_RECEIVED, MESSAGE_SCHEMA
+from wardlake.sources.table import Progress
+from wardlake.streaming.feeds import StreamJob
+from wardlake.streaming.landing import stored_keys
 from wardlake.streaming.messages import check_messages
 
 COUNTS = ("deliveries", "messages", "malformed", "rejected", "late")
 
 
-class FeedHealthSink:
-    """Keeps the `COUNTS` per UTC hour of sending, however late a message is.
+class FeedHealthJob(StreamJob):
+    """Keeps the `COUNTS` per UTC hour of sending in `lake.feed_health`, however late a message is.
 
     `deliveries` counts repeats; the others count a message the first time that its id is seen. A
     message is late if it took more than an hour. One without `sent_at` counts in the hour of its
@@ -23,43 +21,37 @@ class FeedHealthSink:
     """
 
     def __init__(self, lake: Lake):
-        self.hours = lake.mart("feed_health")
-        self.seen = Table(lake.root / "bronze/seen_messages", DAY_RECEIVED, gather=True)
-        nothing = _outcomes(no_rows(lake.spark, MESSAGE_SCHEMA))
-        self.hours.create_if_missing(_hourly(nothing).schema)
-        self.seen.create_if_missing(nothing.select("message_id", "received_at").schema)
+        self._hours, self._seen = lake.feed_health, lake.seen_messages
+        counts = ", ".join(f"{name} bigint" for name in COUNTS)
+        self._hours.create_if_missing(f"hour_start timestamp, {counts}")
+        self._seen.create_if_missing("message_id bigint, received_at timestamp")
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        seconds = "unix_seconds(coalesce(sent_at, received_at))"
+        return check_messages(feed).selectExpr(
+            "message_id",
+            "received_at",
+            f"timestamp_seconds({seconds} - pmod({seconds}, 3600)) AS hour_start",
+            "1 AS messages",
+            "if(well_formed, 0, 1) AS malformed",
+            "if(well_formed AND reason IS NOT NULL, 1, 0) AS rejected",
+            "if(unix_micros(received_at) - unix_micros(sent_at) > 3600 * 1000000L, 1, 0) AS late",
+        )
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        if self.seen.has_reached(batch):
+        if self._seen.has_reached(batch):
             return
-        with cached(_outcomes(rows)) as outcomes:
-            known = self.seen.read(self.seen.partitions_of(outcomes))
-            unseen = outcomes.join(known, "message_id", "left_anti")
-            if not self.hours.has_reached(batch):
-                parts = (
-                    self.hours.read()
-                    .unionByName(outcomes.select("hour_start", "deliveries"), True)
-                    .unionByName(unseen.drop("deliveries"), True)
-                )
-                self.hours.overwrite(_hourly(parts), batch)
-            self.seen.append(unseen.select(*known.columns), batch)
-
-
-def _outcomes(messages: DataFrame) -> DataFrame:
-    """One row per distinct message with what it adds to each count."""
-    seconds = "unix_seconds(coalesce(sent_at, received_at))"
-    return check_messages(count_copies(messages)).selectExpr(
-        "message_id",
-        "received_at",
-        f"timestamp_seconds({seconds} - pmod({seconds}, 3600)) AS hour_start",
-        "copies AS deliveries",
-        "1 AS messages",
-        "if(well_formed, 0, 1) AS malformed",
-        "if(well_formed AND reason IS NOT NULL, 1, 0) AS rejected",
-        "if(unix_micros(received_at) - unix_micros(sent_at) > 3600000000, 1, 0) AS late",
-    )
-
-
-def _hourly(parts: DataFrame) -> DataFrame:
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTS]
-    return parts.groupBy("hour_start").agg(*sums)
+        known = stored_keys(self._seen, rows, ["message_id"])
+        unseen = rows.distinct().join(known, "message_id", "left_anti")
+        if not self._hours.has_reached(batch):
+            deliveries = rows.selectExpr("hour_start", "1 AS deliveries")
+            hours = (
+                self._hours.read()
+                .unionByName(deliveries, allowMissingColumns=True)
+                .unionByName(unseen, allowMissingColumns=True)
+                .groupBy("hour_start")
+                .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTS])
+            )
+            self._hours.overwrite(hours, batch)
+        self._seen.append(unseen.select("message_id", "received_at"), batch)
+        self._seen.compact()

@@ -1,4 +1,4 @@
-"""Append-only sinks: each message once in bronze, and each clean record once in silver."""
+"""Jobs that only append: each message once in bronze, and each clean record once in silver."""
 
 from collections.abc import Sequence
 
@@ -6,61 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.lake import Lake
+from wardlake.operators.joins import narrow_to
 from wardlake.operators.rows import distinct_rows
-from wardlake.schema import RECORD_COLUMNS
-from wardlake.session import no_rows, run_together
-from wardlake.sources.scratch import cached
+from wardlake.schema import RAW_COLUMNS, RAW_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
+from wardlake.session import run_together
+from wardlake.silver.cleaning import valid_records
 from wardlake.sources.table import Progress, Table
-from wardlake.streaming.feeds import DAY_RECEIVED, MESSAGE_SCHEMA
-from wardlake.streaming.messages import check_messages, parse_messages, valid_records
+from wardlake.streaming.feeds import MESSAGE_SCHEMA, StreamJob
+from wardlake.streaming.messages import check_messages, parse_messages
 
 
-class BronzeSink:
-    """Keeps every message once, as text. Malformed ones keep their `payload` for review."""
+class BronzeJob(StreamJob):
+    """Keeps every message once in `lake.messages`, as text. Malformed ones keep their payload."""
 
     def __init__(self, lake: Lake):
-        self.messages = Table(lake.root / "bronze/messages", DAY_RECEIVED, gather=True)
-        self.messages.create_if_missing(self._rows(no_rows(lake.spark, MESSAGE_SCHEMA)).schema)
+        self._messages = lake.messages
+        self._messages.create_if_missing(f"{MESSAGE_SCHEMA}, well_formed boolean, {RAW_SCHEMA}")
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return parse_messages(feed).withColumn("payload", F.expr("if(well_formed, NULL, payload)"))
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        _append_unseen(self.messages, self._rows(rows), ["message_id"], batch)
+        _append_unseen(self._messages, rows, ["message_id"], batch)
 
-    @staticmethod
-    def _rows(messages: DataFrame) -> DataFrame:
-        parsed = parse_messages(distinct_rows(messages))
-        return parsed.withColumn("payload", F.expr("if(well_formed, NULL, payload)"))
 
+class SilverJob(StreamJob):
+    """Keeps every clean record once in `lake.live_admissions`.
 
-class SilverSink:
-    """Keeps every clean record once, and every rejected message once with its reason."""
+    Messages that give none go to `lake.rejected_messages`, each once and with its reason.
+    """
 
     def __init__(self, lake: Lake):
-        self.admissions = Table(
-            lake.root / "silver/live_admissions", "date_format(admission_date, 'yyyy-MM')", gather=True
-        )
-        self.rejected = Table(lake.root / "silver/rejected_messages", DAY_RECEIVED, gather=True)
-        nothing = no_rows(lake.spark, MESSAGE_SCHEMA)
-        self.admissions.create_if_missing(valid_records(nothing).schema)
-        self.rejected.create_if_missing(self._rejected(nothing).schema)
+        self._admissions, self._rejected = lake.live_admissions, lake.rejected_messages
+        self._admissions.create_if_missing(RECORD_SCHEMA)
+        self._rejected.create_if_missing(f"{MESSAGE_SCHEMA}, reason string, bad_column string")
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return check_messages(feed)
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        records = distinct_rows(valid_records(rows))
+        rejected = rows.where(F.isnotnull("reason")).drop("well_formed", *RAW_COLUMNS)
         run_together(
             rows.sparkSession,
-            lambda: _append_unseen(self.admissions, records, RECORD_COLUMNS, batch),
-            lambda: _append_unseen(self.rejected, self._rejected(rows), ["message_id"], batch),
+            lambda: _append_unseen(self._admissions, valid_records(rows), RECORD_COLUMNS, batch),
+            lambda: _append_unseen(self._rejected, rejected, ["message_id"], batch),
         )
 
-    @staticmethod
-    def _rejected(messages: DataFrame) -> DataFrame:
-        failed = check_messages(messages).where(F.isnotnull("reason"))
-        return distinct_rows(failed.select(*messages.columns, "reason", "bad_column"))
+
+def stored_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys in `table` that may be among `rows`. Equal keys must share their partition."""
+    return narrow_to(table.read(table.partitions_of(rows)).select(*key), rows, key)
 
 
 def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: Progress) -> None:
-    """Append the rows whose key is not stored. Equal keys must fall in the same partition."""
-    if table.has_reached(batch):
-        return
-    with cached(rows):
-        stored = table.read(table.partitions_of(rows)).select(*key)
-        table.append(rows.join(stored, list(key), "left_anti").select(*rows.columns), batch)
+    """Append the distinct rows whose key is not stored yet."""
+    if not table.has_reached(batch):
+        unseen = distinct_rows(rows).join(stored_keys(table, rows, key), list(key), "left_anti")
+        table.append(unseen.select(*rows.columns), batch)
+        table.compact()

@@ -21,15 +21,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """`parse_messages`, plus the `reason` and `bad_column` of messages that give no clean record."""
+    """`parse_messages`, plus the `reason` and `bad_column` of those that give no clean record."""
     return cleaning.with_first_fault(parse_messages(messages)).withColumns(
         {
             "reason": F.expr(f"if(well_formed, reason, '{MALFORMED}')"),
             "bad_column": F.expr("if(well_formed, bad_column, NULL)"),
         }
     )
-
-
-def valid_records(messages: DataFrame) -> DataFrame:
-    """The typed, valid record of each message that has one."""
-    return cleaning.valid_records(parse_messages(messages))

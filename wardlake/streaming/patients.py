@@ -1,9 +1,4 @@
-"""Sinks that update patients in place: their latest record, the hospital mart, their history.
-
-The patient tables are split into hash buckets of the key, and a batch rewrites only the buckets of
-its own patients. Choose `buckets` so that one holds a few hundred megabytes; the number is fixed
-when the table is created and defaults to the cores of the cluster.
-"""
+"""Jobs that update patients in place: their latest record, the hospital mart, their history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,88 +7,83 @@ from wardlake.gold import totals
 from wardlake.lake import Lake
 from wardlake.operators import scd2
 from wardlake.operators.rows import first_per_group, latest
-from wardlake.schema import PATIENT_KEY, PATIENTS
-from wardlake.session import no_rows
+from wardlake.schema import PATIENT_KEY, PATIENTS, RECORD_SCHEMA, VERSION_SCHEMA
+from wardlake.silver.cleaning import valid_records
 from wardlake.silver.keys import with_hash_keys
 from wardlake.sources.scratch import cached
-from wardlake.sources.table import Progress, Table
-from wardlake.streaming.feeds import CHANGE_SCHEMA, MESSAGE_SCHEMA
-from wardlake.streaming.messages import valid_records
+from wardlake.sources.table import Progress
+from wardlake.streaming.feeds import CHANGE_SCHEMA, StreamJob
+from wardlake.streaming.messages import parse_messages
 
 
-class CurrentPatientsSink:
-    """Keeps each patient's latest admission under a hash key, in whatever order messages come."""
+class CurrentPatientsJob(StreamJob):
+    """Keeps each patient's latest admission in `lake.live_patients`, in any order of arrival.
 
-    def __init__(self, lake: Lake, buckets: int | None = None):
-        self.patients = _bucketed(lake, "silver/current_patients", buckets)
-        self.patients.create_if_missing(_arrivals(no_rows(lake.spark, MESSAGE_SCHEMA)).schema)
+    Patients have hash keys there, which need no numbering across batches.
+    """
 
-    def apply(self, rows: DataFrame, batch: Progress) -> None:
-        if self.patients.has_reached(batch):
-            return
-        with cached(_arrivals(rows)) as arrivals:
-            buckets = self.patients.partitions_of(arrivals)
-            stored, keys = self.patients.read(buckets), arrivals.select(PATIENT_KEY)
-            before = stored.join(keys, PATIENT_KEY, "left_semi")
-            after = _latest_per_patient(before.unionByName(arrivals))
-            self.before_commit(before, after, batch)
-            others = stored.join(keys, PATIENT_KEY, "left_anti")
-            self.patients.replace_partitions(buckets, others.unionByName(after), batch)
+    def __init__(self, lake: Lake):
+        self._patients = lake.live_patients
+        self._patients.create_if_missing(f"{PATIENT_KEY} string, {RECORD_SCHEMA}")
 
-    def before_commit(self, before: DataFrame, after: DataFrame, batch: Progress) -> None:
-        """Called with the records of the batch's patients as they were and as they will be."""
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return with_hash_keys(valid_records(parse_messages(feed)))
+
+    def apply(self, rows: DataFrame, batch: Progress) -> None:
+        if not self._patients.has_reached(batch):
+            self._patients.upsert(rows, _latest(self._patients.rows_of(rows), rows), batch)
 
 
-class HospitalMartSink(CurrentPatientsSink):
-    """Also keeps the hospital mart, by moving each changed patient between hospitals' totals.
+class HospitalMartJob(CurrentPatientsJob):
+    """Also keeps `lake.live_hospital_analytics`, by moving patients between hospitals' totals.
 
-    The mart is committed before the patients. If the job dies in between, the batch comes again,
-    the mart skips it, and the patient table catches up.
+    Run it instead of `CurrentPatientsJob`, not beside it. The mart is committed before the
+    patients. If the job dies in between, the batch comes again, the mart skips it, and the patient
+    table catches up.
     """
 
-    def __init__(self, lake: Lake, buckets: int | None = None):
-        super().__init__(lake, buckets)
-        self.mart = lake.mart("live_hospital_analytics")
-        standing = totals.with_figures(totals.totals_by(self.patients.read(), "hospital"))
-        if self.patients.version() > 1 and not self.mart.exists():
-            self.mart.overwrite(standing)
-        self.mart.create_if_missing(standing.schema)
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        self._mart = lake.live_hospital_analytics
+        if not self._mart.exists():
+            standing = totals.totals_by(self._patients.read(), "hospital")
+            self._mart.overwrite(totals.with_figures(standing))
 
-    def before_commit(self, before: DataFrame, after: DataFrame, batch: Progress) -> None:
-        if not self.mart.has_reached(batch):
-            moved = totals.adjusted(self.mart.read(), "hospital", joining=after, leaving=before)
-            self.mart.overwrite(totals.with_figures(moved), batch)
+    def apply(self, rows: DataFrame, batch: Progress) -> None:
+        if self._patients.has_reached(batch):
+            return
+        with cached(self._patients.rows_of(rows)) as before:
+            after = _latest(before, rows)
+            if not self._mart.has_reached(batch):
+                moved = totals.adjusted(self._mart.read(), "hospital", after, leaving=before)
+                self._mart.overwrite(totals.with_figures(moved), batch)
+            self._patients.upsert(rows, after, batch)
 
 
-class HistorySink:
-    """Keeps a type-2 table from changes that may be late, repeated or out of order.
+class HistoryJob(StreamJob):
+    """Keeps the type-2 table `lake.live_patient_scd` from changes that come in any order.
 
     Each row stores the `change_id` that it came from, so a superseded change that arrives in a
     later batch does not win. A new table starts from `history`, if that is given.
     """
 
-    def __init__(self, lake: Lake, history: DataFrame | None = None, buckets: int | None = None):
-        self.versions = _bucketed(lake, "silver/live_patient_scd", buckets)
-        if not self.versions.exists():
-            history = no_rows(lake.spark, CHANGE_SCHEMA) if history is None else history
-            no_change = F.lit(None).cast("bigint").alias(scd2.CHANGE_ID)
-            self.versions.overwrite(history.select(*PATIENTS.columns, no_change))
-
-    def apply(self, rows: DataFrame, batch: Progress) -> None:
-        if not self.versions.has_reached(batch):
-            buckets = self.versions.partitions_of(rows)
-            merged = scd2.backfill(self.versions.read(buckets), rows, PATIENTS)
-            self.versions.replace_partitions(buckets, merged, batch)
+    feed_schema = CHANGE_SCHEMA
 
+    def __init__(self, lake: Lake, history: DataFrame | None = None):
+        self._versions = lake.live_patient_scd
+        if history is not None and not self._versions.exists():
+            no_change = F.lit(None).cast("bigint").alias(scd2.CHANGE_ID)
+            self._versions.overwrite(history.select(*PATIENTS.columns, no_change))
+        self._versions.create_if_missing(f"{VERSION_SCHEMA}, {scd2.CHANGE_ID} bigint")
 
-def _bucketed(lake: Lake, name: str, buckets: int | None) -> Table:
-    buckets = buckets or lake.spark.sparkContext.defaultParallelism
-    return Table(lake.root / name, f"pmod(xxhash64({PATIENT_KEY}), {buckets})", gather=True)
-
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return scd2.usable_changes(feed, PATIENTS)
 
-def _arrivals(messages: DataFrame) -> DataFrame:
-    return _latest_per_patient(with_hash_keys(valid_records(messages)))
+    def apply(self, rows: DataFrame, batch: Progress) -> None:
+        if not self._versions.has_reached(batch):
+            rebuilt = scd2.rebuild_timelines(self._versions.rows_of(rows), rows, PATIENTS)
+            self._versions.upsert(rows, rebuilt, batch)
 
 
-def _latest_per_patient(records: DataFrame) -> DataFrame:
-    return first_per_group(records, [PATIENT_KEY], latest("admission_date"))
+def _latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return first_per_group(stored.unionByName(arrivals), [PATIENT_KEY], latest("admission_date"))

@@ -1,5 +1,7 @@
 """Named queries that replay the feeds of a data folder through the streaming jobs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.gold.totals import FIGURES
@@ -7,53 +9,47 @@ from wardlake.history.inputs import patient_changes, patient_history
 from wardlake.lake import Lake
 from wardlake.schema import PATIENTS, RAW_COLUMNS
 from wardlake.sources.inputs import read_input
-from wardlake.streaming.feeds import CHANGE_SCHEMA, MESSAGE_SCHEMA, Sink, replay
-from wardlake.streaming.health import FeedHealthSink
-from wardlake.streaming.landing import BronzeSink, SilverSink
-from wardlake.streaming.patients import CurrentPatientsSink, HistorySink, HospitalMartSink
+from wardlake.streaming.feeds import StreamJob, replay
+from wardlake.streaming.health import FeedHealthJob
+from wardlake.streaming.landing import BronzeJob, SilverJob
+from wardlake.streaming.patients import CurrentPatientsJob, HistoryJob, HospitalMartJob
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every message of the feed exactly once, malformed ones included."""
-    sink = BronzeSink(Lake.temporary(spark))
-    _replay_messages(spark, data_dir, sink)
-    return sink.messages.read().select("message_id", "received_at", "well_formed", *RAW_COLUMNS)
+    messages = _replay_messages(spark, data_dir, BronzeJob).messages.read()
+    return messages.select("message_id", "received_at", "well_formed", *RAW_COLUMNS)
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, validate and deduplicate admissions as they arrive."""
-    sink = SilverSink(Lake.temporary(spark))
-    _replay_messages(spark, data_dir, sink)
-    return sink.admissions.read()
+    return _replay_messages(spark, data_dir, SilverJob).live_admissions.read()
 
 
 def stream_current_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each patient's latest admission from the feed."""
-    sink = CurrentPatientsSink(Lake.temporary(spark))
-    _replay_messages(spark, data_dir, sink)
-    return sink.patients.read()
+    return _replay_messages(spark, data_dir, CurrentPatientsJob).live_patients.read()
 
 
 def stream_gold_hospital_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hospital mart live while patients move from one hospital to another."""
-    sink = HospitalMartSink(Lake.temporary(spark))
-    _replay_messages(spark, data_dir, sink)
-    return sink.mart.read().select("hospital", *FIGURES)
+    mart = _replay_messages(spark, data_dir, HospitalMartJob).live_hospital_analytics
+    return mart.read().select("hospital", *FIGURES)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count redeliveries, malformed messages, rejected records and delays per hour."""
-    sink = FeedHealthSink(Lake.temporary(spark))
-    _replay_messages(spark, data_dir, sink)
-    return sink.hours.read()
+    return _replay_messages(spark, data_dir, FeedHealthJob).feed_health.read()
 
 
 def stream_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the type-2 patient table up to date from the stream of changes."""
-    sink = HistorySink(Lake.temporary(spark), patient_history(spark, data_dir))
-    replay(patient_changes(spark, data_dir), CHANGE_SCHEMA, sink)
-    return sink.versions.read().select(*PATIENTS.columns)
+    lake = Lake.temporary(spark)
+    replay(HistoryJob(lake, patient_history(spark, data_dir)), patient_changes(spark, data_dir))
+    return lake.live_patient_scd.read().select(*PATIENTS.columns)
 
 
-def _replay_messages(spark: SparkSession, data_dir: str, sink: Sink) -> None:
-    replay(read_input(spark, data_dir, "admission_messages"), MESSAGE_SCHEMA, sink)
+def _replay_messages(spark: SparkSession, data_dir: str, job: Callable[[Lake], StreamJob]) -> Lake:
+    lake = Lake.temporary(spark)
+    replay(job(lake), read_input(spark, data_dir, "admission_messages"))
+    return lake
