@@ -4,7 +4,6 @@ import pyarrow.parquet as pq
 
 from tests.records import change, message, raw, tuples, version, write_export, write_table
 from wardlake.cli import main
-from wardlake.streaming.patients import HospitalMartSink
 
 
 def test_loading_merging_and_publishing(spark, lake, tmp_path, capsys):
@@ -40,7 +39,8 @@ def test_adopting_and_repairing_a_table(spark, lake, tmp_path):
 def test_following_a_feed(spark, lake, tmp_path):
     write_table(tmp_path / "feed" / "a.parquet", "admission_messages", [message(1, raw())])
     main(["stream", "hospitals", "--lake", str(lake.root), "--feed", str(tmp_path / "feed")])
-    assert tuples(HospitalMartSink(lake).mart.read(), "hospital", "total_patients") == [("North", 1)]
+    mart = lake.live_hospital_analytics.read()
+    assert tuples(mart, "hospital", "total_patients") == [("North", 1)]
 
 
 def test_writing_a_named_query(spark, awkward_dir, tmp_path):

@@ -83,8 +83,9 @@ def test_a_merge_spares_closed_rows_and_can_be_repeated(spark, lake):
 
 def test_validation_notices_a_stale_mart(spark, lake):
     patients = frame(spark, "patient_history", version("A", 1), version("B", 1), version("B", 0, 0))
-    assert gold.publish_marts(lake, patients) == dict.fromkeys(marts.MARTS, 1) | {"patient_summary": 2}
-    gold.publish_mart(lake, "admission_type", patients)
+    records = dict.fromkeys(marts.MART_NAMES, 1) | {"patient_summary": 2}
+    assert gold.publish_marts(lake, patients) == records
+    gold.store_marts(lake, patients, ["admission_type"])
     with pytest.raises(ValidationError, match="'admission_type': 3"):
         gold.validate_marts(lake, patients)
 
@@ -93,7 +94,7 @@ def test_a_refresh_follows_merges_and_recovers_from_a_crash(spark, lake, monkeyp
     def refresh(*changes):
         feed = frame(spark, "patient_changes", *changes)
         actions = tuples(gold.merge_and_refresh(lake, feed), "hospital", "action")
-        rebuilt = marts.hospital_analytics(lake.patient_scd.read([CURRENT_PART]))
+        rebuilt = marts.HOSPITAL_ANALYTICS.of(lake.patient_scd.read([CURRENT_PART]))
         assert_same_rows(lake.hospital_totals.read().select("hospital", *FIGURES), rebuilt)
         return actions
 
@@ -119,7 +120,8 @@ def test_a_run_can_stop_after_every_stage_and_writes_each_table_once(spark, lake
             runs.full_load(lake, exports, feed, run)
         assert run.finished() >= set(stages[:number])
 
-    written_once = [lake.bronze_admissions, lake.silver_admissions, *map(lake.mart, marts.MARTS)]
+    written_once = [lake.bronze_admissions, lake.silver_admissions]
+    written_once += map(lake.mart, marts.MART_NAMES)
     assert {table.version() for table in written_once} == {1}
     assert tuples(lake.patient_scd.read(), "patient_key", "hospital", CURRENT) == [
         ("P00001", "North", True),

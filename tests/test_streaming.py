@@ -9,100 +9,110 @@ from tests.records import frame, message, raw, tuples, write_table
 from wardlake.history.inputs import patient_history
 from wardlake.sources.table import Progress, Table
 from wardlake.streaming import feeds
-from wardlake.streaming.health import FeedHealthSink
-from wardlake.streaming.landing import BronzeSink, SilverSink
-from wardlake.streaming.patients import CurrentPatientsSink, HistorySink, HospitalMartSink
+from wardlake.streaming.health import FeedHealthJob
+from wardlake.streaming.landing import BronzeJob, SilverJob
+from wardlake.streaming.patients import CurrentPatientsJob, HistoryJob, HospitalMartJob
 
 
-def deliver_with_a_failure(spark, sink, source: str, schema: str, folder, monkeypatch) -> None:
-    """Deliver shuffled rows in two batches. The second dies right after its first commit."""
-    rows = pq.read_table(source)
-    inbox = folder / "inbox"
+@pytest.fixture
+def deliver_with_a_failure(spark, tmp_path, monkeypatch):
+    """Delivers shuffled rows in two batches. The second dies right after its first commit."""
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def run():
-        stream = feeds.read_feed(spark, str(inbox), schema)
-        feeds.start(stream, sink, str(folder / "checkpoint")).awaitTermination()
+    def run(job):
+        stream = feeds.read_feed(spark, str(inbox), job.feed_schema)
+        feeds.start(job, stream, str(tmp_path / "checkpoint")).awaitTermination()
 
     def commit_and_die(table, state, commit=Table._commit):
         commit(table, state)
         raise OSError("made-up failure")
 
-    pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
-    run()
-    pq.write_table(rows[len(rows) // 2 :], inbox / "second.parquet")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(Table, "_commit", commit_and_die)
-        run()
-    run()
+    def deliver(job, source: str) -> None:
+        rows = pq.read_table(source)
+        pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
+        run(job)
+        pq.write_table(rows[len(rows) // 2 :], inbox / "second.parquet")
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made"):
+            patch.setattr(Table, "_commit", commit_and_die)
+            run(job)
+        run(job)
+
+    return deliver
+
+
+def apply(spark, job, position: int, *messages: dict) -> None:
+    rows = job.prepare(frame(spark, "admission_messages", *messages))
+    job.apply(rows, Progress("feed", position))
 
 
 @pytest.mark.parametrize(
-    ("sink_type", "table", "definition"),
+    ("job", "table", "definition"),
     [
-        (BronzeSink, "messages", "stream_bronze_ingest"),
-        (SilverSink, "admissions", "stream_silver_clean"),
-        (CurrentPatientsSink, "patients", "stream_current_patients"),
-        (HospitalMartSink, "mart", "stream_gold_hospital_analytics"),
-        (FeedHealthSink, "hours", "stream_feed_health"),
+        (BronzeJob, "messages", "stream_bronze_ingest"),
+        (SilverJob, "live_admissions", "stream_silver_clean"),
+        (CurrentPatientsJob, "live_patients", "stream_current_patients"),
+        (HospitalMartJob, "live_hospital_analytics", "stream_gold_hospital_analytics"),
+        (FeedHealthJob, "feed_health", "stream_feed_health"),
     ],
 )
-def test_message_sinks(spark, lake, awkward_dir, tmp_path, monkeypatch, sink_type, table, definition):
-    sink, source = sink_type(lake), f"{awkward_dir}/admission_messages.parquet"
-    deliver_with_a_failure(spark, sink, source, feeds.MESSAGE_SCHEMA, tmp_path, monkeypatch)
+def test_message_jobs(lake, awkward_dir, deliver_with_a_failure, job, table, definition):
+    deliver_with_a_failure(job(lake), f"{awkward_dir}/admission_messages.parquet")
     expected = run_definition(definition, awkward_dir)
-    assert_same_rows(getattr(sink, table).read().select(*expected.column_names), expected)
+    assert_same_rows(lake.tables()[table].read().select(*expected.column_names), expected)
 
 
-def test_the_history_sink(spark, lake, awkward_dir, tmp_path, monkeypatch):
-    sink = HistorySink(lake, patient_history(spark, awkward_dir))
-    source = f"{awkward_dir}/patient_changes.parquet"
-    deliver_with_a_failure(spark, sink, source, feeds.CHANGE_SCHEMA, tmp_path, monkeypatch)
+def test_the_history_job(spark, lake, awkward_dir, deliver_with_a_failure):
+    job = HistoryJob(lake, patient_history(spark, awkward_dir))
+    deliver_with_a_failure(job, f"{awkward_dir}/patient_changes.parquet")
     expected = run_definition("scd2_late_backfill", awkward_dir)
-    assert_same_rows(sink.versions.read().drop("change_id"), expected)
+    assert_same_rows(lake.live_patient_scd.read().drop("change_id"), expected)
 
 
 def test_bad_messages_are_kept_once_for_review(spark, lake):
     # Made-up messages, two of them broken on purpose.
     messages = [message(1, raw()), message(2, '{"Name": "An'), message(3, raw(age="old"))]
-    bronze, silver = BronzeSink(lake), SilverSink(lake)
-    for batch in range(2):
-        for sink in (bronze, silver):
-            sink.apply(frame(spark, "admission_messages", *messages * 2), Progress("feed", batch))
-    kept = bronze.messages.read().where("NOT well_formed")
+    for position in range(2):
+        for job in (BronzeJob(lake), SilverJob(lake)):
+            apply(spark, job, position, *messages * 2)
+    kept = lake.messages.read().where("NOT well_formed")
     assert tuples(kept, "message_id", "payload") == [(2, '{"Name": "An')]
-    reasons = tuples(silver.rejected.read(), "message_id", "reason", "bad_column")
+    reasons = tuples(lake.rejected_messages.read(), "message_id", "reason", "bad_column")
     assert reasons == [(2, "malformed", None), (3, "unreadable_value", "age")]
 
 
-def test_a_batch_rewrites_only_its_buckets_and_empties_a_hospital(spark, lake):
-    sink = HospitalMartSink(lake, buckets=4)
+def test_a_small_batch_rewrites_no_settled_patient_and_empties_a_hospital(spark, lake):
+    job = HospitalMartJob(lake)
     crowd = [message(number, raw(f"patient {number}")) for number in range(40)]
-    sink.apply(frame(spark, "admission_messages", *crowd, message(50, raw(hospital="West"))), Progress("feed", 0))
-    before = set(sink.patients.read().inputFiles())
-    sink.apply(frame(spark, "admission_messages", message(51, raw(admitted=5))), Progress("feed", 1))
-    assert len(before & set(sink.patients.read().inputFiles())) == 3
-    assert tuples(sink.mart.read(), "hospital", "total_patients") == [("North", 41)]
+    apply(spark, job, 0, *crowd, message(50, raw(hospital="West")))
+    before = set(lake.live_patients.read().inputFiles())
+    apply(spark, job, 1, message(51, raw(admitted=5)))
+    assert before < set(lake.live_patients.read().inputFiles())
+    mart = lake.live_hospital_analytics.read()
+    assert tuples(mart, "hospital", "total_patients") == [("North", 41)]
 
 
 def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, lake, tmp_path):
-    sink = BronzeSink(lake)
+    job, inbox = BronzeJob(lake), tmp_path / "inbox"
     for number in range(2):
-        write_table(tmp_path / "inbox" / f"{number}.parquet", "admission_messages", [message(number, raw())])
-        stream = feeds.read_feed(spark, str(tmp_path / "inbox"), feeds.MESSAGE_SCHEMA)
-        feeds.start(stream, sink, str(tmp_path / f"checkpoint-{number}")).awaitTermination()
-    assert tuples(sink.messages.read(), "message_id") == [(0,), (1,)]
+        write_table(inbox / f"{number}.parquet", "admission_messages", [message(number, raw())])
+        stream = feeds.read_feed(spark, str(inbox), job.feed_schema)
+        feeds.start(job, stream, str(tmp_path / f"checkpoint-{number}")).awaitTermination()
+    assert tuples(lake.messages.read(), "message_id") == [(0,), (1,)]
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, awkward_dir):
-    class Counting:
-        sizes = {}
+    sizes = {}
+
+    class Counting(feeds.StreamJob):
+        def prepare(self, feed):
+            return feed
 
         def apply(self, rows, batch):
-            self.sizes[batch] = rows.count()
+            sizes[batch] = rows.count()
 
     archive = spark.read.parquet(f"{awkward_dir}/admission_messages.parquet")
-    feeds.replay(archive, feeds.MESSAGE_SCHEMA, Counting(), deliveries=4)
-    assert [batch.position for batch in Counting.sizes] == [0, 1, 2, 3]
-    assert len({batch.source for batch in Counting.sizes}) == 1
-    assert sum(Counting.sizes.values()) == archive.count()
+    feeds.replay(Counting(), archive, deliveries=4)
+    assert [batch.position for batch in sizes] == [0, 1, 2, 3]
+    assert len({batch.source for batch in sizes}) == 1
+    assert sum(sizes.values()) == archive.count()

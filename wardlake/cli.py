@@ -21,9 +21,9 @@ from wardlake.plans.run_log import RunLog, RunStopped
 from wardlake.session import start_session
 from wardlake.sources.csv_files import read_lines
 from wardlake.streaming import feeds
-from wardlake.streaming.health import FeedHealthSink
-from wardlake.streaming.landing import BronzeSink, SilverSink
-from wardlake.streaming.patients import CurrentPatientsSink, HistorySink, HospitalMartSink
+from wardlake.streaming.health import FeedHealthJob
+from wardlake.streaming.landing import BronzeJob, SilverJob
+from wardlake.streaming.patients import CurrentPatientsJob, HistoryJob, HospitalMartJob
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +32,12 @@ _MERGES = {
     "backfill": history.backfill_changes,
     "unguarded": history.merge_changes_unguarded,
 }
-_MESSAGE_SINKS = {
-    "bronze": BronzeSink,
-    "silver": SilverSink,
-    "patients": CurrentPatientsSink,
-    "hospitals": HospitalMartSink,
-    "health": FeedHealthSink,
+_MESSAGE_JOBS = {
+    "bronze": BronzeJob,
+    "silver": SilverJob,
+    "patients": CurrentPatientsJob,
+    "hospitals": HospitalMartJob,
+    "health": FeedHealthJob,
 }
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the stored tables"},
@@ -102,14 +102,13 @@ def patient(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Follow a folder of arriving Parquet files: changes for `history`, otherwise messages."""
     lake = Lake(spark, args.lake)
-    if args.job in _MESSAGE_SINKS:
-        schema, sink = feeds.MESSAGE_SCHEMA, _MESSAGE_SINKS[args.job](lake)
+    if args.job in _MESSAGE_JOBS:
+        job = _MESSAGE_JOBS[args.job](lake)
     else:
-        standing = lake.patient_scd.read() if lake.patient_scd.exists() else None
-        schema, sink = feeds.CHANGE_SCHEMA, HistorySink(lake, standing)
-    arriving = feeds.read_feed(spark, args.feed, schema, args.files_per_batch)
+        job = HistoryJob(lake, lake.patient_scd.read() if lake.patient_scd.exists() else None)
+    arriving = feeds.read_feed(spark, args.feed, job.feed_schema, args.files_per_batch)
     checkpoint = str(lake.root / "checkpoints" / args.job)
-    feeds.start(arriving, sink, checkpoint, args.every).awaitTermination()
+    feeds.start(job, arriving, checkpoint, args.every).awaitTermination()
 
 
 def retrain(spark: SparkSession, args: Arguments) -> None:
@@ -162,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("key", help="a patient key such as P00001")
 
     option = add(stream, "--lake")
-    option("job", choices=[*_MESSAGE_SINKS, "history"])
+    option("job", choices=[*_MESSAGE_JOBS, "history"])
     option("--feed", required=True, help="folder in which the feed's files arrive")
     option("--every", help='keep running, with a batch every "1 minute" or the like')
     option("--files-per-batch", type=int)
