@@ -66,8 +66,9 @@ def test_readmission_risk_ranks_well_and_is_calibrated(spark, sample_dir, admiss
 )
 def test_scored_outcomes_do_not_reach_the_predictions(spark, lake, awkward_dir, task, column, other):
     def predictions(records):
-        jobs.train_and_score(lake, task, task.examples(records), CUTOFF)
-        return jobs.ModelStore(lake, task).predictions.read().drop(column, "outcome")
+        store = jobs.ModelStore(lake, task)
+        jobs.train_and_score(store, task.examples(records), CUTOFF)
+        return store.predictions.read().drop(column, "outcome")
 
     records = clean_admissions(spark, awkward_dir)
     altered = F.when(F.col("admission_date") >= CUTOFF, other).otherwise(F.col(column))
@@ -94,8 +95,8 @@ def test_only_a_better_candidate_is_promoted(spark, lake):
     task = BillingAmount()
     examples, store = task.examples(frame(spark, "records", *records)), jobs.ModelStore(lake, task)
     for month in (3, 4, 4, 5):
-        jobs.review(lake, task, examples, date(2024, month, 2))
-    log = tuples(store.versions.read(), "version", "promoted", "deployed_version")
+        jobs.review(store, examples, date(2024, month, 2))
+    log = tuples(store.version_log.read(), "version", "promoted", "deployed_version")
     assert log == [(1, True, 1), (2, True, 2), (3, False, 2)]
     assert task.score(store.deployed(), examples).first().prediction == pytest.approx(200, rel=0.01)
 

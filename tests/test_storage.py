@@ -38,7 +38,7 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
     table.overwrite(before.selectExpr("id + 10 AS id"))
     assert ids(table.read()) == [10, 11, 12, 13]
     assert ids(before) == ids(table.read(version=1)) == [0, 1, 2, 3]
-    table.restore(1)
+    table.versions.restore(1)
     assert (table.version(), ids(table.read())) == (3, [0, 1, 2, 3])
 
 

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows, run_definition
 from tests.records import frame, message, raw, tuples, write_table
 from wardlake.history.inputs import patient_history
-from wardlake.sources.table import Progress, Table
+from wardlake.sources.table import Progress
+from wardlake.sources.versions import Versions
 from wardlake.streaming import feeds
 from wardlake.streaming.health import FeedHealthJob
 from wardlake.streaming.landing import BronzeJob, SilverJob
@@ -24,8 +25,8 @@ def deliver_with_a_failure(spark, tmp_path, monkeypatch):
         stream = feeds.read_feed(spark, str(inbox), job.feed_schema)
         feeds.start(job, stream, str(tmp_path / "checkpoint")).awaitTermination()
 
-    def commit_and_die(table, state, commit=Table._commit):
-        commit(table, state)
+    def commit_and_die(versions, version, commit=Versions.commit):
+        commit(versions, version)
         raise OSError("made-up failure")
 
     def deliver(job, source: str) -> None:
@@ -34,7 +35,7 @@ def deliver_with_a_failure(spark, tmp_path, monkeypatch):
         run(job)
         pq.write_table(rows[len(rows) // 2 :], inbox / "second.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made"):
-            patch.setattr(Table, "_commit", commit_and_die)
+            patch.setattr(Versions, "commit", commit_and_die)
             run(job)
         run(job)
 

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
 from wardlake.operators.quantiles import exact_quantiles
-from wardlake.sources.scratch import materialize
+from wardlake.operators.rows import distinct_rows
 
 PEER_GROUP = ("medical_condition", "admission_type")
 
 
-def billing_outliers(admissions: DataFrame, reach: float = 3.0) -> DataFrame:
-    """The records billed above their `upper_fence`: Q3 + `reach` * (Q3 - Q1) of their peer group.
-
-    `admissions` is read twice, so it should be a stored table.
-    """
+def upper_fences(admissions: DataFrame, reach: float = 3.0) -> DataFrame:
+    """The `upper_fence` of each peer group of clean admissions: Q3 + `reach` * (Q3 - Q1)."""
     quartiles = exact_quantiles(admissions, PEER_GROUP, "billing_amount", {"q1": 0.25, "q3": 0.75})
     fence = F.col("q3") + reach * (F.col("q3") - F.col("q1"))
-    fences = materialize(quartiles.select(*PEER_GROUP, fence.alias("upper_fence")))
-    outliers = lookup(admissions, fences, PEER_GROUP).where("billing_amount > upper_fence")
-    return outliers.select(*admissions.columns, "upper_fence")
+    return quartiles.select(*PEER_GROUP, fence.alias("upper_fence"))
+
+
+def outliers(records: DataFrame, fences: DataFrame) -> DataFrame:
+    """The distinct records that are billed above their group's fence. Only they are shuffled."""
+    above = lookup(records, fences, PEER_GROUP).where("billing_amount > upper_fence")
+    return distinct_rows(above.select(*records.columns, "upper_fence"))

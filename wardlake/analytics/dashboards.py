@@ -12,7 +12,8 @@ from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS
 from wardlake.silver.cleaning import with_normalized_name
 from wardlake.sources.scratch import materialize, materialize_measured
 
-CUBE_DIMENSIONS = ("admission_year", "medical_condition", "insurance_provider", "admission_type")
+CUBE_CATEGORIES = ("medical_condition", "insurance_provider", "admission_type")
+CUBE_DIMENSIONS = ("admission_year", *CUBE_CATEGORIES)
 
 
 def billing_cube(admissions: DataFrame) -> DataFrame:
@@ -25,10 +26,14 @@ def billing_cube(admissions: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("admissions", "amount", "bills")]
     patient_cells = (
         with_normalized_name(admissions)
-        .withColumns({"admission_year": F.year("admission_date"), "amount": exact("billing_amount")})
-        .withColumns({"admissions": F.lit(1), "bills": F.isnotnull("amount").cast("int")})
+        .withColumn("admission_year", F.year("admission_date"))
+        .withColumn("amount", exact("billing_amount"))
         .groupBy(NORMALIZED_NAME, *CUBE_DIMENSIONS)
-        .agg(*sums)
+        .agg(
+            F.count("*").alias("admissions"),
+            F.sum("amount").alias("amount"),
+            F.count("amount").alias("bills"),
+        )
     )
     in_several_cells = F.count("*").over(Window.partitionBy(NORMALIZED_NAME)) > 1
     return (
@@ -61,7 +66,7 @@ def fill_months(counts: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def monthly_trend(admissions: DataFrame) -> DataFrame:
-    """Admissions per condition and month, empty months included, with changes and a 3-month mean."""
+    """Admissions per condition in every month, also an empty one, with changes and a mean."""
     counts, period = materialize_measured(
         monthly_counts(admissions), first=F.min("month"), last=F.max("month")
     )
@@ -87,7 +92,8 @@ def top_hospitals(admissions: DataFrame, places: int = 10) -> DataFrame:
         .groupBy(*group, "hospital")
         .agg(F.count("*").alias("admissions"))
     )
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("admissions"), "hospital"))
+    busiest_first = Window.partitionBy(*group).orderBy(F.desc("admissions"), "hospital")
+    place = F.row_number().over(busiest_first)
     leaders = counts.withColumn("place", place).where(F.col("place") <= places)
     totals = counts.groupBy(*group).agg(F.sum("admissions").alias("total"))
     return leaders.join(totals, group).selectExpr(
@@ -96,7 +102,7 @@ def top_hospitals(admissions: DataFrame, places: int = 10) -> DataFrame:
 
 
 def medication_result_shares(admissions: DataFrame) -> DataFrame:
-    """Each test result's share under a medication, beside its share for the condition as a whole."""
+    """Each test result's share under a medication, beside its share in the whole condition."""
     cell = ["medical_condition", "medication", "test_results"]
     counts = materialize(admissions.groupBy(*cell).agg(F.count("*").alias("admissions")))
     margins = {
@@ -118,7 +124,7 @@ def medication_result_shares(admissions: DataFrame) -> DataFrame:
 def insurer_switches(history: DataFrame) -> DataFrame:
     """Moves between insurers per year, from the type-2 table. Case and outer spaces are ignored."""
     versions = (
-        scd2.preferred_versions(history, PATIENTS)
+        scd2.preferred_versions(history, PATIENTS.up_to("insurance_provider"))
         .select(PATIENT_KEY, scd2.START, normalize("insurance_provider").alias("to_insurer"))
         .dropna()
     )

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.page_rank import page_rank
 from wardlake.operators.rows import first_per_group
-from wardlake.schema import NORMALIZED_NAME
+from wardlake.schema import NORMALIZED_NAME, PATIENTS
 from wardlake.silver.cleaning import with_normalized_name
 from wardlake.sources.scratch import materialize
 
 
 def hospital_moves(records: DataFrame) -> DataFrame:
     """How often (`weight`) a patient's next day of admission after `source` was at `target`."""
-    visits = first_per_group(with_normalized_name(records), [NORMALIZED_NAME, "admission_date"])
+    named = with_normalized_name(records.select(*PATIENTS.up_to("hospital").attributes))
+    visits = first_per_group(named, [NORMALIZED_NAME, "admission_date"])
     previous = F.lag("hospital").over(Window.partitionBy(NORMALIZED_NAME).orderBy("admission_date"))
     return (
         visits.select(previous.alias("source"), F.col("hospital").alias("target"))

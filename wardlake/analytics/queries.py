@@ -8,25 +8,31 @@ from wardlake.lake import Lake
 from wardlake.silver.inputs import clean_admissions, raw_admissions, valid_admissions
 from wardlake.sources.scratch import materialize
 
+_DATES = ("admission_date", "discharge_date")
+
 
 def dashboard_billing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, patients and billing for every filter on year, condition, insurer and type."""
-    return dashboards.billing_cube(clean_admissions(spark, data_dir))
+    columns = ("name", "admission_date", "billing_amount", *dashboards.CUBE_CATEGORIES)
+    return dashboards.billing_cube(clean_admissions(spark, data_dir, *columns))
 
 
 def dashboard_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly admissions per condition, with month-on-month and year-on-year change."""
-    return dashboards.monthly_trend(clean_admissions(spark, data_dir))
+    columns = ("medical_condition", "admission_date")
+    return dashboards.monthly_trend(clean_admissions(spark, data_dir, *columns))
 
 
 def top_hospitals_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hospitals with the most admissions for each condition and year."""
-    return dashboards.top_hospitals(clean_admissions(spark, data_dir))
+    columns = ("medical_condition", "admission_date", "hospital")
+    return dashboards.top_hospitals(clean_admissions(spark, data_dir, *columns))
 
 
 def medication_result_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How test results compare across the medications given for each condition."""
-    return dashboards.medication_result_shares(clean_admissions(spark, data_dir))
+    columns = ("medical_condition", "medication", "test_results")
+    return dashboards.medication_result_shares(clean_admissions(spark, data_dir, *columns))
 
 
 def insurer_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +42,31 @@ def insurer_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_of_stay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of stay and billing per night by condition and type of admission."""
-    return stays.length_of_stay(clean_admissions(spark, data_dir))
+    columns = ("medical_condition", "admission_type", "billing_amount", *_DATES)
+    return stays.length_of_stay(clean_admissions(spark, data_dir, *columns))
 
 
 def hospital_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each hospital's patients are admitted again within 30 days."""
-    return stays.readmission_rates(clean_admissions(spark, data_dir))
+    return stays.readmission_rates(clean_admissions(spark, data_dir, "name", "hospital", *_DATES))
 
 
 def hospital_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied bed nights and peak occupancy per hospital and month."""
-    return stays.bed_occupancy(clean_admissions(spark, data_dir))
+    return stays.bed_occupancy(clean_admissions(spark, data_dir, "hospital", *_DATES))
 
 
 def patient_care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's overlapping stays and same-day transfers, joined into episodes."""
-    return stays.care_episodes(clean_admissions(spark, data_dir))
+    columns = ("name", "hospital", "billing_amount", *_DATES)
+    return stays.care_episodes(clean_admissions(spark, data_dir, *columns))
 
 
 def billing_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills that lie far above those for the same condition and type of admission."""
-    return billing.billing_outliers(materialize(clean_admissions(spark, data_dir)))
+    bills = clean_admissions(spark, data_dir, "billing_amount", *billing.PEER_GROUP)
+    fences = materialize(billing.upper_fences(bills))
+    return billing.outliers(valid_admissions(spark, data_dir), fences)
 
 
 def hospital_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +76,16 @@ def hospital_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a patient sketch per insurer and month and estimate distinct patients from these."""
+    admissions = clean_admissions(spark, data_dir, "name", "insurance_provider", "admission_date")
     table = Lake.temporary(spark).patient_sketches
-    table.overwrite(sketches.patient_sketches(clean_admissions(spark, data_dir)))
+    table.overwrite(sketches.patient_sketches(admissions))
     return sketches.estimate_patients(table.read())
 
 
 def approx_billing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of typical and high bills per condition and insurer."""
-    return sketches.billing_quantiles(clean_admissions(spark, data_dir))
+    columns = ("medical_condition", "insurance_provider", "billing_amount")
+    return sketches.billing_quantiles(clean_admissions(spark, data_dir, *columns))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,14 +29,17 @@ def estimate_patients(sketches: DataFrame) -> DataFrame:
 
     Filter the sketches first to get any other period; no admission has to be read again.
     """
-    return sketches.cube("insurance_provider", "admission_month").agg(
-        F.sum("admissions").alias("admissions"),
+    keys = ["insurance_provider", "admission_month"]
+    figures = (
+        F.coalesce(F.sum("admissions"), F.lit(0)).alias("admissions"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_patients"),
     )
+    parts = sketches.groupingSets([keys, *[[key] for key in keys]], *keys).agg(*figures)
+    return parts.unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
 def billing_quantiles(admissions: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile bill per condition and insurer, within 0.02 % in rank."""
+    """The median, 90th and 99th percentile bill per condition and insurer, to 0.02 % in rank."""
     keys = ["medical_condition", "insurance_provider"]
     fractions = list(_BILLING_QUANTILES.values())
     groups = admissions.groupBy(*keys).agg(

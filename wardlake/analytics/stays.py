@@ -50,20 +50,20 @@ def with_readmission(stays: DataFrame, within_days: int = READMISSION_DAYS) -> D
     `readmitted` tells whether any stay begins 1 to `within_days` days later. `admissions_so_far`
     counts the patient's days of admission up to the discharge.
     """
+    both_ends = "stack(2, admission_date, true, discharge_date, false) AS (day, admits)"
     days = (
-        stays.selectExpr(
-            NORMALIZED_NAME, "stack(2, admission_date, true, discharge_date, false) AS (day, admits)"
-        )
+        stays.selectExpr(NORMALIZED_NAME, both_ends)
         .groupBy(NORMALIZED_NAME, "day")
         .agg(F.max("admits").alias("admits"), (~F.min("admits")).alias("discharges"))
     )
     timeline = Window.partitionBy(NORMALIZED_NAME).orderBy("day")
     next_admission = F.expr("lead(if(admits, day, NULL)) IGNORE NULLS").over(timeline)
+    returns_soon = F.datediff(next_admission, "day") <= within_days
     discharges = days.select(
         NORMALIZED_NAME,
         F.col("day").alias("discharge_date"),
         "discharges",
-        F.coalesce(F.datediff(next_admission, "day") <= within_days, F.lit(False)).alias("readmitted"),
+        F.coalesce(returns_soon, F.lit(False)).alias("readmitted"),
         F.count_if("admits").over(timeline).alias("admissions_so_far"),
     )
     discharges = discharges.where("discharges").drop("discharges")

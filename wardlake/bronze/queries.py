@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.bronze import jobs
 from wardlake.bronze.exports import audit_files
+from wardlake.bronze.profile import column_profile
 from wardlake.lake import Lake
 from wardlake.schema import with_raw_names
 from wardlake.sources.csv_files import unpack_lines
@@ -28,4 +29,10 @@ def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw admissions as CSV files and read them back; only empty text turns null."""
     folder = str(scratch_folder(spark, "handover") / "csv")
-    return with_raw_names(jobs.hand_over_as_csv(read_input(spark, data_dir, "admissions_raw"), folder))
+    received = jobs.hand_over_as_csv(read_input(spark, data_dir, "admissions_raw"), folder)
+    return with_raw_names(received)
+
+
+def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the bronze table, and how many values of each are filled, blank or padded."""
+    return column_profile(read_input(spark, data_dir, "admissions_raw"))

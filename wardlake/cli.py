@@ -5,178 +5,88 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from wardlake.bronze.exports import audit_files
-from wardlake.bronze.jobs import ingest_exports
+from wardlake import commands
 from wardlake.catalog import QUERIES
-from wardlake.gold.jobs import publish_marts
-from wardlake.history import jobs as history
-from wardlake.history.lookups import billing_history
-from wardlake.lake import Lake
-from wardlake.models.jobs import review
-from wardlake.models.tasks import TASKS
-from wardlake.plans import runs
-from wardlake.plans.run_log import RunLog, RunStopped
+from wardlake.plans.run_log import RunStopped
 from wardlake.session import start_session
-from wardlake.sources.csv_files import read_lines
-from wardlake.streaming import feeds
-from wardlake.streaming.health import FeedHealthJob
-from wardlake.streaming.landing import BronzeJob, SilverJob
-from wardlake.streaming.patients import CurrentPatientsJob, HistoryJob, HospitalMartJob
 
 log = logging.getLogger(__name__)
 
-_MERGES = {
-    "safe": history.merge_changes,
-    "backfill": history.backfill_changes,
-    "unguarded": history.merge_changes_unguarded,
-}
-_MESSAGE_JOBS = {
-    "bronze": BronzeJob,
-    "silver": SilverJob,
-    "patients": CurrentPatientsJob,
-    "hospitals": HospitalMartJob,
-    "health": FeedHealthJob,
-}
-_OPTIONS = {
+_SHARED_OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--exports": {"required": True, "help": "folder of landed CSV files"},
-    "--format": {"default": "parquet", "help": "Spark format of input tables"},
+    "--format": {"default": "parquet", "help": "Spark format of tables outside the lake"},
+    "--history": {"required": True, "help": "a type-2 patient table outside the lake"},
     "--run-id": {"help": "give a stopped run's id to finish it"},
     "--stop-after": {"metavar": "STAGE", "help": "stop once this stage is stored"},
     "--rows": {"type": int, "default": 20, "help": "rows to show"},
+    "--output": {"help": "new folder to write the whole result to, instead of showing it"},
 }
-
-Arguments = argparse.Namespace
-
-
-def audit(spark: SparkSession, args: Arguments) -> None:
-    """Inspect landed CSV files without loading them; rejected files come first."""
-    audited = audit_files(read_lines(spark, args.exports))
-    audited.orderBy("accepted", "file_id").show(args.rows, truncate=False)
-
-
-def full_load(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild bronze, silver and gold from CSV files, numbering all patients afresh."""
-    lake = Lake(spark, args.lake)
-    changes = _load(spark, args, args.changes) if args.changes else None
-    runs.full_load(lake, args.exports, changes, RunLog(lake, args.run_id, args.stop_after))
-
-
-def incremental_load(spark: SparkSession, args: Arguments) -> None:
-    """Fold new CSV files into the patient table, keeping all issued keys, and republish."""
-    lake = Lake(spark, args.lake)
-    run = RunLog(lake, args.run_id, args.stop_after)
-    run.stage("ingest", ingest_exports, lake, args.exports)
-    runs.incremental_load(lake, lake.bronze_admissions.read(), run)
-
-
-def adopt(spark: SparkSession, args: Arguments) -> None:
-    """Take over an existing type-2 patient table and its key registry."""
-    registry = _load(spark, args, args.registry)
-    history.adopt(Lake(spark, args.lake), _load(spark, args, args.history), registry)
-
-
-def merge(spark: SparkSession, args: Arguments) -> None:
-    """Merge a change feed into the patient table."""
-    _MERGES[args.mode](Lake(spark, args.lake), _load(spark, args, args.changes))
-
-
-def repair(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the patient table as one clean timeline per patient."""
-    history.repair(Lake(spark, args.lake))
-
-
-def publish(spark: SparkSession, args: Arguments) -> None:
-    """Publish and validate the seven marts from the patient table."""
-    publish_marts(Lake(spark, args.lake))
-
-
-def patient(spark: SparkSession, args: Arguments) -> None:
-    """Show the stored versions of one patient."""
-    versions = billing_history(Lake(spark, args.lake).patient_scd.read(), args.key)
-    versions.show(args.rows, truncate=False)
-
-
-def stream(spark: SparkSession, args: Arguments) -> None:
-    """Follow a folder of arriving Parquet files: changes for `history`, otherwise messages."""
-    lake = Lake(spark, args.lake)
-    if args.job in _MESSAGE_JOBS:
-        job = _MESSAGE_JOBS[args.job](lake)
-    else:
-        job = HistoryJob(lake, lake.patient_scd.read() if lake.patient_scd.exists() else None)
-    arriving = feeds.read_feed(spark, args.feed, job.feed_schema, args.files_per_batch)
-    checkpoint = str(lake.root / "checkpoints" / args.job)
-    feeds.start(job, arriving, checkpoint, args.every).awaitTermination()
-
-
-def retrain(spark: SparkSession, args: Arguments) -> None:
-    """Train a candidate for each model on the silver table and promote those that are better."""
-    lake = Lake(spark, args.lake)
-    for task in TASKS:
-        review(lake, task, task.examples(lake.silver_admissions.read()), args.today)
-
-
-def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query over a data folder and show or write its result."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows)
+_RESUMABLE = ("--run-id", "--stop-after")
+_RESULT = ("--rows", "--output", "--format")
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for each function in `commands`, described by that function's docstring."""
     parser = argparse.ArgumentParser(prog="wardlake")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Callable, *options: str) -> Callable:
+    def add(command: Callable, *options: str) -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
-        return subparser.add_argument
-
-    add(audit, "--exports", "--rows")
-
-    option = add(full_load, "--lake", "--exports", "--format", "--run-id", "--stop-after")
-    option("--changes", help="a change feed to merge after the load, matched by name")
-
-    add(incremental_load, "--lake", "--exports", "--run-id", "--stop-after")
-
-    option = add(adopt, "--lake", "--format")
-    option("--history", required=True, help="the type-2 table")
-    option("--registry", required=True, help="a table of normalized_name and patient_key")
-
-    option = add(merge, "--lake", "--format")
-    option("--changes", required=True, help="the change feed")
-    option("--mode", choices=_MERGES, default="safe")
-
-    add(repair, "--lake")
-    add(publish, "--lake")
-
-    option = add(patient, "--lake", "--rows")
-    option("key", help="a patient key such as P00001")
-
-    option = add(stream, "--lake")
-    option("job", choices=[*_MESSAGE_JOBS, "history"])
-    option("--feed", required=True, help="folder in which the feed's files arrive")
-    option("--every", help='keep running, with a batch every "1 minute" or the like')
-    option("--files-per-batch", type=int)
-
-    option = add(retrain, "--lake")
-    option("--today", type=date.fromisoformat, default=date.today())
-
-    option = add(query, "--rows")
-    option("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    option("--data", required=True, help="folder of the input tables")
-    option("--output", help="new folder to write the result to as Parquet")
+            subparser.add_argument(option, **_SHARED_OPTIONS[option])
+        return subparser
+
+    add(commands.audit, "--exports", *_RESULT)
+    full_load = add(commands.full_load, "--lake", "--exports", "--format", *_RESUMABLE)
+    full_load.add_argument("--changes", help="a change feed to merge afterwards, matched by name")
+    add(commands.incremental_load, "--lake", "--exports", *_RESUMABLE)
+    add(commands.quarantine, "--lake")
+
+    merge = add(commands.merge, "--lake", "--format")
+    merge.add_argument("--changes", required=True, help="the change feed")
+    merge.add_argument("--mode", choices=commands.MERGES, default="safe")
+    dry_run = add(commands.dry_run, "--lake", *_RESULT)
+    dry_run.add_argument("--changes", required=True, help="the change feed")
+    add(commands.check, "--lake", *_RESULT)
+    add(commands.repair, "--lake")
+    add(commands.publish, "--lake")
+
+    adopt = add(commands.adopt, "--lake", "--history", "--format")
+    adopt.add_argument("--registry", help="its names and keys; by default read from the table")
+    add(commands.compare, "--lake", "--history", *_RESULT)
+
+    stream = add(commands.stream, "--lake")
+    stream.add_argument("job", choices=commands.STREAM_JOBS)
+    stream.add_argument("--feed", required=True, help="folder in which the feed's files arrive")
+    stream.add_argument("--every", help='keep running, with a batch every "1 minute" or the like')
+    stream.add_argument("--files-per-batch", type=int)
+
+    retrain = add(commands.retrain, "--lake")
+    retrain.add_argument("--today", type=date.fromisoformat, default=date.today())
+    score = add(commands.score, "--lake")
+    score.add_argument("--since", type=date.fromisoformat, required=True, help="first day to score")
+
+    add(commands.tables, "--lake")
+    add(commands.patient, "--lake", *_RESULT).add_argument("key", help="such as P00001")
+    add(commands.sql, "--lake", *_RESULT).add_argument("statement")
+    restore = add(commands.restore, "--lake")
+    restore.add_argument("table")
+    restore.add_argument("version", type=int)
+    unused = add(commands.unused, "--lake")
+    unused.add_argument("--keep", type=int, default=10, help="versions that must stay readable")
+
+    query = add(commands.query, *_RESULT)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those in `queries`")
+    query.add_argument("--data", required=True, help="folder of the input tables")
+    add(commands.queries)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Reports go to the log, results to standard output."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardlake").setLevel(logging.INFO)
@@ -184,7 +94,3 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(start_session(), args)
     except RunStopped as stop:
         log.info("%s", stop)
-
-
-def _load(spark: SparkSession, args: Arguments, path: str) -> DataFrame:
-    return spark.read.load(path, format=args.format)

@@ -1,4 +1,4 @@
-"""Testing rows against a short list of keys, whatever the keys' types and lengths."""
+"""Hashes that stand in for values which would be costly to shuffle or to send."""
 
 from collections.abc import Collection, Sequence
 
@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that are equal for rows that are equal in `columns`, nulls and NaN included.
+
+    The chance that any two of a trillion different rows share a fingerprint is about 1e-15.
+    `xxhash64` skips nulls, so each value comes with a flag that tells (null, 1) from (1, null).
+    """
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+
+
 def hash_is_among(columns: Sequence[str], hashes: Collection[int]) -> Column:
     """Whether the `xxhash64` of the columns is one of `hashes`.
 

@@ -46,12 +46,15 @@ def store_marts(
         if on_stored:
             on_stored(name)
 
-    def roll_up(mart: GroupedMart, shared: DataFrame) -> None:
-        store(mart.name, mart.from_totals(totals.add_up(shared, [mart.key])))
-
     def store_family(family: Sequence[GroupedMart]) -> None:
-        shared = materialize(marts.grouped_totals(current, *sorted({mart.key for mart in family})))
-        run_together(lake.spark, *[partial(roll_up, mart, shared) for mart in family])
+        keys = sorted({mart.key for mart in family})
+        shared = materialize(marts.grouped_totals(current, *keys))
+
+        def roll_up(mart: GroupedMart) -> None:
+            groups = shared if keys == [mart.key] else totals.add_up(shared, [mart.key])
+            store(mart.name, mart.from_totals(groups))
+
+        run_together(lake.spark, *[partial(roll_up, mart) for mart in family])
 
     families = [[mart for mart in family if mart.name in names] for family in marts.FAMILIES]
     actions = [partial(store_family, family) for family in families if family]

@@ -16,7 +16,7 @@ def rank_movement(history: DataFrame, before: date, after: date) -> DataFrame:
     """Each hospital's patients and rank on two days. A positive `rank_change` is a climb."""
 
     def ranking(day: date, suffix: str) -> DataFrame:
-        in_force = scd2.snapshot(history, PATIENTS, day)
+        in_force = scd2.snapshot(history, PATIENTS.up_to("hospital"), day)
         counts = in_force.groupBy("hospital").agg(F.count("*").alias(f"patients_{suffix}"))
         return dense_rank_by_count(counts, f"patients_{suffix}", f"rank_{suffix}").alias(suffix)
 

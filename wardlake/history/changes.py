@@ -15,7 +15,6 @@ def decide_export(history: DataFrame, keyed_records: DataFrame) -> DataFrame:
 
 
 def detect_changes(history: DataFrame, keyed_records: DataFrame) -> DataFrame:
-    """The latest records that are news to `history`, with `new_key` or `new_version` as their type."""
-    decided = decide_export(history, keyed_records)
-    changes = decided.where(F.col(scd2.ACTION).isin(*scd2.Action.APPLIED))
+    """The latest records that are news to `history`, typed as `new_key` or `new_version`."""
+    changes = scd2.applied_changes(decide_export(history, keyed_records))
     return changes.withColumnRenamed(scd2.ACTION, "change_type")

@@ -11,15 +11,18 @@ from wardlake.history.changes import decide_export
 from wardlake.lake import CURRENT_PART, Lake
 from wardlake.operators import scd2
 from wardlake.operators.joins import lookup
+from wardlake.operators.rows import count_each, first_per_group
 from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action, Dimension
 from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, VERSION_SCHEMA
 from wardlake.session import run_together
 from wardlake.silver.cleaning import with_normalized_name
 from wardlake.silver.jobs import keyed_admissions, renumber_patients
-from wardlake.sources.scratch import materialize_measured
+from wardlake.sources.scratch import materialize_measured, observed
 
 log = logging.getLogger(__name__)
 
+_COUNTED_ACTIONS = (*Action.REJECTED, Action.UNCHANGED, *Action.APPLIED)
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -44,33 +47,44 @@ def adopt(lake: Lake, history: DataFrame, registry: DataFrame) -> None:
     )
 
 
-def load_latest(lake: Lake) -> int:
-    """Number all patients afresh and replace the table with each one's latest clean admission."""
-    return _load(lake, scd2.initial_versions)
+def load_latest(lake: Lake, records: DataFrame) -> int:
+    """Number all patients afresh and replace the table with each one's latest valid record.
+
+    Copies among the `records` change nothing, so they need not be removed first.
+    """
+    return _load(lake, records, scd2.initial_versions)
 
 
-def load_full_history(lake: Lake) -> int:
+def load_full_history(lake: Lake, records: DataFrame) -> int:
     """Like `load_latest`, but with a version for every day on which a patient was admitted."""
-    return _load(lake, scd2.full_history)
+    return _load(lake, records, scd2.full_history)
 
 
 def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
-    """Merge a change feed with `scd2.merge`'s guards. Running it again changes nothing.
+    """Merge a change feed with `scd2.merge`'s guards. Running it again leaves the table as it is.
 
-    Each decision goes to the change ledger first, where `rejected_changes` finds those set aside.
+    Each decision goes to the change ledger first, where `rejected_changes` finds the unusable and
+    late changes with their reason. The table is then updated from these stored decisions.
     """
+    ledger = lake.change_ledger
+    earlier = ledger.version()
     usable = scd2.decide_feed(lake.patient_scd.read(), changes, PATIENTS)
-    unusable = scd2.unusable_changes(changes, PATIENTS)
-    decided, actions = _store_decisions(usable.unionByName(unusable))
-    _add_to_ledger(lake, decided)
-    return _apply_decisions(lake, decided, actions)
+    decided, actions = observed(
+        usable.unionByName(scd2.unusable_changes(changes, PATIENTS)),
+        **count_each(ACTION, _COUNTED_ACTIONS),
+    )
+    ledger.append(decided)
+    return _add(lake, scd2.versions_to_add(ledger.read_since(earlier), PATIENTS), actions.get)
 
 
 def merge_export(lake: Lake) -> MergeResult:
     """Merge each registered patient's latest stored admission, if it is newer than the table."""
     lake.patient_scd.create_if_missing(VERSION_SCHEMA)
-    latest = decide_export(lake.patient_scd.read(), keyed_admissions(lake))
-    return _apply_decisions(lake, *_store_decisions(latest))
+    decided, actions = materialize_measured(
+        decide_export(lake.patient_scd.read(), keyed_admissions(lake)),
+        **count_each(ACTION, _COUNTED_ACTIONS),
+    )
+    return _add(lake, scd2.applied_changes(decided).drop(ACTION), actions)
 
 
 def merge_changes_unguarded(lake: Lake, changes: DataFrame) -> None:
@@ -85,7 +99,7 @@ def backfill_changes(lake: Lake, changes: DataFrame) -> None:
     table = lake.patient_scd
     run_together(
         lake.spark,
-        lambda: _add_to_ledger(lake, scd2.unusable_changes(changes, PATIENTS)),
+        lambda: lake.change_ledger.append(scd2.unusable_changes(changes, PATIENTS)),
         lambda: table.overwrite(scd2.backfill(table.read(), changes, PATIENTS)),
     )
 
@@ -96,48 +110,36 @@ def repair(lake: Lake) -> int:
 
 
 def rejected_changes(lake: Lake) -> DataFrame:
-    """The changes that merges have set aside, with the reason in `action`."""
-    return lake.change_ledger.read().where(F.col(ACTION).isin(*Action.REJECTED))
+    """The changes that merges have set aside, each once, with the reason in `action`.
 
+    A change that one merge has taken looks late to a rerun. That does not make it rejected.
+    """
+    is_rejected = F.col(ACTION).isin(*Action.REJECTED)
+    return first_per_group(lake.change_ledger.read(), [CHANGE_ID], is_rejected).where(is_rejected)
 
-def _load(lake: Lake, build: Callable[[DataFrame, Dimension, str], DataFrame]) -> int:
-    """Issue a key for every clean admission and store the versions that `build` makes of them.
+
+def _load(
+    lake: Lake, records: DataFrame, build: Callable[[DataFrame, Dimension, str], DataFrame]
+) -> int:
+    """Issue a key for every record and store the versions that `build` makes of them.
 
     Names and fresh keys correspond one to one, so versions are chosen by name and keyed afterwards.
     The join then meets the few versions of a frequent name instead of all its admissions.
     """
-    patients = renumber_patients(lake)
-    admissions = with_normalized_name(lake.silver_admissions.read())
-    versions = build(admissions, replace(PATIENTS, key=NORMALIZED_NAME), "admission_date")
+    patients = renumber_patients(lake, records)
+    by_name = replace(PATIENTS, key=NORMALIZED_NAME)
+    versions = build(with_normalized_name(records), by_name, "admission_date")
     keyed = versions.join(lake.patient_registry.read(), NORMALIZED_NAME, "left")
     stored = lake.patient_scd.overwrite(keyed.select(*PATIENTS.columns))
     log.info("loaded %d records for %d distinct keys", stored, patients)
     return stored
 
 
-def _store_decisions(decided: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    counts = {
-        action: F.expr(f"count(if({ACTION} = '{action}', 1, NULL))")
-        for action in (*Action.REJECTED, Action.UNCHANGED, *Action.APPLIED)
-    }
-    return materialize_measured(decided, **counts)
-
-
-def _apply_decisions(lake: Lake, decided: DataFrame, actions: dict[str, int]) -> MergeResult:
+def _add(lake: Lake, added: DataFrame, actions: dict[str, int]) -> MergeResult:
     """Closed versions never change, so only the current partition is read and rewritten."""
     current = lake.patient_scd.read([CURRENT_PART])
-    added = scd2.versions_to_add(decided, PATIENTS)
     if any(actions[action] for action in Action.APPLIED):
         merged = scd2.add_versions(current, added, PATIENTS)
         lake.patient_scd.replace_partitions([CURRENT_PART], merged)
     log.info("merged changes: %s", actions)
     return MergeResult(actions, current, scd2.current_versions(added))
-
-
-def _add_to_ledger(lake: Lake, decided: DataFrame) -> None:
-    """Keep only the first decision on a change: on a rerun, an applied change would look late."""
-    ledger = lake.change_ledger
-    if ledger.exists():
-        unseen = decided.join(ledger.read().select(CHANGE_ID), CHANGE_ID, "left_anti")
-        decided = unseen.select(*decided.columns)
-    ledger.append(decided)

@@ -16,8 +16,8 @@ _VERSION_COLUMNS = {
 
 def billing_history(history: DataFrame, key: str) -> DataFrame:
     """One patient's name, amount and validity in every stored version, by start."""
-    versions = scd2.key_history(history, PATIENTS, key)
-    return versions.select(PATIENT_KEY, "name", "billing_amount", scd2.START, scd2.END, scd2.CURRENT)
+    shown = (PATIENT_KEY, "name", "billing_amount", scd2.START, scd2.END, scd2.CURRENT)
+    return scd2.key_history(history, PATIENTS, key).select(*shown)
 
 
 def with_version_at_admission(keyed_records: DataFrame, history: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from wardlake.history import jobs
 from wardlake.history.changes import detect_changes
 from wardlake.history.inputs import lake_with_history, patient_changes, patient_history
 from wardlake.history.lookups import FIRST_KEY, billing_history, with_version_at_admission
+from wardlake.history.registry import registry_mismatches
 from wardlake.lake import Lake
 from wardlake.operators import scd2
 from wardlake.schema import PATIENTS
@@ -20,16 +21,14 @@ from wardlake.sources.scratch import materialize
 def silver_scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and key the raw admissions and store each patient's latest as the first version."""
     lake = Lake.temporary(spark)
-    lake.silver_admissions.overwrite(clean_admissions(spark, data_dir))
-    jobs.load_latest(lake)
+    jobs.load_latest(lake, valid_admissions(spark, data_dir))
     return lake.patient_scd.read()
 
 
 def scd2_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a patient table with a version for every day of admission."""
     lake = Lake.temporary(spark)
-    lake.silver_admissions.overwrite(clean_admissions(spark, data_dir))
-    jobs.load_full_history(lake)
+    jobs.load_full_history(lake, valid_admissions(spark, data_dir))
     return lake.patient_scd.read()
 
 
@@ -67,6 +66,15 @@ def scd2_merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.explain_changes(history, changes, PATIENTS)
 
 
+def scd2_merge_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients for whom switching from the unguarded merge to the safe one changes the rows."""
+    history, changes = patient_history(spark, data_dir), patient_changes(spark, data_dir)
+    unguarded = scd2.merge_unguarded(history, changes, PATIENTS)
+    return scd2.differences(unguarded, scd2.merge(history, changes, PATIENTS), PATIENTS).toDF(
+        PATIENTS.key, "only_unguarded", "only_safe", "current_unguarded", "current_safe"
+    )
+
+
 def scd2_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed that the raw admissions imply for registered patients."""
     registry = read_input(spark, data_dir, "patient_registry")
@@ -103,6 +111,12 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd2.integrity_faults(patient_history(spark, data_dir), PATIENTS)
 
 
+def scd2_registry_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that the patient table or the registry lacks, or that they name differently."""
+    registry = read_input(spark, data_dir, "patient_registry")
+    return registry_mismatches(patient_history(spark, data_dir), registry)
+
+
 def scd2_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which patient values changed, when, and from what to what."""
     return scd2.change_log(patient_history(spark, data_dir), PATIENTS)

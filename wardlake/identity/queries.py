@@ -19,10 +19,10 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_probabilistic_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean admission under a learned person key, which splits namesakes and joins spellings."""
+    """Every clean admission under a learned key that splits namesakes and joins spellings."""
     registry = read_input(spark, data_dir, "patient_registry")
     return linkage.link_records(clean_admissions(spark, data_dir), registry)
 
 
 def _names_and_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(clean_admissions(spark, data_dir).select("name", *spellings.MUST_AGREE))
+    return materialize(clean_admissions(spark, data_dir, "name", *spellings.MUST_AGREE))

@@ -9,7 +9,7 @@ from wardlake.operators.rows import highest
 from wardlake.operators.similarity import one_edit_pairs
 from wardlake.schema import NORMALIZED_NAME
 from wardlake.silver.cleaning import with_normalized_name
-from wardlake.silver.quality import records_per_name
+from wardlake.silver.name_checks import records_per_name
 from wardlake.sources.scratch import materialize
 
 MUST_AGREE = ("gender", "blood_type")
@@ -36,13 +36,19 @@ def spelling_clusters(admissions: DataFrame) -> DataFrame:
     components = connected_components(links).toDF(NORMALIZED_NAME, "cluster")
     names = materialize(records_per_name(admissions).join(components, NORMALIZED_NAME, "left"))
     linked = names.where("cluster IS NOT NULL")
+    most_records_first = F.struct(highest("records"), NORMALIZED_NAME)
     clusters = linked.groupBy("cluster").agg(
-        F.min_by(NORMALIZED_NAME, F.struct(highest("records"), NORMALIZED_NAME)).alias("leading_name"),
+        F.min_by(NORMALIZED_NAME, most_records_first).alias("leading_name"),
         F.count("*").alias("cluster_names"),
         F.sum("records").alias("cluster_records"),
     )
-    alone = names.where("cluster IS NULL").selectExpr(NORMALIZED_NAME, NORMALIZED_NAME, "1L", "records")
-    return lookup(linked, clusters, ["cluster"]).drop("cluster", "records").union(alone)
+    alone = names.where("cluster IS NULL").selectExpr(
+        NORMALIZED_NAME,
+        f"{NORMALIZED_NAME} AS leading_name",
+        "1L AS cluster_names",
+        "records AS cluster_records",
+    )
+    return lookup(linked, clusters, ["cluster"]).drop("cluster", "records").unionByName(alone)
 
 
 def _matching_names(admissions: DataFrame) -> DataFrame:

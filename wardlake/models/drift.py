@@ -10,18 +10,8 @@ from wardlake.functions.months import month_label
 from wardlake.operators.joins import lookup
 from wardlake.sources.scratch import materialize_measured
 
-FEATURES = (
-    "gender",
-    "blood_type",
-    "medical_condition",
-    "insurance_provider",
-    "admission_type",
-    "medication",
-    "test_results",
-)
 
-
-def input_drift(admissions: DataFrame, cutoff: date, features: Sequence[str] = FEATURES) -> DataFrame:
+def input_drift(admissions: DataFrame, cutoff: date, features: Sequence[str]) -> DataFrame:
     """The population stability index of each text feature in each month from `cutoff` on.
 
     The baseline is everything admitted before `cutoff`. Every value seen in the month or in the
@@ -53,5 +43,8 @@ def input_drift(admissions: DataFrame, cutoff: date, features: Sequence[str] = F
         lookup(values, totals, keys)
         .withColumns({"p": F.expr("now / all_now"), "b": F.expr("before / all_before")})
         .groupBy(*keys)
-        .agg(F.expr("sum(now - 1) AS records"), F.expr("sum((p - b) * ln(p / b)) AS stability_index"))
+        .agg(
+            F.expr("sum(now - 1) AS records"),
+            F.expr("sum((p - b) * ln(p / b)) AS stability_index"),
+        )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.lake import Lake
 from wardlake.models.tasks import Task
 from wardlake.session import run_together
-from wardlake.sources.table import Table
+from wardlake.sources.scratch import observed
 
 log = logging.getLogger(__name__)
 
@@ -20,59 +20,77 @@ class ModelStore:
     """The stored models of one task, its latest predictions, and the log of its versions."""
 
     def __init__(self, lake: Lake, task: Task):
+        self.task = task
         self._folder = lake.root / "models" / task.name
-        self.predictions = Table(self._folder / "predictions")
-        self.versions = Table(self._folder / "version_log")
+        self._loaded: dict[str, PipelineModel] = {}
+        self.predictions = lake.mart(f"{task.name}_predictions")
+        self.version_log = lake.mart(f"{task.name}_version_log")
 
     def save(self, model: PipelineModel) -> str:
-        """Store a model under a new id and return that. Nothing uses it until a log row names it."""
+        """Store a model under a new id and return that. It serves only once a log row names it."""
         model_id = uuid4().hex
-        model.save(str(self._folder / "fitted" / model_id))
+        model.save(str(self._folder / model_id))
         return model_id
 
     def load(self, model_id: str) -> PipelineModel:
-        return PipelineModel.load(str(self._folder / "fitted" / model_id))
+        """The stored model with this id.
+
+        Always score with a loaded model. A freshly fitted one refers to the session through its
+        training summary, and Spark cannot send it to executors once observations have been used.
+        """
+        if model_id not in self._loaded:
+            self._loaded[model_id] = PipelineModel.load(str(self._folder / model_id))
+        return self._loaded[model_id]
 
     def last_review(self) -> Row | None:
         """The newest row of the version log."""
-        if not self.versions.exists():
+        if not self.version_log.exists():
             return None
-        return self.versions.read().orderBy(F.desc("version")).first()
+        return self.version_log.read().orderBy(F.desc("version")).first()
 
     def deployed(self) -> PipelineModel:
         """The model that the reviews have left in service."""
-        review = self.last_review()
-        if review is None:
+        last = self.last_review()
+        if last is None:
             raise FileNotFoundError(f"no model has been promoted under {self._folder}")
-        return self.load(review.deployed_model_id)
+        return self.load(last.deployed_model_id)
 
 
-def train_and_score(lake: Lake, task: Task, examples: DataFrame, cutoff: date) -> dict:
-    """Learn from what was known before `cutoff`, then score what is due from that day on.
+def score(
+    store: ModelStore, model: PipelineModel, examples: DataFrame, baseline: object = None
+) -> dict:
+    """Replace the task's `predictions` table with the model's predictions for `examples`.
 
-    The model is stored and the stored copy writes the task's `predictions` table. Returns the mean
-    loss beside that of a constant guess, and the task's own diagnostics.
+    Returns their number, the mean loss, that of always predicting `baseline` if one is given, and
+    the task's own diagnostics.
     """
-    store = ModelStore(lake, task)
-    training = examples.where(F.col("known_on") < cutoff)
+    task = store.task
+    losses = {"loss": F.avg(task.loss(F.col("prediction")))}
+    if baseline is not None:
+        losses["baseline_loss"] = F.avg(task.loss(F.lit(baseline)))
+    scored, observation = observed(task.score(model, examples).drop("tokens"), **losses)
+    report = {"scored": store.predictions.overwrite(scored), **observation.get}
+    report |= task.diagnostics(store.predictions.read())
+    log.info("%s, by %s: %s", task.name, task.loss_name, report)
+    return report
+
+
+def train_and_score(store: ModelStore, examples: DataFrame, cutoff: date) -> dict:
+    """Learn from what was known before `cutoff`, then `score` what is due from that day on.
+
+    The model is stored, and it is the stored copy that scores.
+    """
+    task, training = store.task, examples.where(F.col("known_on") < cutoff)
     model_id, baseline = run_together(
-        lake.spark, lambda: store.save(task.fit(training)), lambda: task.baseline(training)
+        examples.sparkSession,
+        lambda: store.save(task.fit(training)),
+        lambda: task.baseline(training),
     )
     due = examples.where(F.col("scored_on") >= cutoff)
-    scored_rows = store.predictions.overwrite(task.score(store.load(model_id), due).drop("tokens"))
-
-    scored = store.predictions.read()
-    (loss, baseline_loss), diagnostics = run_together(
-        lake.spark,
-        scored.agg(F.avg(task.loss(F.col("prediction"))), F.avg(task.loss(F.lit(baseline)))).first,
-        lambda: task.diagnostics(scored),
-    )
-    report = {"scored": scored_rows, "loss": loss, "baseline_loss": baseline_loss, **diagnostics}
-    log.info("%s model %s, by %s: %s", task.name, model_id, task.loss_name, report)
-    return report
+    return score(store, store.load(model_id), due, baseline)
 
 
-def review(lake: Lake, task: Task, examples: DataFrame, today: date) -> None:
+def review(store: ModelStore, examples: DataFrame, today: date) -> None:
     """Train a candidate, hold it against the deployed model, and promote it if it is better.
 
     Both are judged on the outcomes that became known in the last full month before `today`; the
@@ -82,23 +100,14 @@ def review(lake: Lake, task: Task, examples: DataFrame, today: date) -> None:
     """
     month_end = today.replace(day=1) - timedelta(days=1)
     month_start = month_end.replace(day=1)
-    store = ModelStore(lake, task)
-    last = store.last_review()
+    spark, task, last = examples.sparkSession, store.task, store.last_review()
     if last and last.holdout_month >= month_start:
         return
 
     model_id = store.save(task.fit(examples.where(F.col("known_on") < month_start)))
+    deployed = store.load(last.deployed_model_id) if last else None
     holdout = examples.where(F.col("known_on").between(month_start, month_end))
-
-    def judge(stored_id: str) -> tuple[int, float | None]:
-        scored = task.score(store.load(stored_id), holdout)
-        return scored.agg(F.count("*"), F.avg(task.loss(F.col("prediction")))).first()
-
-    (records, loss), (_, deployed_loss) = run_together(
-        lake.spark,
-        lambda: judge(model_id),
-        lambda: judge(last.deployed_model_id) if last else (0, None),
-    )
+    records, loss, deployed_loss = _compare(task, holdout, store.load(model_id), deployed)
     version = last.version + 1 if last else 1
     promoted = last is None or (loss is not None and loss < deployed_loss)
     entry = {
@@ -114,5 +123,18 @@ def review(lake: Lake, task: Task, examples: DataFrame, today: date) -> None:
         "model_id": F.lit(model_id),
         "deployed_model_id": F.lit(model_id if promoted else last.deployed_model_id),
     }
-    store.versions.append(lake.spark.range(0, 1, 1, 1).withColumns(entry).drop("id"))
+    store.version_log.append(spark.range(1, numPartitions=1).withColumns(entry).drop("id"))
     log.info("%s version %d: loss %s against %s", task.name, version, loss, deployed_loss)
+
+
+def _compare(task: Task, holdout: DataFrame, *models: PipelineModel | None) -> Row:
+    """The number of examples and each model's mean loss on them, from one scan."""
+    means = []
+    for number, model in enumerate(models):
+        if model is None:
+            means.append(F.lit(None))
+        else:
+            loss = task.loss(F.col("prediction")).alias(f"loss_{number}")
+            holdout = task.score(model, holdout).select(*holdout.columns, loss)
+            means.append(F.avg(f"loss_{number}"))
+    return holdout.agg(F.count("*"), *means).first()

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.lake import Lake
 from wardlake.models import drift, forecast, jobs, segments
 from wardlake.models.tasks import TASKS, BillingAmount, LabResult, ReadmissionRisk, Task
-from wardlake.schema import RECORD_COLUMNS
+from wardlake.schema import CATEGORY_COLUMNS, RECORD_COLUMNS
 from wardlake.session import run_together
 from wardlake.silver.inputs import clean_admissions
 from wardlake.sources.scratch import materialize
 
 # The first day that models do not learn from, and the days on which they are then reviewed.
 CUTOFF = date(2025, 1, 1)
-REVIEW_DAYS = tuple(date(2025, month, 1) for month in (1, 4, 7, 10))
+REVIEW_DAYS = (CUTOFF, date(2025, 5, 1), date(2025, 9, 1), date(2026, 1, 1))
 
 
 def predict_billing_amount(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -31,8 +31,10 @@ def predict_test_result(spark: SparkSession, data_dir: str, cutoff: date = CUTOF
     return scored.selectExpr(*RECORD_COLUMNS, "prediction AS predicted_result")
 
 
-def predict_readmission_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The risk of a return within 30 days for each discharge from `cutoff` on, and what happened."""
+def predict_readmission_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
+    """The risk of a return within 30 days for each discharge from `cutoff` on, and the outcome."""
     scored = _predictions(spark, data_dir, ReadmissionRisk(), cutoff)
     return scored.selectExpr(*RECORD_COLUMNS, "outcome AS readmitted", "prediction AS risk")
 
@@ -45,10 +47,11 @@ def model_retrain_and_promote(
     admissions = materialize(clean_admissions(spark, data_dir))
 
     def follow(task: Task) -> DataFrame:
+        store = jobs.ModelStore(lake, task)
         examples = materialize(task.examples(admissions).drop(*RECORD_COLUMNS))
         for day in review_days:
-            jobs.review(lake, task, examples, day)
-        return jobs.ModelStore(lake, task).versions.read()
+            jobs.review(store, examples, day)
+        return store.version_log.read()
 
     logs = run_together(spark, *[partial(follow, task) for task in TASKS])
     return reduce(DataFrame.unionByName, logs).drop("model_id", "deployed_model_id")
@@ -56,23 +59,26 @@ def model_retrain_and_promote(
 
 def model_input_drift(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """How far each month from `cutoff` on has drifted from the training records."""
-    return drift.input_drift(clean_admissions(spark, data_dir), cutoff)
+    admissions = clean_admissions(spark, data_dir, "admission_date", *CATEGORY_COLUMNS)
+    return drift.input_drift(admissions, cutoff, CATEGORY_COLUMNS)
 
 
 def forecast_monthly_admissions(
     spark: SparkSession, data_dir: str, year: int = CUTOFF.year
 ) -> DataFrame:
-    """A year of monthly admissions per condition, forecast from earlier years, beside the actual."""
-    return forecast.forecast_year(clean_admissions(spark, data_dir), year)
+    """A year's monthly admissions per condition as forecast from earlier years, and the actual."""
+    admissions = clean_admissions(spark, data_dir, "medical_condition", "admission_date")
+    return forecast.forecast_year(admissions, year)
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients in five segments by age, frequency of admission and billing."""
-    return segments.patient_segments(clean_admissions(spark, data_dir))
+    admissions = clean_admissions(spark, data_dir, "name", "age", "billing_amount")
+    return segments.patient_segments(admissions)
 
 
 def _predictions(spark: SparkSession, data_dir: str, task: Task, cutoff: date) -> DataFrame:
-    lake = Lake.temporary(spark)
+    store = jobs.ModelStore(Lake.temporary(spark), task)
     examples = task.examples(materialize(clean_admissions(spark, data_dir)))
-    jobs.train_and_score(lake, task, examples, cutoff)
-    return jobs.ModelStore(lake, task).predictions.read()
+    jobs.train_and_score(store, examples, cutoff)
+    return store.predictions.read()

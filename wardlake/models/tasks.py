@@ -137,7 +137,7 @@ class LabResult(Task):
         return self._common_results(examples.groupBy("outcome").count())[0]
 
     def _common_results(self, counts: DataFrame) -> list[str]:
-        """The results worth predicting, commonest first: stray spellings would never be the likeliest."""
+        """The results worth predicting, commonest first. A stray spelling is never likeliest."""
         totals = counts.groupBy("outcome").agg(F.sum("count").alias("records"))
         ranked = totals.orderBy(F.desc("records"), "outcome").take(self.most_classes)
         return [row.outcome for row in ranked if 100 * row.records >= ranked[0].records] or [""]
@@ -214,9 +214,12 @@ def _fit(cells: DataFrame, labels: int, *stages: object) -> PipelineModel:
     """Fit on rows of `tokens`, `label` and `weight`.
 
     A nearly weightless row for each label keeps the model defined where the data lacks a label or
-    there is no data yet.
+    there is no data yet. The solver runs a job per step, so it gets no more partitions than the
+    rows fill.
     """
-    prior = cells.sparkSession.range(0, labels, 1, 1).selectExpr("array('prior')", "id", "1e-6D")
-    training = materialize(cells.selectExpr("tokens", "double(label)", "double(weight)").union(prior))
-    vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    return Pipeline(stages=[vocabulary, *stages]).fit(training)
+    prior = cells.sparkSession.range(labels, numPartitions=1).selectExpr(
+        "array('prior') AS tokens", "double(id) AS label", "1e-6D AS weight"
+    )
+    training = materialize(prior.unionByName(cells).hint("rebalance"))
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    return Pipeline(stages=[counter, *stages]).fit(training)

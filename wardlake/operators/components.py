@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for merged in reversed(merges):
-        components = materialize(_relabel(merged, "component", components))
-    return components
+        components = _relabel(merged, "component", components)
+    return materialize(components)
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:

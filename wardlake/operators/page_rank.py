@@ -93,8 +93,9 @@ def _steady_state(transitions: DataFrame, tolerance: float, most_passes: int) ->
 
 
 def _walk(scores: DataFrame, transitions: DataFrame, hubs: HotKeys) -> DataFrame:
+    """As a shuffled hash join, a step costs one shuffle and reuses that of the transitions."""
     for _ in range(_STEPS_PER_PASS):
-        flows = lookup(transitions, scores, ["id"], hot=hubs)
+        flows = lookup(transitions, scores.hint("shuffle_hash"), ["id"], hot=hubs)
         scores = flows.groupBy(F.expr("next AS id")).agg(F.expr("sum(score * chance) AS score"))
     return scores
 

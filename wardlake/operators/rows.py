@@ -4,12 +4,14 @@ All of these are aggregations, so each task reduces its own rows before the shuf
 any size reaches its final task as at most one row per upstream task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.hashing import fingerprint
+
 
 def count_rows(
     tables: Mapping[str, DataFrame], weights: Mapping[str, str] | None = None
@@ -31,19 +33,28 @@ def count_rows(
     return per_table.agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight"))
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
+def count_each(column: str, labels: Iterable[str]) -> dict[str, Column]:
+    """For each of some plain labels, an aggregate that counts the rows holding it in `column`."""
+    return {label: F.expr(f"count(if({column} = '{label}', 1, NULL))") for label in labels}
+
+
+def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per distinct row, with `copies`. Null equals null and NaN equals NaN.
 
-    Wide rows are grouped as one struct, which spares them a pass through Spark's small first-level
-    hash map; that map only pays off when there are few groups.
+    Name `columns` to get only these of each distinct row. The others then cross the shuffle as a
+    fingerprint. Rows are grouped as one struct, which spares them a pass through Spark's small
+    first-level hash map; that map only pays off when there are few groups.
     """
-    counted = rows.selectExpr("struct(*) AS whole").groupBy("whole").count()
-    return counted.selectExpr("whole.*", "count AS copies")
+    kept = columns or rows.columns
+    others = [name for name in rows.columns if name not in kept]
+    parts = [*kept, fingerprint(others).alias("_others")] if others else kept
+    counted = rows.select(F.struct(*parts).alias("whole")).groupBy("whole").count()
+    return counted.selectExpr("whole.*", "count AS copies").drop("_others")
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """`rows.distinct()`, faster for wide rows of which few are copies."""
-    return count_copies(rows).drop("copies")
+def distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
+    """`rows.distinct()`, or with `columns` a cheaper `rows.distinct().select(*columns)`."""
+    return count_copies(rows, *columns).drop("copies")
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:

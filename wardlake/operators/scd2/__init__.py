@@ -8,12 +8,13 @@ and day, and only then looks along a key's timeline. What one task sees of a key
 the calendar, not by the size of the table.
 """
 
-from wardlake.operators.scd2.audit import change_log, integrity_faults
+from wardlake.operators.scd2.audit import change_log, differences, integrity_faults
 from wardlake.operators.scd2.dimension import CHANGE_ID, CURRENT, END, OPEN_END, START, Dimension
 from wardlake.operators.scd2.merges import (
     ACTION,
     Action,
     add_versions,
+    applied_changes,
     backfill,
     decide,
     decide_feed,
@@ -46,12 +47,14 @@ __all__ = [
     "Action",
     "Dimension",
     "add_versions",
+    "applied_changes",
     "as_of",
     "backfill",
     "change_log",
     "current_versions",
     "decide",
     "decide_feed",
+    "differences",
     "explain_changes",
     "full_history",
     "initial_versions",

@@ -1,8 +1,9 @@
-"""Reports on a type-2 table: which keys break its rules, and what changed when."""
+"""Reports on type-2 tables: which keys break the rules, what changed when, how two differ."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.functions.hashing import fingerprint
 from wardlake.operators.rows import count_copies
 from wardlake.operators.scd2.dimension import CURRENT, END, START, Dimension
 from wardlake.operators.scd2.versions import preferred_versions
@@ -24,7 +25,7 @@ def integrity_faults(history: DataFrame, dimension: Dimension) -> DataFrame:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     per_start = (
-        count_copies(history.select(*dimension.columns))
+        count_copies(history.select(*dimension.columns), dimension.key, START, END, CURRENT)
         .groupBy(dimension.key, START)
         .agg(
             F.sum("copies").alias("versions"),
@@ -81,3 +82,30 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
         .select(dimension.key, START, F.inline(F.array(*map(difference, dimension.attributes))))
         .where(F.isnotnull("column_name"))
     )
+
+
+def differences(left: DataFrame, right: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per key on which two tables disagree, such as an old system's and its successor's.
+
+    `only_left` and `only_right` count the rows without an equal on the other side, where each row
+    can pair with one other only. `current_left` and `current_right` count the current rows.
+    """
+
+    def tally(table: DataFrame, *sides: str) -> DataFrame:
+        row = fingerprint(dimension.columns).alias("row")
+        return table.select(dimension.key, CURRENT, row, *map(F.expr, sides))
+
+    return (
+        tally(left, "1 AS lefts", "0 AS rights")
+        .unionByName(tally(right, "0 AS lefts", "1 AS rights"))
+        .groupBy(dimension.key, CURRENT, "row")
+        .agg(F.sum("lefts").alias("lefts"), F.sum("rights").alias("rights"))
+        .groupBy(dimension.key)
+        .agg(
+            F.expr("sum(greatest(lefts - rights, 0)) AS only_left"),
+            F.expr("sum(greatest(rights - lefts, 0)) AS only_right"),
+            F.expr(f"sum(if({CURRENT}, lefts, 0)) AS current_left"),
+            F.expr(f"sum(if({CURRENT}, rights, 0)) AS current_right"),
+        )
+        .where("only_left + only_right > 0")
+    )

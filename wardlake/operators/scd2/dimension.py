@@ -1,5 +1,7 @@
 """The columns of a type-2 table."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +29,15 @@ class Dimension:
     def columns(self) -> tuple[str, ...]:
         return (self.key, *self.attributes, START, END, CURRENT)
 
+    def up_to(self, *needed: str) -> Dimension:
+        """The dimension without the attributes that come after all `needed` ones.
+
+        Ties between rows are settled from left to right, so later attributes cannot change which
+        values of the needed ones are chosen, and do not have to be read.
+        """
+        places = [place for place, name in enumerate(self.attributes, start=1) if name in needed]
+        return Dimension(self.key, self.attributes[: max(places, default=0)])
+
     @property
     def record(self) -> Column:
         """The attributes as one struct. Two structs are equal also where both hold null."""

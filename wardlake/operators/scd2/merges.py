@@ -11,6 +11,7 @@ A feed has the table's columns and a `change_id`. Rows with the same `change_id`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.hashing import fingerprint
 from wardlake.operators.joins import lookup, narrow_to
 from wardlake.operators.rows import distinct_rows, first_per_group, highest
 from wardlake.operators.scd2.dimension import CHANGE_ID, CURRENT, END, START, Dimension
@@ -51,22 +52,29 @@ def winning_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def decide(history: DataFrame, candidates: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add the `action` to candidate versions, of which there is one per key and start."""
-    key, record = dimension.key, dimension.record.alias("_record")
+    """Add the `action` to candidate versions, of which there is one per key and start.
+
+    Records are compared by fingerprint, so the history's attributes are never shuffled.
+    """
+    key, record = dimension.key, fingerprint(dimension.attributes).alias("_record")
     latest_starts = history.groupBy(key).agg(F.max(START).alias("_latest_start"))
     current_records = current_versions(history).select(key, record).distinct()
     compared = (
         candidates.select("*", record)
-        .join(current_records.withColumn("_is_stored", F.lit(True)), [key, "_record"], "left")
         .join(latest_starts, key, "left")
-        .withColumn("_late", F.coalesce(F.col(START) <= F.col("_latest_start"), F.lit(False)))
+        .withColumn("_is_late", F.expr(f"({START} <= _latest_start) IS TRUE"))
+        .withColumns(
+            {
+                "_is_first": F.lag("_is_late", 1, True).over(dimension.timeline),
+                "_previous": F.lag("_record").over(dimension.timeline),
+            }
+        )
+        .join(current_records.withColumn("_is_stored", F.lit(True)), [key, "_record"], "left")
     )
-    is_first = F.lag("_late", 1, True).over(dimension.timeline)
-    repeats_previous = F.col("_record") == F.lag("_record").over(dimension.timeline)
     action = (
-        F.when(F.col("_late"), Action.LATE)
-        .when(F.when(is_first, F.col("_is_stored")).otherwise(repeats_previous), Action.UNCHANGED)
-        .when(is_first & F.col("_latest_start").isNull(), Action.NEW_KEY)
+        F.when(F.col("_is_late"), Action.LATE)
+        .when(F.expr("if(_is_first, _is_stored, _record = _previous)"), Action.UNCHANGED)
+        .when(F.expr("_is_first AND _latest_start IS NULL"), Action.NEW_KEY)
         .otherwise(Action.NEW_VERSION)
     )
     return compared.select(*candidates.columns, action.alias(ACTION))
@@ -90,10 +98,14 @@ def explain_changes(history: DataFrame, changes: DataFrame, dimension: Dimension
     )
 
 
+def applied_changes(decided: DataFrame) -> DataFrame:
+    """The rows of `decide` that become versions."""
+    return decided.where(F.col(ACTION).isin(*Action.APPLIED))
+
+
 def versions_to_add(decided: DataFrame, dimension: Dimension) -> DataFrame:
-    """The applied changes among the output of `decide`, as chained versions."""
-    applied = decided.where(F.col(ACTION).isin(*Action.APPLIED))
-    return chain_versions(applied, dimension).select(*dimension.columns)
+    """The `applied_changes` as versions, each ending the day before its key's next."""
+    return chain_versions(applied_changes(decided), dimension).select(*dimension.columns)
 
 
 def add_versions(history: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:

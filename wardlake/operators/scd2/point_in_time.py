@@ -15,6 +15,24 @@ from wardlake.operators.rows import first_per_group, latest
 from wardlake.operators.scd2.dimension import END, START, Dimension
 from wardlake.operators.scd2.versions import preference, preferred_versions
 
+# A version's own span. Any days left before the next start go to the waiting versions that still
+# run, newest first.
+_SPANS_UNTIL_NEXT_START = f"""
+    aggregate(
+        reverse(waiting),
+        array(named_struct(
+            'first_day', {START},
+            'last_day', least(version.ends, eve_of_next),
+            'held', version.held)),
+        (spans, older) -> if(
+            least(older.ends, eve_of_next) <= spans[0].last_day,
+            spans,
+            array_prepend(spans, named_struct(
+                'first_day', date_add(spans[0].last_day, 1),
+                'last_day', least(older.ends, eve_of_next),
+                'held', older.held))))
+"""
+
 
 def snapshot(history: DataFrame, dimension: Dimension, day: date) -> DataFrame:
     """The version in force on `day` for every key that has one, as stored."""
@@ -27,54 +45,26 @@ def snapshot(history: DataFrame, dimension: Dimension, day: date) -> DataFrame:
 def validity_spans(history: DataFrame, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
     """Resolve each timeline into disjoint spans: key, `first_day`, `last_day` and `columns`.
 
-    A version that a shorter, later one interrupts gets a span before it and one after it. A key
-    has fewer than twice as many spans as it has distinct starts.
+    Every version holds from its start until it ends or the next one starts. One that outlasts the
+    next may come back into force later. Only such versions are carried along the timeline, and
+    there is at most one of them per day.
     """
-    version = F.struct(
-        F.col(START).alias("first_day"),
-        F.col(END).alias("last_day"),
-        F.date_sub(F.lead(START).over(dimension.timeline), 1).alias("eve_of_next"),
-        F.struct(*columns).alias("values"),
+    timeline = dimension.timeline
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    versions = (
+        preferred_versions(history.where(F.col(START) <= F.col(END)), dimension.up_to(*columns))
+        .withColumns(
+            {
+                "version": F.struct(F.col(END).alias("ends"), F.struct(*columns).alias("held")),
+                "eve_of_next": F.date_sub(F.lead(START).over(timeline), 1),
+                "outlasts": F.col(END) > F.lead(END).over(timeline),
+            }
+        )
+        .withColumn("waiting", F.expr("collect_list(if(outlasts, version, NULL))").over(earlier))
     )
-    timelines = (
-        preferred_versions(history.where(F.col(START) <= F.col(END)), dimension)
-        .select(dimension.key, version.alias("version"))
-        .groupBy(dimension.key)
-        .agg(F.sort_array(F.collect_list("version"), asc=False).alias("newest_first"))
+    return versions.selectExpr(dimension.key, f"inline({_SPANS_UNTIL_NEXT_START})").select(
+        dimension.key, "first_day", "last_day", "held.*"
     )
-    spans = timelines.select(dimension.key, F.inline(_spans(F.col("newest_first"))))
-    return spans.select(dimension.key, "first_day", "last_day", "values.*")
-
-
-def _spans(newest_first: Column) -> Column:
-    """Walk back through a key's versions, each taking the days that no later one has taken."""
-
-    def span(first_day: Column, last_day: Column, version: Column) -> Column:
-        values = version["values"].alias("values")
-        return F.struct(first_day.alias("first_day"), last_day.alias("last_day"), values)
-
-    def has_days(days: Column) -> Column:
-        return days["first_day"] <= days["last_day"]
-
-    def take(state: Column, version: Column) -> Column:
-        end = version["last_day"]
-        until_next = F.coalesce(version["eve_of_next"], F.array_max(newest_first["last_day"]))
-        free = F.array_append(state["free"], span(version["first_day"], until_next, version))
-        taken = F.transform(
-            free, lambda days: span(days["first_day"], F.least(days["last_day"], end), version)
-        )
-        left = F.transform(
-            free,
-            lambda days: days.withField("first_day", F.greatest(days["first_day"], end + 1)),
-        )
-        return F.struct(
-            F.filter(left, has_days).alias("free"),
-            F.concat(state["taken"], F.filter(taken, has_days)).alias("taken"),
-        )
-
-    no_spans = F.transform(F.slice(newest_first, 1, 0), lambda v: v.dropFields("eve_of_next"))
-    start = F.struct(no_spans.alias("free"), no_spans.alias("taken"))
-    return F.aggregate(newest_first, start, take, lambda state: state["taken"])
 
 
 def as_of(

@@ -44,7 +44,7 @@ def rebuild_silver(
     """
     run = run or RunLog(lake)
     run.stage("clean", silver.clean, lake, bronze)
-    run.stage("load", history.load_latest, lake)
+    run.stage("load", history.load_latest, lake, lake.silver_admissions.read())
     if changes is not None:
         run.stage(MERGE_STAGE, _merge_by_name, lake, changes)
 

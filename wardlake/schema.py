@@ -47,6 +47,17 @@ RECORD_COLUMNS = tuple(field.name for field in FIELDS)
 RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 RECORD_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in FIELDS)
 
+# The record columns that should hold one of a few fixed values.
+CATEGORY_COLUMNS = (
+    "gender",
+    "blood_type",
+    "medical_condition",
+    "insurance_provider",
+    "admission_type",
+    "medication",
+    "test_results",
+)
+
 PATIENT_KEY = "patient_key"
 NORMALIZED_NAME = "normalized_name"
 

@@ -17,6 +17,7 @@ TYPED_FIELDS = tuple(field for field in FIELDS if field.type != "string")
 MISSING_VALUE = "missing_value"
 UNREADABLE_VALUE = "unreadable_value"
 NEGATIVE_BILLING = "negative_billing"
+REASONS = (MISSING_VALUE, UNREADABLE_VALUE, NEGATIVE_BILLING)
 
 
 def typed_record(strict: bool = False) -> Column:
@@ -56,9 +57,14 @@ def is_stay() -> Column:
     return F.expr("discharge_date >= admission_date")
 
 
-def complete_records(bronze: DataFrame) -> DataFrame:
-    """The distinct complete records, negative amounts included."""
-    return distinct_rows(conform(bronze).where(is_complete()))
+def with_verdicts(typed: DataFrame) -> DataFrame:
+    """Add whether each typed record `is_complete` and whether it `is_valid`."""
+    return typed.withColumns({"is_complete": is_complete(), "is_valid": is_valid()})
+
+
+def complete_records(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The distinct complete records, or some `columns` of them. Negative amounts are still in."""
+    return distinct_rows(conform(bronze).where(is_complete()), *columns)
 
 
 def negative_billing(bronze: DataFrame) -> DataFrame:
@@ -78,9 +84,12 @@ def valid_records(bronze: DataFrame) -> DataFrame:
     return conform(bronze).where(is_valid())
 
 
-def clean_admissions(bronze: DataFrame) -> DataFrame:
-    """The distinct valid records. Copies are found after typing, so `12.10` equals `12.1`."""
-    return distinct_rows(valid_records(bronze))
+def clean_admissions(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The distinct valid records. Copies are found after typing, so `12.10` equals `12.1`.
+
+    A report that needs only some `columns` should name them, which makes the shuffle narrower.
+    """
+    return distinct_rows(valid_records(bronze), *columns)
 
 
 def with_normalized_name(records: DataFrame) -> DataFrame:
@@ -89,7 +98,7 @@ def with_normalized_name(records: DataFrame) -> DataFrame:
 
 
 def with_first_fault(raw: DataFrame) -> DataFrame:
-    """Add why cleaning rejects each raw row: `reason` and `bad_column`, both null if it does not."""
+    """Add why cleaning rejects each raw row: `reason` and `bad_column`, or two nulls."""
     checks = [(f"{name} IS NULL", MISSING_VALUE, name) for name in RAW_COLUMNS]
     checks += [
         (f"{_readable(field.name, field.type)} IS NULL", UNREADABLE_VALUE, field.raw_name)

@@ -16,6 +16,6 @@ def valid_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.valid_records(raw_admissions(spark, data_dir))
 
 
-def clean_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct valid records."""
-    return cleaning.clean_admissions(raw_admissions(spark, data_dir))
+def clean_admissions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The distinct valid records, or some `columns` of them."""
+    return cleaning.clean_admissions(raw_admissions(spark, data_dir), *columns)

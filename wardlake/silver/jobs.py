@@ -3,14 +3,15 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.lake import Lake
-from wardlake.operators.rows import count_copies
-from wardlake.schema import REGISTRY_SCHEMA
+from wardlake.operators.rows import count_copies, count_each
+from wardlake.schema import RECORD_COLUMNS, REGISTRY_SCHEMA
 from wardlake.session import run_together
 from wardlake.silver import cleaning, keys, quality
+from wardlake.sources.scratch import observed
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +36,17 @@ def clean(
     `strict` fails on unreadable values instead of dropping their records. `enforce_dates` also
     drops records that are discharged before admission, which are otherwise only counted.
     """
-    observation = Observation()
-    records = count_copies(cleaning.conform(bronze, strict)).observe(
-        observation,
-        F.struct(*quality.stage_measures()).alias("stages"),
-        F.struct(*quality.null_measures()).alias("nulls"),
-        F.struct(*quality.range_measures()).alias("ranges"),
-        quality.invalid_dates_measure(),
+    records, observation = observed(
+        cleaning.with_verdicts(count_copies(cleaning.conform(bronze, strict))),
+        stages=F.struct(*quality.stage_measures()),
+        nulls=F.struct(*quality.null_measures()),
+        ranges=F.struct(*quality.range_measures()),
+        invalid_dates=quality.invalid_dates_measure(),
     )
-    kept = cleaning.is_valid() & cleaning.is_stay() if enforce_dates else cleaning.is_valid()
+    kept = F.col("is_valid") & cleaning.is_stay() if enforce_dates else F.col("is_valid")
     stored, negative = run_together(
         lake.spark,
-        lambda: lake.silver_admissions.overwrite(records.where(kept).drop("copies")),
+        lambda: lake.silver_admissions.overwrite(records.where(kept).select(*RECORD_COLUMNS)),
         lambda: lake.negative_billing.overwrite(cleaning.negative_billing(bronze)),
     )
     seen = observation.get
@@ -64,16 +64,16 @@ def clean(
 
 def quarantine(lake: Lake, bronze: DataFrame) -> dict[str, int]:
     """Replace the quarantine table with the rows that cleaning rejects; count them by reason."""
-    lake.quarantine.overwrite(cleaning.rejected_records(bronze))
-    reasons = dict(lake.quarantine.read().groupBy("reason").count().collect())
-    log.info("quarantined records by reason: %s", reasons)
-    return reasons
+    counts = count_each("reason", cleaning.REASONS)
+    rejected, observation = observed(cleaning.rejected_records(bronze), **counts)
+    lake.quarantine.overwrite(rejected)
+    log.info("quarantined records by reason: %s", observation.get)
+    return observation.get
 
 
-def renumber_patients(lake: Lake) -> int:
-    """Replace the registry by numbering the patients of the silver table afresh; count them."""
-    names = keys.distinct_names(lake.silver_admissions.read())
-    patients = lake.patient_registry.overwrite(keys.sequence_keys(names))
+def renumber_patients(lake: Lake, records: DataFrame) -> int:
+    """Replace the registry by numbering the patients in `records` afresh; count them."""
+    patients = lake.patient_registry.overwrite(keys.sequence_keys(keys.distinct_names(records)))
     log.info("numbered %d distinct patient keys", patients)
     return patients
 

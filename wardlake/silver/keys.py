@@ -12,11 +12,13 @@ from wardlake.functions.names import (
 )
 from wardlake.operators.joins import lookup
 from wardlake.operators.ranking import number_rows
+from wardlake.operators.rows import distinct_rows
 from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY
 from wardlake.silver.cleaning import with_normalized_name
-from wardlake.silver.quality import records_per_name
+from wardlake.silver.name_checks import records_per_name
 
 PREVIEW_COLUMNS = (PATIENT_KEY, "name", "age", "hospital", "admission_date")
+PREVIEW_ROWS = 20
 
 
 def distinct_names(records: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def with_hash_keys(records: DataFrame) -> DataFrame:
 
 def sequence_keys(names: DataFrame, after: int = 0) -> DataFrame:
     """A registry that numbers distinct names in code point order, starting at `after + 1`."""
-    numbered = number_rows(names, [NORMALIZED_NAME], "number")
-    return numbered.select(NORMALIZED_NAME, sequence_key(F.col("number") + after).alias(PATIENT_KEY))
+    key = sequence_key(F.col("number") + after).alias(PATIENT_KEY)
+    return number_rows(names, [NORMALIZED_NAME], "number").select(NORMALIZED_NAME, key)
 
 
 def new_keys(registry: DataFrame, records: DataFrame) -> DataFrame:
@@ -52,14 +54,15 @@ def with_keys(records: DataFrame, registry: DataFrame) -> DataFrame:
     return keyed.select(PATIENT_KEY, *records.columns)
 
 
-def preview(records: DataFrame, registry: DataFrame, rows: int = 20) -> DataFrame:
-    """The first keyed records by key, given the registry made from these records.
+def preview(records: DataFrame) -> DataFrame:
+    """The first `PREVIEW_ROWS` distinct records by the key that `sequence_keys` gives them.
 
-    Every key has a record, so only the first `rows` keys need to be joined.
+    A name's number depends only on the names before it, and every name has a record. So only the
+    first names are numbered, and only their records are shuffled.
     """
-    first_keys = registry.orderBy(PATIENT_KEY).limit(rows)
-    keyed = with_normalized_name(records).join(first_keys, NORMALIZED_NAME)
-    return keyed.select(*PREVIEW_COLUMNS).orderBy(*PREVIEW_COLUMNS).limit(rows)
+    first_names = distinct_names(records).orderBy(NORMALIZED_NAME).limit(PREVIEW_ROWS)
+    keyed = with_normalized_name(records).join(sequence_keys(first_names), NORMALIZED_NAME)
+    return distinct_rows(keyed, *PREVIEW_COLUMNS).orderBy(*PREVIEW_COLUMNS).limit(PREVIEW_ROWS)
 
 
 def fixed_width_keys(names: DataFrame) -> DataFrame:
@@ -91,7 +94,8 @@ def key_counts(admissions: DataFrame) -> DataFrame:
         )
         for form in forms
     ]
-    return patients.withColumns(forms).agg(F.array(*summaries).alias("forms")).select(F.inline("forms"))
+    counted = patients.withColumns(forms).agg(F.array(*summaries).alias("forms"))
+    return counted.select(F.inline("forms"))
 
 
 def crosswalk(old_registry: DataFrame, new_registry: DataFrame) -> DataFrame:

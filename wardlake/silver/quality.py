@@ -1,16 +1,18 @@
-"""Reports on the quality of bronze records and of the names that identify patients.
+"""Reports on the quality of bronze records.
 
-The record-level reports are aggregates over the distinct typed rows with their `copies`, so the
-cleaning job can take all of them while it writes, without a scan of their own.
+The measures are aggregates over the distinct typed rows with their `copies` and the verdicts of
+`cleaning.with_verdicts`. The cleaning job takes all of them while it writes, without another scan.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import normalize
-from wardlake.operators.rows import count_copies
-from wardlake.schema import FIELDS, NORMALIZED_NAME, RECORD_COLUMNS, with_raw_names
+from wardlake.operators.joins import lookup
+from wardlake.operators.rows import count_copies, first_per_group, highest
+from wardlake.schema import CATEGORY_COLUMNS, FIELDS, RECORD_COLUMNS, with_raw_names
 from wardlake.silver import cleaning
+from wardlake.sources.scratch import materialize
 
 STAGES = ("raw", "deduplicated", "complete", "valid")
 
@@ -18,12 +20,12 @@ STAGES = ("raw", "deduplicated", "complete", "valid")
 def stage_measures() -> list[Column]:
     """The records left after each of the `STAGES`."""
     counts = (
-        F.coalesce(F.sum("copies"), F.lit(0)),
-        F.count("*"),
-        F.count(F.when(cleaning.is_complete(), 1)),
-        F.count(F.when(cleaning.is_valid(), 1)),
+        "coalesce(sum(copies), 0)",
+        "count(*)",
+        "count(if(is_complete, 1, NULL))",
+        "count(if(is_valid, 1, NULL))",
     )
-    return [count.alias(stage) for stage, count in zip(STAGES, counts)]
+    return [F.expr(f"{count} AS {stage}") for stage, count in zip(STAGES, counts)]
 
 
 def null_measures() -> list[Column]:
@@ -33,17 +35,16 @@ def null_measures() -> list[Column]:
 
 def range_measures() -> list[Column]:
     """The smallest, largest and mean age and amount of the complete records."""
-    complete = cleaning.is_complete()
     return [
-        aggregate(F.when(complete, F.col(column))).alias(f"{figure}_{label}")
+        F.expr(f"{aggregate}(if(is_complete, {column}, NULL)) AS {figure}_{label}")
         for column, label in (("age", "age"), ("billing_amount", "billing"))
-        for figure, aggregate in (("minimum", F.min), ("maximum", F.max), ("average", F.avg))
+        for figure, aggregate in (("minimum", "min"), ("maximum", "max"), ("average", "avg"))
     ]
 
 
 def invalid_dates_measure() -> Column:
     """The complete records that are discharged before they are admitted."""
-    return F.count(F.when(cleaning.is_complete() & ~cleaning.is_stay(), 1)).alias("invalid_dates")
+    return F.count(F.when(F.col("is_complete") & ~cleaning.is_stay(), 1)).alias("invalid_dates")
 
 
 def stage_counts(bronze: DataFrame) -> DataFrame:
@@ -52,10 +53,22 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
         f"{number}, '{stage}', {stage}, {before} - {stage}"
         for number, (before, stage) in enumerate(zip((STAGES[0], *STAGES), STAGES), start=1)
     )
-    totals = count_copies(cleaning.conform(bronze)).agg(*stage_measures())
+    totals = _judged_records(bronze, "is_valid").agg(*stage_measures())
     return totals.selectExpr(f"stack({len(STAGES)}, {rows}) AS (stage_no, stage, records, removed)")
 
 
+def numeric_profile(bronze: DataFrame) -> DataFrame:
+    """One row with the age and billing ranges, taken before negative amounts are removed."""
+    complete = _judged_records(bronze, "age", "billing_amount").where("is_complete")
+    return complete.agg(F.count("*").alias("records"), *range_measures())
+
+
+def invalid_dates(bronze: DataFrame) -> DataFrame:
+    """One row with the number of complete records and of those discharged before admission."""
+    complete = _judged_records(bronze, "admission_date", "discharge_date").where("is_complete")
+    return complete.agg(F.count("*").alias("records"), invalid_dates_measure())
+
+
 def null_counts(bronze: DataFrame) -> DataFrame:
     """One row per column: values that came as null, that typing made null, and null records.
 
@@ -77,7 +90,7 @@ def null_counts(bronze: DataFrame) -> DataFrame:
     per_column = per_record.selectExpr(
         "copies", f"stack({len(FIELDS)}, {cells}) AS (column_name, is_null, filled)"
     ).where("is_null")
-    every_column = bronze.sparkSession.range(0, 1, 1, 1).select(
+    every_column = bronze.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(RECORD_COLUMNS))).alias("column_name")
     )
     return (
@@ -91,50 +104,29 @@ def null_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def numeric_profile(bronze: DataFrame) -> DataFrame:
-    """One row with the age and billing ranges, taken before negative amounts are removed."""
-    return cleaning.complete_records(bronze).agg(F.count("*").alias("records"), *range_measures())
-
+def stray_spellings(admissions: DataFrame) -> DataFrame:
+    """Category values that differ from a commoner one only in case or outer spaces.
 
-def invalid_dates(bronze: DataFrame) -> DataFrame:
-    """One row with the number of complete records and of those discharged before admission."""
-    complete = cleaning.complete_records(bronze)
-    return complete.agg(F.count("*").alias("records"), invalid_dates_measure())
-
-
-def records_per_name(admissions: DataFrame) -> DataFrame:
-    """The number of `records` of each normalized name."""
-    named = cleaning.with_normalized_name(admissions)
-    return named.groupBy(NORMALIZED_NAME).agg(F.count("*").alias("records"))
-
-
-def repeated_names(name_counts: DataFrame) -> DataFrame:
-    """The names in `records_per_name` that have several records, most frequent first."""
-    return name_counts.where("records > 1").orderBy(F.desc("records"), NORMALIZED_NAME)
-
-
-def shared_name_conflicts(admissions: DataFrame) -> DataFrame:
-    """Names whose records disagree on gender, blood type or year of birth: probably namesakes.
-
-    An age gives the year of birth only to within one, so a spread of one is no conflict.
+    Cleaning leaves text as it is, so each of these gets a row of its own in the marts. Among
+    equally common spellings the first in code point order is taken as the `usual_value`.
     """
-    birth_year = F.year("admission_date") - F.col("age").cast("bigint")
-    profiles = (
-        cleaning.with_normalized_name(admissions)
-        .groupBy(NORMALIZED_NAME, *[normalize(name).alias(name) for name in ("gender", "blood_type")])
-        .agg(
-            F.count("*").alias("records"),
-            F.min(birth_year).alias("earliest_birth"),
-            F.max(birth_year).alias("latest_birth"),
-        )
+    group = ["column_name", "meaning"]
+    spellings = materialize(
+        admissions.unpivot([], list(CATEGORY_COLUMNS), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("records"))
+        .withColumn("meaning", normalize("value"))
+    )
+    usual = first_per_group(spellings, group, highest("records")).withColumnsRenamed(
+        {"value": "usual_value", "records": "usual_records"}
     )
     return (
-        profiles.groupBy(NORMALIZED_NAME)
-        .agg(
-            F.sum("records").alias("records"),
-            F.count_distinct("gender").alias("genders"),
-            F.count_distinct("blood_type").alias("blood_types"),
-            (F.max("latest_birth") - F.min("earliest_birth")).alias("birth_year_spread"),
-        )
-        .where("greatest(genders, blood_types, birth_year_spread) > 1")
+        lookup(spellings, usual, group)
+        .where("value <> usual_value")
+        .select("column_name", "value", "records", "usual_value", "usual_records")
     )
+
+
+def _judged_records(bronze: DataFrame, *columns: str) -> DataFrame:
+    """`is_complete`, some `columns` and the `copies` of each distinct typed record."""
+    return count_copies(cleaning.with_verdicts(cleaning.conform(bronze)), "is_complete", *columns)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wardlake.lake import Lake
 from wardlake.operators.rows import count_copies
-from wardlake.silver import cleaning, jobs, keys, quality
+from wardlake.schema import CATEGORY_COLUMNS
+from wardlake.silver import cleaning, jobs, keys, name_checks, quality
 from wardlake.silver.inputs import clean_admissions, raw_admissions, valid_admissions
 from wardlake.sources.inputs import read_input
-from wardlake.sources.scratch import materialize, materialize_measured
+from wardlake.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -80,23 +81,34 @@ def dq_negative_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.negative_billing(raw_admissions(spark, data_dir)).select(*REVIEW_COLUMNS)
 
 
+def dq_stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category values in stray case or with outer spaces, which split the rows of the marts."""
+    return quality.stray_spellings(clean_admissions(spark, data_dir, *CATEGORY_COLUMNS))
+
+
 def dq_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names with more than one clean record, most frequent first."""
     name_counts, found = materialize_measured(
-        quality.records_per_name(clean_admissions(spark, data_dir)), names=F.count("*")
+        name_checks.records_per_name(clean_admissions(spark, data_dir, "name")), names=F.count("*")
     )
     log.info("found %d distinct normalized names", found["names"])
-    return quality.repeated_names(name_counts)
+    return name_checks.repeated_names(name_counts)
 
 
 def dq_shared_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that probably stand for several people."""
-    return quality.shared_name_conflicts(clean_admissions(spark, data_dir))
+    columns = ("name", "age", "gender", "blood_type", "admission_date")
+    return name_checks.shared_name_conflicts(clean_admissions(spark, data_dir, *columns))
+
+
+def dq_tied_latest_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients whose latest day has several records, and what these disagree on."""
+    return name_checks.tied_latest_admissions(clean_admissions(spark, data_dir))
 
 
 def dq_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each key form keeps all records and tells all patients apart."""
-    return keys.key_counts(clean_admissions(spark, data_dir))
+    return keys.key_counts(clean_admissions(spark, data_dir, "name"))
 
 
 def patient_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +147,11 @@ def silver_keyed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean admission with its patient's readable key."""
     lake = Lake.temporary(spark)
     records = lake.silver_admissions.overwrite(clean_admissions(spark, data_dir))
-    patients = jobs.renumber_patients(lake)
+    patients = jobs.renumber_patients(lake, lake.silver_admissions.read())
     log.info("keyed %d records with %d distinct keys", records, patients)
     return jobs.keyed_admissions(lake)
 
 
 def silver_keyed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 keyed admissions, as a spot check of the numbering."""
-    shown = materialize(clean_admissions(spark, data_dir).select(*keys.PREVIEW_COLUMNS[1:]))
-    return keys.preview(shown, keys.sequence_keys(keys.distinct_names(shown)))
+    return keys.preview(valid_admissions(spark, data_dir))

@@ -79,7 +79,7 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_
 def write_lossless(rows: DataFrame, folder: str) -> None:
     """Write text columns to a new folder of CSV files that `read_lossless` reads back unchanged.
 
-    Values may hold line breaks, so a file cannot be split for reading. Files are kept short instead.
+    Values may hold line breaks, so a file cannot be split for reading. Files are kept short.
     """
     rows.write.options(**_LOSSLESS, maxRecordsPerFile=LINES_PER_FILE).csv(folder)
 

@@ -20,22 +20,23 @@ class KeyedTable:
     """
 
     def __init__(self, location: Location, key: str, recent_share: float = 0.05):
-        self.stored = Table(location, partition_by=_TIER)
+        self._tiers = Table(location, partition_by=_TIER)
         self._key = key
         self._recent_share = recent_share
+        self.versions = self._tiers.versions
 
     def exists(self) -> bool:
-        return self.stored.exists()
+        return self._tiers.exists()
 
     def has_reached(self, progress: Progress) -> bool:
-        return self.stored.has_reached(progress)
+        return self._tiers.has_reached(progress)
 
     def create_if_missing(self, columns: str) -> None:
-        self.stored.create_if_missing(f"{columns}, {_TIER} string")
+        self._tiers.create_if_missing(f"{columns}, {_TIER} string")
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        version = self.stored.version()
+        version = self._tiers.version()
         settled, recent = self._tier(_SETTLED, version), self._tier(_RECENT, version)
         return self._replaced(settled, recent, recent) if recent.inputFiles() else settled
 
@@ -44,19 +45,23 @@ class KeyedTable:
         return self._matching(self.read(), keys, "left_semi")
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        self.stored.overwrite(rows.withColumn(_TIER, F.lit(_SETTLED)), progress)
+        """Replace the whole table with `rows`."""
+        self._tiers.overwrite(rows.withColumn(_TIER, F.lit(_SETTLED)), progress)
 
     def upsert(self, keys: DataFrame, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Put `rows` in the place of all rows whose key occurs in the frame `keys`, in one step."""
-        if self.stored.size([_RECENT]) >= self._recent_share * self.stored.size([_SETTLED]):
+        """Put `rows` in the place of all stored rows of their keys, in one step.
+
+        `keys` is any frame with just the keys of `rows`, so that these are computed only once.
+        """
+        if self._tiers.size([_RECENT]) >= self._recent_share * self._tiers.size([_SETTLED]):
             self.overwrite(self._replaced(self.read(), keys, rows), progress)
         else:
             recent = self._replaced(self._tier(_RECENT), keys, rows)
             recent = recent.withColumn(_TIER, F.lit(_RECENT))
-            self.stored.replace_partitions([_RECENT], recent, progress)
+            self._tiers.replace_partitions([_RECENT], recent, progress)
 
     def _tier(self, tier: str, version: int | None = None) -> DataFrame:
-        return self.stored.read([tier], version).drop(_TIER)
+        return self._tiers.read([tier], version).drop(_TIER)
 
     def _replaced(self, old: DataFrame, keys: DataFrame, new: DataFrame) -> DataFrame:
         return self._matching(old, keys, "left_anti").unionByName(new)

@@ -37,10 +37,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, plus aggregates over all rows that are taken during the write."""
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Have aggregates taken while `rows` are written. They can be read once the write is done.
+
+    No shuffle may lie between here and the write: Spark counts a retried task once only in the
+    last stage of a job.
+    """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    return rows.observe(observation, *named), observation
 
 
 @contextmanager

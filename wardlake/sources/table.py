@@ -10,21 +10,19 @@ table. Readers see the old version or the new one, and earlier versions stay rea
 A table has one writer at a time. Nothing here ever deletes data.
 """
 
-from __future__ import annotations
-
-import json
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.sources.location import Location
+from wardlake.sources.scratch import observed
+from wardlake.sources.versions import DATA_FOLDER, Version, Versions
 
-_DATA = "data"
 _PART = "part"
 _UNPARTITIONED = "all"
 _MOST_WRITES = 32
@@ -37,21 +35,6 @@ class Progress(NamedTuple):
     position: int
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. `folders` maps each partition label to the folders that hold it."""
-
-    number: int
-    partition_by: str | None
-    schema: dict = field(default_factory=dict)
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
-
-    def folders_of(self, partitions: Collection[str] | None = None) -> set[str]:
-        labels = self.folders if partitions is None else partitions
-        return {name for label in labels for name in self.folders.get(label, ())}
-
-
 class Table:
     """A versioned Parquet table.
 
@@ -63,30 +46,22 @@ class Table:
 
     def __init__(self, location: Location, partition_by: str | None = None, gather: bool = False):
         self.location = location
+        self.versions = Versions(location)
         self._partition_by = partition_by
         self._gather = gather
 
     def version(self) -> int:
-        """The number of the latest version, or 0 if there is none. Found by bisection."""
-        present, absent = 0, 1
-        while self._version_file(absent).exists():
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._version_file(middle).exists():
-                present = middle
-            else:
-                absent = middle
-        return present
+        """The number of the latest version, or 0 if there is none."""
+        return self.versions.latest().number
 
     def exists(self) -> bool:
-        return self._version_file(1).exists()
+        return self.version() > 0
 
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
         """Scan the latest or an earlier version. Later writes do not change the frame."""
-        state = self._latest() if version is None else self._load(version)
+        state = self._latest() if version is None else self.versions.get(version)
         if not state.number:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         return self._scan(state, state.folders_of(partitions))
@@ -94,7 +69,7 @@ class Table:
     def read_since(self, version: int) -> DataFrame:
         """Scan only the rows of the latest version that were written after `version`."""
         state = self._latest()
-        return self._scan(state, state.folders_of() - self._load(version).folders_of())
+        return self._scan(state, state.folders_of() - self.versions.get(version).folders_of())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that `rows` belong in."""
@@ -112,7 +87,8 @@ class Table:
     def create_if_missing(self, columns: str) -> None:
         """Store an empty first version with columns such as `"id bigint, name string"`."""
         if not self.exists():
-            self._commit(Version(1, self._partition_by, StructType.fromDDL(columns).jsonValue()))
+            schema = StructType.fromDDL(columns).jsonValue()
+            self.versions.commit(Version(1, self._partition_by, schema))
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Replace the whole table with `rows` and return their number."""
@@ -141,20 +117,9 @@ class Table:
             self.replace_partitions(scattered, self.read(scattered))
         return scattered
 
-    def restore(self, version: int) -> None:
-        """Undo later writes by committing an earlier version again. No data is copied."""
-        self._commit(replace(self._load(version), number=self.version() + 1))
-
-    def unused_folders(self, versions_kept: int = 1) -> list[str]:
-        """The data folders that none of the latest `versions_kept` versions reads.
-
-        An operator may delete them while no job writes the table or still reads an older version.
-        """
-        latest = self.version()
-        kept = [self._load(number) for number in range(latest, 0, -1)[:versions_kept]]
-        used = {name.split("/")[1] for state in kept for name in state.folders_of()}
-        data = self.location / _DATA
-        return [str(data / name) for name in data.names() if name not in used]
+    def _latest(self) -> Version:
+        state = self.versions.latest()
+        return state if state.number else Version(partition_by=self._partition_by)
 
     def _scan(self, state: Version, folders: set[str]) -> DataFrame:
         paths = [str(self.location / name) for name in sorted(folders)]
@@ -165,39 +130,22 @@ class Table:
         folders = dict(base.folders)
         for label, name in written.items():
             folders[label] = [*folders.get(label, ()), name]
-        positions = base.progress | ({progress.source: progress.position} if progress else {})
+        reached = base.progress | ({progress.source: progress.position} if progress else {})
         schema = rows.schema.jsonValue()
-        self._commit(Version(base.number + 1, base.partition_by, schema, folders, positions))
+        self.versions.commit(Version(base.number + 1, base.partition_by, schema, folders, reached))
         return count
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[dict[str, str], int]:
-        name = f"{_DATA}/{uuid4().hex}"
+        name = f"{DATA_FOLDER}/{uuid4().hex}"
         target = self.location / name
         if partition_by:
             rows = rows.withColumn(_PART, F.expr(partition_by).cast("string"))
             rows = rows.hint("rebalance", _PART) if self._gather else rows
-        observation = Observation()
-        writer = rows.observe(observation, F.expr("count(*) AS rows")).write
-        writer.parquet(str(target), partitionBy=_PART if partition_by else None)
+        rows, observation = observed(rows, count=F.count("*"))
+        rows.write.parquet(str(target), partitionBy=_PART if partition_by else None)
         if partition_by:
             parts = target.names(f"{_PART}=*")
             written = {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in parts}
         else:
             written = {_UNPARTITIONED: name}
-        return written, observation.get["rows"]
-
-    def _commit(self, state: Version) -> None:
-        self._version_file(state.number).create_text(json.dumps(asdict(state)))
-
-    def _latest(self) -> Version:
-        number = self.version()
-        return self._load(number) if number else Version(0, self._partition_by)
-
-    def _load(self, number: int) -> Version:
-        file = self._version_file(number)
-        if not file.exists():
-            raise FileNotFoundError(f"the table at {self.location} has no version {number}")
-        return Version(**json.loads(file.read_text()))
-
-    def _version_file(self, number: int) -> Location:
-        return self.location / f"versions/{number:010d}.json"
+        return written, observation.get["count"]

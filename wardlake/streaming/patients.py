@@ -64,13 +64,16 @@ class HistoryJob(StreamJob):
     """Keeps the type-2 table `lake.live_patient_scd` from changes that come in any order.
 
     Each row stores the `change_id` that it came from, so a superseded change that arrives in a
-    later batch does not win. A new table starts from `history`, if that is given.
+    later batch does not win. A new table starts from `history`, or else from the lake's own patient
+    table if it has one.
     """
 
     feed_schema = CHANGE_SCHEMA
 
     def __init__(self, lake: Lake, history: DataFrame | None = None):
         self._versions = lake.live_patient_scd
+        if history is None and lake.patient_scd.exists():
+            history = lake.patient_scd.read()
         if history is not None and not self._versions.exists():
             no_change = F.lit(None).cast("bigint").alias(scd2.CHANGE_ID)
             self._versions.overwrite(history.select(*PATIENTS.columns, no_change))
