@@ -23,7 +23,10 @@ AMOUNTS = (0.0, 0.004, 0.005, 1.005, 12.1, 99.995, 100.0, 250.123456, 2_000_000.
 BAD_NUMBERS = ("47.5", "+47", " 047 ", "99999999999", "-3", "", "4 7", "1e2", "1_0", "0x1F", "٤٧")
 BAD_AMOUNTS = ("NaN", "nan", "Infinity", "12f", "1.21e1", "12.10", ".5", "5.", "$1,200.00", "1e999")
 BAD_DATES = ("2024-02-30", "2024-1-5", "2024", " 2024-01-05", "2024-01-05 10:00:00", "0000-01-01")
-BAD_PAYLOADS = (None, "", "{}", " {} ", "ping", "null", "[{}]", "5", "{} x", "{},{}", "{'Name':'a'}")
+BAD_PAYLOADS = (
+    *(None, "", "{}", " {} ", "ping", "null", "[{}]", "5"),
+    *("{} x", "{},{}", "{'Name':'a'}"),
+)
 KEYS = tuple(f"P{number:05d}" for number in range(2, 40))
 
 
@@ -73,7 +76,8 @@ def _raw(random: Random) -> dict:
         "discharge_date": BAD_DATES,
         random.choice(RAW_COLUMNS): (None,),
     }
-    return row | {name: random.choice(bad) for name, bad in faults.items() if random.random() < 0.07}
+    spoiled = {name: random.choice(bad) for name, bad in faults.items() if random.random() < 0.07}
+    return row | spoiled
 
 
 def _export_lines(random: Random, lines_per_file: int) -> list[dict]:

@@ -10,13 +10,20 @@ from wardlake.lake import Lake
 from wardlake.operators.joins import HOT_KEY_ROWS_SETTING
 from wardlake.session import start_session
 
+# A second attempt lets tests lose a task and see it run again.
+TASK_ATTEMPTS = 2
+
+# The tests run many short plans, for which the JVM's optimizing compiler never pays off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     return start_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": f"local[*,{TASK_ATTEMPTS}]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -26,11 +26,11 @@ def admissions(data_dir) -> pd.DataFrame:
 
 
 def test_a_readmission_is_one_to_thirty_days_after_discharge(spark):
-    returns = {"same day": [3], "day 1": [4], "day 30": [33], "day 31": [34], "via transfer": [3, 9]}
+    returns = {"same day": [3], "day 1": [4], "day 30": [33], "day 31": [34], "transfer": [3, 9]}
     records = [record(name, admitted=1, nights=2, hospital=name) for name in returns]
     records += [record(name, back, nights=90) for name, days in returns.items() for back in days]
     rates = stays.readmission_rates(frame(spark, "records", *records)).where("readmitted > 0")
-    assert tuples(rates, "hospital") == [("day 1",), ("day 30",), ("via transfer",)]
+    assert tuples(rates, "hospital") == [("day 1",), ("day 30",), ("transfer",)]
 
 
 def test_stays_that_share_a_day_form_an_episode(spark):
@@ -41,8 +41,8 @@ def test_stays_that_share_a_day_form_an_episode(spark):
 
 
 def test_bed_nights_are_split_at_the_month_end(spark):
-    records = frame(spark, "records", record("Ann", 30, 4), record("Bob", 31, 2), record("Cy", 31, 0))
-    assert tuples(stays.bed_occupancy(records).drop("hospital")) == [
+    records = record("Ann", 30, 4), record("Bob", 31, 2), record("Cy", 31, 0)
+    assert tuples(stays.bed_occupancy(frame(spark, "records", *records)).drop("hospital")) == [
         ("2024-01", 3, 2, day(31)),
         ("2024-02", 3, 2, day(32)),
     ]

@@ -1,48 +1,108 @@
 """The command line, from landed files to marts."""
 
+from datetime import date
+from itertools import count
+
 import pyarrow.parquet as pq
+import pytest
 
-from tests.records import change, message, raw, tuples, version, write_export, write_table
+from tests.records import (
+    change,
+    frame,
+    message,
+    raw,
+    record,
+    tuples,
+    version,
+    write_export,
+    write_table,
+)
+from wardlake.catalog import QUERIES
 from wardlake.cli import main
 
 
-def test_loading_merging_and_publishing(spark, lake, tmp_path, capsys):
-    at = ["--lake", str(lake.root)]
+@pytest.fixture
+def run(lake):
+    """Runs a command on the test's lake."""
+    return lambda command, *options: main([command, "--lake", str(lake.root), *options])
+
+
+@pytest.fixture
+def result_of(run, tmp_path):
+    """Runs a command that has a result, and returns the rows that it writes."""
+    folders = (tmp_path / f"result-{number}" for number in count())
+
+    def rows(*arguments: str) -> list[tuple]:
+        folder = next(folders)
+        run(*arguments, "--output", str(folder))
+        return sorted(tuple(row.values()) for row in pq.read_table(folder).to_pylist())
+
+    return rows
+
+
+def test_loading_merging_and_publishing(lake, run, result_of, tmp_path, capsys):
     first = write_export(tmp_path / "first" / "a.csv", raw("Bob"))
-    second = write_export(tmp_path / "second" / "a.csv", raw("Ann"))
+    second = write_export(tmp_path / "second" / "a.csv", raw("Ann"), raw("Cy", age="old"))
     moved = change(1, "P00001", 9, hospital="South", billing_amount=321.0)
     feed = write_table(tmp_path / "feed.parquet", "patient_changes", [moved])
 
-    main(["full-load", *at, "--exports", first, "--run-id", "one", "--stop-after", "clean"])
+    run("full-load", "--exports", first, "--run-id", "one", "--stop-after", "clean")
     assert not lake.patient_scd.exists()
-    main(["full-load", *at, "--exports", first, "--run-id", "one"])
-    main(["incremental-load", *at, "--exports", second])
-    main(["merge", *at, "--changes", feed])
-    main(["publish", *at])
-    summary = tuples(lake.mart("patient_summary").read(), "patient_key", "hospital")
+    run("full-load", "--exports", first, "--run-id", "one")
+    run("incremental-load", "--exports", second)
+    assert [row[-1] for row in result_of("dry-run", "--changes", feed)] == ["new_version"]
+    run("merge", "--changes", feed)
+    run("publish")
+    summary = result_of("sql", "SELECT patient_key, hospital FROM patient_summary")
     assert summary == [("P00001", "South"), ("P00002", "North")]
 
-    main(["patient", *at, "P00001"])
+    run("patient", "P00001")
     assert "321.0" in capsys.readouterr().out
+    run("quarantine")
+    assert tuples(lake.quarantine.read(), "name", "bad_column") == [("Cy", "age")]
     main(["audit", "--exports", first])
     assert "a.csv" in capsys.readouterr().out
 
 
-def test_adopting_and_repairing_a_table(spark, lake, tmp_path):
-    history = write_table(tmp_path / "history.parquet", "patient_history", [version("A", 1)] * 2)
-    registry = write_table(tmp_path / "registry.parquet", "patient_registry", [])
-    main(["adopt", "--lake", str(lake.root), "--history", history, "--registry", registry])
-    main(["repair", "--lake", str(lake.root)])
-    assert lake.patient_scd.read().count() == 1
+def test_adopting_repairing_and_restoring_a_table(lake, run, result_of, tmp_path, capsys):
+    renamed = version("B", 1, 4, name=" BOB"), version("B", 5, name="Rob")
+    versions = [version("A", 1), version("A", 1), *renamed]
+    history = write_table(tmp_path / "history.parquet", "patient_history", versions)
+    run("adopt", "--history", history)
+    assert tuples(lake.patient_registry.read()) == [("ann test", "A"), ("bob", "B")]
+    assert [row[0] for row in result_of("check")] == ["A"]
+
+    run("repair")
+    assert result_of("check") == []
+    assert result_of("compare", "--history", history) == [("A", 0, 1, 1, 2)]
+
+    run("restore", "patient_scd", "1")
+    assert result_of("compare", "--history", history) == []
+    run("tables")
+    assert "patient_scd: version 3, 4 rows" in capsys.readouterr().out
+    run("unused", "--keep", "1")
+    (folder,) = capsys.readouterr().out.split()
+    assert all(folder in file for file in lake.patient_scd.read(version=2).inputFiles())
 
 
-def test_following_a_feed(spark, lake, tmp_path):
+def test_following_a_feed(lake, run, tmp_path):
     write_table(tmp_path / "feed" / "a.parquet", "admission_messages", [message(1, raw())])
-    main(["stream", "hospitals", "--lake", str(lake.root), "--feed", str(tmp_path / "feed")])
+    run("stream", "hospitals", "--feed", str(tmp_path / "feed"))
     mart = lake.live_hospital_analytics.read()
     assert tuples(mart, "hospital", "total_patients") == [("North", 1)]
 
 
-def test_writing_a_named_query(spark, awkward_dir, tmp_path):
+def test_retraining_and_scoring(spark, lake, run, result_of):
+    records = [record(admitted=admitted) for admitted in (1, 35, 70)]
+    lake.silver_admissions.overwrite(frame(spark, "records", *records))
+    run("retrain", "--today", "2024-03-01")
+    run("score", "--since", "2024-03-01")
+    bills = result_of("sql", "SELECT admission_date, prediction FROM billing_amount_predictions")
+    assert bills == [(date(2024, 3, 10), pytest.approx(100, rel=0.01))]
+
+
+def test_listing_and_writing_named_queries(spark, awkward_dir, tmp_path, capsys):
+    main(["queries"])
+    assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     main(["query", "dq_stage_counts", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert pq.read_table(tmp_path / "out").num_rows == 4

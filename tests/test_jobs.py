@@ -72,7 +72,8 @@ def test_a_merge_spares_closed_rows_and_can_be_repeated(spark, lake):
     table = lake.patient_scd
     table.overwrite(frame(spark, "patient_history", version("A", 1, 4), version("A", 5)))
     closed_files = set(table.read(["closed"]).inputFiles())
-    feed = frame(spark, "patient_changes", change(1, "A", 9, age=41), change(2, "A", 3), change(3, None, 9))
+    changes = change(1, "A", 9, age=41), change(2, "A", 3), change(3, None, 9)
+    feed = frame(spark, "patient_changes", *changes)
     for _ in range(2):
         history.merge_changes(lake, feed)
         assert table.version() == 2
@@ -130,7 +131,7 @@ def test_a_run_can_stop_after_every_stage_and_writes_each_table_once(spark, lake
     ]
 
 
-def test_a_run_that_dies_before_recording_its_merge_does_not_merge_twice(spark, lake, bronze, monkeypatch):
+def test_a_merge_that_was_not_recorded_is_not_applied_twice(spark, lake, bronze, monkeypatch):
     feed = frame(spark, "patient_changes", change(1, None, 20, name="Bob", age=41))
     create_text = Location.create_text
 

@@ -51,8 +51,8 @@ def test_readmission_risk_ranks_well_and_is_calibrated(spark, sample_dir, admiss
     scored = queries.predict_readmission_risk(spark, sample_dir).toPandas()
     assert len(scored) == (stays.discharge_date >= CUTOFF).sum()
     assert list(scored.readmitted) == [
-        any(1 <= (day - row.discharge_date).days <= 30 for day in admitted[row.name.strip(" ").lower()])
-        for row in scored.itertuples()
+        any(1 <= (day - discharged).days <= 30 for day in admitted[name.strip(" ").lower()])
+        for name, discharged in zip(scored.name, scored.discharge_date)
     ]
     returns = scored.readmitted.sum()
     wins = scored.risk.rank()[scored.readmitted].sum() - returns * (returns + 1) / 2
@@ -64,7 +64,7 @@ def test_readmission_risk_ranks_well_and_is_calibrated(spark, sample_dir, admiss
     ("task", "column", "other"),
     [(BillingAmount(), "billing_amount", 7.0), (LabResult(), "test_results", "Never seen")],
 )
-def test_scored_outcomes_do_not_reach_the_predictions(spark, lake, awkward_dir, task, column, other):
+def test_predictions_ignore_the_scored_outcomes(spark, lake, awkward_dir, task, column, other):
     def predictions(records):
         store = jobs.ModelStore(lake, task)
         jobs.train_and_score(store, task.examples(records), CUTOFF)
@@ -89,7 +89,11 @@ def test_readmission_features_ignore_later_stays(spark):
 def test_only_a_better_candidate_is_promoted(spark, lake):
     amounts = {1: 100.0, 2: 400.0, 3: 400.0, 4: 200.0}
     records = [
-        record(admission_date=date(2024, month, 5), discharge_date=date(2024, month, 6), billing_amount=amount)
+        record(
+            admission_date=date(2024, month, 5),
+            discharge_date=date(2024, month, 6),
+            billing_amount=amount,
+        )
         for month, amount in amounts.items()
     ]
     task = BillingAmount()
@@ -120,7 +124,8 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, sample_dir, a
     table = forecast.toPandas()
     assert len(table) == 12 * training.medical_condition.nunique()
     later = admissions.drop(training.index)
-    assert table.actual_admissions.sum() == later.medical_condition.isin(table.medical_condition).sum()
+    forecastable = later.medical_condition.isin(table.medical_condition)
+    assert table.actual_admissions.sum() == forecastable.sum()
     mean_month = table.medical_condition.map(training.medical_condition.value_counts()) / 48
     error = (table.forecast_admissions - table.actual_admissions).abs().sum(skipna=False)
     assert error < 0.7 * (mean_month - table.actual_admissions).abs().sum()
@@ -133,7 +138,9 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, sample_dir, a
 def test_segments_are_tight_and_settled(spark, sample_dir, admissions):
     patients = queries.patient_segments(spark, sample_dir).toPandas()
     assert len(patients) == admissions.normalized_name.nunique()
-    points = np.c_[patients.average_age, np.log(patients.admissions), np.log1p(patients.average_billing)]
+    points = np.column_stack(
+        [patients.average_age, np.log(patients.admissions), np.log1p(patients.average_billing)]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[patients.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)

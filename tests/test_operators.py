@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.records import columns, tuples
 from wardlake.operators.components import connected_components
-from wardlake.operators.joins import find_hot_keys, lookup
+from wardlake.operators.joins import find_hot_keys, lookup, narrow_to
 from wardlake.operators.page_rank import page_rank
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.ranking import dense_rank_by_count, number_rows
-from wardlake.operators.rows import count_copies, first_per_group, highest
+from wardlake.operators.rows import count_copies, count_rows, first_per_group, highest
 from wardlake.operators.similarity import one_edit_pairs
 
 
@@ -24,6 +24,18 @@ def test_copies_treat_null_nan_and_signed_zero_as_equal(spark):
     assert sorted(row.copies for row in count_copies(rows).collect()) == [1, 2, 2, 2]
 
 
+def test_columns_that_are_left_out_still_tell_rows_apart(spark):
+    values = product([1, 2], [None, "", "a", "aa"], [None, "", "a"], [None, float("nan"), 0.0, -0.0])
+    rows = columns(spark, **dict(zip(("kept", "x", "y", "z"), zip(*values))))
+    assert tuples(count_copies(rows, "kept")) == tuples(count_copies(rows), "kept", "copies")
+
+
+def test_empty_tables_are_counted_too(spark):
+    tables = {"empty": spark.range(0), "plain": spark.range(4), "weighted": spark.range(4)}
+    counts = tuples(count_rows(tables, {"weighted": "id"}))
+    assert counts == [("empty", 0, 0), ("plain", 4, 4), ("weighted", 4, 6)]
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 8])
 def test_ties_go_to_the_first_row_in_column_order(spark, partitions):
     rows = columns(
@@ -47,16 +59,26 @@ def skewed_facts(spread_spark):
 def test_a_salted_lookup_equals_the_plain_join(spread_spark, skewed_facts, how):
     entries = spread_spark.range(4_000).selectExpr("id div 2 AS key", "id AS value")
     assert len(find_hot_keys(skewed_facts, ["key"]).hashes) == 2
-    assert_same_rows(lookup(skewed_facts, entries, ["key"], how), skewed_facts.join(entries, "key", how))
+    plain = skewed_facts.join(entries, "key", how)
+    assert_same_rows(lookup(skewed_facts, entries, ["key"], how), plain)
 
 
 def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(spread_spark, skewed_facts):
     joined = lookup(skewed_facts, spread_spark.range(6_000).toDF("key"), ["key"])
-    tasks = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if not key)
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    tasks = Counter(task for key, task in placed if not key)
     assert len(tasks) == 3
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
+def test_a_large_table_is_narrowed_only_to_keys_that_can_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    table = session.range(5_000)
+    assert tuples(narrow_to(table, session.range(2), ["id"])) == [(0,), (1,)]
+    assert narrow_to(table, session.range(1_000), ["id"]) is table
+
+
 def test_numbering_has_no_gaps_and_stays_spread(spread_spark):
     words = [f"{letter}{number}" for letter in ("", "a", "Z", "ø", "😀", "～") for number in range(500)]
     numbered = number_rows(columns(spread_spark, word=words).repartition(5), ["word"], "number")
@@ -113,8 +135,8 @@ def test_components_of_a_chain_a_star_and_a_loop(spread_spark):
     chain = [(i, i + 1) for i in range(150)]
     star = [(1_000 + i, 1_000) for i in range(1, 100)]
     source, target = zip(*chain, *star, *star, (2_000, 2_001), (3_000, 3_000))
-    members = {}
-    for node, component in tuples(connected_components(columns(spread_spark, source=source, target=target))):
+    edges, members = columns(spread_spark, source=source, target=target), {}
+    for node, component in tuples(connected_components(edges)):
         members.setdefault(component, []).append(node)
     expected = [list(range(151)), list(range(1_000, 1_100)), [2_000, 2_001], [3_000]]
     assert sorted(members.values()) == expected
@@ -132,7 +154,9 @@ def solve_page_rank(size: int, weights: dict[tuple[int, int], int]) -> np.ndarra
 
 def test_page_rank_equals_the_linear_solution(spread_spark):
     random = Random(5)
-    weights = {(random.randrange(30), random.randrange(40)): random.randint(1, 9) for _ in range(90)}
+    weights = {
+        (random.randrange(30), random.randrange(40)): random.randint(1, 9) for _ in range(90)
+    }
     weights |= {(0, node): 1 for node in range(1, 41)}
     weights |= dict.fromkeys([(40, 41), (41, 40), (42, 43), (43, 44), (44, 42)], 1)
     source, target = zip(*weights)

@@ -1,6 +1,7 @@
 """The type-2 operators on hand-made timelines, and their laws on the awkward tables."""
 
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,32 @@ def test_an_interrupted_version_comes_back_into_force(spark):
     ]
 
 
+def test_spans_of_random_timelines_equal_a_search_on_every_day(spark):
+    random = Random(6)
+    starts = [(f"K{key}", random.randrange(40)) for key in range(150) for _ in range(key % 12)]
+    periods = [(key, start, start + random.randrange(-2, 25)) for key, start in starts]
+    history = frame(spark, "patient_history", *[version(*period) for period in periods])
+    spans = scd2.validity_spans(history, PATIENTS, [START])
+    days = spans.select("patient_key", F.explode(F.sequence("first_day", "last_day")), START)
+    in_force = {
+        (key, day(number)): day(start)
+        for key, start, end in sorted(periods)
+        for number in range(start, end + 1)
+    }
+    assert tuples(days) == sorted((*covered, start) for covered, start in in_force.items())
+
+
+def test_differences_count_each_copy_of_a_row(spark):
+    same = [version("A", 1, age=None), version("B", 1)]
+    left = frame(spark, "patient_history", *same, version("B", 1), version("C", 1))
+    right = frame(spark, "patient_history", *same, version("C", 1, age=41), version("D", 1, 2))
+    assert tuples(scd2.differences(left, right, PATIENTS)) == [
+        ("B", 1, 0, 2, 1),
+        ("C", 1, 1, 1, 1),
+        ("D", 0, 1, 0, 0),
+    ]
+
+
 def test_as_of_equals_a_search_of_all_versions_on_every_day(spark, awkward_dir):
     history = patient_history(spark, awkward_dir)
     periods = tuples(history, "patient_key", START, END)
@@ -127,7 +154,8 @@ def test_as_of_equals_a_search_of_all_versions_on_every_day(spark, awkward_dir):
 
 def test_the_operators_work_for_any_key_and_attributes(spark):
     prices = scd2.Dimension("product", ("price",))
-    sightings = columns(spark, product=[1, 1, 2], price=[5.0, 6.5, 9.0], seen=[day(1), day(4), day(2)])
+    seen = [day(1), day(4), day(2)]
+    sightings = columns(spark, product=[1, 1, 2], price=[5.0, 6.5, 9.0], seen=seen)
     history = scd2.full_history(sightings, prices, "seen")
     feed = history.where("product = 2").withColumns(
         {"change_id": F.lit(1), "price": F.lit(8.0), START: F.lit(day(6))}

@@ -5,7 +5,6 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.records import HEADER_LINE, columns, csv_line, frame, raw, tuples, write_export
 from wardlake.bronze.exports import audit_files
@@ -13,6 +12,7 @@ from wardlake.bronze.jobs import IngestReport, hand_over_as_csv, ingest_exports
 from wardlake.lake import Lake
 from wardlake.schema import HEADERS, RAW_COLUMNS
 from wardlake.sources.csv_files import read_lines, unpack_lines
+from wardlake.sources.keyed_table import KeyedTable
 from wardlake.sources.scratch import materialize, scratch_folder
 from wardlake.sources.table import Progress, Table
 
@@ -78,6 +78,39 @@ def test_rows_of_another_shape_are_not_appended(spark, table):
         table.append(spark.range(2).selectExpr("int(id) AS id"))
 
 
+@pytest.mark.parametrize("commits", [1, 2, 3, 8, 13])
+def test_a_reader_finds_what_another_process_has_committed(table, commits):
+    writer = Table(table.location)
+    writer.create_if_missing("id bigint")
+    for latest in (1 + commits, 1 + 2 * commits):
+        for _ in range(commits):
+            writer.versions.restore(1)
+        assert table.version() == latest
+
+
+def test_compaction_keeps_all_rows_and_frees_the_old_folders(spark, table):
+    for number in (0, 1, 2, 4):
+        table.append(spark.range(number, number + 1), Progress("feed", number))
+    assert table.compact(most_writes=2) == ["0"]
+    assert ids(table.read()) == [0, 1, 2, 4]
+    assert table.has_reached(Progress("feed", 4))
+    unused = table.versions.unused_folders()
+    assert len(unused) == 3
+    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
+    assert table.versions.unused_folders(keep=2) == []
+
+
+@pytest.mark.parametrize("recent_share", [0.0, 0.05, 100.0])
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, lake, recent_share):
+    table, expected = KeyedTable(lake.root / "keyed", "key", recent_share), {}
+    table.create_if_missing("key bigint, batch bigint")
+    for batch, keys in enumerate([[1, 1, 2, 3], [1, 4], [2, 2, 4]]):
+        rows = columns(spark, key=keys, batch=[batch] * len(keys))
+        table.upsert(rows, rows)
+        expected |= {key: [(key, batch)] * keys.count(key) for key in keys}
+        assert tuples(table.read()) == sorted(row for rows in expected.values() for row in rows)
+
+
 def test_a_version_file_is_never_replaced(lake):
     file = lake.root / "note"
     file.create_text("first")
@@ -100,7 +133,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_each_export_is_read_by_its_own_header(spark, lake, tmp_path):
     folder = Path(write_export(tmp_path / "landing zone" / "a b%20.csv", raw(' Bo, "Jo" ')))
     backwards = [csv_line(HEADERS[::-1]), "  ", csv_line(list(raw("Cy").values())[::-1])]
-    (folder / "windows.csv").write_bytes(("﻿" + "\r\n".join(backwards)).encode())
+    (folder / "windows.csv").write_bytes(("\ufeff" + "\r\n".join(backwards)).encode())
     (folder / "renamed.csv").write_text(HEADER_LINE.replace("Age", "Years") + "\nDee,3\n")
 
     for _ in range(2):
@@ -136,13 +169,13 @@ def test_a_long_archived_file_is_unpacked_in_pieces_with_their_header(spark, tmp
 def test_any_text_survives_a_hand_over(spark, tmp_path):
     # Made-up strings of the characters that CSV readers and writers trip over.
     random = Random(2)
-    pieces = [*',"\\\n\r\t #ø😀0\0﻿', "\r\n", '""', '\\"', "null", "x" * 5_000]
+    pieces = [*',"\\\n\r\t #ø😀0\0\ufeff', "\r\n", '""', '\\"', "null", "x" * 5_000]
     values = [*pieces, *["".join(random.choices(pieces, k=4)) for _ in range(400)], "", None]
     rows = [dict.fromkeys(RAW_COLUMNS, value) for value in values]
     rows += [dict(zip(RAW_COLUMNS, HEADERS))] * 2
     sent = frame(spark, "admissions_raw", *rows)
     received = hand_over_as_csv(sent, str(tmp_path / "csv"))
-    assert tuples(received) == tuples(sent.select(*[F.nullif(name, F.lit("")) for name in RAW_COLUMNS]).toDF(*HEADERS))
+    assert tuples(received) == tuples(sent.replace("", None))
 
 
 def test_a_hand_over_never_replaces_a_folder(spark, tmp_path):

@@ -15,6 +15,7 @@ from wardlake.silver.cleaning import is_stay, with_normalized_name
 from wardlake.sources.scratch import materialize
 
 READMISSION_DAYS = 30
+DISCHARGE = (NORMALIZED_NAME, "discharge_date")
 
 
 def named_stays(admissions: DataFrame) -> DataFrame:
@@ -44,8 +45,8 @@ def length_of_stay(admissions: DataFrame) -> DataFrame:
     )
 
 
-def with_readmission(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
-    """Add to `named_stays` what the patient's timeline holds around each discharge.
+def discharge_days(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
+    """What a patient's timeline holds around each `DISCHARGE` among `named_stays`.
 
     `readmitted` tells whether any stay begins 1 to `within_days` days later. `admissions_so_far`
     counts the patient's days of admission up to the discharge.
@@ -66,17 +67,14 @@ def with_readmission(stays: DataFrame, within_days: int = READMISSION_DAYS) -> D
         F.coalesce(returns_soon, F.lit(False)).alias("readmitted"),
         F.count_if("admits").over(timeline).alias("admissions_so_far"),
     )
-    discharges = discharges.where("discharges").drop("discharges")
-    return lookup(stays, discharges, [NORMALIZED_NAME, "discharge_date"])
+    return discharges.where("discharges").drop("discharges")
 
 
 def readmission_rates(admissions: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
     """The share of each hospital's stays after which the patient is admitted again, anywhere."""
-    stays = materialize(
-        named_stays(admissions).select(NORMALIZED_NAME, "hospital", "admission_date", "discharge_date")
-    )
+    stays = materialize(named_stays(admissions).select(*DISCHARGE, "admission_date", "hospital"))
     return (
-        with_readmission(stays, within_days)
+        lookup(stays, discharge_days(stays, within_days), DISCHARGE)
         .groupBy("hospital")
         .agg(F.count("*").alias("stays"), F.count_if("readmitted").alias("readmitted"))
         .withColumn("readmission_rate", F.col("readmitted") / F.col("stays"))

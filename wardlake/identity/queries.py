@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.identity import linkage, spellings
 from wardlake.silver.inputs import clean_admissions
 from wardlake.sources.inputs import read_input
-from wardlake.sources.scratch import materialize
 
 
 def patient_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,4 +24,4 @@ def patient_probabilistic_linkage(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _names_and_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(clean_admissions(spark, data_dir, "name", *spellings.MUST_AGREE))
+    return clean_admissions(spark, data_dir, "name", *spellings.MUST_AGREE)

@@ -1,4 +1,4 @@
-"""Names that are one typing slip apart. Both reports read `admissions` twice; store it first."""
+"""Names among clean admissions that are one typing slip apart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from wardlake.operators.rows import highest
 from wardlake.operators.similarity import one_edit_pairs
 from wardlake.schema import NORMALIZED_NAME
 from wardlake.silver.cleaning import with_normalized_name
-from wardlake.silver.name_checks import records_per_name
 from wardlake.sources.scratch import materialize
 
 MUST_AGREE = ("gender", "blood_type")
@@ -17,10 +16,9 @@ MUST_AGREE = ("gender", "blood_type")
 
 def near_matches(admissions: DataFrame) -> DataFrame:
     """All pairs of names one edit apart that have records alike in gender and blood type."""
-    counts = records_per_name(admissions)
+    counts, pairs = _counts_and_pairs(admissions)
     return (
-        _matching_names(admissions)
-        .toDF("name_a", "name_b")
+        pairs.toDF("name_a", "name_b")
         .join(counts.toDF("name_a", "records_a"), "name_a")
         .join(counts.toDF("name_b", "records_b"), "name_b")
         .select("name_a", "name_b", "records_a", "records_b")
@@ -32,9 +30,11 @@ def spelling_clusters(admissions: DataFrame) -> DataFrame:
 
     A cluster is led by its name with the most records, ties going to the first in code point order.
     """
-    links = _matching_names(admissions).toDF("source", "target")
-    components = connected_components(links).toDF(NORMALIZED_NAME, "cluster")
-    names = materialize(records_per_name(admissions).join(components, NORMALIZED_NAME, "left"))
+    counts, pairs = _counts_and_pairs(admissions)
+    components = connected_components(pairs.toDF("source", "target"))
+    names = materialize(
+        counts.join(components.toDF(NORMALIZED_NAME, "cluster"), NORMALIZED_NAME, "left")
+    )
     linked = names.where("cluster IS NOT NULL")
     most_records_first = F.struct(highest("records"), NORMALIZED_NAME)
     clusters = linked.groupBy("cluster").agg(
@@ -51,6 +51,11 @@ def spelling_clusters(admissions: DataFrame) -> DataFrame:
     return lookup(linked, clusters, ["cluster"]).drop("cluster", "records").unionByName(alone)
 
 
-def _matching_names(admissions: DataFrame) -> DataFrame:
-    pairs = one_edit_pairs(with_normalized_name(admissions), NORMALIZED_NAME, MUST_AGREE)
-    return pairs.select("text_a", "text_b").distinct()
+def _counts_and_pairs(admissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `records` of each name, and the distinct pairs of matching names."""
+    bearers = materialize(
+        with_normalized_name(admissions).groupBy(NORMALIZED_NAME, *MUST_AGREE).count()
+    )
+    counts = bearers.groupBy(NORMALIZED_NAME).agg(F.sum("count").alias("records"))
+    pairs = one_edit_pairs(bearers, NORMALIZED_NAME, MUST_AGREE)
+    return counts, pairs.select("text_a", "text_b").distinct()

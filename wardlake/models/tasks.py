@@ -16,8 +16,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.analytics.stays import READMISSION_DAYS, named_stays, with_readmission
+from wardlake.analytics.stays import DISCHARGE, READMISSION_DAYS, discharge_days, named_stays
 from wardlake.models.metrics import area_under_roc
+from wardlake.operators.joins import lookup
 from wardlake.schema import NORMALIZED_NAME, PLACEHOLDER_NAMES, RECORD_COLUMNS
 from wardlake.sources.scratch import materialize
 
@@ -162,9 +163,8 @@ class ReadmissionRisk(Task):
             stay=_STAY_BAND,
             visits="least(floor(log2(admissions_so_far)), 5)",
         )
-        return _examples(
-            with_readmission(stays), tokens, "readmitted", "discharge_date", READMISSION_DAYS
-        )
+        followed = lookup(stays, materialize(discharge_days(stays)), DISCHARGE)
+        return _examples(followed, tokens, "readmitted", "discharge_date", READMISSION_DAYS)
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         cells = examples.groupBy("tokens", F.expr("int(outcome) AS label"))

@@ -93,6 +93,10 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its broadcast threshold."""
+    """Whether Spark's own size estimate is within its broadcast threshold.
+
+    PySpark has no public call for either figure. The answer only saves work: it never changes a
+    result or forces a broadcast.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

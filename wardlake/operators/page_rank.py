@@ -1,4 +1,9 @@
-"""PageRank by joins and sums, with its state stored every few steps."""
+"""PageRank by joins and sums, with its state stored every few steps.
+
+Every node gets the same share of all random jumps and of what nodes without edges pass on. The size
+of that share only scales the scores. So each step simply adds a constant, and the scores are scaled
+to add up to 1 at the end. A step is then one join and one sum, with no total to fetch in between.
+"""
 
 import math
 from itertools import product
@@ -7,12 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import HotKeys, find_hot_keys, lookup
+from wardlake.operators.joins import find_hot_keys, lookup
 from wardlake.sources.scratch import materialize, materialize_measured
 
-_STEPS_PER_PASS = 8
-_PASSES_REMEMBERED = 4
-_JUMP_STATE = -1
+_STEPS_PER_PASS = 6
+_PASSES_REMEMBERED = 6
 
 
 def page_rank(
@@ -29,81 +33,69 @@ def page_rank(
     )
     if not found["nodes"]:
         return numbered.select(*nodes.columns, F.lit(0.0).alias("score"))
-    transitions = materialize(_transitions(numbered, edges, damping, found["nodes"]))
+    transitions = materialize(_transitions(numbered, edges, damping))
     most_passes = math.ceil(math.log(tolerance) / math.log(damping))
-    scores = _steady_state(transitions, tolerance, most_passes)
+    scores = _steady_state(numbered.select("id"), transitions, tolerance, most_passes)
     return numbered.join(scores, "id").select(*nodes.columns, "score")
 
 
-def _transitions(numbered: DataFrame, edges: DataFrame, damping: float, nodes: int) -> DataFrame:
-    """The `chance` of the random walk to go from `id` to `next`.
+def _transitions(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that `id` passes to `next`.
 
-    Random jumps pass through one extra state. That leaves the nodes' relative scores as they are
-    and makes a step a single join and sum, with no total to be fetched in between. The walk lingers
-    in that state half of the time, which keeps it from swinging back and forth.
+    Each node also passes a share of zero to itself, so that it has a row after every step.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    sources = numbered.selectExpr("node AS source", "id").join(totals, "source", "left")
+    sources = numbered.selectExpr("node AS source", "id").join(totals, "source")
     targets = numbered.selectExpr("node AS target", "id AS next")
-    numbered_edges = lookup(
-        lookup(edges, sources, ["source"]),
-        targets,
-        ["target"],
-        hot=find_hot_keys(edges, ["target"]),
+    hubs = find_hot_keys(edges, ["target"])
+    return (
+        lookup(lookup(edges, sources, ["source"]), targets, ["target"], hot=hubs)
+        .select("id", "next", (damping * F.col("weight") / F.col("total")).alias("share"))
+        .unionByName(numbered.selectExpr("id", "id AS next", "0D AS share"))
     )
-    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-
-    jump = F.lit(_JUMP_STATE)
-    take_off = sources.select("id", jump, F.when(F.isnull("total"), 1.0).otherwise(1 - damping))
-    land = numbered.select(jump, "id", F.lit(0.5 / nodes))
-    linger = numbered.sparkSession.range(1, numPartitions=1).select(jump, jump, F.lit(0.5))
-    return numbered_edges.select("id", "next", chance).union(take_off).union(land).union(linger)
 
 
-def _steady_state(transitions: DataFrame, tolerance: float, most_passes: int) -> DataFrame:
-    """The `score` of each `id` in the long run, scaled to add up to 1 without the jump state.
+def _steady_state(
+    ids: DataFrame, transitions: DataFrame, tolerance: float, most_passes: int
+) -> DataFrame:
+    """The `score` of each `id` in the long run, scaled to add up to 1.
 
     A few nodes that only point at each other would make plain iteration crawl. So the state keeps
     the `results` and `changes` of the last passes, newest first, and the next pass starts from the
     blend of those results whose changes cancel best (Anderson acceleration).
     """
     hubs = find_hot_keys(transitions, ["id"])
-    state = transitions.where(F.col("id") == _JUMP_STATE).selectExpr(
-        "next AS id", "chance AS start", "array() AS results", "array() AS changes"
-    )
+    received = F.expr("1 + sum(score * share) AS score")
+    state = ids.selectExpr("id", "1D AS start", "array() AS results", "array() AS changes")
     for number in range(1, most_passes + 1):
+        scores = state.selectExpr("id", "start AS score")
+        for _ in range(_STEPS_PER_PASS):
+            flows = lookup(transitions, scores.hint("shuffle_hash"), ["id"], hot=hubs)
+            scores = flows.groupBy(F.expr("next AS id")).agg(received)
+
         kept = min(number, _PASSES_REMEMBERED)
-        walked = _walk(state.selectExpr("id", "start AS score"), transitions, hubs)
         state, found = materialize_measured(
-            state.join(walked, "id").selectExpr(
+            state.join(scores.hint("shuffle_hash"), "id").selectExpr(
                 "id",
                 f"slice(concat(array(score), results), 1, {kept}) AS results",
                 f"slice(concat(array(score - start), changes), 1, {kept}) AS changes",
             ),
             moved=F.expr("sum(abs(changes[0]))"),
-            on_nodes=F.expr(f"sum(if(id = {_JUMP_STATE}, 0, results[0]))"),
+            total=F.expr("sum(results[0])"),
             dot_products=_dot_products("changes", kept),
         )
-        if found["moved"] < tolerance:
-            return state.select("id", (F.col("results")[0] / found["on_nodes"]).alias("score"))
+        if found["moved"] < tolerance * found["total"]:
+            return state.select("id", (F.col("results")[0] / found["total"]).alias("score"))
         weights = _cancelling_weights(np.reshape(found["dot_products"], (kept, kept)))
-        blend = sum(F.col("results")[i] * weight for i, weight in enumerate(weights))
-        state = state.withColumn("start", blend)
+        blend = " + ".join(f"results[{i}] * {weight}D" for i, weight in enumerate(weights))
+        state = state.withColumn("start", F.expr(blend))
     raise ArithmeticError(f"PageRank has not converged after {most_passes} passes")
 
 
-def _walk(scores: DataFrame, transitions: DataFrame, hubs: HotKeys) -> DataFrame:
-    """As a shuffled hash join, a step costs one shuffle and reuses that of the transitions."""
-    for _ in range(_STEPS_PER_PASS):
-        flows = lookup(transitions, scores.hint("shuffle_hash"), ["id"], hot=hubs)
-        scores = flows.groupBy(F.expr("next AS id")).agg(F.expr("sum(score * chance) AS score"))
-    return scores
-
-
 def _dot_products(vectors: str, count: int) -> Column:
     """An aggregate: the dot products of the `count` vectors that an array column holds."""
-    pairs = product(range(count), repeat=2)
-    return F.array(*[F.expr(f"sum({vectors}[{i}] * {vectors}[{j}])") for i, j in pairs])
+    sums = (f"sum({vectors}[{i}] * {vectors}[{j}])" for i, j in product(range(count), repeat=2))
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _cancelling_weights(dot_products: np.ndarray) -> list[float]:

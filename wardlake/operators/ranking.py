@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.sources.scratch import materialize
@@ -35,6 +35,9 @@ def dense_rank_by_count(groups: DataFrame, count: str, name: str) -> DataFrame:
     Only the distinct counts are ranked and broadcast. Distinct counts that add up to at most n rows
     number fewer than sqrt(2n) + 1, which is 1.4 million numbers for a trillion rows.
     """
-    ranks = groups.select(count).distinct()
-    ranks = ranks.withColumn(name, F.row_number().over(Window.orderBy(F.desc(count))))
+    ranks = (
+        groups.agg(F.sort_array(F.collect_set(count), asc=False).alias("counts"))
+        .select(F.posexplode("counts").alias(name, count))
+        .withColumn(name, F.col(name) + 1)
+    )
     return groups.join(F.broadcast(ranks), count).select(*groups.columns, name)

@@ -15,6 +15,9 @@ from wardlake.sources.table import Progress
 MESSAGE_SCHEMA = "message_id bigint, sent_at timestamp, received_at timestamp, payload string"
 CHANGE_SCHEMA = f"change_id bigint, received_at timestamp, {VERSION_SCHEMA}"
 
+# Parsing a message costs far more than reading it, so replayed files are made easy to split.
+_ROW_GROUP_BYTES = 2**21
+
 
 class StreamJob(ABC):
     """Follows a feed with the columns `feed_schema` and applies its batches to stored tables."""
@@ -84,7 +87,8 @@ def _split_by_arrival(archive: DataFrame, folder: Location, periods: int) -> Ite
     if first is None:
         return
     period = F.floor((arrival - first) / (last - first + 1) * periods)
-    archive.withColumn("period", period).write.parquet(str(folder), partitionBy="period")
+    writer = archive.withColumn("period", period).write.partitionBy("period")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(str(folder))
     for number in range(periods):
         if (written := folder / f"period={number}").exists():
             yield written
