@@ -1,4 +1,6 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -6,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.records import write_tables
+from wardlake.catalog import QUERIES
 from wardlake.lake import Lake
 from wardlake.operators.joins import HOT_KEY_ROWS_SETTING
 from wardlake.session import start_session
@@ -13,8 +16,13 @@ from wardlake.session import start_session
 # A second attempt lets tests lose a task and see it run again.
 TASK_ATTEMPTS = 2
 
-# The tests run many short plans, for which the JVM's optimizing compiler never pays off.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny stages. These settings cut the fixed cost of each.
+SMALL_DATA_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -23,12 +31,11 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": f"local[*,{TASK_ATTEMPTS}]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            **SMALL_DATA_SETTINGS,
         }
     )
 
@@ -67,3 +74,32 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def query_result(request, started_queries):
+    """The result of the query that the test's parameters `name` and `tables` ask for."""
+    return started_queries[request.node].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request) -> Iterator[dict[pytest.Item, Future]]:
+    """Compute every `query_result` in the background, on the cores that other tests leave idle."""
+
+    def start(item: pytest.Item) -> Future:
+        name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+        session = request.getfixturevalue("spread_spark" if tables == "awkward" else "spark")
+        data_dir = request.getfixturevalue(f"{tables}_dir")
+        return pool.submit(lambda: QUERIES[name](session, data_dir).toArrow())
+
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {item: start(item) for item in filter(_needs_a_query, request.session.items)}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=_needs_a_query)
+
+
+def _needs_a_query(item: pytest.Item) -> bool:
+    return "query_result" in item.fixturenames

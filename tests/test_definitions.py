@@ -1,7 +1,6 @@
 """Every query that has a SQL definition returns what that definition returns in DuckDB."""
 
 import math
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -10,12 +9,6 @@ from tests.comparison import assert_same_rows, run_definition
 from wardlake.catalog import QUERIES
 from wardlake.definitions import defined_names
 
-SETTINGS = {
-    "sample": ("spark", "sample_dir"),
-    "awkward": ("spread_spark", "awkward_dir"),
-    "empty": ("spark", "empty_dir"),
-}
-
 # These add up or interpolate doubles, so their last digits depend on the order of the rows.
 INEXACT = {
     "billing_outliers",
@@ -26,38 +19,17 @@ INEXACT = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request) -> dict[tuple[str, str], Future]:
-    """Run the selected queries ahead of their tests, several at a time."""
-
-    def run(name, session, data_dir):
-        return QUERIES[name](session, data_dir).toArrow()
-
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["setting"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (name, setting): pool.submit(run, name, *map(request.getfixturevalue, SETTINGS[setting]))
-        for name, setting in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("setting", SETTINGS)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
-def test_query_matches_its_definition(request, results, name, setting):
-    expected = run_definition(name, request.getfixturevalue(SETTINGS[setting][1]))
-    assert_same_rows(results[name, setting].result(), expected, 1e-9 if name in INEXACT else 0.0)
-    assert expected.num_rows or setting == "empty"
+def test_query_matches_its_definition(request, query_result, name, tables):
+    expected = run_definition(name, request.getfixturevalue(f"{tables}_dir"))
+    assert_same_rows(query_result, expected, 1e-9 if name in INEXACT else 0.0)
+    assert expected.num_rows or tables == "empty"
 
 
-@pytest.mark.parametrize("setting", ["awkward", "empty"])
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - defined_names()))
-def test_an_estimate_stays_finite_on_odd_input(results, name, setting):
-    result = results[name, setting].result()
-    doubles = [column for column in result.columns if pa.types.is_floating(column.type)]
+def test_an_estimate_stays_finite_on_odd_input(query_result, name, tables):
+    doubles = [column for column in query_result.columns if pa.types.is_floating(column.type)]
     assert all(math.isfinite(x) for column in doubles for x in column.drop_null().to_pylist())
-    assert result.num_rows or setting == "empty"
+    assert query_result.num_rows or tables == "empty"

@@ -8,6 +8,7 @@ from tests.comparison import assert_same_rows
 from tests.records import change, day, frame, raw, tuples, version, write_export
 from wardlake.gold import jobs as gold
 from wardlake.gold import marts
+from wardlake.gold.refresh import merge_and_refresh
 from wardlake.gold.totals import FIGURES
 from wardlake.history import jobs as history
 from wardlake.lake import CURRENT_PART
@@ -94,7 +95,7 @@ def test_validation_notices_a_stale_mart(spark, lake):
 def test_a_refresh_follows_merges_and_recovers_from_a_crash(spark, lake, monkeypatch):
     def refresh(*changes):
         feed = frame(spark, "patient_changes", *changes)
-        actions = tuples(gold.merge_and_refresh(lake, feed), "hospital", "action")
+        actions = tuples(merge_and_refresh(lake, feed), "hospital", "action")
         rebuilt = marts.HOSPITAL_ANALYTICS.of(lake.patient_scd.read([CURRENT_PART]))
         assert_same_rows(lake.hospital_totals.read().select("hospital", *FIGURES), rebuilt)
         return actions
@@ -105,6 +106,10 @@ def test_a_refresh_follows_merges_and_recovers_from_a_crash(spark, lake, monkeyp
     assert refresh(*moves) == [(None, "delete"), ("North", "update"), ("South", "insert")]
     assert refresh(*moves) == []
 
+    for start, amount, actions in [(2, 100.004, []), (3, 100.005, [("West", "update")])]:
+        nudge = change(10 + start, "C", start, hospital="West", billing_amount=amount)
+        assert refresh(nudge) == actions
+
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(lake.hospital_totals, "overwrite", crash)
         refresh(change(3, "C", 5))
@@ -136,7 +141,7 @@ def test_a_merge_that_was_not_recorded_is_not_applied_twice(spark, lake, bronze,
     create_text = Location.create_text
 
     def die_at_the_merge_record(file, text):
-        return crash() if str(file).endswith("merge.done") else create_text(file, text)
+        return crash() if str(file).endswith("nightly/merge.done") else create_text(file, text)
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
         patch.setattr(Location, "create_text", die_at_the_merge_record)

@@ -27,7 +27,8 @@ def deliver_with_a_failure(spark, tmp_path, monkeypatch):
 
     def commit_and_die(versions, version, commit=Versions.commit):
         commit(versions, version)
-        raise OSError("made-up failure")
+        if str(versions.location).startswith(str(tmp_path)):
+            raise OSError("made-up failure")
 
     def deliver(job, source: str) -> None:
         rows = pq.read_table(source)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.bronze.exports import audit_files
 from wardlake.bronze.jobs import ingest_exports
 from wardlake.catalog import QUERIES
-from wardlake.gold.jobs import merge_and_refresh, publish_marts
+from wardlake.gold.jobs import publish_marts
+from wardlake.gold.refresh import merge_and_refresh
 from wardlake.history import jobs as history
 from wardlake.history.lookups import billing_history
 from wardlake.history.registry import registry_of

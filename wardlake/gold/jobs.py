@@ -1,4 +1,4 @@
-"""The jobs that publish the marts, check them, and keep one up to date through merges."""
+"""The jobs that publish the marts and check them."""
 
 import logging
 from collections.abc import Callable, Collection, Sequence
@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 from wardlake.gold import marts, totals
 from wardlake.gold.marts import MART_NAMES, PATIENT_SUMMARY, GroupedMart
-from wardlake.gold.restatements import mart_changes
-from wardlake.history.jobs import merge_changes
-from wardlake.lake import CURRENT_PART, Lake
+from wardlake.lake import Lake
 from wardlake.operators import scd2
 from wardlake.operators.rows import count_rows
 from wardlake.schema import ValidationError
 from wardlake.session import run_together
 from wardlake.sources.scratch import materialize
-from wardlake.sources.table import Progress
 
 log = logging.getLogger(__name__)
 
@@ -85,26 +82,3 @@ def validate_marts(lake: Lake, history: DataFrame) -> dict[str, int]:
     records = {row.mart: row.records for row in counts}
     log.info("%d of %d type-2 records are current; mart rows: %s", current, versions, records)
     return records
-
-
-def merge_and_refresh(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Merge a feed, adjust `lake.hospital_totals` by the rows it moved, and return what changed.
-
-    That table is the hospital mart with its additive totals. It records which version of the
-    patient table it reflects, and is rebuilt first if it has fallen behind, for instance because
-    an earlier run stopped between the merge and the refresh.
-    """
-    mart, patients = lake.hospital_totals, lake.patient_scd
-
-    def in_step() -> Progress:
-        return Progress("patient_scd", patients.version())
-
-    if not mart.has_reached(in_step()):
-        rebuilt = totals.totals_by(patients.read([CURRENT_PART]), "hospital")
-        mart.overwrite(totals.with_figures(rebuilt), in_step())
-    old = mart.read()
-    merged = merge_changes(lake, changes)
-    if not mart.has_reached(in_step()):
-        new = totals.adjusted(old, "hospital", joining=merged.opened, leaving=merged.closed())
-        mart.overwrite(totals.with_figures(new), in_step())
-    return mart_changes(old, mart.read(), "hospital")

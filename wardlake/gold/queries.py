@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.gold import jobs, marts, restatements
+from wardlake.gold import jobs, marts, refresh, restatements
 from wardlake.history.inputs import lake_with_history, patient_changes, patient_history
 from wardlake.lake import Lake
 from wardlake.operators.scd2 import current_versions
@@ -55,7 +55,7 @@ def gold_publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed; return the hospital mart rows that it inserts, updates or deletes."""
     lake = lake_with_history(spark, data_dir)
-    return jobs.merge_and_refresh(lake, patient_changes(spark, data_dir))
+    return refresh.merge_and_refresh(lake, patient_changes(spark, data_dir))
 
 
 def gold_rank_movement(

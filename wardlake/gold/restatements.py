@@ -1,4 +1,4 @@
-"""Marts as they stood on past days, and how a mart differs between two states."""
+"""Marts as they stood on past days."""
 
 from datetime import date
 
@@ -61,15 +61,3 @@ def month_end_snapshots(history: DataFrame, key: str = "insurance_provider") ->
         .withColumn("month", F.explode(F.sequence("month", F.col("next_event") - 1)))
         .select(F.last_day(month_start("month")).alias("month_end"), key, *totals.BILLING_FIGURES)
     )
-
-
-def mart_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The inserts, updates and deletes that turn one state of a mart into another."""
-    old = old.select(F.col(key).alias("old_key"), F.struct(*totals.FIGURES).alias("old"))
-    new = new.select(F.col(key).alias("new_key"), F.struct(*totals.FIGURES).alias("new"))
-    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-    return (
-        old.join(new, F.expr("old_key <=> new_key"), "full")
-        .where("NOT old <=> new")
-        .select(F.coalesce("new_key", "old_key").alias(key), action.alias("action"), "new.*")
-    )

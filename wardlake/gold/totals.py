@@ -42,13 +42,14 @@ def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in TOTALS])
 
 
-def adjusted(totals: DataFrame, key: str, joining: DataFrame, leaving: DataFrame) -> DataFrame:
-    """The totals after some records have joined and others left. Emptied groups disappear."""
-    parts = (
-        totals.select(key, *TOTALS)
-        .unionByName(totals_by(joining, key))
-        .unionByName(negated(totals_by(leaving, key)))
-    )
+def movements(key: str, joining: DataFrame, leaving: DataFrame) -> DataFrame:
+    """What some records joining and others leaving add to the totals: up to two rows per group."""
+    return totals_by(joining, key).unionByName(negated(totals_by(leaving, key)))
+
+
+def adjusted(totals: DataFrame, key: str, moved: DataFrame) -> DataFrame:
+    """The totals with `movements` added. Emptied groups disappear."""
+    parts = totals.select(key, *TOTALS).unionByName(moved)
     return add_up(parts, [key]).where("total_patients > 0")
 
 

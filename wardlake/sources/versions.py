@@ -30,7 +30,7 @@ class Versions:
     """The versions of the table at `location`, numbered from 1 without gaps. Version 0 is empty."""
 
     def __init__(self, location: Location):
-        self._location = location
+        self.location = location
         self._last_seen = Version()
 
     def latest(self) -> Version:
@@ -51,7 +51,7 @@ class Versions:
         if not number:
             return Version()
         if not self._file(number).exists():
-            raise FileNotFoundError(f"the table at {self._location} has no version {number}")
+            raise FileNotFoundError(f"the table at {self.location} has no version {number}")
         return Version(**json.loads(self._file(number).read_text()))
 
     def commit(self, version: Version) -> None:
@@ -74,8 +74,8 @@ class Versions:
             raise ValueError("the latest version must be kept")
         kept = [self.get(number) for number in range(self.latest().number, 0, -1)[:keep]]
         used = {name.split("/")[1] for version in kept for name in version.folders_of()}
-        data = self._location / DATA_FOLDER
+        data = self.location / DATA_FOLDER
         return [str(data / name) for name in data.names() if name not in used]
 
     def _file(self, number: int) -> Location:
-        return self._location / f"versions/{number:010d}.json"
+        return self.location / f"versions/{number:010d}.json"

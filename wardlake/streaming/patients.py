@@ -55,8 +55,9 @@ class HospitalMartJob(CurrentPatientsJob):
         with cached(self._patients.rows_of(rows)) as before:
             after = _latest(before, rows)
             if not self._mart.has_reached(batch):
-                moved = totals.adjusted(self._mart.read(), "hospital", after, leaving=before)
-                self._mart.overwrite(totals.with_figures(moved), batch)
+                moved = totals.movements("hospital", joining=after, leaving=before)
+                standing = totals.adjusted(self._mart.read(), "hospital", moved)
+                self._mart.overwrite(totals.with_figures(standing), batch)
             self._patients.upsert(rows, after, batch)
 
 
