@@ -33,8 +33,11 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 
 def key_history(history: DataFrame, dimension: Dimension, key: str) -> DataFrame:
-    """All stored rows of one key, by start."""
-    return history.where(F.col(dimension.key) == key).orderBy(START, END)
+    """All stored rows of one key, by start.
+
+    Ties are sorted by the partition that they come from, so that they need not meet in one task.
+    """
+    return history.where(F.col(dimension.key) == key).orderBy(START, END, F.spark_partition_id())
 
 
 def preference() -> tuple[Column, ...]:

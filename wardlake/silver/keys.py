@@ -58,10 +58,11 @@ def preview(records: DataFrame) -> DataFrame:
     """The first `PREVIEW_ROWS` distinct records by the key that `sequence_keys` gives them.
 
     A name's number depends only on the names before it, and every name has a record. So only the
-    first names are numbered, and only their records are shuffled.
+    first names are numbered and broadcast, and only their records are shuffled.
     """
     first_names = distinct_names(records).orderBy(NORMALIZED_NAME).limit(PREVIEW_ROWS)
-    keyed = with_normalized_name(records).join(sequence_keys(first_names), NORMALIZED_NAME)
+    first_keys = F.broadcast(sequence_keys(first_names))
+    keyed = with_normalized_name(records).join(first_keys, NORMALIZED_NAME)
     return distinct_rows(keyed, *PREVIEW_COLUMNS).orderBy(*PREVIEW_COLUMNS).limit(PREVIEW_ROWS)
 
 

@@ -13,7 +13,7 @@ _LOSSLESS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-LINES_PER_FILE = 500_000
+_FEWEST_LINES_PER_FILE, _MOST_LINES_PER_FILE = 5_000, 500_000
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +45,16 @@ def read_fields(spark: SparkSession, folder: str, width: int) -> DataFrame:
     )
 
 
-def unpack_lines(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
+def unpack_lines(lines: DataFrame, folder: str, lines_per_file: int | None = None) -> None:
     """Write an archive of `file_id`, `line_no` and `line` back to CSV files in a new folder.
 
     A long file becomes several, each starting with its header, so that no task writes it whole.
-    A line of nothing but tabs or control characters is quoted, or Spark would skip it as blank.
+    By default a piece is half of one core's share of all lines, within sensible file sizes. A line
+    of nothing but tabs or control characters is quoted, or Spark would skip it as blank.
     """
+    if lines_per_file is None:
+        half_share = lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_file = min(max(half_share, _FEWEST_LINES_PER_FILE), _MOST_LINES_PER_FILE)
     invisible = F.col("line").rlike(r"\A *+[\x00-\x1f][\x00-\x20]*+\z")
     lines = lines.select(
         "file_id",
@@ -81,7 +85,7 @@ def write_lossless(rows: DataFrame, folder: str) -> None:
 
     Values may hold line breaks, so a file cannot be split for reading. Files are kept short.
     """
-    rows.write.options(**_LOSSLESS, maxRecordsPerFile=LINES_PER_FILE).csv(folder)
+    rows.write.options(**_LOSSLESS, maxRecordsPerFile=_MOST_LINES_PER_FILE).csv(folder)
 
 
 def read_lossless(spark: SparkSession, folder: str) -> DataFrame:
