@@ -2,6 +2,7 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +65,17 @@ def test_loading_merging_and_publishing(lake, run, result_of, tmp_path, capsys):
     assert "a.csv" in capsys.readouterr().out
 
 
+def test_load_options(lake, run, tmp_path):
+    file = tmp_path / "landing" / "a.csv"
+    rows = raw('Bo "Jo"'), raw("Cy", discharge_date="2020-01-01"), raw("Dee", age="old")
+    load = ("full-load", "--exports", write_export(file, *rows), "--stop-after", "clean")
+    file.write_text(file.read_text().replace('\\"', '""'))
+    run(*load, "--escape", '"', "--enforce-dates")
+    assert tuples(lake.silver_admissions.read(), "name") == [('Bo "Jo"',)]
+    with pytest.raises(Exception, match="column age holds text that is no int"):
+        run(*load, "--strict")
+
+
 def test_adopting_repairing_and_restoring_a_table(lake, run, result_of, tmp_path, capsys):
     renamed = version("B", 1, 4, name=" BOB"), version("B", 5, name="Rob")
     versions = [version("A", 1), version("A", 1), *renamed]
@@ -101,6 +113,11 @@ def test_retraining_and_scoring(spark, lake, run, result_of):
     assert bills == [(date(2024, 3, 10), pytest.approx(100, rel=0.01))]
 
 
+def test_the_documents_describe_every_query():
+    described = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in described] == []
+
+
 def test_listing_and_writing_named_queries(spark, awkward_dir, tmp_path, capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

@@ -75,13 +75,13 @@ def test_predictions_ignore_the_scored_outcomes(spark, lake, awkward_dir, task,
     assert_same_rows(predictions(records.withColumn(column, altered)), predictions(records), 1e-9)
 
 
-def test_readmission_features_ignore_later_stays(spark):
+def test_readmission_features_ignore_later_and_unfinished_stays(spark):
     def first_example(*records):
         examples = ReadmissionRisk().examples(frame(spark, "records", *records))
         return examples.orderBy("admission_date").first()
 
     alone = first_example(record("Ann", 1))
-    followed = first_example(*[record("Ann", admitted) for admitted in (1, 4, 9, 50)])
+    followed = first_example(*[record("Ann", admitted) for admitted in (1, 2, 4, 9, 50)])
     assert (alone.outcome, followed.outcome) == (False, True)
     assert alone.tokens == followed.tokens
 
@@ -119,7 +119,7 @@ def test_area_under_roc_counts_ties_half(spark):
     assert area_under_roc(scored.where("outcome"), "risk", "outcome") is None
 
 
-def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, sample_dir, admissions, training):
+def test_a_forecast_beats_the_mean_and_ignores_the_future(spark, sample_dir, admissions, training):
     forecast = queries.forecast_monthly_admissions(spark, sample_dir)
     table = forecast.toPandas()
     assert len(table) == 12 * training.medical_condition.nunique()
@@ -153,4 +153,5 @@ def test_segments_are_tight_and_settled(spark, sample_dir, admissions):
 )
 def test_as_many_segments_are_used_as_points_allow(spark, amounts, segments):
     records = [record(f"patient {i}", billing_amount=amount) for i, amount in enumerate(amounts)]
-    assert len(set(tuples(patient_segments(frame(spark, "records", *records)), "segment"))) == segments
+    segmented = patient_segments(frame(spark, "records", *records))
+    assert len(set(tuples(segmented, "segment"))) == segments

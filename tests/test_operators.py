@@ -25,7 +25,7 @@ def test_copies_treat_null_nan_and_signed_zero_as_equal(spark):
 
 
 def test_columns_that_are_left_out_still_tell_rows_apart(spark):
-    values = product([1, 2], [None, "", "a", "aa"], [None, "", "a"], [None, float("nan"), 0.0, -0.0])
+    values = product([1, 2], [None, "", "a", "aa"], [None, "", "a"], [None, np.nan, 0.0, -0.0])
     rows = columns(spark, **dict(zip(("kept", "x", "y", "z"), zip(*values))))
     assert tuples(count_copies(rows, "kept")) == tuples(count_copies(rows), "kept", "copies")
 
@@ -80,7 +80,7 @@ def test_a_large_table_is_narrowed_only_to_keys_that_can_be_broadcast(spark):
 
 
 def test_numbering_has_no_gaps_and_stays_spread(spread_spark):
-    words = [f"{letter}{number}" for letter in ("", "a", "Z", "ø", "😀", "～") for number in range(500)]
+    words = [f"{letter}{number}" for letter in ("", *"aZø😀～") for number in range(500)]
     numbered = number_rows(columns(spread_spark, word=words).repartition(5), ["word"], "number")
     assert tuples(numbered, "number", "word") == list(enumerate(sorted(words), start=1))
     assert len(numbered.inputFiles()) == 3

@@ -100,6 +100,18 @@ def test_compaction_keeps_all_rows_and_frees_the_old_folders(spark, table):
     assert table.versions.unused_folders(keep=2) == []
 
 
+def test_compaction_spares_a_large_folder(spark, lake):
+    table = Table(lake.root / "log")
+    table.append(spark.range(10, 5_000))
+    large = set(table.read().inputFiles())
+    for number in range(3):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    table.compact(most_writes=3)
+    assert len(set(table.read().inputFiles()) - large) == 1
+    assert large < set(table.read().inputFiles())
+    assert ids(table.read()) == [0, 1, 2, *range(10, 5_000)]
+
+
 @pytest.mark.parametrize("recent_share", [0.0, 0.05, 100.0])
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, lake, recent_share):
     table, expected = KeyedTable(lake.root / "keyed", "key", recent_share), {}

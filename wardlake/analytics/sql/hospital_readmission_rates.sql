@@ -1,6 +1,7 @@
 -- uses: named_stays
 WITH days_before_a_stay AS (
-    SELECT DISTINCT normalized_name, admission_date - unnest(range(1, 31))::INTEGER AS discharge_date
+    SELECT DISTINCT
+        normalized_name, admission_date - unnest(range(1, 31))::INTEGER AS discharge_date
     FROM named_stays
 )
 SELECT

@@ -10,7 +10,8 @@ FROM (
         patient_key,
         effective_start_date,
         lower(trim(insurance_provider, ' ')) AS to_insurer,
-        lag(to_insurer) OVER (PARTITION BY patient_key ORDER BY effective_start_date) AS from_insurer
+        lag(to_insurer) OVER (PARTITION BY patient_key ORDER BY effective_start_date)
+            AS from_insurer
     FROM preferred_versions
     WHERE insurance_provider IS NOT NULL
 )

@@ -18,5 +18,6 @@ SELECT
     count(DISTINCT hospital) AS hospitals,
     sum(billing_amount) AS total_billing
 FROM named_stays AS s
-ASOF JOIN openings AS o ON s.normalized_name = o.normalized_name AND s.admission_date >= o.episode_start
+ASOF JOIN openings AS o
+    ON s.normalized_name = o.normalized_name AND s.admission_date >= o.episode_start
 GROUP BY ALL

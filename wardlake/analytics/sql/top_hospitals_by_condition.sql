@@ -7,7 +7,9 @@ SELECT
     admissions,
     admissions / sum(admissions) OVER peers AS share
 FROM (
-    SELECT medical_condition, year(admission_date)::INTEGER AS admission_year, hospital, count(*) AS admissions
+    SELECT
+        medical_condition, year(admission_date)::INTEGER AS admission_year, hospital,
+        count(*) AS admissions
     FROM silver_clean_admissions
     GROUP BY ALL
 )

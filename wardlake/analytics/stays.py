@@ -48,8 +48,8 @@ def length_of_stay(admissions: DataFrame) -> DataFrame:
 def discharge_days(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
     """What a patient's timeline holds around each `DISCHARGE` among `named_stays`.
 
-    `readmitted` tells whether any stay begins 1 to `within_days` days later. `admissions_so_far`
-    counts the patient's days of admission up to the discharge.
+    `readmitted` tells whether any stay begins 1 to `within_days` days later. `discharges_so_far`
+    counts the patient's days of discharge up to this one, so it rests on finished stays only.
     """
     both_ends = "stack(2, admission_date, true, discharge_date, false) AS (day, admits)"
     days = (
@@ -65,7 +65,7 @@ def discharge_days(stays: DataFrame, within_days: int = READMISSION_DAYS) -> Dat
         F.col("day").alias("discharge_date"),
         "discharges",
         F.coalesce(returns_soon, F.lit(False)).alias("readmitted"),
-        F.count_if("admits").over(timeline).alias("admissions_so_far"),
+        F.count_if("discharges").over(timeline).alias("discharges_so_far"),
     )
     return discharges.where("discharges").drop("discharges")
 

@@ -24,19 +24,20 @@ class IngestReport:
     columns: int
 
 
-def ingest_exports(lake: Lake, folder: str) -> IngestReport:
+def ingest_exports(lake: Lake, folder: str, escape: str = csv_files.ESCAPE) -> IngestReport:
     """Replace the bronze table with the CSV files under `folder`.
 
     Files may order their columns freely and add others. One that lacks or repeats an expected
     header is left out whole and listed in `lake.rejected_files`. Blank lines are skipped, short
     ones filled with nulls and long ones cut. Files that land during the job wait for the next run.
+    For files that double their inner quotes, give a quote as the `escape`.
     """
     headers, found = materialize_measured(
         read_headers(csv_files.read_lines(lake.spark, folder)),
         files=F.count("*"),
         width=F.max(F.when(F.col("accepted"), F.array_max("positions"))),
     )
-    fields = csv_files.read_fields(lake.spark, folder, found["width"] or len(HEADERS))
+    fields = csv_files.read_fields(lake.spark, folder, found["width"] or len(HEADERS), escape)
     admissions = align_fields(fields, headers)
     rows, rejected = run_together(
         lake.spark,

@@ -17,7 +17,8 @@ SELECT
     (SELECT count(*) FROM admissions_raw) AS records,
     count(value) AS filled,
     count(*) FILTER (regexp_full_match(value, ' *')) AS blank,
-    count(*) FILTER ((value LIKE ' %' OR value LIKE '% ') AND regexp_matches(value, '[^ ]')) AS padded,
+    count(*) FILTER ((value LIKE ' %' OR value LIKE '% ') AND regexp_matches(value, '[^ ]'))
+        AS padded,
     max(length(value))::INTEGER AS longest
 FROM names LEFT JOIN cells USING (column_name)
 GROUP BY position, column_name

@@ -8,7 +8,9 @@ from datetime import date
 from wardlake import commands
 from wardlake.catalog import QUERIES
 from wardlake.plans.run_log import RunStopped
+from wardlake.plans.runs import STAGES
 from wardlake.session import start_session
+from wardlake.sources.csv_files import ESCAPE
 
 log = logging.getLogger(__name__)
 
@@ -18,11 +20,14 @@ _SHARED_OPTIONS = {
     "--format": {"default": "parquet", "help": "Spark format of tables outside the lake"},
     "--history": {"required": True, "help": "a type-2 patient table outside the lake"},
     "--run-id": {"help": "give a stopped run's id to finish it"},
-    "--stop-after": {"metavar": "STAGE", "help": "stop once this stage is stored"},
+    "--stop-after": {"choices": STAGES, "help": "stop once this stage is stored"},
+    "--escape": {"default": ESCAPE, "help": "what precedes a quote inside a quoted field"},
+    "--strict": {"action": "store_true", "help": "fail on unreadable numbers and dates"},
+    "--enforce-dates": {"action": "store_true", "help": "drop discharges before admission"},
     "--rows": {"type": int, "default": 20, "help": "rows to show"},
     "--output": {"help": "new folder to write the whole result to, instead of showing it"},
 }
-_RESUMABLE = ("--run-id", "--stop-after")
+_LOAD = ("--exports", "--escape", "--strict", "--enforce-dates", "--run-id", "--stop-after")
 _RESULT = ("--rows", "--output", "--format")
 
 
@@ -40,9 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     add(commands.audit, "--exports", *_RESULT)
-    full_load = add(commands.full_load, "--lake", "--exports", "--format", *_RESUMABLE)
+    full_load = add(commands.full_load, "--lake", *_LOAD, "--format")
     full_load.add_argument("--changes", help="a change feed to merge afterwards, matched by name")
-    add(commands.incremental_load, "--lake", "--exports", *_RESUMABLE)
+    add(commands.incremental_load, "--lake", *_LOAD)
     add(commands.quarantine, "--lake")
 
     merge = add(commands.merge, "--lake", "--format")

@@ -5,7 +5,6 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.bronze.exports import audit_files
-from wardlake.bronze.jobs import ingest_exports
 from wardlake.catalog import QUERIES
 from wardlake.gold.jobs import publish_marts
 from wardlake.gold.refresh import merge_and_refresh
@@ -51,15 +50,15 @@ def full_load(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze, silver and gold from CSV files, numbering all patients afresh."""
     lake = Lake(spark, args.lake)
     changes = spark.read.load(args.changes, args.format) if args.changes else None
-    runs.full_load(lake, args.exports, changes, RunLog(lake, args.run_id, args.stop_after))
+    run = RunLog(lake, args.run_id, args.stop_after)
+    runs.full_load(lake, args.exports, changes, run, _load_options(args))
 
 
 def incremental_load(spark: SparkSession, args: Namespace) -> None:
     """Fold new CSV files into the patient table, keeping all issued keys, and republish."""
     lake = Lake(spark, args.lake)
-    run = RunLog(lake, args.run_id, args.stop_after)
-    run.stage("ingest", ingest_exports, lake, args.exports)
-    runs.incremental_load(lake, lake.bronze_admissions.read(), run)
+    run, options = RunLog(lake, args.run_id, args.stop_after), _load_options(args)
+    runs.incremental_load(lake, runs.load_bronze(lake, args.exports, run, options), run, options)
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -176,6 +175,10 @@ def queries(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {function.__doc__}")
 
 
+def _load_options(args: Namespace) -> runs.LoadOptions:
+    return runs.LoadOptions(args.escape, args.strict, args.enforce_dates)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.save(args.output, args.format, header=True)

@@ -15,7 +15,8 @@ in_force AS (
         (try_cast(billing_amount AS DECIMAL(28, 8)) * 100000000)::HUGEINT AS units
     FROM preferred_versions
     JOIN month_ends ON month_end BETWEEN effective_start_date AND effective_end_date
-    QUALIFY effective_start_date = max(effective_start_date) OVER (PARTITION BY month_end, patient_key)
+    QUALIFY
+        effective_start_date = max(effective_start_date) OVER (PARTITION BY month_end, patient_key)
 )
 SELECT
     month_end,

@@ -35,7 +35,8 @@ SELECT
                 AND h.is_current
                 AND h.record IS NOT DISTINCT FROM c.record
         ) THEN 'unchanged'
-        WHEN is_first AND patient_key NOT IN (SELECT patient_key FROM patient_history) THEN 'new_key'
+        WHEN is_first AND patient_key NOT IN (SELECT patient_key FROM patient_history)
+            THEN 'new_key'
         ELSE 'new_version'
     END AS action
 FROM ordered AS c

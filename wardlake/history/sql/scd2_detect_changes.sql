@@ -10,7 +10,8 @@ SELECT
     admission_date AS effective_start_date,
     DATE '9999-12-31' AS effective_end_date,
     true AS is_current,
-    if(patient_key IN (SELECT patient_key FROM patient_history), 'new_version', 'new_key') AS change_type
+    if(patient_key IN (SELECT patient_key FROM patient_history), 'new_version', 'new_key')
+        AS change_type
 FROM newest AS n
 WHERE NOT EXISTS (
     FROM history_records AS h

@@ -26,4 +26,5 @@ counted AS (
     FROM patient_history AS h
     GROUP BY patient_key
 )
-SELECT * FROM counted WHERE current_rows <> 1 OR inverted_rows + repeated_rows + "overlaps" + gaps > 0
+SELECT * FROM counted
+WHERE current_rows <> 1 OR inverted_rows + repeated_rows + "overlaps" + gaps > 0

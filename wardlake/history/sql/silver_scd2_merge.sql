@@ -5,7 +5,8 @@ WITH added AS (
     WHERE action IN ('new_key', 'new_version')
 )
 SELECT h.* REPLACE (
-    if(is_current AND first_start IS NOT NULL, first_start - 1, effective_end_date) AS effective_end_date,
+    if(is_current AND first_start IS NOT NULL, first_start - 1, effective_end_date)
+        AS effective_end_date,
     is_current AND first_start IS NULL AS is_current
 )
 FROM patient_history AS h

@@ -33,6 +33,8 @@ shares AS (
     FROM compared
     WINDOW w AS (PARTITION BY admission_month, feature)
 )
-SELECT admission_month, feature, sum(in_month)::BIGINT AS records, sum((p - b) * ln(p / b)) AS stability_index
+SELECT
+    admission_month, feature, sum(in_month)::BIGINT AS records,
+    sum((p - b) * ln(p / b)) AS stability_index
 FROM shares
 GROUP BY ALL

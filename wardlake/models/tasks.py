@@ -161,7 +161,7 @@ class ReadmissionRisk(Task):
             result="test_results",
             age=_AGE_BAND,
             stay=_STAY_BAND,
-            visits="least(floor(log2(admissions_so_far)), 5)",
+            visits="least(floor(log2(discharges_so_far)), 5)",
         )
         followed = lookup(stays, materialize(discharge_days(stays)), DISCHARGE)
         return _examples(followed, tokens, "readmitted", "discharge_date", READMISSION_DAYS)

@@ -49,7 +49,7 @@ def medallion_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
         runs.rebuild_silver(lake, bronze, changes, run)
         runs.publish_gold(lake, run)
 
-    first_attempt = RunLog(lake, stop_after=runs.MERGE_STAGE)
+    first_attempt = RunLog(lake, stop_after=runs.MERGE)
     with suppress(RunStopped):
         silver_to_gold(first_attempt)
     silver_to_gold(RunLog(lake, first_attempt.run_id))

@@ -1,6 +1,7 @@
 """The full load and the recurring load. Given the same run log, both resume where they stopped."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,49 +17,76 @@ from wardlake.plans.run_log import RunLog
 from wardlake.schema import PATIENT_KEY, ValidationError
 from wardlake.silver import jobs as silver
 from wardlake.silver.keys import with_keys
+from wardlake.sources.csv_files import ESCAPE
 
 log = logging.getLogger(__name__)
 
-MERGE_STAGE = "merge"
+# The stages that a run records. Each mart is a stage too.
+INGEST, CLEAN, LOAD, REGISTER, MERGE = "ingest", "clean", "load", "register", "merge"
+STAGES = (INGEST, CLEAN, LOAD, REGISTER, MERGE, *MART_NAMES)
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How exports are read and cleaned. See `ingest_exports` and `silver.clean`."""
+
+    escape: str = ESCAPE
+    strict: bool = False
+    enforce_dates: bool = False
 
 
 def full_load(
-    lake: Lake, exports: str, changes: DataFrame | None = None, run: RunLog | None = None
+    lake: Lake,
+    exports: str,
+    changes: DataFrame | None = None,
+    run: RunLog | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> dict[str, int]:
     """Rebuild every layer from the CSV files under `exports`; count the rows of each mart.
 
     Patients are numbered afresh. Use `incremental_load` once other systems hold their keys.
     """
     run = run or RunLog(lake)
-    run.stage("ingest", ingest_exports, lake, exports)
-    rebuild_silver(lake, lake.bronze_admissions.read(), changes, run)
+    rebuild_silver(lake, load_bronze(lake, exports, run, options), changes, run, options)
     return publish_gold(lake, run)
 
 
-def rebuild_silver(
-    lake: Lake, bronze: DataFrame, changes: DataFrame | None = None, run: RunLog | None = None
-) -> None:
-    """Clean `bronze`, store the first patient table, and merge `changes` into it if there are any.
+def incremental_load(
+    lake: Lake, bronze: DataFrame, run: RunLog | None = None, options: LoadOptions = LoadOptions()
+) -> dict[str, int]:
+    """Fold a new export into the standing patient table and republish; count each mart's rows.
 
-    The keys in the feed belong to an earlier numbering, so changes are matched by name instead.
+    Issued keys stay as they are, and loading the same export again changes nothing.
     """
     run = run or RunLog(lake)
-    run.stage("clean", silver.clean, lake, bronze)
-    run.stage("load", history.load_latest, lake, lake.silver_admissions.read())
-    if changes is not None:
-        run.stage(MERGE_STAGE, _merge_by_name, lake, changes)
+    run.stage(CLEAN, silver.clean, lake, bronze, options.strict, options.enforce_dates)
+    run.stage(REGISTER, silver.register_patients, lake, lake.silver_admissions.read())
+    run.stage(MERGE, history.merge_export, lake)
+    return publish_gold(lake, run)
 
 
-def incremental_load(lake: Lake, bronze: DataFrame, run: RunLog | None = None) -> dict[str, int]:
-    """Fold a new export into the standing patient table and republish; count each mart's rows.
+def load_bronze(lake: Lake, exports: str, run: RunLog, options: LoadOptions) -> DataFrame:
+    """Store the CSV files under `exports` as the bronze table and return that."""
+    run.stage(INGEST, ingest_exports, lake, exports, options.escape)
+    return lake.bronze_admissions.read()
 
-    Issued keys stay as they are, and loading the same export again changes nothing.
+
+def rebuild_silver(
+    lake: Lake,
+    bronze: DataFrame,
+    changes: DataFrame | None = None,
+    run: RunLog | None = None,
+    options: LoadOptions = LoadOptions(),
+) -> None:
+    """Clean `bronze`, store the first patient table, and merge `changes` into it if there are any.
+
+    The keys in the feed belong to an earlier numbering, so changes are matched by name instead.
     """
     run = run or RunLog(lake)
-    run.stage("clean", silver.clean, lake, bronze)
-    run.stage("register", silver.register_patients, lake, lake.silver_admissions.read())
-    run.stage(MERGE_STAGE, history.merge_export, lake)
-    return publish_gold(lake, run)
+    run.stage(CLEAN, silver.clean, lake, bronze, options.strict, options.enforce_dates)
+    run.stage(LOAD, history.load_latest, lake, lake.silver_admissions.read())
+    if changes is not None:
+        run.stage(MERGE, _merge_by_name, lake, changes)
 
 
 def publish_gold(lake: Lake, run: RunLog) -> dict[str, int]:

@@ -1,8 +1,10 @@
 -- Each raw row with the typed values of its five columns that are not text.
 SELECT
     *,
-    CASE WHEN regexp_full_match(age, '\s*[+-]?\d+\s*') THEN try_cast(age AS INTEGER) END AS typed_age,
-    CASE WHEN regexp_full_match(room_number, '\s*[+-]?\d+\s*') THEN try_cast(room_number AS INTEGER) END AS typed_room,
+    CASE WHEN regexp_full_match(age, '\s*[+-]?\d+\s*')
+        THEN try_cast(age AS INTEGER) END AS typed_age,
+    CASE WHEN regexp_full_match(room_number, '\s*[+-]?\d+\s*')
+        THEN try_cast(room_number AS INTEGER) END AS typed_room,
     CASE
         WHEN regexp_full_match(billing_amount, '\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*')
         THEN try_cast(billing_amount AS DOUBLE)

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What exports put before a quote inside a quoted field.
+ESCAPE = "\\"
+
 # Doubled quotes, untrimmed values and one line end let every text survive a write and a read.
 _LOSSLESS = {
     "header": "true",
@@ -30,7 +33,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_fields(spark: SparkSession, folder: str, width: int) -> DataFrame:
+def read_fields(spark: SparkSession, folder: str, width: int, escape: str = ESCAPE) -> DataFrame:
     """Scan the data lines under `folder` as `file_id` and an array of their first `width` fields.
 
     Spark would apply one header to all files, so fields are read by position. The schema has one
@@ -39,7 +42,7 @@ def read_fields(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """
     names = [f"field_{position}" for position in range(width + 1)]
     schema = ", ".join(f"{name} string" for name in names)
-    lines = spark.read.csv(folder, schema=schema, header=True, recursiveFileLookup=True)
+    lines = spark.read.csv(folder, schema, header=True, escape=escape, recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("file_id"), F.array(*names[:width]).alias("fields")
     )

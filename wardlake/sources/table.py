@@ -109,13 +109,27 @@ class Table:
         return self._add(replace(state, folders=kept), rows, progress)
 
     def compact(self, most_writes: int = _MOST_WRITES) -> list[str]:
-        """Rewrite the partitions that more than `most_writes` appends have added to; name them."""
-        scattered = [
-            label for label, names in self._latest().folders.items() if len(names) > most_writes
-        ]
-        if scattered:
-            self.replace_partitions(scattered, self.read(scattered))
-        return scattered
+        """Join the small folders of partitions that have more than `most_writes`; name those."""
+        state = self._latest()
+        kept = {
+            label: self._large_folders(names)
+            for label, names in state.folders.items()
+            if len(names) > most_writes
+        }
+        if kept:
+            base = replace(state, folders=state.folders | kept)
+            small = self._scan(state, state.folders_of() - base.folders_of())
+            self._add(base, small.hint("rebalance"), progress=None)
+        return list(kept)
+
+    def _large_folders(self, oldest_first: list[str]) -> list[str]:
+        """The leading folders that each outweigh all later ones together.
+
+        Sparing them means that a row is rewritten only when its folder at least doubles.
+        """
+        sizes = [(self.location / name).size() for name in oldest_first]
+        small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return oldest_first[: next(small, 0)]
 
     def _latest(self) -> Version:
         state = self.versions.latest()

@@ -11,6 +11,7 @@ SELECT
             WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(typed_amount) AND typed_amount >= 0
         )
     ) AS rejected,
-    count(DISTINCT message_id) FILTER (epoch_us(m.received_at) - epoch_us(m.sent_at) > 3600000000) AS late
+    count(DISTINCT message_id) FILTER (epoch_us(m.received_at) - epoch_us(m.sent_at) > 3600000000)
+        AS late
 FROM admission_messages AS m JOIN typed USING (message_id)
 GROUP BY hour_start
