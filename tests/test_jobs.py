@@ -11,12 +11,17 @@ from wardlake.gold import marts
 from wardlake.gold.refresh import merge_and_refresh
 from wardlake.gold.totals import FIGURES
 from wardlake.history import jobs as history
+from wardlake.history.changes import detect_changes
+from wardlake.history.inputs import patient_history
 from wardlake.lake import CURRENT_PART
-from wardlake.operators.scd2 import CURRENT, START
+from wardlake.operators.scd2 import CURRENT, END, OPEN_END, START
 from wardlake.plans import runs
 from wardlake.plans.run_log import RunLog, RunStopped
 from wardlake.schema import ValidationError
 from wardlake.silver import jobs as silver
+from wardlake.silver.inputs import valid_admissions
+from wardlake.silver.keys import with_keys
+from wardlake.sources.inputs import read_input
 from wardlake.sources.location import Location
 
 
@@ -83,6 +88,27 @@ def test_a_merge_spares_closed_rows_and_can_be_repeated(spark, lake):
     assert closed_files < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    "merge", [history.merge_changes, history.backfill_changes, history.merge_changes_unguarded]
+)
+def test_a_feed_needs_only_keys_records_and_starts(spark, lake, merge):
+    lake.patient_scd.overwrite(frame(spark, "patient_history", version("A", 1)))
+    feed = frame(spark, "patient_history", *[version("A", 5, age=41)] * 2).drop(END, CURRENT)
+    with pytest.raises(ValidationError, match=START):
+        merge(lake, feed.drop(START))
+    merge(lake, feed)
+    assert tuples(lake.patient_scd.read(), "age", END) == [(40, day(4)), (41, OPEN_END)]
+
+
+def test_nothing_is_detected_once_the_detected_changes_are_merged(spark, lake, awkward_dir):
+    registry = read_input(spark, awkward_dir, "patient_registry")
+    keyed = with_keys(valid_admissions(spark, awkward_dir), registry)
+    lake.patient_scd.overwrite(patient_history(spark, awkward_dir))
+    merged = history.merge_changes(lake, detect_changes(lake.patient_scd.read(), keyed))
+    assert merged.actions["new_version"]
+    assert detect_changes(lake.patient_scd.read(), keyed).isEmpty()
+
+
 def test_validation_notices_a_stale_mart(spark, lake):
     patients = frame(spark, "patient_history", version("A", 1), version("B", 1), version("B", 0, 0))
     records = dict.fromkeys(marts.MART_NAMES, 1) | {"patient_summary": 2}

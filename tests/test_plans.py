@@ -10,6 +10,8 @@ from tests.records import tuples
 from wardlake.catalog import QUERIES
 from wardlake.operators.joins import HotKeys, lookup
 from wardlake.operators.ranking import number_rows
+from wardlake.sources.keyed_table import KeyedTable
+from wardlake.sources.location import Location
 from wardlake.sources.table import Table
 
 
@@ -70,6 +72,19 @@ def test_checking_the_registry_shuffles_no_record(plan_of):
     assert not shuffled & {"hospital", "doctor", "billing_amount"}
 
 
+def test_fetching_few_keys_shuffles_no_row_of_a_large_table(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    table = KeyedTable(Location(session, str(tmp_path / "keyed")), "id")
+    rows = session.range(5_000).selectExpr("id", "string(id) AS payload")
+    table.overwrite(rows)
+    table.upsert(rows.where("id > 1"), rows.where("id > 1"))
+    found = table.rows_of(session.range(3))
+    found.explain("formatted")
+    assert "payload" not in shuffled_columns(capsys.readouterr().out)
+    assert tuples(found) == [(0, "0"), (1, "1"), (2, "2")]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,6 +9,7 @@ from wardlake.catalog import QUERIES
 from wardlake.gold.jobs import publish_marts
 from wardlake.gold.refresh import merge_and_refresh
 from wardlake.history import jobs as history
+from wardlake.history.changes import as_feed
 from wardlake.history.lookups import billing_history
 from wardlake.history.registry import registry_of
 from wardlake.lake import Lake
@@ -75,7 +76,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def dry_run(spark: SparkSession, args: Namespace) -> None:
     """Tell what the safe merge would do with each change of a feed."""
     stored = Lake(spark, args.lake).patient_scd.read()
-    changes = spark.read.load(args.changes, args.format)
+    changes = as_feed(spark.read.load(args.changes, args.format))
     _deliver(scd2.explain_changes(stored, changes, PATIENTS), args)
 
 

@@ -1,10 +1,28 @@
-"""Deriving a change feed by comparing a full export with the patient table."""
+"""Change feeds: checking one that is handed in, and deriving one from a full export."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.hashing import fingerprint
 from wardlake.operators import scd2
-from wardlake.schema import PATIENT_KEY, PATIENTS
+from wardlake.schema import PATIENT_KEY, PATIENTS, RECORD_COLUMNS, require_columns
+
+
+def as_feed(changes: DataFrame) -> DataFrame:
+    """Check a feed's columns and add those that a sender may leave out.
+
+    Without an end and a flag, a change is an open version. Without a `change_id` it gets a hash of
+    its values as one. Which of two rival changes wins is then arbitrary, but always the same.
+    """
+    required = (PATIENT_KEY, *RECORD_COLUMNS, scd2.START)
+    require_columns(changes, required)
+    defaults = {
+        scd2.CHANGE_ID: fingerprint(required)["high"],
+        scd2.END: F.lit(scd2.OPEN_END),
+        scd2.CURRENT: F.lit(True),
+    }
+    missing = [value.alias(name) for name, value in defaults.items() if name not in changes.columns]
+    return changes.select("*", *missing)
 
 
 def decide_export(history: DataFrame, keyed_records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.history.changes import decide_export
+from wardlake.history.changes import as_feed, decide_export
 from wardlake.lake import CURRENT_PART, Lake
 from wardlake.operators import scd2
 from wardlake.operators.joins import lookup
@@ -66,7 +66,7 @@ def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
     Each decision goes to the change ledger first, where `rejected_changes` finds the unusable and
     late changes with their reason. The table is then updated from these stored decisions.
     """
-    ledger = lake.change_ledger
+    changes, ledger = as_feed(changes), lake.change_ledger
     earlier = ledger.version()
     usable = scd2.decide_feed(lake.patient_scd.read(), changes, PATIENTS)
     decided, actions = observed(
@@ -90,13 +90,13 @@ def merge_export(lake: Lake) -> MergeResult:
 def merge_changes_unguarded(lake: Lake, changes: DataFrame) -> None:
     """Merge a feed with `scd2.merge_unguarded`. Running it again damages the table further."""
     current = lake.patient_scd.read([CURRENT_PART])
-    merged = scd2.merge_unguarded(current, changes, PATIENTS)
+    merged = scd2.merge_unguarded(current, as_feed(changes), PATIENTS)
     lake.patient_scd.replace_partitions([CURRENT_PART], merged)
 
 
 def backfill_changes(lake: Lake, changes: DataFrame) -> None:
     """Merge a feed with late changes at their true place; unusable ones go to the ledger."""
-    table = lake.patient_scd
+    changes, table = as_feed(changes), lake.patient_scd
     run_together(
         lake.spark,
         lambda: lake.change_ledger.append(scd2.unusable_changes(changes, PATIENTS)),

@@ -36,13 +36,19 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        version = self._tiers.version()
-        settled, recent = self._tier(_SETTLED, version), self._tier(_RECENT, version)
-        return self._replaced(settled, recent, recent) if recent.inputFiles() else settled
+        settled, recent = self._read_tiers()
+        if not recent.inputFiles():
+            return settled
+        return self._without(settled, recent).unionByName(recent)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key occurs in the frame `keys`."""
-        return self._matching(self.read(), keys, "left_semi")
+        """The rows whose key occurs in the frame `keys`. Few keys need no shuffle of the table."""
+        settled, recent = self._read_tiers()
+        if not recent.inputFiles():
+            return self._only(settled, keys)
+        recent = self._only(recent, keys)
+        others = self._keys_of(keys).join(self._keys_of(recent), self._key, "left_anti")
+        return self._only(settled, others).unionByName(recent)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table with `rows`."""
@@ -53,19 +59,24 @@ class KeyedTable:
 
         `keys` is any frame with just the keys of `rows`, so that these are computed only once.
         """
-        if self._tiers.size([_RECENT]) >= self._recent_share * self._tiers.size([_SETTLED]):
-            self.overwrite(self._replaced(self.read(), keys, rows), progress)
+        settled, recent = self._read_tiers()
+        changed = self._without(recent, keys).unionByName(rows) if recent.inputFiles() else rows
+        if self._tiers.size([_RECENT]) < self._recent_share * self._tiers.size([_SETTLED]):
+            changed = changed.withColumn(_TIER, F.lit(_RECENT))
+            self._tiers.replace_partitions([_RECENT], changed, progress)
         else:
-            recent = self._replaced(self._tier(_RECENT), keys, rows)
-            recent = recent.withColumn(_TIER, F.lit(_RECENT))
-            self._tiers.replace_partitions([_RECENT], recent, progress)
+            hidden = keys.select(self._key).union(recent.select(self._key))
+            self.overwrite(self._without(settled, hidden).unionByName(changed), progress)
+
+    def _read_tiers(self) -> list[DataFrame]:
+        version = self._tiers.version()
+        return [self._tiers.read([tier], version).drop(_TIER) for tier in (_SETTLED, _RECENT)]
 
-    def _tier(self, tier: str, version: int | None = None) -> DataFrame:
-        return self._tiers.read([tier], version).drop(_TIER)
+    def _only(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, self._keys_of(keys), [self._key], "left_semi").select(*rows.columns)
 
-    def _replaced(self, old: DataFrame, keys: DataFrame, new: DataFrame) -> DataFrame:
-        return self._matching(old, keys, "left_anti").unionByName(new)
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, self._keys_of(keys), [self._key], "left_anti").select(*rows.columns)
 
-    def _matching(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        distinct_keys = keys.select(self._key).distinct()
-        return lookup(rows, distinct_keys, [self._key], how).select(*rows.columns)
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._key).distinct()
