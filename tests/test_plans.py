@@ -41,6 +41,7 @@ def test_a_mart_reads_only_its_columns_of_current_rows(plan_of):
         ("scd2_key_history", "EqualTo(patient_key,P00001)"),
         ("scd2_snapshot_at_date", "LessThanOrEqual(effective_start_date,2023-12-31)"),
         ("dq_negative_billing", "StringContains(billing_amount,-)"),
+        ("patient_hash_keys", "IsNotNull(name)"),
     ],
 )
 def test_filters_reach_the_scan(plan_of, name, pushed):

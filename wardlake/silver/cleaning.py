@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from wardlake.functions.names import normalize
 from wardlake.functions.parsing import parse
 from wardlake.operators.rows import distinct_rows
-from wardlake.schema import FIELDS, NORMALIZED_NAME, RAW_COLUMNS, RECORD_COLUMNS, with_raw_names
+from wardlake.schema import (
+    FIELDS,
+    NORMALIZED_NAME,
+    RAW_COLUMNS,
+    RECORD_COLUMNS,
+    Field,
+    with_raw_names,
+)
 
 TYPED_FIELDS = tuple(field for field in FIELDS if field.type != "string")
 
@@ -20,25 +27,32 @@ NEGATIVE_BILLING = "negative_billing"
 REASONS = (MISSING_VALUE, UNREADABLE_VALUE, NEGATIVE_BILLING)
 
 
-def typed_record(strict: bool = False) -> Column:
-    """The raw columns of a row as one struct of typed record columns."""
-    return F.struct(
-        *[
-            parse(field.raw_name, field.type, strict).alias(field.name)
-            if field in TYPED_FIELDS
-            else field.raw_name
-            for field in FIELDS
-        ]
-    )
+def with_parsed_values(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Add `parsed_age` and so on for the `TYPED_FIELDS`, beside the text that they come from.
+
+    The one-element `inline` keeps later filters on these values above the parsing. Pushed below a
+    plain projection, they would parse every value a second time.
+    """
+    values = [
+        parse(field.raw_name, field.type, strict).alias(_parsed(field)) for field in TYPED_FIELDS
+    ]
+    return raw.select("*", F.inline(F.array(F.struct(*values))))
+
+
+def record_columns() -> list[Column | str]:
+    """The typed record columns of a frame `with_parsed_values`."""
+    return [
+        F.col(_parsed(field)).alias(field.name) if field in TYPED_FIELDS else field.name
+        for field in FIELDS
+    ]
 
 
 def conform(bronze: DataFrame, strict: bool = False) -> DataFrame:
-    """Give bronze rows the record columns' names and types. Unreadable values become null.
+    """Give bronze rows the record columns' names and types.
 
-    With `strict` they fail the job instead. The one-element `inline` keeps later filters above the
-    parsing; pushed below a plain projection, they would parse every value a second time.
+    Unreadable values become null or, with `strict`, fail the job.
     """
-    return with_raw_names(bronze).select(F.inline(F.array(typed_record(strict))))
+    return with_parsed_values(with_raw_names(bronze), strict).select(*record_columns())
 
 
 def is_complete() -> Column:
@@ -62,9 +76,9 @@ def with_verdicts(typed: DataFrame) -> DataFrame:
     return typed.withColumns({"is_complete": is_complete(), "is_valid": is_valid()})
 
 
-def complete_records(bronze: DataFrame, *columns: str) -> DataFrame:
-    """The distinct complete records, or some `columns` of them. Negative amounts are still in."""
-    return distinct_rows(conform(bronze).where(is_complete()), *columns)
+def complete_records(bronze: DataFrame) -> DataFrame:
+    """The distinct complete records, negative amounts included."""
+    return distinct_rows(conform(bronze).where(is_complete()))
 
 
 def negative_billing(bronze: DataFrame) -> DataFrame:
@@ -100,20 +114,13 @@ def with_normalized_name(records: DataFrame) -> DataFrame:
 def with_first_fault(raw: DataFrame) -> DataFrame:
     """Add why cleaning rejects each raw row: `reason` and `bad_column`, or two nulls."""
     checks = [(f"{name} IS NULL", MISSING_VALUE, name) for name in RAW_COLUMNS]
-    checks += [
-        (f"{_readable(field.name, field.type)} IS NULL", UNREADABLE_VALUE, field.raw_name)
-        for field in TYPED_FIELDS
-    ]
-    checks += [("_typed.billing_amount < 0", NEGATIVE_BILLING, "billing_amount")]
+    checks += [(_is_unreadable(field), UNREADABLE_VALUE, field.raw_name) for field in TYPED_FIELDS]
+    checks += [("parsed_billing_amount < 0", NEGATIVE_BILLING, "billing_amount")]
     cases = " ".join(
         f"WHEN {fails} THEN named_struct('reason', '{reason}', 'bad_column', '{column}')"
         for fails, reason, column in checks
     )
-    return (
-        raw.withColumn("_typed", F.explode(F.array(typed_record())))
-        .selectExpr("*", f"inline(array(CASE {cases} END))")
-        .drop("_typed")
-    )
+    return with_parsed_values(raw).selectExpr(*raw.columns, f"inline(array(CASE {cases} END))")
 
 
 def rejected_records(bronze: DataFrame) -> DataFrame:
@@ -121,5 +128,10 @@ def rejected_records(bronze: DataFrame) -> DataFrame:
     return with_first_fault(with_raw_names(bronze)).where(F.isnotnull("reason"))
 
 
-def _readable(name: str, sql_type: str) -> str:
-    return f"nanvl(_typed.{name}, NULL)" if sql_type == "double" else f"_typed.{name}"
+def _parsed(field: Field) -> str:
+    return f"parsed_{field.name}"
+
+
+def _is_unreadable(field: Field) -> str:
+    value = _parsed(field)
+    return f"{value} IS NULL OR isnan({value})" if field.type == "double" else f"{value} IS NULL"

@@ -77,8 +77,8 @@ def null_counts(bronze: DataFrame) -> DataFrame:
     """
     has_null = " OR ".join(f"typed.{name} IS NULL" for name in RECORD_COLUMNS)
     per_record = (
-        with_raw_names(bronze)
-        .withColumn("typed", F.explode(F.array(cleaning.typed_record())))
+        cleaning.with_parsed_values(with_raw_names(bronze))
+        .withColumn("typed", F.struct(*cleaning.record_columns()))
         .where(has_null)
         .groupBy("typed")
         .agg(
