@@ -97,11 +97,24 @@ def test_adopting_repairing_and_restoring_a_table(lake, run, result_of, tmp_path
     assert all(folder in file for file in lake.patient_scd.read(version=2).inputFiles())
 
 
-def test_following_a_feed(lake, run, tmp_path):
-    write_table(tmp_path / "feed" / "a.parquet", "admission_messages", [message(1, raw())])
+def test_following_a_feed_after_replaying_its_archive(lake, run, tmp_path):
+    past = [message(1, raw(hospital="West")), message(2, raw("Bob"))]
+    archive = write_table(tmp_path / "archive.parquet", "admission_messages", past)
+    run("replay", "hospitals", "--archive", archive)
+    moved = message(3, raw(admitted=5))
+    write_table(tmp_path / "feed" / "a.parquet", "admission_messages", [moved])
     run("stream", "hospitals", "--feed", str(tmp_path / "feed"))
     mart = lake.live_hospital_analytics.read()
-    assert tuples(mart, "hospital", "total_patients") == [("North", 1)]
+    assert tuples(mart, "hospital", "total_patients") == [("North", 2)]
+
+
+def test_unpacking_an_archive_with_a_spark_setting(spark, tmp_path):
+    lines = [{"file_id": 1, "line_no": number, "line": f"line {number}"} for number in (2, 1)]
+    archive = write_table(tmp_path / "archive.parquet", "export_lines", lines)
+    unpack = ["unpack", "--archive", archive, "--exports", str(tmp_path / "out")]
+    main(["--conf", "spark.wardlake.example=a=b", *unpack])
+    assert [file.read_text() for file in (tmp_path / "out").rglob("part-*")] == ["line 1\nline 2\n"]
+    assert spark.conf.get("spark.wardlake.example") == "a=b"
 
 
 def test_retraining_and_scoring(spark, lake, run, result_of):

@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
+    """The files that a load found and rejected, and the size of the table that it stored."""
+
     files: int
     rejected_files: int
     rows: int

@@ -34,6 +34,9 @@ _RESULT = ("--rows", "--output", "--format")
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each function in `commands`, described by that function's docstring."""
     parser = argparse.ArgumentParser(prog="wardlake")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting as NAME=VALUE"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *options: str) -> argparse.ArgumentParser:
@@ -44,6 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_SHARED_OPTIONS[option])
         return subparser
 
+    unpack = add(commands.unpack, "--exports", "--format")
+    unpack.add_argument("--archive", required=True, help="a table of file_id, line_no and line")
     add(commands.audit, "--exports", *_RESULT)
     full_load = add(commands.full_load, "--lake", *_LOAD, "--format")
     full_load.add_argument("--changes", help="a change feed to merge afterwards, matched by name")
@@ -68,6 +73,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--feed", required=True, help="folder in which the feed's files arrive")
     stream.add_argument("--every", help='keep running, with a batch every "1 minute" or the like')
     stream.add_argument("--files-per-batch", type=int)
+    replay = add(commands.replay, "--lake", "--format")
+    replay.add_argument("job", choices=commands.STREAM_JOBS)
+    replay.add_argument("--archive", required=True, help="a table of the feed's past deliveries")
+    replay.add_argument("--batches", type=int, default=10, help="periods to cut the archive into")
 
     retrain = add(commands.retrain, "--lake")
     retrain.add_argument("--today", type=date.fromisoformat, default=date.today())
@@ -96,6 +105,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardlake").setLevel(logging.INFO)
     try:
-        args.command(start_session(), args)
+        args.command(start_session(dict(args.conf)), args)
     except RunStopped as stop:
         log.info("%s", stop)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value

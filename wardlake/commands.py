@@ -20,7 +20,7 @@ from wardlake.plans import runs
 from wardlake.plans.run_log import RunLog
 from wardlake.schema import PATIENTS
 from wardlake.silver import jobs as silver
-from wardlake.sources.csv_files import read_lines
+from wardlake.sources.csv_files import read_lines, unpack_lines
 from wardlake.streaming import feeds
 from wardlake.streaming.health import FeedHealthJob
 from wardlake.streaming.landing import BronzeJob, SilverJob
@@ -42,6 +42,11 @@ STREAM_JOBS = {
 }
 
 
+def unpack(spark: SparkSession, args: Namespace) -> None:
+    """Write archived exports back to a new folder of CSV files, to load them again."""
+    unpack_lines(spark.read.load(args.archive, args.format), args.exports)
+
+
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Inspect landed CSV files without loading them; rejected files come first."""
     _deliver(audit_files(read_lines(spark, args.exports)).orderBy("accepted", "file_id"), args)
@@ -117,6 +122,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     feeds.start(job, arriving, checkpoint, args.every).awaitTermination()
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Fill a live job's tables from an archived feed, before the job starts to follow the feed."""
+    job = STREAM_JOBS[args.job](Lake(spark, args.lake))
+    feeds.replay(job, spark.read.load(args.archive, args.format), args.batches)
+
+
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Train a candidate for each model on the silver table and promote those that are better."""
     lake = Lake(spark, args.lake)

@@ -14,6 +14,7 @@ CURRENT_PART = "current"
 
 # Partition labels. A redelivered message is an exact copy, so it falls on the same day.
 _DAY_RECEIVED = "unix_seconds(received_at) div 86400"
+_WEEK_RECEIVED = f"{_DAY_RECEIVED} div 7"
 _MONTH_ADMITTED = "date_format(admission_date, 'yyyy-MM')"
 _CURRENT_OR_CLOSED = f"if(is_current, '{CURRENT_PART}', 'closed')"
 
@@ -45,7 +46,7 @@ class Lake:
         # Written by streaming jobs.
         self.messages = Table(bronze / "messages", _DAY_RECEIVED, gather=True)
         self.seen_messages = Table(bronze / "seen_messages", _DAY_RECEIVED, gather=True)
-        self.rejected_messages = Table(silver / "rejected_messages", _DAY_RECEIVED, gather=True)
+        self.rejected_messages = Table(silver / "rejected_messages", _WEEK_RECEIVED, gather=True)
         self.live_admissions = Table(silver / "live_admissions", _MONTH_ADMITTED, gather=True)
         self.live_patients = KeyedTable(silver / "live_patients", PATIENT_KEY)
         self.live_patient_scd = KeyedTable(silver / "live_patient_scd", PATIENT_KEY)

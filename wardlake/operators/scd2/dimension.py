@@ -27,6 +27,7 @@ class Dimension:
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """All columns of the table, in order."""
         return (self.key, *self.attributes, START, END, CURRENT)
 
     def up_to(self, *needed: str) -> Dimension:

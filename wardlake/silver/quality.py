@@ -53,19 +53,19 @@ def stage_counts(bronze: DataFrame) -> DataFrame:
         f"{number}, '{stage}', {stage}, {before} - {stage}"
         for number, (before, stage) in enumerate(zip((STAGES[0], *STAGES), STAGES), start=1)
     )
-    totals = _judged_records(bronze, "is_valid").agg(*stage_measures())
+    totals = _checked_records(bronze, "is_valid").agg(*stage_measures())
     return totals.selectExpr(f"stack({len(STAGES)}, {rows}) AS (stage_no, stage, records, removed)")
 
 
 def numeric_profile(bronze: DataFrame) -> DataFrame:
     """One row with the age and billing ranges, taken before negative amounts are removed."""
-    complete = _judged_records(bronze, "age", "billing_amount").where("is_complete")
+    complete = _checked_records(bronze, "age", "billing_amount").where("is_complete")
     return complete.agg(F.count("*").alias("records"), *range_measures())
 
 
 def invalid_dates(bronze: DataFrame) -> DataFrame:
     """One row with the number of complete records and of those discharged before admission."""
-    complete = _judged_records(bronze, "admission_date", "discharge_date").where("is_complete")
+    complete = _checked_records(bronze, "admission_date", "discharge_date").where("is_complete")
     return complete.agg(F.count("*").alias("records"), invalid_dates_measure())
 
 
@@ -127,6 +127,6 @@ def stray_spellings(admissions: DataFrame) -> DataFrame:
     )
 
 
-def _judged_records(bronze: DataFrame, *columns: str) -> DataFrame:
+def _checked_records(bronze: DataFrame, *columns: str) -> DataFrame:
     """`is_complete`, some `columns` and the `copies` of each distinct typed record."""
     return count_copies(cleaning.with_verdicts(cleaning.conform(bronze)), "is_complete", *columns)

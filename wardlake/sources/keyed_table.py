@@ -26,12 +26,15 @@ class KeyedTable:
         self.versions = self._tiers.versions
 
     def exists(self) -> bool:
+        """See `Table.exists`."""
         return self._tiers.exists()
 
     def has_reached(self, progress: Progress) -> bool:
+        """See `Table.has_reached`."""
         return self._tiers.has_reached(progress)
 
     def create_if_missing(self, columns: str) -> None:
+        """See `Table.create_if_missing`."""
         self._tiers.create_if_missing(f"{columns}, {_TIER} string")
 
     def read(self) -> DataFrame:

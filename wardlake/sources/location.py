@@ -21,6 +21,7 @@ class Location:
         return Location(self.spark, f"{self._path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         system, path = self._resolve()
         return system.exists(path)
 
@@ -35,6 +36,7 @@ class Location:
         return system.getContentSummary(path).getLength()
 
     def make_folder(self) -> Location:
+        """Make this folder and any missing parents."""
         system, path = self._resolve()
         system.mkdirs(path)
         return self
@@ -56,6 +58,7 @@ class Location:
             raise OSError(f"cannot move {self} to {target}")
 
     def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
         system, path = self._resolve()
         stream = system.open(path)
         try:

@@ -55,6 +55,7 @@ class Table:
         return self.versions.latest().number
 
     def exists(self) -> bool:
+        """Whether any version has been committed."""
         return self.version() > 0
 
     def read(

@@ -66,7 +66,8 @@ def replay(job: StreamJob, archive: DataFrame, deliveries: int = 3) -> None:
     inbox = (folder / "inbox").make_folder()
     feed = read_feed(spark, str(inbox), job.feed_schema)
     writer = _writer(job, feed, str(folder / "checkpoint")).trigger(availableNow=True)
-    for number, period in enumerate(_split_by_arrival(archive, folder / "periods", deliveries)):
+    periods = _split_by_arrival(archive.to(feed.schema), folder / "periods", deliveries)
+    for number, period in enumerate(periods):
         period.move_to(inbox / f"delivery-{number}")
         writer.start().awaitTermination()
 
