@@ -20,13 +20,13 @@ _PASSES_REMEMBERED = 6
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Add the PageRank `score` to `nodes`, whose column `node` is unique. Scores add up to 1.
 
     A node passes its score from `source` to `target` in proportion to the positive `weight` of its
-    edges, or to all nodes alike if it has none. Iteration ends when a pass moves the scores by less
-    than `tolerance` in all.
+    edges, or to all nodes alike if it has none. Iteration ends when a pass moves no score by more
+    than `tolerance` times itself, so the small scores of a large graph are as exact as the rest.
     """
     numbered, found = materialize_measured(
         nodes.withColumn("id", F.monotonically_increasing_id()), nodes=F.count("*")
@@ -80,11 +80,11 @@ def _steady_state(
                 f"slice(concat(array(score), results), 1, {kept}) AS results",
                 f"slice(concat(array(score - start), changes), 1, {kept}) AS changes",
             ),
-            moved=F.expr("sum(abs(changes[0]))"),
+            moved=F.expr("max(abs(changes[0]) / greatest(results[0], 1))"),
             total=F.expr("sum(results[0])"),
             dot_products=_dot_products("changes", kept),
         )
-        if found["moved"] < tolerance * found["total"]:
+        if found["moved"] < tolerance:
             return state.select("id", (F.col("results")[0] / found["total"]).alias("score"))
         weights = _cancelling_weights(np.reshape(found["dot_products"], (kept, kept)))
         blend = " + ".join(f"results[{i}] * {weight}D" for i, weight in enumerate(weights))
