@@ -126,7 +126,7 @@ def test_rows_come_in_order(spread_spark, sample_dir, name, column, descending):
     assert values == sorted(values, reverse=descending)
 
 
-def test_numbers_joins_and_counts_hold_when_every_task_is_lost_once(spread_spark, lake):
+def test_numbers_joins_and_counts_hold_when_tasks_are_run_again(spread_spark, lake):
     @F.udf("bigint")
     def lost_midway(number):
         if number % 100 == 99 and not TaskContext.get().attemptNumber():
