@@ -10,7 +10,7 @@ from tests.awkward import write_awkward_tables
 from tests.records import write_tables
 from wardlake.catalog import QUERIES
 from wardlake.lake import Lake
-from wardlake.operators.joins import HOT_KEY_ROWS_SETTING
+from wardlake.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from wardlake.session import start_session
 
 # A second attempt lets tests lose a task and see it run again.
@@ -49,6 +49,7 @@ def spread_spark(spark) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         HOT_KEY_ROWS_SETTING: "5",
+        BROADCAST_ROWS_SETTING: "10",
         "spark.sql.ansi.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }.items():
@@ -63,6 +64,8 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.records import columns, tuples
 from wardlake.operators.components import connected_components
-from wardlake.operators.joins import find_hot_keys, lookup, narrow_to
+from wardlake.operators.joins import BROADCAST_ROWS_SETTING, find_hot_keys, lookup, narrow_to
 from wardlake.operators.page_rank import page_rank
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.operators.ranking import dense_rank_by_count, number_rows
@@ -58,7 +58,7 @@ def skewed_facts(spread_spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spread_spark, skewed_facts, how):
     entries = spread_spark.range(4_000).selectExpr("id div 2 AS key", "id AS value")
-    assert len(find_hot_keys(skewed_facts, ["key"]).hashes) == 2
+    assert find_hot_keys(skewed_facts, ["key"]).count == 2
     plain = skewed_facts.join(entries, "key", how)
     assert_same_rows(lookup(skewed_facts, entries, ["key"], how), plain)
 
@@ -71,12 +71,20 @@ def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(spread_spark, sk
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
+def test_thousands_of_hot_keys_are_each_spread_by_their_own_size(spread_spark):
+    facts = spread_spark.range(0, 18_000, 1, 12).selectExpr("if(id < 3000, -1, id % 1500) AS key")
+    hot = find_hot_keys(facts, ["key"])
+    assert tuples(hot.spreads.groupBy("spread").count()) == [(2, 1_500), (12, 1)]
+    entries = spread_spark.range(-1, 1_400).toDF("key")
+    assert_same_rows(lookup(facts, entries, ["key"], hot=hot), facts.join(entries, "key"))
+
+
 def test_a_large_table_is_narrowed_only_to_keys_that_can_be_broadcast(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    session.conf.set(BROADCAST_ROWS_SETTING, "100")
     table = session.range(5_000)
-    assert tuples(narrow_to(table, session.range(2), ["id"])) == [(0,), (1,)]
-    assert narrow_to(table, session.range(1_000), ["id"]) is table
+    assert tuples(narrow_to(table, session.range(2), ["id"], at_most=2)) == [(0,), (1,)]
+    assert narrow_to(table, session.range(1_000), ["id"], at_most=1_000) is table
 
 
 def test_numbering_has_no_gaps_and_stays_spread(spread_spark):

@@ -136,7 +136,7 @@ def test_numbers_joins_and_counts_hold_when_tasks_are_run_again(spread_spark, la
     ids = spread_spark.range(0, 900, 1, 3).select(lost_midway("id").alias("id"))
     numbered = number_rows(ids.toDF("key"), ["key"], "number")
     facts = ids.selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    hot = HotKeys((spread_spark.range(1).select(F.xxhash64("id")).first()[0],), spread=3)
+    hot = HotKeys(spread_spark.range(1).select(F.xxhash64("id"), F.lit(3)), count=1)
     joined = lookup(facts, numbered, ["key"], hot=hot)
 
     table = Table(lake.root / "joined")

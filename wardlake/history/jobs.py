@@ -17,7 +17,7 @@ from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, VERSION_SCHE
 from wardlake.session import run_together
 from wardlake.silver.cleaning import with_normalized_name
 from wardlake.silver.jobs import keyed_admissions, renumber_patients
-from wardlake.sources.scratch import materialize_measured, observed
+from wardlake.sources.scratch import materialize_measured, measure
 
 log = logging.getLogger(__name__)
 
@@ -69,12 +69,10 @@ def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
     changes, ledger = as_feed(changes), lake.change_ledger
     earlier = ledger.version()
     usable = scd2.decide_feed(lake.patient_scd.read(), changes, PATIENTS)
-    decided, actions = observed(
-        usable.unionByName(scd2.unusable_changes(changes, PATIENTS)),
-        **count_each(ACTION, _COUNTED_ACTIONS),
-    )
-    ledger.append(decided)
-    return _add(lake, scd2.versions_to_add(ledger.read_since(earlier), PATIENTS), actions.get)
+    ledger.append(usable.unionByName(scd2.unusable_changes(changes, PATIENTS)))
+    decided = ledger.read_since(earlier)
+    actions = measure(decided, **count_each(ACTION, _COUNTED_ACTIONS))
+    return _add(lake, scd2.versions_to_add(decided, PATIENTS), actions)
 
 
 def merge_export(lake: Lake) -> MergeResult:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.lake import Lake
 from wardlake.models.tasks import Task
 from wardlake.session import run_together
-from wardlake.sources.scratch import observed
+from wardlake.sources.scratch import measure
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +68,8 @@ def score(
     losses = {"loss": F.avg(task.loss(F.col("prediction")))}
     if baseline is not None:
         losses["baseline_loss"] = F.avg(task.loss(F.lit(baseline)))
-    scored, observation = observed(task.score(model, examples).drop("tokens"), **losses)
-    report = {"scored": store.predictions.overwrite(scored), **observation.get}
+    store.predictions.overwrite(task.score(model, examples).drop("tokens"))
+    report = measure(store.predictions.read(), scored=F.count("*"), **losses)
     report |= task.diagnostics(store.predictions.read())
     log.info("%s, by %s: %s", task.name, task.loss_name, report)
     return report

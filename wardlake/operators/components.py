@@ -1,12 +1,10 @@
 """Connected components of an undirected graph."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import HotKeys, find_hot_keys, lookup
-from wardlake.sources.scratch import materialize, materialize_measured
+from wardlake.operators.joins import HotKeys, are_few, find_hot_keys, lookup
+from wardlake.sources.scratch import materialize, materialize_counted, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,21 +13,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Each pass merges every node into the neighbour with
     the smallest hash. That shrinks any graph, also a long chain, by a constant factor on average,
     so passes are logarithmic in number and ever cheaper (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    connected component analysis", 2020). The edges of a pass are freed once the next are stored.
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    edges = materialize(edges.selectExpr(both_ways))
-    merges = []
-    for seed in count():
-        merges.append(_merge_into_neighbours(edges, seed))
-        edges, left = materialize_measured(_contract(edges, merges[-1]), edges=F.count("*"))
-        if not left["edges"]:
-            break
-
-    components = merges.pop()
-    for merged in reversed(merges):
-        components = _relabel(merged, "component", components)
-    return materialize(components)
+    edges, size = materialize_counted(edges.selectExpr(both_ways))
+    merges: list[tuple[DataFrame, int]] = []
+    while size or not merges:
+        merged = materialize(_merge_into_neighbours(edges, seed=len(merges)))
+        merges.append((merged, size))
+        contracted, size = materialize_counted(_contract(edges, merged, size))
+        release(edges)
+        edges = contracted
+
+    components, nodes = merges[-1]
+    for merged, size in reversed(merges[:-1]):
+        components, nodes = _relabel(merged, "component", components, nodes), size
+    components = materialize(components)
+    release(edges, *(merged for merged, _ in merges))
+    return components
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -42,18 +43,18 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy(F.col("source").alias("node")).agg(smallest.alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merged: DataFrame, size: int) -> DataFrame:
     """The edges that remain between merged nodes. Edges run both ways, so both ends share hubs."""
-    hubs = find_hot_keys(edges, ["source"])
+    hubs = None if are_few(merged, size) else find_hot_keys(edges, ["source"])
     for end in ("source", "target"):
-        edges = _relabel(edges, end, merged, hubs)
+        edges = _relabel(edges, end, merged, size, hubs)
     return edges.where("source <> target").distinct()
 
 
 def _relabel(
-    rows: DataFrame, column: str, components: DataFrame, hot: HotKeys | None = None
+    rows: DataFrame, column: str, components: DataFrame, at_most: int, hot: HotKeys | None = None
 ) -> DataFrame:
     """Replace the nodes in `column` by their component, if they have one."""
     labels = components.selectExpr(f"node AS {column}", "component AS label")
-    labelled = lookup(rows, labels, [column], "left", hot)
+    labelled = lookup(rows, labels, [column], "left", hot, at_most)
     return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

@@ -1,55 +1,60 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.hashing import hash_is_among
+from wardlake.sources.scratch import materialize_counted
 
 HOT_KEY_ROWS_SETTING = "spark.wardlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+BROADCAST_ROWS_SETTING = "spark.wardlake.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 1_000
-_SALT = "_salt"
+_HASH, _SPREAD, _SALT = "_hot_key_hash", "_hot_key_spread", "_hot_key_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of keys that are too frequent for one task, and over how many to spread each."""
+    """A stored table of the keys that are too frequent for one task, each with its own spread."""
 
-    hashes: tuple[int, ...] = ()
-    spread: int = 1
+    spreads: DataFrame
+    count: int
+
+    def with_spread(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """Add to `rows` over how many tasks their key is spread."""
+        spreads = self.spreads.toDF(_HASH, _SPREAD)
+        spreads = F.broadcast(spreads) if are_few(rows, self.count) else spreads
+        marked = rows.join(spreads, F.xxhash64(*on) == F.col(_HASH), "left").drop(_HASH)
+        return marked.withColumn(_SPREAD, F.coalesce(_SPREAD, F.lit(1)))
+
+
+def are_few(rows: DataFrame, count: int | None) -> bool:
+    """Whether `count` narrow rows may be broadcast in the session of `rows`."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return count is not None and count <= limit
 
 
 def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys hold more rows than `spark.wardlake.hotKeyRows`.
 
-    The answer decides only how a join is spread, never what it returns. A key beyond the thousand
-    hottest holds under 0.1 percent of the rows and is left to adaptive execution.
+    The answer decides only how a join is spread, never what it returns.
     """
-    if _is_small(rows):
-        return HotKeys()
     settings = rows.sparkSession.conf
     limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    hottest = (
+    spread = F.least(F.ceil(F.count("*") / fraction / limit), F.lit(4 * tasks)).cast("int")
+    spreads = (
         rows.select(F.xxhash64(*on).alias("hash"))
         .sample(fraction, seed=1)
         .groupBy("hash")
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") > limit)
-        .orderBy(F.desc("rows"))
-        .take(_MAX_HOT_KEYS)
+        .agg(spread.alias("spread"))
     )
-    if not hottest:
-        return HotKeys()
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    spread = min(math.ceil(hottest[0]["rows"] / limit), 4 * tasks)
-    return HotKeys(tuple(row["hash"] for row in hottest), spread)
+    return HotKeys(*materialize_counted(spreads.where("spread > 1")))
 
 
 def lookup(
@@ -58,45 +63,37 @@ def lookup(
     on: Sequence[str],
     how: str = "inner",
     hot: HotKeys | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join `facts`, whose keys may be skewed, to `entries`, which has few rows per key.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`; key columns have the same types on both
-    sides. Entries below Spark's broadcast threshold are left for Spark to broadcast. Otherwise the
-    facts of each hot key are salted over several tasks and its entries are repeated for each.
+    sides. If the entries are narrow and known to number `at_most` no more than
+    `spark.wardlake.broadcastRows`, they are broadcast. Otherwise the facts of each hot key are
+    salted over several tasks, its entries are repeated for each, and Spark picks the kind of join.
     Finding those keys takes an extra pass over the key columns, so `facts` should be cheap to scan.
     Pass `hot` to reuse an earlier finding.
 
     The salt is the partition that a fact comes from. That also spreads exact copies, and unlike a
     random number it is the same when a lost task is run again.
     """
-    if hot is None:
-        hot = HotKeys() if _is_small(entries) else find_hot_keys(facts, on)
-    if not hot.hashes:
+    if are_few(entries, at_most):
+        return facts.join(F.broadcast(entries), list(on), how)
+    hot = hot or find_hot_keys(facts, on)
+    if not hot.count:
         return facts.join(entries, list(on), how)
-    spread = F.when(hash_is_among(on, hot.hashes), hot.spread).otherwise(1)
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % spread)
-    repeated = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+    salted = hot.with_spread(facts, on).withColumn(_SALT, F.spark_partition_id() % F.col(_SPREAD))
+    salts = F.explode(F.sequence(F.lit(0), F.col(_SPREAD) - 1))
+    repeated = hot.with_spread(entries, on).withColumn(_SALT, salts)
+    return salted.drop(_SPREAD).join(repeated.drop(_SPREAD), [*on, _SALT], how).drop(_SALT)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str], at_most: int) -> DataFrame:
     """Leave out the rows whose key is not in `wanted`, if that can be done without a shuffle.
 
-    Put it before the aggregation of a large table that only `wanted` will be joined to. If there
-    are too many keys for Spark to broadcast, all rows come back.
+    Put it before the aggregation of a large table that only `wanted`, which has `at_most` so many
+    rows, will be joined to. If they are too many to broadcast, all rows come back.
     """
-    keys = wanted.select(*on)
-    if _is_small(rows) or not _is_small(keys):
+    if not are_few(wanted, at_most):
         return rows
-    return rows.join(keys.distinct(), list(on), "left_semi").select(*rows.columns)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within its broadcast threshold.
-
-    PySpark has no public call for either figure. The answer only saves work: it never changes a
-    result or forces a broadcast.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return rows.join(F.broadcast(wanted.select(*on)), list(on), "left_semi").select(*rows.columns)

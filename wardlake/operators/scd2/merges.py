@@ -82,7 +82,7 @@ def decide(history: DataFrame, candidates: DataFrame, dimension: Dimension) -> D
 
 def decide_feed(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """`decide` on the winning changes. Of a small feed, only its own keys' history is shuffled."""
-    concerned = narrow_to(history, changes, [dimension.key])
+    concerned = narrow_to(history, changes, [dimension.key], changes.count())
     return decide(concerned, winning_changes(changes, dimension), dimension)
 
 

@@ -12,8 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Jobs wait for the counts of their writes, which arrive as events. A full queue drops events.
-    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Streams and loops run the same plans again and again. These spare them recompiling the plans
     # and recording the Python call site of every column expression.
     "spark.sql.artifact.isolation.enabled": "false",

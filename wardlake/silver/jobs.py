@@ -11,7 +11,7 @@ from wardlake.operators.rows import count_copies, count_each
 from wardlake.schema import RECORD_COLUMNS, REGISTRY_SCHEMA
 from wardlake.session import run_together
 from wardlake.silver import cleaning, keys, quality
-from wardlake.sources.scratch import observed
+from wardlake.sources.scratch import measure, observed
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def clean(
     `strict` fails on unreadable values instead of dropping their records. `enforce_dates` also
     drops records that are discharged before admission, which are otherwise only counted.
     """
-    records, observation = observed(
+    records, figures = observed(
         cleaning.with_verdicts(count_copies(cleaning.conform(bronze, strict))),
         stages=F.struct(*quality.stage_measures()),
         nulls=F.struct(*quality.null_measures()),
@@ -49,7 +49,7 @@ def clean(
         lambda: lake.silver_admissions.overwrite(records.where(kept).select(*RECORD_COLUMNS)),
         lambda: lake.negative_billing.overwrite(cleaning.negative_billing(bronze)),
     )
-    seen = observation.get
+    seen = figures()
     report = CleaningReport(
         stages=seen["stages"].asDict(),
         nulls=seen["nulls"].asDict(),
@@ -64,11 +64,10 @@ def clean(
 
 def quarantine(lake: Lake, bronze: DataFrame) -> dict[str, int]:
     """Replace the quarantine table with the rows that cleaning rejects; count them by reason."""
-    counts = count_each("reason", cleaning.REASONS)
-    rejected, observation = observed(cleaning.rejected_records(bronze), **counts)
-    lake.quarantine.overwrite(rejected)
-    log.info("quarantined records by reason: %s", observation.get)
-    return observation.get
+    lake.quarantine.overwrite(cleaning.rejected_records(bronze))
+    counts = measure(lake.quarantine.read(), **count_each("reason", cleaning.REASONS))
+    log.info("quarantined records by reason: %s", counts)
+    return counts
 
 
 def renumber_patients(lake: Lake, records: DataFrame) -> int:

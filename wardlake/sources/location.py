@@ -41,13 +41,6 @@ class Location:
         system.mkdirs(path)
         return self
 
-    def make_temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        folder = (self / f"{prefix}-{uuid4().hex}").make_folder()
-        system, path = folder._resolve()
-        system.deleteOnExit(path)
-        return folder
-
     def move_to(self, target: Location) -> None:
         """Rename this file or folder; raise `FileExistsError` rather than replace the target."""
         system, path = self._resolve()
@@ -81,3 +74,18 @@ class Location:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named subfolder of `parent`. It goes when the application ends, at latest."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid4().hex}")
+        system, path = self.make_folder()._resolve()
+        system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was put into it."""
+        system, path = self._resolve()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

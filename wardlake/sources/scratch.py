@@ -1,15 +1,24 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Thread
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.sources.location import Location
+from wardlake.sources.location import Location, TemporaryFolder
 
+OBSERVATION_WAIT_SECONDS = 10
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+_SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """Make a fresh folder under `spark.checkpoint.dir`; it goes when the application ends.
 
     Only a local session may leave the setting out. On a cluster a machine's own temporary folder
@@ -18,10 +27,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return Location(spark, root).make_temporary_folder(f"wardlake-{purpose}")
+    return TemporaryFolder(Location(spark, root), f"wardlake-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,26 +39,54 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives the loss of executors, cuts the lineage, lets later steps read
     single columns, and tells the planner the true size.
     """
-    path = str(scratch_folder(rows.sparkSession, "step") / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(str(folder / "rows"))
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder / "rows"))
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, plus aggregates over all rows that are taken during the write."""
-    rows, observation = observed(rows, **measures)
-    return materialize(rows), observation.get
+    """`materialize`, plus aggregates over the stored rows."""
+    stored = materialize(rows)
+    return stored, measure(stored, **measures)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, plus the number of stored rows."""
+    stored, found = materialize_measured(rows, count=F.count("*"))
+    return stored, found["count"]
+
 
+def measure(rows: DataFrame, **measures: Column) -> dict:
+    """Aggregates over all `rows`, by name. On Parquet this reads only the columns that they use."""
+    return rows.agg(*[value.alias(name) for name, value in measures.items()]).collect()[0].asDict()
 
-def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Have aggregates taken while `rows` are written. They can be read once the write is done.
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """Have aggregates taken while `rows` are written. Call the second result after the write.
 
     No shuffle may lie between here and the write: Spark counts a retried task once only in the
-    last stage of a job.
+    last stage of a job. The figures arrive as an event, and Spark drops events under load. If they
+    have not come within a few seconds, they are measured in a pass of their own.
     """
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, *named), observation
+
+    def figures() -> dict:
+        arrived = {}
+        waiting = Thread(target=lambda: arrived.update(observation.get), daemon=True)
+        waiting.start()
+        waiting.join(OBSERVATION_WAIT_SECONDS)
+        return arrived or measure(rows, **measures)
+
+    named = [value.alias(name) for name, value in measures.items()]
+    return rows.observe(observation, *named), figures
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the files of frames that `materialize` returned. Nothing may read them afterwards."""
+    for rows in stored:
+        _FOLDERS.pop(rows).remove()
 
 
 @contextmanager

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.sources.location import Location
-from wardlake.sources.scratch import observed
 from wardlake.sources.versions import DATA_FOLDER, Version, Versions
 
 _PART = "part"
@@ -156,11 +155,11 @@ class Table:
         if partition_by:
             rows = rows.withColumn(_PART, F.expr(partition_by).cast("string"))
             rows = rows.hint("rebalance", _PART) if self._gather else rows
-        rows, observation = observed(rows, count=F.count("*"))
         rows.write.parquet(str(target), partitionBy=_PART if partition_by else None)
         if partition_by:
             parts = target.names(f"{_PART}=*")
             written = {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in parts}
         else:
             written = {_UNPARTITIONED: name}
-        return written, observation.get["count"]
+        paths = [str(self.location / folder) for folder in written.values()]
+        return written, rows.sparkSession.read.schema(rows.schema).parquet(*paths).count()

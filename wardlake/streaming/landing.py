@@ -55,7 +55,7 @@ class SilverJob(StreamJob):
 
 def stored_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys in `table` that may be among `rows`. Equal keys must share their partition."""
-    return narrow_to(table.read(table.partitions_of(rows)).select(*key), rows, key)
+    return narrow_to(table.read(table.partitions_of(rows)).select(*key), rows, key, rows.count())
 
 
 def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: Progress) -> None:
