@@ -1,10 +1,10 @@
 """Pivotal dependent rounding of sized units, with Spark functions alone.
 
 The method is that of Deville and Tillé, "Unequal probability sampling without replacement through a
-splitting method", 1998. A unit of some size that is to be taken with some chance holds their product
-as its mass. Two undecided units duel: mass moves from one to the other until one is full or empty,
-in a direction drawn so that neither's expected mass changes. The other goes on to the next duel.
-So every unit keeps its chance, and unlike with independent draws the total stays what it was.
+splitting method", 1998. A unit of some size that is to be taken with some chance holds their
+product as its mass. Two undecided units duel: mass moves from one to the other until one is full or
+empty, in a direction drawn so that neither's expected mass changes. The other goes on to the next
+duel. So every unit keeps its chance, and unlike with independent draws the total stays what it was.
 
 Duels are fought in the leaves of a tree, and the one survivor of each node moves up to its parent.
 No node has much more than `fan_in` units, however large a group is.
@@ -21,7 +21,9 @@ from wardlake.sources.scratch import materialize
 FAN_IN = 512
 
 
-def round_dependently(units: DataFrame, largest_group: int, seed: int, fan_in: int = FAN_IN) -> DataFrame:
+def round_dependently(
+    units: DataFrame, largest_group: int, seed: int, fan_in: int = FAN_IN
+) -> DataFrame:
     """The `group` and `unit` of the units that are taken.
 
     `units` has a `group`, a `unit` that is unique in it, a positive `size`, the `chance` of being
@@ -53,8 +55,10 @@ def round_dependently(units: DataFrame, largest_group: int, seed: int, fan_in: i
 
 def _fight_in_nodes(undecided: DataFrame, seed: int, level: int) -> DataFrame:
     """For each `group` and `node`, the units that ended up `full` and the one `survivor`."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(level), "group", "unit"), 11)
-    entrant = F.struct("size", (bits / 2**53).alias("draw"), "unit", "mass")
+    # The order of the duels and their outcomes must come from independent hashes.
+    turn, draw = (F.xxhash64(F.lit([seed, level, use]), "group", "unit") for use in range(2))
+    draw = F.shiftrightunsigned(draw, 11) / 2**53
+    entrant = F.struct("size", turn.alias("turn"), draw.alias("draw"), "unit", "mass")
     nodes = undecided.groupBy("group", "node").agg(
         F.sort_array(F.collect_list(entrant), asc=False).alias("entrants")
     )
