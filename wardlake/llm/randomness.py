@@ -7,8 +7,9 @@ Three statistics are taken over the alphabet of the string's encoding:
 - the correlation of each symbol with the next. Counters and alphabets have a strong one.
 
 Each has a known mean and variance for a random string of the same length. A string must not depart
-from them. That alone proves little for a short string, so each is also held against a model of
-ordinary text, and the p-value says how rarely text of that length would look as random as this.
+from them towards text; keys that are shuffled or typed by hand often depart the other way. That
+alone proves little for a short string, so each statistic is also held against a model of ordinary
+text, and the p-value says how rarely text of that length would look as random as this.
 """
 
 import math
@@ -39,7 +40,7 @@ _ALPHABETS = {name: frozenset("".join(classes)) for name, classes in ENCODINGS.i
 # neighbouring symbols correlate this much.
 _TEXT_ALPHABET_SHARE, _TEXT_CHANGE_RATIO, _TEXT_CORRELATION = 0.35, 0.5, 0.1
 
-# A random string exceeds this sum of three squared deviations once in 10,000 times.
+# A random string exceeds this sum of three squared deviations less than once in 10,000 times.
 _MOST_DEPARTURE = 21.1
 
 
@@ -116,9 +117,10 @@ def p_value(token: str, encoding: str) -> float:
     """
     tests = (uniformity_test, runs_test, serial_correlation_test)
     outcomes = [test(token, ENCODINGS[encoding]) for test in tests]
-    if sum(o.random.deviations(o.statistic) ** 2 for o in outcomes) > _MOST_DEPARTURE:
-        return 1.0
     weights = [o.text.deviations(o.random.mean) for o in outcomes]
+    departures = [o.random.deviations(o.statistic) for o in outcomes]
+    if sum(x * x for x, weight in zip(departures, weights) if x * weight < 0) > _MOST_DEPARTURE:
+        return 1.0
     evidence = sum(weight * o.text.deviations(o.statistic) for weight, o in zip(weights, outcomes))
     return NormalDist().cdf(-evidence / math.hypot(*weights))
 
