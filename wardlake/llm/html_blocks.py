@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Elements that end a block of text.
 _BLOCK = frozenset(
@@ -32,15 +33,16 @@ _ENDED_BY = {
 # The elements, and the words in a class, id or role, that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _SURROUNDING_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disqus foot footer gdpr header masthead menu menubar modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo promotion recommended related replies reply respond search "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus foot footer gdpr header masthead menu menubar modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo promotion recommended related "
+    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 # The same for the article itself; these are whole names.
 _ARTICLE_TAGS = frozenset(["article", "main"])
-_ARTICLE_NAME = re.compile(r"main|article|(?:article|entry|main|post|story)[-_]*(?:body|content|text)")
+_ARTICLE_NAME = re.compile(r"main|article|(article|entry|main|post|story)[-_]*(body|content|text)")
 # Names such as `has-sidebar` and `category-social` describe a page and mark nothing.
 _DESCRIBING_NAME = re.compile(r"(?:^|[-_])(?:has|with|without|no|category|tag)[-_]")
 
@@ -70,13 +72,13 @@ class Element:
     first: int
     end: int = 0
     surrounds: bool = False
+    is_header: bool = False
     is_article: bool = False
     is_unread: bool = False
     is_link: bool = False
 
 
-@dataclass
-class Block:
+class Block(NamedTuple):
     """A run of text between two block boundaries, with single spaces.
 
     `depth` is the number of elements around it, and `shared_depth` the number of those that are
@@ -91,7 +93,7 @@ class Block:
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks of a page in order, and the elements that are marked as article or surroundings."""
+    """The blocks of a page in order, and the elements marked as article or as surroundings."""
     reader = _Reader()
     for text, tag, is_end, attributes in _tokens(html):
         if text:
@@ -128,6 +130,7 @@ def _describe(tag: str, markup: str, first: int) -> Element:
         tag,
         first,
         surrounds=surrounds and tag not in ("html", "body", "main"),
+        is_header=tag == "header" or "header" in words,
         is_article=is_article,
         is_unread=tag in _UNREAD or (is_hidden and tag not in ("html", "body")),
         is_link=tag == "a" and "href" in values,
@@ -196,6 +199,7 @@ class _Reader:
         if words := "".join(self._pieces).split():
             text, depth = " ".join(words), len(self._block_tags)
             density = self._link_length / (len(text) - len(words) + 1)
-            self.blocks.append(Block(text, self._block_tags[-1], density, depth, self._shared_depth))
+            tag = self._block_tags[-1]
+            self.blocks.append(Block(text, tag, density, depth, self._shared_depth))
             self._shared_depth = depth
         self._pieces, self._link_length = [], 0

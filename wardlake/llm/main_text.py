@@ -8,6 +8,7 @@ Comments and notices are prose too, and only their markup gives them away, so th
 heeds what a page marks as its article and as surroundings.
 """
 
+import math
 from dataclasses import dataclass
 from enum import Enum
 from itertools import accumulate, groupby
@@ -27,11 +28,15 @@ class Label(Enum):
     """What the first pass makes of a block."""
 
     GOOD = "main text"
-    BAD = "boilerplate"
+    BAD = "boilerplate by its text or place"
+    MARKED = "boilerplate by its markup"
     NEAR_GOOD = "some signs of prose"
     SHORT = "too little to tell"
 
 
+_BOILERPLATE = (Label.BAD, Label.MARKED)
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The limits of the first pass. Lengths are in characters."""
@@ -52,7 +57,8 @@ class BlockRules:
             return Label.SHORT
         words = block.text.lower().split()
         density = sum(word.strip(_PUNCTUATION) in self.stop_words for word in words) / len(words)
-        has_links, is_long = block.link_density > self.many_links, len(block.text) > self.long_length
+        has_links = block.link_density > self.many_links
+        is_long = len(block.text) > self.long_length
         if density < self.few_stop_words:
             return Label.BAD if has_links else Label.SHORT
         is_prose = is_long and density >= self.many_stop_words and not has_links
@@ -77,7 +83,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page's article in page order, joined by one space."""
     blocks, marked = read_blocks(html.removeprefix("\ufeff"))
-    labels, in_article = _first_pass(blocks, marked, rules)
+    blocks, labels, in_article = _without_inserts(blocks, *_first_pass(blocks, marked, rules))
     labels = _second_pass(blocks, labels, in_article)
     return " ".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
@@ -86,23 +92,45 @@ def _first_pass(
     blocks: list[Block], marked: list[Element], rules: BlockRules
 ) -> tuple[list[Label], list[bool]]:
     """The label of each block, and whether it lies in what the page marks as its article."""
-    labels = [rules.label(block) for block in blocks]
-    surrounding = _covered(len(blocks), _surroundings(blocks, labels, marked))
-    labels = [Label.BAD if outside else label for label, outside in zip(labels, surrounding)]
+    by_text = [rules.label(block) for block in blocks]
+    surroundings = _surroundings(blocks, by_text, marked)
+    outside = _covered(len(blocks), surroundings)
+    labels = [Label.MARKED if is_out else label for label, is_out in zip(by_text, outside)]
     in_article = _covered(len(blocks), _articles(blocks, labels, marked))
     if any(in_article):
-        labels = [label if inside else Label.BAD for label, inside in zip(labels, in_article)]
-
-    # A title counts as decided. A page of nothing but short blocks starts from its longest.
-    open_blocks = [place for place, label in enumerate(labels) if label is not Label.BAD]
-    seeds = [place for place in open_blocks if blocks[place].tag == "h1"]
-    if open_blocks and not seeds and Label.GOOD not in labels:
-        seeds = [max(open_blocks, key=lambda place: len(blocks[place].text))]
+        labels = [
+            label if inside or block.tag == "h1" else Label.BAD
+            for block, label, inside in zip(blocks, labels, in_article)
+        ]
+
+    # A title counts as decided, also in the article's own header. A page of nothing but short
+    # blocks starts from its longest.
+    aside = _covered(len(blocks), [element for element in surroundings if not element.is_header])
+    standing = [place for place, label in enumerate(labels) if label not in _BOILERPLATE]
+    headed = [place for place in range(len(blocks)) if in_article[place] and not aside[place]]
+    seeds = [place for place in (*standing, *headed) if blocks[place].tag == "h1"]
+    if standing and not seeds and Label.GOOD not in labels:
+        seeds = [max(standing, key=lambda place: len(blocks[place].text))]
     for place in seeds:
         labels[place] = Label.GOOD
     return labels, in_article
 
 
+def _without_inserts(
+    blocks: list[Block], labels: list[Label], in_article: list[bool]
+) -> tuple[list[Block], list[Label], list[bool]]:
+    """Take out the marked adverts and the like that stand between good blocks."""
+    good = [place for place, label in enumerate(labels) if label is Label.GOOD]
+    kept, joined, shared_depth = [], [], math.inf
+    for place, block in enumerate(blocks):
+        shared_depth = min(shared_depth, block.shared_depth)
+        if not (labels[place] is Label.MARKED and good and good[0] < place < good[-1]):
+            kept.append(place)
+            joined.append(block._replace(shared_depth=shared_depth))
+            shared_depth = math.inf
+    return joined, [labels[place] for place in kept], [in_article[place] for place in kept]
+
+
 def _surroundings(blocks: list[Block], labels: list[Label], marked: list[Element]) -> list[Element]:
     """The elements marked as surroundings, less those that in truth wrap the whole page.
 
@@ -123,27 +151,30 @@ def _surroundings(blocks: list[Block], labels: list[Label], marked: list[Element
 
 
 def _articles(blocks: list[Block], labels: list[Label], marked: list[Element]) -> list[Element]:
-    """The elements marked as article that hold the title or a fair part of the prose.
+    """The elements that are rightly marked as article, since teasers bear the same mark.
 
-    Teasers of other articles bear the same mark. `main` is the wider mark and counts only where
-    there is no other.
+    Those with the title and more come first, then those with a fair part of the prose, then those
+    with any good block. `main` is the wider mark and counts only where there is no other.
     """
-    titles = _running_sum(b.tag == "h1" and x is not Label.BAD for b, x in zip(blocks, labels))
-    prose = _running_prose(blocks, labels)
-    articles = [
-        element
-        for element in marked
-        if element.is_article
-        and any(label is not Label.BAD for label in labels[element.first : element.end])
-        and (3 * _within(prose, element) >= prose[-1] or _within(titles, element))
-    ]
-    return [element for element in articles if element.tag != "main"] or articles
+    titles = _running_sum(block.tag == "h1" for block in blocks)
+    body = _running_sum(b.tag != "h1" and x not in _BOILERPLATE for b, x in zip(blocks, labels))
+    good, prose = _running_sum(x is Label.GOOD for x in labels), _running_prose(blocks, labels)
+    candidates = [element for element in marked if element.is_article and _within(body, element)]
+    for elements in ([x for x in candidates if x.tag != "main"], candidates):
+        if found := (
+            [element for element in elements if _within(titles, element)]
+            or [element for element in elements if 3 * _within(prose, element) >= prose[-1]]
+            or [element for element in elements if _within(good, element)]
+        ):
+            return found
+    return []
 
 
 def _second_pass(blocks: list[Block], labels: list[Label], in_article: list[bool]) -> list[Label]:
     """Give each run of undecided blocks the label of the decided blocks around it.
 
-    The ends of the page count as bad. Inside an article, boilerplate is an insert and is looked past.
+    The ends of the page count as bad. Inside an article, boilerplate is an insert and is looked
+    past.
     """
     decided = list(labels)
     undecided = (Label.SHORT, Label.NEAR_GOOD)
