@@ -65,9 +65,9 @@ def scan_licenses(
     """One row for each `doc_id` and `license` that its `text` announces.
 
     A row has the license's `terms`, the best `containment` of one of its templates, and the words
-    that this match spans: `first_word` to `end_word`, from 0 and exclusive. Words are runs of letters
-    and digits in any case, and a shingle is `width` of them. Where a passage fits the templates of
-    several licenses, such as two versions of one, only the closest is reported.
+    that this match spans: `first_word` to `end_word`, from 0 and exclusive. Words are runs of
+    letters and digits in any case, and a shingle is `width` of them. Where a passage fits the
+    templates of several licenses, such as two versions of one, only the closest is reported.
 
     The bands are derived from the templates, such that a window with just the required
     `containment` is retrieved with probability `recall`, whatever else is in it.
@@ -130,10 +130,11 @@ def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
 def _patterns(
     spark: SparkSession, templates: Sequence[Template], containment: float, width: int
 ) -> DataFrame:
-    """Each template's `wanted` shingles, how many of them are `needed`, and its windows' `stride`."""
+    """Each template's `wanted` shingles, how many are `needed`, and its windows' `stride`."""
     listed = F.lit([list(template) for template in templates])
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "fields"))
-    rows = rows.select("template", *[rows.fields[i].alias(x) for i, x in enumerate(Template._fields)])
+    fields = [rows.fields[place].alias(name) for place, name in enumerate(Template._fields)]
+    rows = rows.select("template", *fields)
     span = F.greatest(F.size("shingles"), F.lit(4)) * _ROOM_FOR_EDITS
     return (
         _with_shingles(rows, width)
@@ -150,27 +151,36 @@ def _patterns(
 
 
 def _windows(docs: DataFrame, patterns: DataFrame, width: int) -> DataFrame:
-    """The windows of two strides that hold enough template shingles for some template to match."""
+    """The windows of two strides that hold enough template shingles for some template to match.
+
+    A window has the shingles that it `held`, and as `hits` the first position of each.
+    """
+
+    def earliest(shingle: Column) -> Column:
+        return F.element_at("all", F.array_position("all.shingle", shingle).cast("int"))
+
     vocabulary = (
         patterns.select("stride", "needed", F.explode("wanted").alias("shingle"))
         .groupBy("stride", "shingle")
         .agg(F.min("needed").alias("needed"))
     )
+    last_window = F.expr("position div stride")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     return (
         _with_shingles(texts, width)
         .select("doc_id", F.posexplode_outer("shingles").alias("position", "shingle"))
         .join(F.broadcast(vocabulary), "shingle")
-        .withColumn("window", F.expr("explode(array(position div stride, position div stride - 1))"))
+        .withColumn("window", F.explode(F.array(last_window - 1, last_window)))
         .where("window >= 0")
         .groupBy("doc_id", "stride", "window")
         .agg(
-            F.collect_set(F.struct("position", "shingle")).alias("hits"),
+            F.sort_array(F.collect_set(F.struct("position", "shingle"))).alias("all"),
             F.min("needed").alias("needed"),
         )
-        .withColumn("held", F.array_distinct("hits.shingle"))
+        .withColumn("held", F.array_distinct("all.shingle"))
         .where("size(held) >= needed")
-        .drop("needed")
+        .withColumn("hits", F.transform("held", earliest))
+        .drop("all", "needed")
     )
 
 
@@ -183,7 +193,8 @@ def _closest(matches: DataFrame) -> DataFrame:
     def displaces(rival: Column, match: Column) -> Column:
         start = F.greatest(rival["first_word"], match["first_word"])
         overlap = F.least(rival["end_word"], match["end_word"]) - start
-        return (merit(rival) > merit(match)) & (2 * overlap > match["end_word"] - match["first_word"])
+        covers_most = 2 * overlap > match["end_word"] - match["first_word"]
+        return covers_most & (merit(rival) > merit(match))
 
     fields = [name for name in matches.columns if name != "doc_id"]
     order = F.struct("containment", "shingles", -F.col("first_word"), -F.col("end_word"))

@@ -2,8 +2,8 @@
 
 The rule is that of Csirik and Johnson, "Bounded space on-line bin packing: best is better than
 first", 2001: a piece goes to the open sequence that it leaves the least room in, and when too many
-are open, the fullest is closed. Pieces are dealt into shards, and each shard streams through a packer
-of its own, so memory does not depend on the size of anything.
+are open, the fullest is closed. Pieces are dealt into shards, and each shard streams through a
+packer of its own, so memory does not depend on the size of anything.
 
 A shard arrives in waves that each run from long pieces to short ones. Within a wave that packs like
 best fit decreasing, and the gaps that a wave leaves stay open for the next.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.llm.selection import all_columns, unused_name
+from wardlake.llm.selection import all_columns
 from wardlake.sources.scratch import materialize_measured
 
 OPEN_SEQUENCES = 1_024
@@ -97,31 +97,31 @@ def pack_pieces(
     per_wave = _PIECES_PER_WAVE_AND_OPEN_SEQUENCE * open_sequences
     waves = max(math.ceil(found["count"] / shards / per_wave), 1)
 
-    shard, wave = unused_name(pieces, "shard"), unused_name(pieces, "wave")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece", "length"), 1)
-    repeat = F.row_number().over(Window.partitionBy(shard, "doc_id", "piece").orderBy("length"))
+    repeat = F.row_number().over(Window.partitionBy("shard", "doc_id", "piece").orderBy("length"))
     ordered = (
-        pieces.withColumn(shard, draw % shards)
-        .repartition(shard)
-        .withColumn(wave, (F.shiftright(draw, _SEQUENCE_BITS) + repeat) % waves)
-        .sortWithinPartitions(shard, wave, F.desc("length"), "doc_id", "piece")
+        pieces.select("doc_id", "piece", "length", F.struct(*all_columns(pieces)).alias("row"))
+        .withColumn("shard", draw % shards)
+        .repartition("shard")
+        .withColumn("wave", (F.shiftright(draw, _SEQUENCE_BITS) + repeat) % waves)
+        .sortWithinPartitions("shard", "wave", F.desc("length"), "doc_id", "piece")
+        .select("row", "shard", "length")
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
         for batch in batches:
-            sequences, offsets = [], []
-            for number, length in zip(batch[shard].to_pylist(), batch["length"].to_pylist()):
-                if number != current:
-                    current, packer = number, BestFitPacker(capacity, open_sequences)
-                sequence, offset = packer.place(length)
-                sequences.append(number << _SEQUENCE_BITS | sequence)
+            numbers, offsets = [], []
+            for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
+                if shard != current:
+                    current, packer = shard, BestFitPacker(capacity, open_sequences)
+                number, offset = packer.place(length)
+                numbers.append(shard << _SEQUENCE_BITS | number)
                 offsets.append(offset)
-            placed = batch.drop_columns(shard).append_column("sequence_id", pa.array(sequences))
-            yield placed.append_column("offset", pa.array(offsets))
+            yield pa.record_batch({"row": batch["row"], "sequence_id": numbers, "offset": offsets})
 
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    return ordered.select(*all_columns(pieces), shard).mapInArrow(place, schema)
+    schema = StructType([ordered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return ordered.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Learning from labelled documents what good text looks like, and scoring a corpus with that."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict
 
 import numpy as np
@@ -39,12 +39,12 @@ def train_classifier(
 ) -> nbsvm.Model:
     """Fit a model to the `text` of those `docs` whose `doc_id` has a `quality` in `labels`.
 
-    The fit runs in one task on a bounded sample: the first `most_examples` labelled documents in the
-    order of a hash, or as many of them as have `most_indicators` n-grams together. It is the same
-    however the rows are partitioned. Each sampled text counts in full.
+    The fit runs in one task on a bounded sample: the first `most_examples` labelled documents in
+    the order of a hash, or as many of them as have `most_indicators` n-grams together. It is the
+    same however the rows are partitioned. Each sampled text counts in full.
 
-    Labels other than 0 and 1 are ignored, and of conflicting ones 0 holds. Repeated rows count once.
-    With labels of one class only, or none, every text gets the smoothed share of good ones.
+    Labels other than 0 and 1 are ignored, and of conflicting ones 0 holds. Repeated rows count
+    once. With labels of one class only, or none, every text gets the smoothed share of good ones.
     """
     sample = materialize(
         labels.where("quality IN (0, 1)")
@@ -58,33 +58,30 @@ def train_classifier(
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = nbsvm.fit(*_gather(batches, most_indicators), FEATURES, FAMILIES, cost)
-        yield pa.record_batch({name: [value] for name, value in asdict(model).items()})
+        yield from _as_row(_fit(batches, most_indicators, cost)).to_batches()
 
-    examples = texts.mapInArrow(_featurize, _EXAMPLES).distinct()
-    fitted = examples.repartition(1).sortWithinPartitions("draw", "features").mapInArrow(fit, _MODEL)
-    model = _model_of(fitted)
+    examples = texts.mapInArrow(_featurize, _EXAMPLES).distinct().repartition(1)
+    fitted = examples.sortWithinPartitions("draw", "features").mapInArrow(fit, _MODEL).toArrow()
     release(sample)
-    return model
+    return _from_row(fitted) if len(fitted) else _fit([], most_indicators, cost)
 
 
 def save_classifier(spark: SparkSession, model: nbsvm.Model, folder: str) -> None:
     """Store a model in a new folder, as one row of Parquet."""
-    row = pa.table({name: [value] for name, value in asdict(model).items()})
-    spark.createDataFrame(row).write.parquet(folder)
+    spark.createDataFrame(_as_row(model)).write.parquet(folder)
 
 
 def load_classifier(spark: SparkSession, folder: str) -> nbsvm.Model:
     """The model that `save_classifier` stored."""
-    return _model_of(spark.read.schema(_MODEL).parquet(folder))
+    return _from_row(spark.read.schema(_MODEL).parquet(folder).toArrow())
 
 
 def score_documents(docs: DataFrame, model: nbsvm.Model, name: str = "score") -> DataFrame:
     """Add the chance, from 0 to 1, that the `text` of a row is good. Nothing is shuffled.
 
-    The score depends on the whole text and on nothing else, so equal texts score the same. A null or
-    empty text gets the score of a text without n-grams. All rows and columns pass through, except
-    that an earlier column `name` is replaced, and an empty table stays empty.
+    The score depends on the whole text and on nothing else, so equal texts score the same. A null
+    or empty text gets the score of a text without n-grams. All rows and columns pass through,
+    except that an earlier column `name` is replaced, and an empty table stays empty.
     """
     fields = docs.sparkSession.sparkContext.broadcast(asdict(model))
 
@@ -97,7 +94,9 @@ def score_documents(docs: DataFrame, model: nbsvm.Model, name: str = "score") ->
     return docs.withColumn(name, score(F.col("text").cast("string")))
 
 
-def keep_good_documents(docs: DataFrame, model: nbsvm.Model, threshold: float = THRESHOLD) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, model: nbsvm.Model, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of `docs` that score `threshold` or more, with their columns unchanged."""
     score = unused_name(docs, "score")
     scored = score_documents(docs, model, score)
@@ -111,9 +110,7 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["draw", "is_good"]).append_column("features", pa.array(packed))
 
 
-def _gather(
-    batches: Iterator[pa.RecordBatch], most_indicators: int
-) -> tuple[nbsvm.Indicators, np.ndarray]:
+def _fit(batches: Iterable[pa.RecordBatch], most_indicators: int, cost: float) -> nbsvm.Model:
     rows, labels, indicators = [], [], 0
     for batch in batches:
         for packed, is_good in zip(batch["features"], batch["is_good"]):
@@ -123,14 +120,16 @@ def _gather(
                 indicators += len(rows[-1])
     sizes = np.array([len(row) for row in rows], np.int64)
     features = np.concatenate([np.empty(0, np.int32), *rows])
-    return nbsvm.Indicators(sizes, features), np.array(labels, bool)
+    examples = nbsvm.Indicators(sizes, features)
+    return nbsvm.fit(examples, np.array(labels, bool), FEATURES, FAMILIES, cost)
 
 
-def _model_of(stored: DataFrame) -> nbsvm.Model:
-    row = stored.toArrow()
-    return nbsvm.Model(
-        **{
-            name: column[0].values.to_numpy() if pa.types.is_list(column.type) else column[0].as_py()
-            for name, column in zip(row.column_names, row.columns)
-        }
-    )
+def _as_row(model: nbsvm.Model) -> pa.Table:
+    return pa.table({name: [value] for name, value in asdict(model).items()})
+
+
+def _from_row(row: pa.Table) -> nbsvm.Model:
+    def plain(cell: pa.Scalar) -> object:
+        return cell.values.to_numpy() if pa.types.is_list(cell.type) else cell.as_py()
+
+    return nbsvm.Model(**{name: plain(row[name][0]) for name in row.column_names})
