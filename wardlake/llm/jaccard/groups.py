@@ -39,7 +39,8 @@ def similarity_groups(
     length count in full. Repeated rows each get the same answer. Rows without a `doc_id` are left
     out, other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) doc_id", "string(text) text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = texts.where("doc_id IS NOT NULL")
     profiles = materialize(profile_documents(texts, similarity.width))
     size, shared = F.col("n_shingles"), F.col("n_shared")
     can_link = (size > 0) & similarity.holds(shared, size, shared)
@@ -90,7 +91,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.dropDuplicates(["doc_id", "text"]) if found["has_repeats"] else kept
 
 
-def _sets_of(originals: DataFrame, count: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sets_of(
+    originals: DataFrame, count: int, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Shingle the few `originals` again, which is cheaper than storing the sets of all texts."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,14 +62,17 @@ def place_sets(
             "set_id",
             "size",
             "reach",
-            F.when(is_linked | resembles, F.col("anchor")).otherwise(F.col("set_id")).alias("anchor"),
+            F.coalesce(F.when(is_linked | resembles, F.col("anchor")), "set_id").alias("anchor"),
             (is_linked | ~resembles).alias("linked"),
         )
     )
 
     followings = (
         stars.groupBy("anchor")
-        .agg(F.expr("sum(if(linked, size, 0)) AS inner"), F.expr("sum(if(linked, 0, size)) AS outer"))
+        .agg(
+            F.expr("sum(if(linked, size, 0)) AS inner"),
+            F.expr("sum(if(linked, 0, size)) AS outer"),
+        )
         .join(
             stars.selectExpr("set_id AS anchor", "if(linked, anchor, set_id) AS root"),
             "anchor",
@@ -172,7 +175,8 @@ def _link_guests(rows: pa.Table, similarity: Similarity) -> pa.Table:
     for guest in np.flatnonzero(~is_host):
         label, size = labels[guest], sizes[guest]
         _, places = find(known, sets[guest])
-        candidates = (host_labels != label) & (host_reaches >= size) & (host_sizes <= reaches[guest])
+        in_reach = (host_reaches >= size) & (host_sizes <= reaches[guest])
+        candidates = (host_labels != label) & in_reach
         candidates &= similarity.holds(np.minimum(len(places), host_sizes), size, host_sizes)
         if not candidates.any():
             continue

@@ -1,8 +1,8 @@
 """Sending very many tiny records through a shuffle, packed into one binary value per bucket.
 
 A Spark row for each shingle would cost three times the bytes and thirty times the CPU. A task first
-combines the records of equal keys, so a key that a third of the corpus holds is still one record per
-parcel, and buckets are even.
+combines the records of equal keys, so a key that a third of the corpus holds is still one record
+per parcel, and buckets are even.
 """
 
 import math

@@ -6,7 +6,7 @@ PERMISSIVE, COPYLEFT, RESTRICTED = "permissive", "copyleft", "restricted"
 
 
 class Template(NamedTuple):
-    """A notice or a passage of a license, with its SPDX name and how freely it lets text be used."""
+    """A notice or passage of a license, with its SPDX name and how freely it lets text be used."""
 
     license: str
     terms: str
@@ -15,9 +15,9 @@ class Template(NamedTuple):
 
 def _gnu(license: str, name: str, version: str, subject: str = "program") -> list[Template]:
     header = (
-        f"This {subject} is free software: you can redistribute it and/or modify it under the terms "
-        f"of the GNU {name} as published by the Free Software Foundation, either version {version} "
-        "of the License, or (at your option) any later version."
+        f"This {subject} is free software: you can redistribute it and/or modify it under the "
+        f"terms of the GNU {name} as published by the Free Software Foundation, either version "
+        f"{version} of the License, or (at your option) any later version."
     )
     notices = (f"GNU {name}, version {version}", f"GNU {name} v{version}", header)
     return [Template(license, COPYLEFT, text) for text in notices]
@@ -32,15 +32,17 @@ def _creative_commons(code: str, name: str, terms: str) -> list[Template]:
 
 
 _BSD_CLAUSES = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
 )
 _BSD_THIRD_CLAUSE = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
-    "endorse or promote products derived from this software without specific prior written permission."
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
 )
 
 # The usual notices of public licenses, and the opening passages of their texts.

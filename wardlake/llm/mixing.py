@@ -26,7 +26,8 @@ def weights_by_name(weights: Mapping[str, float], otherwise: float = 0.0) -> Wei
 
     def weigh(sources: DataFrame) -> DataFrame:
         named = F.map_from_arrays(F.lit(list(weights)), F.lit(list(map(float, weights.values()))))
-        return sources.withColumn("weight", F.nvl(F.try_element_at(named, "source"), F.lit(otherwise)))
+        weight = F.coalesce(F.try_element_at(named, "source"), F.lit(otherwise))
+        return sources.withColumn("weight", weight)
 
     return weigh
 
@@ -63,18 +64,21 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """How many `copies` of each `doc_id` and `source` the mix takes.
 
     A row also has the document's `size` in words, the words `taken` with repeats, and the
-    `source_size` and `target` of its source. The words taken from a source miss its target by at most
-    half a document. The plan depends on the rows and the seed, not on how rows are partitioned.
+    `source_size` and `target` of its source. The words taken from a source miss its target by at
+    most half a document. The plan depends on the rows and the seed, not on how rows are
+    partitioned.
 
     A null or empty text has size 0 and gets the whole part of its source's copies. Texts of any
     length count in full. A null source is a source like any other. Rows that share `doc_id` and
-    `source`, null included, are one document whose size is their sum. Other columns are ignored, and
-    an empty table gives an empty plan. The texts are read once and are not shuffled.
+    `source`, null included, are one document whose size is their sum. Other columns are ignored,
+    and an empty table gives an empty plan. The texts are read once and are not shuffled.
     """
     keys = F.struct("source").alias("group"), F.struct("doc_id").alias("unit")
     counted = docs.select(*keys, F.size(words_of(F.col("text").cast("string"))).alias("words"))
     units = materialize(counted.groupBy("group", "unit").agg(F.sum("words").alias("size")))
-    totals = units.groupBy("group").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
+    totals = units.groupBy("group").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("members")
+    )
     sources, found = materialize_measured(
         recipe.weighting(totals.withColumn("source", F.col("group.source"))),
         count=F.count("*"),
@@ -87,7 +91,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     target = _target(sources, recipe.budget * (found["words"] or 0), recipe.most_copies)
     due = F.nvl(F.try_divide("target", "source_size"), F.lit(0.0))
-    sources = sources.withColumn("target", target).withColumns({"whole": F.floor(due), "chance": due % 1})
+    sources = sources.withColumn("target", target)
+    sources = sources.withColumns({"whole": F.floor(due), "chance": due % 1})
     planned = lookup(units, sources, ["group"], at_most=found["count"])
     extra = round_dependently(
         planned.where("size > 0 AND chance > 0"), found["largest"] or 0, recipe.seed, recipe.fan_in
@@ -96,7 +101,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         planned.join(extra.withColumn("extra", F.lit(1)), ["group", "unit"], "left")
         .withColumn("copies", F.expr("int(whole + nvl(extra, 0))"))
         .selectExpr(
-            "unit.doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+            "unit.*", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
         )
     )
 
@@ -114,7 +119,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _target(sources: DataFrame, budget: float, most_copies: int) -> Column:
-    """The words of a source: its limit if it is full, or else its share of what the full ones leave.
+    """The words of a source: its limit if it is full, or its share of what the full ones leave.
 
     Each pass hands out the excess of the sources that the pass before has filled.
     """

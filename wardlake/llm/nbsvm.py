@@ -57,8 +57,10 @@ class Model:
         return _sigmoid(self.slope * self.margins(examples) + self.intercept)
 
 
-def fit(examples: Indicators, labels: np.ndarray, features: int, families: int, cost: float) -> Model:
-    """Fit a model to boolean `labels`. `cost` weighs the hinge loss against the size of the weights.
+def fit(
+    examples: Indicators, labels: np.ndarray, features: int, families: int, cost: float
+) -> Model:
+    """Fit a model to boolean `labels`. `cost` weighs the hinge loss against the weights' size.
 
     Margins on the training rows are too sure of themselves, so the sigmoid is fitted to margins
     from cross-validation.
@@ -79,7 +81,7 @@ def log_count_ratios(examples: Indicators, labels: np.ndarray, features: int) ->
     A feature that no row has is evidence of nothing and gets 0.
     """
     counts = np.array(
-        [np.bincount(examples.where(side).features, minlength=features) for side in (labels, ~labels)]
+        [np.bincount(examples.where(x).features, minlength=features) for x in (labels, ~labels)]
     )
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + _SMOOTHING
@@ -100,7 +102,7 @@ def scale(examples: Indicators, ratios: np.ndarray, families: int) -> np.ndarray
 def dual_coordinate_descent(
     examples: Indicators, values: np.ndarray, labels: np.ndarray, features: int, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimize half their squared length plus `cost` times the hinge loss.
+    """The weights and bias with the least sum of half their squared length and `cost` * hinge loss.
 
     Each step solves for one row's dual variable exactly, within its bounds of 0 and `cost`.
     """
@@ -148,7 +150,8 @@ def _fit_plane(
 ) -> Model:
     ratios = log_count_ratios(examples, labels, features)
     values = scale(examples, ratios, families)
-    return Model(families, ratios, *dual_coordinate_descent(examples, values, labels, features, cost))
+    weights, bias = dual_coordinate_descent(examples, values, labels, features, cost)
+    return Model(families, ratios, weights, bias)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -69,10 +69,10 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - `failed_rules`: the signals that lie beyond the limits of its language and source;
     - `kept`: neither is the case.
 
-    A null or empty text fails for its length, and texts of any length count in full. A null language
-    or source is a group like any other. A value on a limit passes. Every row is judged and counts
-    towards the limits, also a repeated one or one without a `doc_id`. Other columns are ignored,
-    and an empty table gives an empty result. The texts are read once and are not shuffled.
+    A null or empty text fails for its length, and texts of any length count in full. A null
+    language or source is a group like any other. A value on a limit passes. Every row is judged and
+    counts towards the limits, also a repeated one or one without a `doc_id`. Other columns are
+    ignored, and an empty table gives an empty result. The texts are read once and are not shuffled.
     """
     grouped = docs.select("doc_id", "text", F.struct("lang", "source").alias("group"))
     counts = materialize(count_texts(grouped, "doc_id", "group"))
@@ -133,7 +133,7 @@ def _limits_by(sketches: DataFrame, keys: list[str], rules: Rules, name: str) ->
     quartiles = quantile_sketch.quantiles(merged, keys, {"lower": 0.25, "upper": 0.75})
     least = F.create_map(*[F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)])
     margin = rules.spreads * F.greatest(F.col("upper") - F.col("lower"), least[F.col("signal")])
-    is_two_sided = F.col("signal").isin([signal.name for signal in rules.signals if signal.two_sided])
+    is_two_sided = F.col("signal").isin([x.name for x in rules.signals if x.two_sided])
     limits = F.struct(
         F.when(is_two_sided, F.col("lower") - margin).alias("low"),
         (F.col("upper") + margin).alias("high"),

@@ -1,8 +1,8 @@
 """Mergeable quantile sketches as plain tables (Masson, Rim and Lee, "DDSketch", 2019).
 
 A sketch counts values in buckets whose bounds grow by a constant factor, so every quantile is right
-to within `ACCURACY` of its value. Merging adds counts. It is exact, so the result does not depend on
-how rows are partitioned, and the sketches of several corpora can be stored and merged later. A
+to within `ACCURACY` of its value. Merging adds counts. It is exact, so the result does not depend
+on how rows are partitioned, and the sketches of several corpora can be stored and merged later. A
 sketch has at most a few thousand rows, however many values it has seen.
 """
 
@@ -32,8 +32,10 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
-def quantiles(sketches: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """For each sketch the `count` of its values, and one column for each of the named `fractions`."""
+def quantiles(
+    sketches: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+) -> DataFrame:
+    """For each sketch the `count` of its values, and a column for each of the named `fractions`."""
     whole = Window.partitionBy(*keys)
     ranked = sketches.withColumns(
         {"rank": F.sum("count").over(whole.orderBy("bucket")), "total": F.sum("count").over(whole)}

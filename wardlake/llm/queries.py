@@ -17,7 +17,12 @@ from wardlake.llm.licenses import scan_licenses
 from wardlake.llm.main_text import extract_main_text
 from wardlake.llm.mixing import Recipe, plan_mix, weights_in_turn
 from wardlake.llm.packing import pack_pieces
-from wardlake.llm.quality_classifier import THRESHOLD, is_held_out, score_documents, train_classifier
+from wardlake.llm.quality_classifier import (
+    THRESHOLD,
+    is_held_out,
+    score_documents,
+    train_classifier,
+)
 from wardlake.llm.quality_rules import judge_documents
 from wardlake.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from wardlake.llm.tokenizing import Vocabulary, tokenize_into_pieces
@@ -37,7 +42,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `spans` of each document's secrets, with counts and a digest of those found by pattern."""
+    """The `spans` of each document's secrets, with counts and a digest of the pattern matches."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

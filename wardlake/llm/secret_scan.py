@@ -40,7 +40,7 @@ _FINDINGS = "array<struct<kind string, start bigint, end bigint, encoding string
 
 
 class Finding(NamedTuple):
-    """A secret at the code points from `start` up to `end`. Tested strings have their test result."""
+    """A secret at the code points from `start` up to `end`. A tested string has its result too."""
 
     kind: str
     start: int
@@ -58,8 +58,8 @@ def find_secrets(text: str, rate: float = FALSE_DISCOVERY_RATE) -> list[Finding]
     - `random`: any other string that the tests of `randomness` tell from ordinary text.
 
     Among a text's `random` findings, the share of false ones is held to `rate`. So the more long
-    strings a text has, the more each must prove. Longer strings are more often keys and get a larger
-    part of the allowance.
+    strings a text has, the more each must prove. Longer strings are more often keys and get a
+    larger part of the allowance.
     """
     found = [
         Finding("assign", *match.span(1))
@@ -107,13 +107,15 @@ def scan_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     """The `doc_id` of each row and the array of `secrets` in its `text`. Nothing is shuffled.
 
     A null or empty text has an empty array, and a text of any length is scanned whole. Every row is
-    scanned on its own, also a repeated one or one without a `doc_id`. Other columns are ignored, and
-    an empty table gives an empty result.
+    scanned on its own, also a repeated one or one without a `doc_id`. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     return docs.select("doc_id", secrets_in(F.col("text").cast("string"), rate).alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, mark: str = MARK) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, mark: str = MARK
+) -> DataFrame:
     """`docs` with every `text` redacted. All rows and other columns stay; null stays null."""
 
     @F.arrow_udf("string")

@@ -48,7 +48,7 @@ def _windows(hashes: str) -> Column:
     count = F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))
     return F.transform(
         F.slice(hashes, 1, count),
-        lambda first, at: F.xxhash64(first, *[F.get(hashes, at + i) for i in range(1, REPEAT_WINDOW)]),
+        lambda x, at: F.xxhash64(x, *[F.get(hashes, at + i) for i in range(1, REPEAT_WINDOW)]),
     )
 
 

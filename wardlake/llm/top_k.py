@@ -56,9 +56,9 @@ def top_k(
 ) -> DataFrame:
     """For each query its `k` best candidates, as `query_id`, `rank` from 1, `id` and `score`.
 
-    Ties go to the smaller id. Every candidate is scored, with 0 if it shares no term, so a query has
-    fewer than `k` rows only if there are no more. A query does not find the candidate with its own
-    id unless `skip_own_id` is off. Scores beyond 64 bits take the nearest value that fits.
+    Ties go to the smaller id. Every candidate is scored, with 0 if it shares no term, so a query
+    has fewer than `k` rows only if there are no more. A query does not find the candidate with its
+    own id unless `skip_own_id` is off. Scores beyond 64 bits take the nearest value that fits.
 
     Rows with a null are left out, and of rows that repeat an id the one with the greatest vector
     counts. Other columns are ignored. If either table is empty, so is the result.

@@ -55,13 +55,15 @@ def read_archives(
     """One row for each record in the `.warc.zst` files under `folder`.
 
     A row tells where its frame lies (`archive`, `offset`, `stored_bytes`) and has the `headers`,
-    the usual ones also as columns, the `http_status`, the `payload` and its size in `payload_bytes`.
+    the usual ones also as columns, the `http_status`, the `payload` and its size in
+    `payload_bytes`.
 
     Checksums, mandatory fields, lengths and digests are verified. A damaged record, or one of more
     than `most_bytes`, fails the read. Without `strict` it becomes a row with just its place and its
     `error`, and the records after it are still read. Empty files and folders give no rows.
 
-    A task holds one compressed file at a time, which Spark limits to 2 GB, and a few decoded records.
+    A task holds one compressed file at a time, which Spark limits to 2 GB, and a few decoded
+    records.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +71,8 @@ def read_archives(
             for path, content in zip(batch["path"], batch["content"]):
                 yield from _batched(_records(path.as_py(), content.as_py(), strict, most_bytes))
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+    files = spark.read.load(folder, "binaryFile", **options)
     records = files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORDS))
     fields = {name: F.try_element_at("headers", F.lit(field)) for name, field in _COLUMNS.items()}
     return records.withColumns(fields)
@@ -93,12 +96,14 @@ def write_archives(
 
     Null html is an empty payload, and a payload of any length is written whole. A null or empty url
     is `about:blank`, and white space in a url is percent-encoded. A repeated row is written again.
-    A row without a `page_id` is a response that nothing refers to. Other columns are ignored, and an
-    empty table gives a folder without records.
+    A row without a `page_id` is a response that nothing refers to. Other columns are ignored, and
+    an empty table gives a folder without records.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "binary(nvl(string(html), '')) AS payload"
+        "bigint(page_id) AS page_id",
+        "string(url) AS url",
+        "binary(nvl(string(html), '')) AS payload",
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     samples = captures.select("page_id", "url", F.substring("payload", 1, _SAMPLE_BYTES))
     dictionary = frames.train_dictionary(

@@ -35,13 +35,13 @@ def train_dictionary(samples: Sequence[bytes]) -> bytes:
 
 
 def compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
-    """Makes one frame per call, with the size, checksum and dictionary id that the format asks for."""
+    """Makes a frame per call, with the size, checksum and dictionary id that the format wants."""
     loaded = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
     return zstandard.ZstdCompressor(level, loaded, write_checksum=True, write_content_size=True)
 
 
 def dictionary_frame(dictionary: bytes) -> bytes:
-    """What a file starts with: the compressed dictionary in its skippable frame, if there is one."""
+    """What a file starts with: the compressed dictionary in a skippable frame, if there is one."""
     if not dictionary:
         return b""
     content = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary)
