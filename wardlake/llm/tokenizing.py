@@ -3,14 +3,16 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from wardlake.llm.batches import small_batches
+from wardlake.llm.words import split_words
 
 BYTES_PER_ID = 4
 
@@ -25,29 +27,32 @@ _PIECE = pa.struct(
     }
 )
 
-# A worker remembers the ids of this many words, of this many bytes at most: about 200 MB.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 1_300_000, 48
-_TEXTS_PER_CALL = 256
+# A plain word is Latin-1 letters with, perhaps, some punctuation after them.
+_LETTERS = "".join(x for x in map(chr, (*range(0x41, 0x7B), *range(0xC0, 0x100))) if x.isalpha())
+_PUNCTUATION = '!"#$%&)*,.:;?'
+
+# A worker remembers the ids of this many words, of this many characters at most: about 170 MB.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 1_200_000, 40
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file for the `tokenizers` library, and the id that ends every document.
 
-    Set `drops_white_space` if the tokenizer splits at white space and gives it no ids. A text's ids
-    are then those of its words end to end, so each distinct word is encoded just once, which gives
-    the same ids several times faster.
+    Set `uncased_words` if the tokenizer lower-cases, drops white space, and encodes letters apart
+    from the punctuation after them. A text's ids are then those of its words end to end, so each
+    distinct word is encoded just once, which gives the same ids several times faster.
     """
 
     path: str
     end_id: int
-    drops_white_space: bool = False
+    uncased_words: bool = False
 
     @classmethod
     def word_bpe(cls, folder: str | None = None) -> "Vocabulary":
         """The word-level BPE of 49,408 ids in `folder`, or else in `$TOKENIZER_DIR`."""
         path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        return cls(path, end_id=1, drops_white_space=True)
+        return cls(path, end_id=1, uncased_words=True)
 
 
 def tokenize_into_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: int) -> DataFrame:
@@ -68,44 +73,60 @@ def tokenize_into_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: in
     tokenizer.no_padding()
     # Each worker unpacks a broadcast once, so the words that it adds serve its later tasks too.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
-    end, step = pack("<I", vocabulary.end_id), max_length * BYTES_PER_ID
+    end = _packed([vocabulary.end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = shared.value
         for batch in small_batches(batches, "text"):
-            texts = batch["text"].to_pylist()
-            by_word = vocabulary.drops_white_space
-            encoded = _encode_by_word(tokenizer, known, texts) if by_word else _encode(tokenizer, texts)
+            if vocabulary.uncased_words:
+                encoded = _encode_by_word(tokenizer, known, batch["text"])
+            else:
+                encoded = [_encode(tokenizer, text) for text in batch["text"].to_pylist()]
             pieces = [
                 (doc_id, number, number * max_length, len(piece) // BYTES_PER_ID, piece)
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
-                for number, piece in enumerate(_chunks(ids + end, step))
+                for number, piece in enumerate(_chunks(ids + end, max_length * BYTES_PER_ID))
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE))
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(nvl(string(text), '')) AS text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(string(text), '') AS text")
     return texts.mapInArrow(cut, _PIECES)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> Iterator[bytes]:
-    for chunk in _chunks(texts, _TEXTS_PER_CALL):
-        strings = [text.decode(errors="replace") for text in chunk]
-        for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-            yield pack(f"<{len(encoding)}I", *encoding.ids)
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
+    """The ids of each text. `Word`, `word` and `word,` share the ids of their letters."""
+    vocabulary, codes, rows = split_words(texts)
+    endings = pc.utf8_ltrim(vocabulary, _LETTERS)
+    is_plain = pc.equal(pc.ascii_trim(endings, _PUNCTUATION), "")
+    letters = pc.utf8_lower(pc.ascii_rtrim(vocabulary, _PUNCTUATION))
+    parts = pc.if_else(is_plain, letters, vocabulary), pc.if_else(is_plain, endings, "")
+    of_words = pc.binary_join_element_wise(*[_look_up(tokenizer, known, x) for x in parts], b"")
+    starts = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(starts, of_words.take(codes)), b"").to_pylist()
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], texts: list[bytes]) -> list[bytes]:
+def _look_up(tokenizer: Tokenizer, known: dict[str, bytes], words: pa.Array) -> pa.Array:
+    """The ids of each word. Small ASCII letters need no normalizing and go right to the model."""
     if len(known) > _REMEMBERED_WORDS:
         known.clear()
-    split = [text.split() for text in texts]
-    new = [word for word in set(chain.from_iterable(split)) if word not in known]
-    known.update(zip(new, _encode(tokenizer, new)))
-    encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-    for word in new:
-        if len(word) > _LONGEST_REMEMBERED_WORD:
-            del known[word]
-    return encoded
+    distinct, tokenize, found = words.dictionary_encode(), tokenizer.model.tokenize, []
+    for word in distinct.dictionary.to_numpy(zero_copy_only=False):
+        if (ids := known.get(word)) is None:
+            is_bare = word.isascii() and word.isalpha() and word.islower()
+            ids = _packed([x.id for x in tokenize(word)]) if is_bare else _encode(tokenizer, word)
+            if len(word) <= _LONGEST_REMEMBERED_WORD:
+                known[word] = ids
+        found.append(ids)
+    return pa.array(found, pa.binary()).take(distinct.indices)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
-def _chunks(values, size: int) -> Iterator:
+def _chunks(values: bytes, size: int) -> Iterator[bytes]:
     return (values[start : start + size] for start in range(0, len(values), size))
