@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.money import exact, mean_to_cents, to_cents
+from wardlake.functions import money
 from wardlake.functions.months import month_label, month_number, month_start
 from wardlake.functions.names import normalize
 from wardlake.operators import scd2
@@ -23,33 +23,22 @@ def billing_cube(admissions: DataFrame) -> DataFrame:
     patient sixteen times. But most patients lie in a single cell and so count once in any subset:
     they are added up per cell first, and only the others keep their name into the cube.
     """
-    sums = [F.sum(name).alias(name) for name in ("admissions", "amount", "bills")]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("admissions", *money.PARTS)]
     patient_cells = (
-        with_normalized_name(admissions)
-        .withColumn("admission_year", F.year("admission_date"))
-        .withColumn("amount", exact("billing_amount"))
+        money.with_parts(with_normalized_name(admissions), "billing_amount")
+        .withColumns({"admission_year": F.year("admission_date"), "admissions": F.lit(1)})
         .groupBy(NORMALIZED_NAME, *CUBE_DIMENSIONS)
-        .agg(
-            F.count("*").alias("admissions"),
-            F.sum("amount").alias("amount"),
-            F.count("amount").alias("bills"),
-        )
+        .agg(*sums)
     )
     in_several_cells = F.count("*").over(Window.partitionBy(NORMALIZED_NAME)) > 1
-    return (
+    cube = (
         patient_cells.withColumn("patient", F.when(in_several_cells, F.col(NORMALIZED_NAME)))
         .groupBy("patient", *CUBE_DIMENSIONS)
         .agg(*sums, F.count_if(F.isnull("patient")).alias("single_cell_patients"))
         .cube(*CUBE_DIMENSIONS)
         .agg(*sums, F.expr("sum(single_cell_patients) + count(DISTINCT patient) AS patients"))
-        .select(
-            *CUBE_DIMENSIONS,
-            "admissions",
-            "patients",
-            to_cents("amount").alias("total_billing"),
-            mean_to_cents("amount", "bills").alias("average_billing"),
-        )
     )
+    return money.with_total_and_mean(cube, "total_billing", "average_billing").drop(*money.PARTS)
 
 
 def monthly_counts(admissions: DataFrame) -> DataFrame:

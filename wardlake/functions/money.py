@@ -1,20 +1,94 @@
-"""Sums and means that do not depend on the order in which rows are added.
+"""Sums and means that count every finite amount and do not depend on the order of the rows.
 
 A floating-point sum changes in its last digits with the partitioning, which flips means that lie on
 half a cent. Amounts are therefore added as decimals and only the final figure is rounded.
+
+No one decimal holds every double. So an amount, taken to eight decimals, is cut into groups of 25
+digits, and each group has a sum of its own, with room for ten trillion rows. All but the lowest
+group are null for amounts below 1e17. Carries between the sums wait until a figure is read off.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(38,8)"
 
+# The columns of `with_parts`: a count of 1, the lowest group of digits, and the higher groups.
+COUNT, LOW = "billing_count", "billing_sum"
+_GROUP_DIGITS, _LOW_DIGITS, _ALL_DIGITS = 25, 17, 317
+_HIGH = {f"billing_sum_e{power}": power for power in range(_LOW_DIGITS, _ALL_DIGITS, _GROUP_DIGITS)}
+PARTS = (COUNT, LOW, *_HIGH)
+
+_LOW_BASE, _BASE = f"{10**_LOW_DIGITS}BD", f"{10**_GROUP_DIGITS}BD"
+_LOW_FORMAT = "0" * _LOW_DIGITS + ".00000000"
+_HIGH_SUMS = f"array({', '.join(_HIGH)})"
+
+# The total as its sign and its digits in hundred-millionths. Carrying upwards from the lowest group
+# ends without a borrow either for the sums as they are or for their negatives.
+_CARRIED = f"""
+    get(filter(
+        transform(
+            array(
+                named_struct('sign', '', 'low', {LOW}, 'high', {_HIGH_SUMS}),
+                named_struct('sign', '-', 'low', -{LOW}, 'high', transform({_HIGH_SUMS}, x -> -x))),
+            sums -> aggregate(
+                transform(sums.high, x -> coalesce(x, 0)),
+                named_struct(
+                    'carry', (sums.low - pmod(sums.low, {_LOW_BASE})) div {_LOW_BASE},
+                    'digits', translate(
+                        to_char(pmod(sums.low, {_LOW_BASE}), '{_LOW_FORMAT}'), '.', '')),
+                (below, x) -> named_struct(
+                    'carry', (x + below.carry - pmod(x + below.carry, {_BASE})) div {_BASE},
+                    'digits', lpad(pmod(x + below.carry, {_BASE}), {_GROUP_DIGITS}, '0')
+                        || below.digits),
+                top -> if(
+                    top.carry < 0, NULL, sums.sign || '0' || ltrim('0', top.carry || top.digits)))),
+        digits -> digits IS NOT NULL), 0)
+"""
+_LEADING_DIGITS = 32
+
+
+def with_parts(rows: DataFrame, amount: str) -> DataFrame:
+    """Add the `PARTS` of a double. Their sums over any sets of rows can be added and subtracted.
+
+    A null, NaN or infinite amount has a count of 0 and no digits.
+    """
+    is_finite, is_small = f"abs({amount}) < double('inf')", f"abs({amount}) < 1e{_LOW_DIGITS}D"
+    digits = f"lpad(format_string('%.0f', abs({amount})), {_ALL_DIGITS}, '0')"
+
+    def group(power: int, width: int) -> str:
+        signed = f"if({amount} < 0, '-', '') || substr({digits}, {-power - width}, {width})"
+        return f"if({is_finite} AND NOT {is_small}, cast({signed} AS decimal({width})), NULL)"
+
+    return rows.selectExpr(
+        "*",
+        f"if({is_finite}, 1L, 0L) AS {COUNT}",
+        f"if({is_small}, cast({amount} AS decimal(28,8)), {group(0, _LOW_DIGITS)}) AS {LOW}",
+        *[
+            f"cast({group(power, _GROUP_DIGITS)} AS decimal(28)) AS {name}"
+            for name, power in _HIGH.items()
+        ],
+    )
+
 
-def exact(column: str) -> Column:
-    """The amount to eight decimals; null for NaN, infinities and magnitudes of 1e30 or more."""
-    return F.col(column).try_cast(EXACT_TYPE)
+def with_total_and_mean(sums: DataFrame, total: str, mean: str) -> DataFrame:
+    """Add what summed `PARTS` come to: doubles with two decimals, or nulls without any amount."""
+    has_high = " OR ".join(f"{name} <> 0" for name in _HIGH)
+    carried = sums.withColumn("_digits", F.expr(f"if({has_high}, {_CARRIED}, NULL)"))
+    exact = f"if(_digits IS NULL, {LOW}, try_cast(_digits || 'E-8' AS decimal(37,8)))"
+    # Past the range of a decimal, a double has no cents to round, and the leading digits decide.
+    leading = f"cast(left(_digits, {_LEADING_DIGITS}) AS decimal({_LEADING_DIGITS}))"
+    leading = f"try_divide({leading}, {COUNT})"
+    large_mean = f"double({leading} || 'E' || (length(_digits) - {_LEADING_DIGITS} - 8))"
+    whole = F.coalesce(to_cents("_exact"), F.expr("double(_digits || 'E-8')"))
+    figures = {
+        total: F.when(F.col(COUNT) > 0, whole),
+        mean: F.coalesce(mean_to_cents("_exact", COUNT), F.expr(large_mean)),
+    }
+    with_figures = carried.withColumn("_exact", F.expr(exact)).withColumns(figures)
+    return with_figures.drop("_digits", "_exact")
 
 
 def to_cents(amount: Column | str) -> Column:

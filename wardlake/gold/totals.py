@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.money import exact, mean_to_cents, to_cents
+from wardlake.functions import money
 
-TOTALS = ("total_patients", "age_sum", "age_count", "billing_sum", "billing_count")
+TOTALS = ("total_patients", "age_sum", "age_count", *money.PARTS)
 FIGURES = ("total_patients", "average_age", "total_billing", "average_billing")
 BILLING_FIGURES = ("total_patients", "total_billing", "average_billing")
 
@@ -20,14 +20,13 @@ BILLING_FIGURES = ("total_patients", "total_billing", "average_billing")
 def totals_by(records: DataFrame, *keys: Column | str) -> DataFrame:
     """The `TOTALS` of each group. Nulls and amounts that are not finite are skipped."""
     return (
-        records.withColumn("billing_amount", exact("billing_amount"))
+        money.with_parts(records, "billing_amount")
         .groupBy(*keys)
         .agg(
             F.expr("count(*) AS total_patients"),
             F.expr("sum(age) AS age_sum"),
             F.expr("count(age) AS age_count"),
-            F.expr("sum(billing_amount) AS billing_sum"),
-            F.expr("count(billing_amount) AS billing_count"),
+            *[F.expr(f"sum({name}) AS {name}") for name in money.PARTS],
         )
     )
 
@@ -55,10 +54,5 @@ def adjusted(totals: DataFrame, key: str, moved: DataFrame) -> DataFrame:
 
 def with_figures(totals: DataFrame) -> DataFrame:
     """Add the published `FIGURES`: two decimals, halves away from zero, null without values."""
-    return totals.withColumns(
-        {
-            "average_age": mean_to_cents("age_sum", "age_count"),
-            "total_billing": F.when(F.expr("billing_count > 0"), to_cents("billing_sum")),
-            "average_billing": mean_to_cents("billing_sum", "billing_count"),
-        }
-    )
+    aged = totals.withColumn("average_age", money.mean_to_cents("age_sum", "age_count"))
+    return money.with_total_and_mean(aged, "total_billing", "average_billing")
