@@ -3,7 +3,8 @@
 import hashlib
 import math
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -88,9 +89,22 @@ def test_means_are_exact_with_halves_away_from_zero(spark, total, count, mean):
     assert sums.select(money.mean_to_cents("total", "count")).first()[0] == mean
 
 
-def test_amounts_that_are_not_finite_are_skipped(spark):
-    amounts = columns(spark, x=[0.1, 0.2, math.nan, math.inf, -math.inf])
-    assert amounts.agg(F.sum(money.exact("x"))).first()[0] == Decimal("0.3")
+def test_every_finite_amount_counts_and_no_other(session):
+    random = Random(1)
+    cases = [[0.1, 0.2, math.nan, math.inf, -math.inf], [1e30, 5], [9e29, 9e29], [-1e30, 5]]
+    cases += [[1e300, -1e300, 5], [1e17, -9.9e16, -0.005], [1e42, -9e41, -1e41, 0.015]]
+    cases += [[1.7e308, -1e200, -1.7e308], [1e17, *[-1e16] * 10]]
+    cases += [[random.uniform(-9, 9) * 10.0**power for _ in range(3)] for power in range(0, 300, 3)]
+    rows = [(case, float(x)) for case, amounts in enumerate(cases) for x in amounts]
+    parts = money.with_parts(columns(session, **dict(zip(("case", "x"), zip(*rows)))), "x")
+    sums = parts.groupBy("case").agg(*[F.sum(name).alias(name) for name in money.PARTS])
+    figures = money.with_total_and_mean(sums, "total", "mean").orderBy("case").collect()
+
+    for amounts, row in zip(cases, figures, strict=True):
+        with localcontext(prec=400, rounding=ROUND_HALF_UP):
+            finite = [round(Decimal(repr(x)), 8) for x in amounts if math.isfinite(x)]
+            expected = [float(round(sum(finite) / count, 2)) for count in (1, len(finite))]
+        assert [row.total, row.mean] == pytest.approx(expected, rel=0 if row.case < 9 else 1e-13)
 
 
 def test_month_numbers_lead_back_to_their_month(spark):
@@ -122,4 +136,5 @@ def test_only_whole_json_objects_are_read(spark):
     expected |= dict.fromkeys([None, "", "ping", "null", "5", '"text"', "[]", "[{}]", '{"A": "x"'])
     expected |= dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]}", "{'A': 'x'}", '{"A": "x",}'])
     expected |= dict.fromkeys(['{"A": tru, "B b": "1"}', '{"A": NaN}', '{"x": [}, "A": "1"}'])
+    expected |= dict.fromkeys(['{"A": "x"},{"A": "<end of payload>"}', '{"A": "x"},{"A": ""}]}'])
     assert evaluate(spark, payloads.json_object("x", ["A", "B b"]), expected) == expected

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_END_MARK = "<end of payload>"
+_END_MARK = uuid4().hex
 
 
 def csv_field_count(line: Column | str) -> Column:
@@ -36,8 +37,8 @@ def json_object(payload: Column | str, members: Sequence[str]) -> Column:
     """The named members of a JSON object as a struct of text; null unless it is one whole object.
 
     `from_json` stops at the first closing brace and would accept `{} junk`. The payload is thus
-    parsed as the first item of a list whose second item is a known mark, and counts only if the
-    parser arrives at that mark without a fault.
+    parsed as the first item of a list of two. The second is a mark that no sender can know, and the
+    payload counts only if the parser arrives at that mark without a fault.
     """
     fields = ", ".join(f"`{member}`: string" for member in members)
     mark = json.dumps({members[0]: _END_MARK})
@@ -46,7 +47,7 @@ def json_object(payload: Column | str, members: Sequence[str]) -> Column:
 
     def first_item_if_whole(result: Column) -> Column:
         items = result["items"]
-        whole = result["unparsed"].isNull() & (F.get(items, 1)[members[0]] == _END_MARK)
-        return F.when(whole, F.get(items, 0))
+        ends_in_mark = (F.size(items) == 2) & (F.get(items, 1)[members[0]] == _END_MARK)
+        return F.when(result["unparsed"].isNull() & ends_in_mark, F.get(items, 0))
 
     return F.get(F.transform(F.array(parsed), first_item_if_whole), 0)
