@@ -139,6 +139,12 @@ def test_one_edit_pairs_equal_brute_force(spread_spark):
     assert tuples(pairs) == expected
 
 
+def test_a_long_run_of_one_letter_meets_only_its_neighbours(spark):
+    run = "a" * 20_000
+    pairs = one_edit_pairs(columns(spark, word=[run, run + "a", run[1:] + "b", "b"]), "word")
+    assert tuples(pairs) == [(run, run + "a"), (run, run[1:] + "b")]
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spread_spark):
     chain = [(i, i + 1) for i in range(150)]
     star = [(1_000 + i, 1_000) for i in range(1, 100)]

@@ -13,6 +13,7 @@ from wardlake.functions.months import month_label
 from wardlake.gold import totals
 from wardlake.operators.ranking import dense_rank_by_count
 from wardlake.schema import PATIENT_KEY, RECORD_COLUMNS
+from wardlake.sources.scratch import materialize
 
 PATIENT_SUMMARY = "patient_summary"
 
@@ -45,8 +46,9 @@ class GroupedMart:
     largest_first: bool = True
 
     def of(self, current: DataFrame) -> DataFrame:
-        """The mart of the given current rows, in its order."""
-        return self.in_order(self.from_totals(grouped_totals(current, self.key)))
+        """The mart of the given current rows, in its order. A ranking reads its totals twice."""
+        groups = grouped_totals(current, self.key)
+        return self.in_order(self.from_totals(materialize(groups) if self.rank else groups))
 
     def from_totals(self, groups: DataFrame) -> DataFrame:
         """The mart's rows, given the totals per `key`."""

@@ -10,26 +10,20 @@ from wardlake.gold import totals
 from wardlake.operators import scd2
 from wardlake.operators.ranking import dense_rank_by_count
 from wardlake.schema import PATIENTS
+from wardlake.sources.scratch import materialize
 
 
 def rank_movement(history: DataFrame, before: date, after: date) -> DataFrame:
     """Each hospital's patients and rank on two days. A positive `rank_change` is a climb."""
-
-    def ranking(day: date, suffix: str) -> DataFrame:
-        in_force = scd2.snapshot(history, PATIENTS.up_to("hospital"), day)
-        counts = in_force.groupBy("hospital").agg(F.count("*").alias(f"patients_{suffix}"))
-        return dense_rank_by_count(counts, f"patients_{suffix}", f"rank_{suffix}").alias(suffix)
-
-    same_hospital = F.expr("before.hospital <=> after.hospital")
-    both = ranking(before, "before").join(ranking(after, "after"), same_hospital, "full")
-    return both.selectExpr(
-        "coalesce(before.hospital, after.hospital) AS hospital",
-        "coalesce(patients_before, 0) AS patients_before",
-        "coalesce(patients_after, 0) AS patients_after",
-        "rank_before",
-        "rank_after",
-        "rank_before - rank_after AS rank_change",
-    )
+    days = {"before": before, "after": after}
+    patients = [F.count_if(F.col("day") == day).alias(f"patients_{x}") for x, day in days.items()]
+    in_force = scd2.snapshots(history, PATIENTS.up_to("hospital"), [before, after])
+    counts = materialize(in_force.groupBy("hospital").agg(*patients))
+    for name in days:
+        count, rank = f"patients_{name}", f"rank_{name}"
+        ranked = dense_rank_by_count(counts, count, rank)
+        counts = ranked.withColumn(rank, F.when(F.col(count) > 0, F.col(rank)))
+    return counts.withColumn("rank_change", F.col("rank_before") - F.col("rank_after"))
 
 
 def month_end_snapshots(history: DataFrame, key: str = "insurance_provider") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import find_hot_keys, lookup
-from wardlake.sources.scratch import materialize, materialize_measured
+from wardlake.sources.scratch import materialize, materialize_measured, release
 
 _STEPS_PER_PASS = 6
 _PASSES_REMEMBERED = 6
@@ -36,6 +36,7 @@ def page_rank(
     transitions = materialize(_transitions(numbered, edges, damping))
     most_passes = math.ceil(math.log(tolerance) / math.log(damping))
     scores = _steady_state(numbered.select("id"), transitions, tolerance, most_passes)
+    release(transitions)
     return numbered.join(scores, "id").select(*nodes.columns, "score")
 
 
@@ -67,6 +68,7 @@ def _steady_state(
     hubs = find_hot_keys(transitions, ["id"])
     received = F.expr("1 + sum(score * share) AS score")
     state = ids.selectExpr("id", "1D AS start", "array() AS results", "array() AS changes")
+    earlier_pass = []
     for number in range(1, most_passes + 1):
         scores = state.selectExpr("id", "start AS score")
         for _ in range(_STEPS_PER_PASS):
@@ -84,6 +86,8 @@ def _steady_state(
             total=F.expr("sum(results[0])"),
             dot_products=_dot_products("changes", kept),
         )
+        release(*earlier_pass)
+        earlier_pass = [state]
         if found["moved"] < tolerance:
             return state.select("id", (F.col("results")[0] / found["total"]).alias("score"))
         weights = _cancelling_weights(np.reshape(found["dot_products"], (kept, kept)))

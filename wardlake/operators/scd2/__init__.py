@@ -27,7 +27,7 @@ from wardlake.operators.scd2.merges import (
     versions_to_add,
     winning_changes,
 )
-from wardlake.operators.scd2.point_in_time import as_of, snapshot, validity_spans
+from wardlake.operators.scd2.point_in_time import as_of, snapshot, snapshots, validity_spans
 from wardlake.operators.scd2.versions import (
     current_versions,
     full_history,
@@ -66,6 +66,7 @@ __all__ = [
     "rebuild_timelines",
     "repair",
     "snapshot",
+    "snapshots",
     "unusable_changes",
     "usable_changes",
     "validity_spans",

@@ -14,56 +14,81 @@ from wardlake.operators.joins import lookup
 from wardlake.operators.rows import first_per_group, latest
 from wardlake.operators.scd2.dimension import END, START, Dimension
 from wardlake.operators.scd2.versions import preference, preferred_versions
+from wardlake.sources.scratch import materialize
 
-# A version's own span. Any days left before the next start go to the waiting versions that still
-# run, newest first.
-_SPANS_UNTIL_NEXT_START = f"""
-    aggregate(
-        reverse(waiting),
-        array(named_struct(
-            'first_day', {START},
-            'last_day', least(version.ends, eve_of_next),
-            'held', version.held)),
-        (spans, older) -> if(
-            least(older.ends, eve_of_next) <= spans[0].last_day,
-            spans,
-            array_prepend(spans, named_struct(
-                'first_day', date_add(spans[0].last_day, 1),
-                'last_day', least(older.ends, eve_of_next),
-                'held', older.held))))
-"""
+# Blocks of 1, 2, 4 and so on days. The longest spans more than all days from year 1 to 9999.
+_BLOCK_LEVELS = "explode(sequence(0, 22)) AS level"
 
 
 def snapshot(history: DataFrame, dimension: Dimension, day: date) -> DataFrame:
     """The version in force on `day` for every key that has one, as stored."""
-    covering = history.where(F.lit(day).between(F.col(START), F.col(END)))
-    return first_per_group(
-        covering.select(*dimension.columns), [dimension.key], latest(START), *preference()
+    return snapshots(history, dimension, [day]).drop("day")
+
+
+def snapshots(history: DataFrame, dimension: Dimension, days: Sequence[date]) -> DataFrame:
+    """The `snapshot` for each of some days, told apart by the column `day`, from one scan."""
+    covering = (
+        history.where((F.col(START) <= max(days)) & (F.col(END) >= min(days)))
+        .select(*dimension.columns, F.explode(F.lit(sorted(set(days)))).alias("day"))
+        .where(F.col("day").between(F.col(START), F.col(END)))
     )
+    return first_per_group(covering, [dimension.key, "day"], latest(START), *preference())
 
 
 def validity_spans(history: DataFrame, dimension: Dimension, columns: Sequence[str]) -> DataFrame:
     """Resolve each timeline into disjoint spans: key, `first_day`, `last_day` and `columns`.
 
-    Every version holds from its start until it ends or the next one starts. One that outlasts the
-    next may come back into force later. Only such versions are carried along the timeline, and
-    there is at most one of them per day.
+    A version takes over when it starts, and may come back into force when a later one ends. Either
+    way it holds until it ends or another takes over.
     """
-    timeline = dimension.timeline
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    versions = (
-        preferred_versions(history.where(F.col(START) <= F.col(END)), dimension.up_to(*columns))
-        .withColumns(
-            {
-                "version": F.struct(F.col(END).alias("ends"), F.struct(*columns).alias("held")),
-                "eve_of_next": F.date_sub(F.lead(START).over(timeline), 1),
-                "outlasts": F.col(END) > F.lead(END).over(timeline),
-            }
+    key, timeline = dimension.key, dimension.timeline
+    upright = history.where(F.col(START) <= F.col(END))
+    chosen = preferred_versions(upright, dimension.up_to(*columns))
+    versions = materialize(
+        chosen.select(
+            key,
+            F.struct(START, END, F.struct(*columns).alias("held")).alias("version"),
+            (F.col(END) > F.lead(END).over(timeline)).alias("outlasts"),
+            (F.col(END) < F.max(END).over(timeline)).alias("is_outlasted"),
         )
-        .withColumn("waiting", F.expr("collect_list(if(outlasts, version, NULL))").over(earlier))
     )
-    return versions.selectExpr(dimension.key, f"inline({_SPANS_UNTIL_NEXT_START})").select(
-        dimension.key, "first_day", "last_day", "held.*"
+    starts = versions.selectExpr(key, f"version.{START} AS first_day", "version", "true AS starts")
+    order = Window.partitionBy(key).orderBy("first_day", F.desc("starts"))
+    newest_end = F.last(F.expr(f"if(starts, version.{END}, NULL)"), ignorenulls=True).over(order)
+    last_day = F.least(F.col(f"version.{END}"), F.date_sub(F.lead("first_day").over(order), 1))
+    return (
+        starts.unionByName(_comebacks(versions, key))
+        .withColumn("newest_end", newest_end)
+        .where("starts OR newest_end < first_day")
+        .select(key, "first_day", last_day.alias("last_day"), "version.held.*")
+    )
+
+
+def _comebacks(versions: DataFrame, key: str) -> DataFrame:
+    """For the day after each outlasted version, the latest outlasting one that covers that day.
+
+    Pairing such days with all versions of their key would be quadratic. Instead a version claims
+    the first and the last whole block of each length within it, which cover it, and a day asks the
+    one block of each length that it lies in. Sound timelines have no such days or versions.
+    """
+    first = f"shiftright(unix_date(version.{START}) - 1, level) + 1 AS first"
+    last = f"shiftright(unix_date(version.{END}) + 1, level) - 1 AS last"
+    claims = (
+        versions.where("outlasts")
+        .selectExpr(key, "version", _BLOCK_LEVELS)
+        .selectExpr("*", first, last)
+        .where("first <= last")
+        .withColumn("block", F.explode(F.array("first", "last")))
+        .groupBy(key, "level", "block")
+        .agg(F.max("version").alias("version"))
+    )
+    return (
+        versions.where("is_outlasted")
+        .selectExpr(key, f"date_add(version.{END}, 1) AS first_day", _BLOCK_LEVELS)
+        .withColumn("block", F.expr("shiftright(unix_date(first_day), level)"))
+        .join(claims, [key, "level", "block"])
+        .groupBy(key, "first_day")
+        .agg(F.max("version").alias("version"), F.lit(False).alias("starts"))
     )
 
 
