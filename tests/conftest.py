@@ -12,6 +12,7 @@ from wardlake.catalog import QUERIES
 from wardlake.lake import Lake
 from wardlake.operators.joins import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from wardlake.session import start_session
+from wardlake.sources.buckets import BUCKETS_SETTING
 
 # A second attempt lets tests lose a task and see it run again.
 TASK_ATTEMPTS = 2
@@ -33,6 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            BUCKETS_SETTING: "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             **SMALL_DATA_SETTINGS,

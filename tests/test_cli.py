@@ -7,17 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.records import (
-    change,
-    frame,
-    message,
-    raw,
-    record,
-    tuples,
-    version,
-    write_export,
-    write_table,
-)
+from tests.records import change, message, raw, tuples, version, write_export, write_table
 from wardlake.catalog import QUERIES
 from wardlake.cli import main
 
@@ -76,25 +66,21 @@ def test_load_options(lake, run, tmp_path):
         run(*load, "--strict")
 
 
-def test_adopting_repairing_and_restoring_a_table(lake, run, result_of, tmp_path, capsys):
+def test_adopting_and_repairing_a_table(lake, run, result_of, tmp_path, capsys):
     renamed = version("B", 1, 4, name=" BOB"), version("B", 5, name="Rob")
     versions = [version("A", 1), version("A", 1), *renamed]
     history = write_table(tmp_path / "history.parquet", "patient_history", versions)
     run("adopt", "--history", history)
     assert tuples(lake.patient_registry.read()) == [("ann test", "A"), ("bob", "B")]
+    assert result_of("compare", "--history", history) == []
     assert [row[0] for row in result_of("check")] == ["A"]
 
     run("repair")
     assert result_of("check") == []
     assert result_of("compare", "--history", history) == [("A", 0, 1, 1, 2)]
 
-    run("restore", "patient_scd", "1")
-    assert result_of("compare", "--history", history) == []
     run("tables")
-    assert "patient_scd: version 3, 4 rows" in capsys.readouterr().out
-    run("unused", "--keep", "1")
-    (folder,) = capsys.readouterr().out.split()
-    assert all(folder in file for file in lake.patient_scd.read(version=2).inputFiles())
+    assert "patient_scd: version 2, 3 rows" in capsys.readouterr().out
 
 
 def test_following_a_feed_after_replaying_its_archive(lake, run, tmp_path):
@@ -117,15 +103,27 @@ def test_unpacking_an_archive_with_a_spark_setting(spark, tmp_path):
     assert spark.conf.get("spark.wardlake.example") == "a=b"
 
 
-def test_retraining_and_scoring(spark, lake, run, result_of):
-    records = [record(admitted=admitted) for admitted in (1, 35, 70)]
-    lake.silver_admissions.overwrite(frame(spark, "records", *records))
-    run("retrain", "--today", "2024-03-01")
+def test_retraining_learns_from_all_loads(run, result_of, tmp_path):
+    for load, days in enumerate([(1, 2), (35, 70)]):
+        folder = write_export(tmp_path / f"{load}" / "a.csv", *[raw(admitted=day) for day in days])
+        run("incremental-load", "--exports", folder, "--stop-after", "accumulate")
+    run("retrain", "--today", "2024-04-01")
+    log = result_of("sql", "SELECT training_records, promoted FROM billing_amount_version_log")
+    assert log == [(3, True)]
     run("score", "--since", "2024-03-01")
     bills = result_of("sql", "SELECT admission_date, prediction FROM billing_amount_predictions")
     assert bills == [(date(2024, 3, 10), pytest.approx(100, rel=0.01))]
 
 
+def test_accumulating_linking_and_publishing_a_star(run, result_of, tmp_path):
+    write_export(tmp_path / "landing" / "file_id=1" / "a.csv", raw("Ann"), raw("Bob"))
+    run("accumulate", "--exports", str(tmp_path / "landing"))
+    run("star")
+    names = "SELECT normalized_name FROM fact_admissions JOIN dim_patient USING (patient_key)"
+    assert result_of("sql", names) == [("ann",), ("bob",)]
+    assert [row[0] for row in result_of("link")] == ["P00001", "P00002"]
+
+
 def test_the_documents_describe_every_query():
     described = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in described] == []

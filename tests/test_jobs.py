@@ -3,26 +3,29 @@
 from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tests.records import change, day, frame, raw, tuples, version, write_export
+from tests.comparison import assert_same_rows, run_definition
+from tests.records import change, day, frame, raw, record, tuples, version, write_export
 from wardlake.gold import jobs as gold
-from wardlake.gold import marts
+from wardlake.gold import marts, star
+from wardlake.gold.queries import gold_star_schema
 from wardlake.gold.refresh import merge_and_refresh
-from wardlake.gold.totals import FIGURES
 from wardlake.history import jobs as history
 from wardlake.history.changes import detect_changes
 from wardlake.history.inputs import patient_history
-from wardlake.lake import CURRENT_PART
+from wardlake.lake import Lake
 from wardlake.operators.scd2 import CURRENT, END, OPEN_END, START
 from wardlake.plans import runs
+from wardlake.plans.accumulation import load_new_exports
 from wardlake.plans.run_log import RunLog, RunStopped
-from wardlake.schema import ValidationError
+from wardlake.schema import RECORD_COLUMNS, ValidationError
 from wardlake.silver import jobs as silver
 from wardlake.silver.inputs import valid_admissions
-from wardlake.silver.keys import with_keys
 from wardlake.sources.inputs import read_input
 from wardlake.sources.location import Location
+from wardlake.sources.table import Progress
+from wardlake.streaming.patients import HistoryJob
 
 
 class Crash(Exception):
@@ -77,7 +80,7 @@ def test_the_quarantine_is_counted_by_reason(lake, bronze):
 def test_a_merge_spares_closed_rows_and_can_be_repeated(spark, lake):
     table = lake.patient_scd
     table.overwrite(frame(spark, "patient_history", version("A", 1, 4), version("A", 5)))
-    closed_files = set(table.read(["closed"]).inputFiles())
+    closed_files = set(table.read().inputFiles()) - set(table.current().inputFiles())
     changes = change(1, "A", 9, age=41), change(2, "A", 3), change(3, None, 9)
     feed = frame(spark, "patient_changes", *changes)
     for _ in range(2):
@@ -85,7 +88,7 @@ def test_a_merge_spares_closed_rows_and_can_be_repeated(spark, lake):
         assert table.version() == 2
         rejected = tuples(history.rejected_changes(lake), "change_id", "action")
         assert rejected == [(2, "late"), (3, "unusable")]
-    assert closed_files < set(table.read().inputFiles())
+    assert set() < closed_files < set(table.read().inputFiles())
 
 
 @pytest.mark.parametrize(
@@ -102,11 +105,62 @@ def test_a_feed_needs_only_keys_records_and_starts(spark, lake, merge):
 
 def test_nothing_is_detected_once_the_detected_changes_are_merged(spark, lake, awkward_dir):
     registry = read_input(spark, awkward_dir, "patient_registry")
-    keyed = with_keys(valid_admissions(spark, awkward_dir), registry)
+    export = valid_admissions(spark, awkward_dir), registry
     lake.patient_scd.overwrite(patient_history(spark, awkward_dir))
-    merged = history.merge_changes(lake, detect_changes(lake.patient_scd.read(), keyed))
+    merged = history.merge_changes(lake, detect_changes(lake.patient_scd.read(), *export))
     assert merged.actions["new_version"]
-    assert detect_changes(lake.patient_scd.read(), keyed).isEmpty()
+    assert detect_changes(lake.patient_scd.read(), *export).isEmpty()
+
+
+def stream_changes(lake, feed) -> None:
+    HistoryJob(lake).apply(feed, Progress("feed", 0))
+
+
+@pytest.mark.parametrize(
+    "merge",
+    [
+        history.merge_changes,
+        history.backfill_changes,
+        history.merge_changes_unguarded,
+        stream_changes,
+    ],
+)
+def test_one_change_reads_and_replaces_only_its_own_bucket(spark, lake, monkeypatch, merge):
+    versions = [version(f"K{key}", *period) for key in range(60) for period in [(1, 4), (5,)]]
+    lake.patient_scd.overwrite(frame(spark, "patient_history", *versions))
+    HistoryJob(lake)
+    table = lake.live_patient_scd if merge is stream_changes else lake.patient_scd
+    before, read = set(table.read().inputFiles()), set()
+    own = {row[0] for row in tuples(table.read().where("patient_key = 'K7'"), F.input_file_name())}
+
+    def watched(*arguments, scan=table.read):
+        read.update(scan(*arguments).inputFiles())
+        return scan(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "read", watched)
+        merge(lake, frame(spark, "patient_changes", change(1, "K7", 9, age=41)))
+    assert set() < before - set(table.read().inputFiles()) <= read <= own < before
+    assert table.read().count() == 121
+
+
+@pytest.mark.parametrize("failing", ["patient_scd", "patient_registry"])
+def test_a_failed_full_load_cannot_pass_a_key_to_another_patient(spark, lake, monkeypatch, failing):
+    def export(*names, admitted=1):
+        return frame(spark, "admissions_raw", *[raw(name, admitted) for name in names])
+
+    runs.rebuild_silver(lake, export("Bob", "Cy"))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(getattr(lake, failing), "overwrite", crash)
+        runs.rebuild_silver(lake, export("Ann", "Bob", "Cy"))
+    with pytest.raises(ValidationError, match="different numberings"):
+        runs.incremental_load(lake, export("Ann", admitted=9))
+    with pytest.raises(ValidationError, match="different numberings"):
+        history.merge_changes(lake, frame(spark, "patient_changes", change(1, "P00001", 9)))
+
+    runs.rebuild_silver(lake, export("Ann", "Bob", "Cy"))
+    lake.require_one_numbering()
+    assert tuples(lake.patient_scd.read().where("patient_key = 'P00001'"), "name") == [("Ann",)]
 
 
 def test_validation_notices_a_stale_mart(spark, lake):
@@ -122,15 +176,17 @@ def test_a_refresh_follows_merges_and_recovers_from_a_crash(spark, lake, monkeyp
     def refresh(*changes):
         feed = frame(spark, "patient_changes", *changes)
         actions = tuples(merge_and_refresh(lake, feed), "hospital", "action")
-        rebuilt = marts.HOSPITAL_ANALYTICS.of(lake.patient_scd.read([CURRENT_PART]))
-        assert_same_rows(lake.hospital_totals.read().select("hospital", *FIGURES), rebuilt)
+        rebuilt = marts.HOSPITAL_ANALYTICS.of(lake.patient_scd.current())
+        assert_same_rows(lake.mart("hospital_analytics").read(), rebuilt)
         return actions
 
     versions = [version("A", 1, hospital=None), version("B", 1), version("C", 1, hospital="West")]
     lake.patient_scd.overwrite(frame(spark, "patient_history", *versions))
     moves = change(1, "A", 5, hospital="South"), change(2, "B", 5, billing_amount=None)
     assert refresh(*moves) == [(None, "delete"), ("North", "update"), ("South", "insert")]
+    published = lake.mart("hospital_analytics").version()
     assert refresh(*moves) == []
+    assert lake.mart("hospital_analytics").version() == published
 
     for start, amount, actions in [(2, 100.004, []), (3, 100.005, [("West", "update")])]:
         nudge = change(10 + start, "C", start, hospital="West", billing_amount=amount)
@@ -142,6 +198,18 @@ def test_a_refresh_follows_merges_and_recovers_from_a_crash(spark, lake, monkeyp
     refresh(change(4, "D", 5))
 
 
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_a_huge_amount_leaves_its_hospital_without_a_trace(request, tmp_path, session):
+    lake = Lake(spark := request.getfixturevalue(session), str(tmp_path))
+    amounts = {"A": 1.2345e300, "B": 5.01}
+    versions = [version(key, 1, billing_amount=amount) for key, amount in amounts.items()]
+    lake.patient_scd.overwrite(frame(spark, "patient_history", *versions))
+    moved = change(1, "A", 5, hospital="South", billing_amount=amounts["A"])
+    merge_and_refresh(lake, frame(spark, "patient_changes", moved))
+    mart = tuples(lake.mart("hospital_analytics").read(), "hospital", "total_billing")
+    assert mart == [("North", 5.01), ("South", amounts["A"])]
+
+
 def test_a_run_can_stop_after_every_stage_and_writes_each_table_once(spark, lake, tmp_path):
     exports = write_export(tmp_path / "landing" / "a.csv", raw("Ann"), raw("Bob"))
     feed = frame(spark, "patient_changes", change(1, "old key", 9, name=" BOB ", hospital="South"))
@@ -183,9 +251,50 @@ def test_recurring_loads_keep_keys_and_ignore_a_repeated_export(spark, lake, bro
         assert runs.incremental_load(lake, later)["patient_summary"] == 3
         registry = [("abe", "P00003"), ("ann", "P00001"), ("bob", "P00002")]
         assert tuples(lake.patient_registry.read()) == registry
+        assert lake.silver_admissions.read().count() == 6
         assert tuples(lake.patient_scd.read(), "patient_key", START, CURRENT) == [
             ("P00001", day(9), True),
             ("P00002", day(1), False),
             ("P00002", day(20), True),
             ("P00003", day(20), True),
         ]
+
+
+@pytest.mark.parametrize("failing", ["landed_admissions", "export_ledger", "silver_admissions"])
+def test_exports_are_added_once_if_more_land_after_a_crash(lake, tmp_path, monkeypatch, failing):
+    landing = tmp_path / "landing"
+    write_export(landing / "file_id=2" / "a.csv", raw("Ann"), raw("Ann"), raw("Cy", age="old"))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(getattr(lake, failing), "append", crash)
+        load_new_exports(lake, str(landing))
+    write_export(landing / "file_id=10" / "a.csv", raw("Ann", billing_amount="100"), raw("Bob"))
+    assert [load_new_exports(lake, str(landing)) for _ in range(2)] == [1, 0]
+    ledger = [(2, True, 3, 1, 1, 1, 1), (10, True, 2, 0, 1, 1, 2)]
+    assert tuples(lake.export_ledger.read()) == ledger
+    assert tuples(lake.silver_admissions.read(), "name") == [("Ann",), ("Bob",)]
+    assert lake.landed_admissions.read().count() == 5
+
+
+def test_the_star_schema_resolves_to_the_clean_admissions(spread_spark, awkward_dir):
+    resolved = gold_star_schema(spread_spark, awkward_dir).toArrow()
+    clean = run_definition("silver_clean_admissions", awkward_dir)
+    assert_same_rows(resolved.select(RECORD_COLUMNS), clean)
+    stable = run_definition("patient_stable_keys", awkward_dir).to_pylist()
+    keys = {row["normalized_name"]: row["patient_key"] for row in stable}
+    for row in resolved.to_pylist():
+        assert row["patient_key"] == keys[row["name"].strip(" ").lower()]
+        assert row["admission_date_key"] == int(row["admission_date"].isoformat().replace("-", ""))
+
+
+def test_a_republished_star_keeps_its_keys_and_notices_a_lost_one(spark, lake):
+    def publish(*hospitals):
+        star.publish_star(lake, frame(spark, "records", *[record(hospital=x) for x in hospitals]))
+        return tuples(star.resolved_facts(lake), "hospital_key", "hospital")
+
+    assert publish("North", "north ") == [(1, "North"), (2, "north ")]
+    assert publish("", "north ") == [(2, "north "), (3, "")]
+    assert tuples(lake.mart(star.CALENDAR).read(), "date") == [(day(1),), (day(2),), (day(3),)]
+    hospitals = lake.mart("dim_hospital")
+    hospitals.overwrite(hospitals.read().where("hospital_key < 3"))
+    with pytest.raises(ValidationError, match="1 of them with a key"):
+        star.validate_star(lake, 2)

@@ -105,9 +105,40 @@ def test_only_a_better_candidate_is_promoted(spark, lake):
     assert task.score(store.deployed(), examples).first().prediction == pytest.approx(200, rel=0.01)
 
 
-def test_the_review_log_covers_every_model(spark, sample_dir):
-    days = [date(2022, 1, 1), date(2025, 1, 1)]
-    log = queries.model_retrain_and_promote(spark, sample_dir, days).toPandas()
+def test_nothing_is_promoted_without_training_and_holdout_records(spark, lake):
+    task = BillingAmount()
+    examples, store = task.examples(frame(spark, "records", record())), jobs.ModelStore(lake, task)
+    for month in (2, 3):
+        jobs.review(store, examples, date(2024, month, 1))
+    log = tuples(store.version_log.read(), "training_records", "holdout_records", "promoted")
+    assert log == [(0, 1, False), (1, 0, False)]
+    with pytest.raises(FileNotFoundError, match="no model"):
+        store.deployed()
+
+
+def test_thirty_results_and_a_rare_one_are_all_learned(spark, lake):
+    cases = [(f"condition {i}", "usual", f"result {i}") for i in range(30) for _ in range(600)]
+    cases += [("condition 0", "special", "rare")] * 5
+    records = [record(medical_condition=c, medication=m, test_results=r) for c, m, r in cases]
+    task = LabResult()
+    examples = task.examples(frame(spark, "records", *records))
+    scored = task.score(jobs.train(jobs.ModelStore(lake, task), examples), examples)
+    assert scored.where("prediction <> outcome").isEmpty()
+
+
+def test_the_bills_of_thousands_of_conditions_are_all_learned(spark, lake):
+    bills = np.random.default_rng(1).lognormal(8, 2, 2_500)
+    records = [record(medical_condition=f"c{i}", billing_amount=x) for i, x in enumerate(bills)]
+    task = BillingAmount()
+    examples = task.examples(frame(spark, "records", *records))
+    scored = task.score(jobs.train(jobs.ModelStore(lake, task), examples), examples)
+    assert scored.where("abs(prediction / outcome - 1) > 0.05").isEmpty()
+
+
+def test_the_review_log_covers_every_model_and_month(spark, sample_dir):
+    log = queries.model_retrain_and_promote(spark, sample_dir, date(2025, 12, 1)).toPandas()
+    months = [date(2025, 11, 1), date(2025, 12, 1)]
+    assert log.groupby("model").holdout_month.agg(sorted).tolist() == [months] * 3
     assert log.groupby("model").version.agg(sorted).tolist() == [[1, 2]] * 3
     assert (log.promoted == ~(log.candidate_loss >= log.deployed_loss)).all()
     assert (log.holdout_records > 100).all()

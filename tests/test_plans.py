@@ -4,13 +4,14 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.records import tuples
 from wardlake.catalog import QUERIES
 from wardlake.operators.joins import HotKeys, lookup
 from wardlake.operators.ranking import number_rows
-from wardlake.sources.keyed_table import KeyedTable
+from wardlake.sources.buckets import BucketedTable
 from wardlake.sources.location import Location
 from wardlake.sources.table import Table
 
@@ -24,6 +25,24 @@ def plan_of(spread_spark, awkward_dir, capsys):
     return plan
 
 
+@pytest.fixture
+def all_plans_of(spark, awkward_dir, capsys, monkeypatch):
+    """The plans of everything that a query stores, and then that of its result."""
+    session = spark.newSession()
+
+    def explain_and_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        if writer._spark is session:
+            writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    def plans(name: str) -> str:
+        monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+        QUERIES[name](session, awkward_dir).explain("formatted")
+        return capsys.readouterr().out
+
+    return plans
+
+
 def shuffled_columns(plan: str) -> set[str]:
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
@@ -63,6 +82,29 @@ def test_one_scan_and_no_spare_shuffle(plan_of, name, shuffles):
     assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("silver_scd2_initial_load", "admissions_raw"),
+        ("scd2_full_history", "admissions_raw"),
+        ("scd2_detect_changes", "admissions_raw"),
+        ("gold_hospital_ranking", "patient_history"),
+        ("gold_rank_movement", "patient_history"),
+    ],
+)
+def test_the_large_table_is_scanned_once(all_plans_of, name, table):
+    assert all_plans_of(name).count(f"/{table}.parquet]") == 1
+
+
+def test_the_initial_load_joins_nothing(all_plans_of):
+    assert "Join" not in all_plans_of("silver_scd2_initial_load")
+
+
+def test_admissions_are_reduced_before_they_meet_the_registry(plan_of):
+    steps = plan_of("scd2_detect_changes").partition("\n(1) ")[2]
+    assert re.search(r"Aggregate\n.*\nKeys \[1\]: \[normalized_name", steps.partition("Join")[0])
+
+
 def test_text_is_parsed_once(plan_of):
     assert plan_of("patient_hash_keys").count("RLIKE(billing_amount") == 1
 
@@ -76,11 +118,9 @@ def test_checking_the_registry_shuffles_no_record(plan_of):
 def test_fetching_few_keys_shuffles_no_row_of_a_large_table(spark, tmp_path, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    table = KeyedTable(Location(session, str(tmp_path / "keyed")), "id")
-    rows = session.range(5_000).selectExpr("id", "string(id) AS payload")
-    table.overwrite(rows)
-    table.upsert(rows.where("id > 1"), rows.where("id > 1"))
-    found = table.rows_of(session.range(3))
+    table = BucketedTable(Location(session, str(tmp_path / "keyed")), "id")
+    table.overwrite(session.range(5_000).selectExpr("id", "string(id) AS payload"))
+    found = table.touched_by(session.range(3)).rows()
     found.explain("formatted")
     assert "payload" not in shuffled_columns(capsys.readouterr().out)
     assert tuples(found) == [(0, "0"), (1, "1"), (2, "2")]
@@ -140,5 +180,5 @@ def test_numbers_joins_and_counts_hold_when_tasks_are_run_again(spread_spark, la
     joined = lookup(facts, numbered, ["key"], hot=hot)
 
     table = Table(lake.root / "joined")
-    assert table.overwrite(joined.select(lost_midway("id").alias("id"), "number")) == 900
+    assert table.overwrite(joined.select(lost_midway("id").alias("id"), "number")).count() == 900
     assert tuples(table.read()) == [(i, i + 1 if i % 3 else 1) for i in range(900)]

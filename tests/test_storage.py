@@ -5,16 +5,19 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.records import HEADER_LINE, columns, csv_line, frame, raw, tuples, write_export
 from wardlake.bronze.exports import audit_files
 from wardlake.bronze.jobs import IngestReport, hand_over_as_csv, ingest_exports
 from wardlake.lake import Lake
 from wardlake.schema import HEADERS, RAW_COLUMNS
+from wardlake.sources import scratch
+from wardlake.sources.buckets import BucketedTable
 from wardlake.sources.csv_files import read_lines, unpack_lines
-from wardlake.sources.keyed_table import KeyedTable
-from wardlake.sources.scratch import materialize, scratch_folder
+from wardlake.sources.scratch import materialize, observed, release, scratch_folder
 from wardlake.sources.table import Progress, Table
+from wardlake.sources.versions import Version, Versions
 
 
 def ids(rows) -> list[int]:
@@ -33,13 +36,11 @@ def test_a_missing_table_cannot_be_read(table):
 
 
 def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(spark, table):
-    assert table.overwrite(spark.range(4)) == 4
+    assert table.overwrite(spark.range(4)).count() == 4
     before = table.read()
     table.overwrite(before.selectExpr("id + 10 AS id"))
     assert ids(table.read()) == [10, 11, 12, 13]
-    assert ids(before) == ids(table.read(version=1)) == [0, 1, 2, 3]
-    table.versions.restore(1)
-    assert (table.version(), ids(table.read())) == (3, [0, 1, 2, 3])
+    assert ids(before) == [0, 1, 2, 3]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -53,9 +54,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, table):
     table.overwrite(spark.range(4))
     odd_files = set(table.read(["1"]).inputFiles())
-    table.replace_partitions(table.partitions_of(spark.range(1)), spark.range(6, 8))
+    added = table.replace_partitions(table.partitions_of(spark.range(1)), spark.range(6, 8))
     assert ids(table.read()) == [1, 3, 6, 7]
-    assert ids(table.read_since(1)) == [6, 7]
+    assert ids(added) == [6, 7]
     assert odd_files < set(table.read(["1"]).inputFiles())
 
 
@@ -80,45 +81,21 @@ def test_rows_of_another_shape_are_not_appended(spark, table):
 
 @pytest.mark.parametrize("commits", [1, 2, 3, 8, 13])
 def test_a_reader_finds_what_another_process_has_committed(table, commits):
-    writer = Table(table.location)
-    writer.create_if_missing("id bigint")
-    for latest in (1 + commits, 1 + 2 * commits):
+    writer = Versions(table.location)
+    for latest in (commits, 2 * commits):
         for _ in range(commits):
-            writer.versions.restore(1)
+            writer.commit(Version(writer.latest().number + 1))
         assert table.version() == latest
 
 
-def test_compaction_keeps_all_rows_and_frees_the_old_folders(spark, table):
-    for number in (0, 1, 2, 4):
-        table.append(spark.range(number, number + 1), Progress("feed", number))
-    assert table.compact(most_writes=2) == ["0"]
-    assert ids(table.read()) == [0, 1, 2, 4]
-    assert table.has_reached(Progress("feed", 4))
-    unused = table.versions.unused_folders()
-    assert len(unused) == 3
-    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
-    assert table.versions.unused_folders(keep=2) == []
-
-
-def test_compaction_spares_a_large_folder(spark, lake):
-    table = Table(lake.root / "log")
-    table.append(spark.range(10, 5_000))
-    large = set(table.read().inputFiles())
-    for number in range(3):
-        table.append(spark.range(number, number + 1, numPartitions=1))
-    table.compact(most_writes=3)
-    assert len(set(table.read().inputFiles()) - large) == 1
-    assert large < set(table.read().inputFiles())
-    assert ids(table.read()) == [0, 1, 2, *range(10, 5_000)]
-
-
-@pytest.mark.parametrize("recent_share", [0.0, 0.05, 100.0])
-def test_an_upsert_replaces_all_rows_of_its_keys(spark, lake, recent_share):
-    table, expected = KeyedTable(lake.root / "keyed", "key", recent_share), {}
+@pytest.mark.parametrize("session", ["spark", "spread_spark"])
+def test_an_upsert_replaces_all_rows_of_its_keys(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    table, expected = BucketedTable(Lake(spark, str(tmp_path)).root / "keyed", "key"), {}
     table.create_if_missing("key bigint, batch bigint")
-    for batch, keys in enumerate([[1, 1, 2, 3], [1, 4], [2, 2, 4]]):
+    for batch, keys in enumerate([[1, 1, 2, 3], [1, 4], [2, 2, *range(4, 20)]]):
         rows = columns(spark, key=keys, batch=[batch] * len(keys))
-        table.upsert(rows, rows)
+        table.touched_by(rows).replace_with(rows)
         expected |= {key: [(key, batch)] * keys.count(key) for key in keys}
         assert tuples(table.read()) == sorted(row for rows in expected.values() for row in rows)
 
@@ -136,8 +113,25 @@ def test_scratch_tables_lie_under_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_scratch_tables_can_be_released(spark):
+    stored = materialize(spark.range(0, 3, 1, 1))
+    file = Path(stored.inputFiles()[0].removeprefix("file:"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(file)))
+    assert file.exists()
+    release(stored)
+    assert not file.exists()
+
+
+def test_figures_whose_event_never_comes_are_measured_instead(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.1)
+    _, figures = observed(spark.range(5), total=F.sum("id"))
+    assert figures() == {"total": 10}
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 

@@ -5,14 +5,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, run_definition
-from tests.records import frame, message, raw, tuples, write_table
+from tests.records import frame, message, raw, record, tuples, write_table
 from wardlake.history.inputs import patient_history
+from wardlake.models.jobs import ModelStore, train
 from wardlake.sources.table import Progress
 from wardlake.sources.versions import Versions
 from wardlake.streaming import feeds
 from wardlake.streaming.health import FeedHealthJob
 from wardlake.streaming.landing import BronzeJob, SilverJob
 from wardlake.streaming.patients import CurrentPatientsJob, HistoryJob, HospitalMartJob
+from wardlake.streaming.scoring import SCORED_TASKS, ScoringJob
 
 
 @pytest.fixture
@@ -71,6 +73,26 @@ def test_the_history_job(spark, lake, awkward_dir, deliver_with_a_failure):
     assert_same_rows(lake.live_patient_scd.read().drop("change_id"), expected)
 
 
+def test_every_message_is_scored_once(spark, lake, tmp_path, deliver_with_a_failure):
+    flu = {"medical_condition": "Flu", "test_results": "Viral", "billing_amount": 900.0}
+    known = frame(spark, "records", record(), record(**flu))
+    tasks = SCORED_TASKS.items()
+    models = {name: train(ModelStore(lake, task), task.examples(known)) for name, task in tasks}
+    # Made-up messages, two of them broken on purpose.
+    bodies = [raw(billing_amount="1"), raw(medical_condition="Flu"), "{", raw(age=None)]
+    messages = [message(number % 4, bodies[number % 4]) for number in range(7)]
+    feed = write_table(tmp_path / "feed.parquet", "admission_messages", messages)
+    deliver_with_a_failure(ScoringJob(lake, models), feed)
+    assert tuples(lake.live_predictions.read().drop("received_at")) == [
+        (0, True, pytest.approx(100, rel=0.01), "Clear"),
+        (1, True, pytest.approx(900, rel=0.01), "Viral"),
+        (2, False, None, None),
+        (3, False, None, None),
+    ]
+    apply(spark, ScoringJob(lake, models={}), 0, message(4, raw()))
+    assert tuples(lake.live_predictions.read().drop("received_at"))[4:] == [(4, False, None, None)]
+
+
 def test_bad_messages_are_kept_once_for_review(spark, lake):
     # Made-up messages, two of them broken on purpose.
     messages = [message(1, raw()), message(2, '{"Name": "An'), message(3, raw(age="old"))]
@@ -83,13 +105,13 @@ def test_bad_messages_are_kept_once_for_review(spark, lake):
     assert reasons == [(2, "malformed", None), (3, "unreadable_value", "age")]
 
 
-def test_a_small_batch_rewrites_no_settled_patient_and_empties_a_hospital(spark, lake):
+def test_a_small_batch_rewrites_one_bucket_and_empties_a_hospital(spark, lake):
     job = HospitalMartJob(lake)
     crowd = [message(number, raw(f"patient {number}")) for number in range(40)]
     apply(spark, job, 0, *crowd, message(50, raw(hospital="West")))
     before = set(lake.live_patients.read().inputFiles())
     apply(spark, job, 1, message(51, raw(admitted=5)))
-    assert before < set(lake.live_patients.read().inputFiles())
+    assert len(before - set(lake.live_patients.read().inputFiles())) == 1 < len(before)
     mart = lake.live_hospital_analytics.read()
     assert tuples(mart, "hospital", "total_patients") == [("North", 41)]
 

@@ -1,18 +1,49 @@
 """Checking landed CSV exports and finding the fifteen fields in each by its own header."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.payloads import csv_field_count, csv_fields
 from wardlake.operators.joins import lookup
 from wardlake.schema import HEADERS
+from wardlake.sources import csv_files
+from wardlake.sources.scratch import materialize_measured
+
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+class Exports(NamedTuple):
+    """The `read_headers` of so many `files`, and the `rows` of the accepted ones by `file_id`."""
+
+    files: int
+    headers: DataFrame
+    rows: DataFrame
+
+
+def read_exports(spark: SparkSession, folders: str | list[str], escape: str) -> Exports:
+    """Check the CSV files under `folders` and name the fields of each by its own header."""
+    first_blocks = csv_files.read_lines(spark, folders).where("line_no.file_block_start = 0")
+    headers, found = materialize_measured(
+        read_headers(first_blocks),
+        files=F.count("*"),
+        width=F.max(F.when(F.col("accepted"), F.array_max("positions"))),
+    )
+    fields = csv_files.read_fields(spark, folders, found["width"] or len(HEADERS), escape)
+    layouts = headers.where("accepted").select("file_id", "positions")
+    rows = lookup(fields, layouts, ["file_id"], at_most=found["files"]).selectExpr(
+        "file_id",
+        *[f"element_at(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(HEADERS)],
+    )
+    return Exports(found["files"], headers, rows)
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """Describe the first line of each file in a frame of `file_id`, `line_no` and `line`.
 
     A file is `accepted` if each expected header occurs exactly once. `positions` tells where they
-    stand, counting from 1, with 0 for a missing one.
+    stand, counting from 1, with 0 for a missing one. A byte order mark is no part of a header.
     """
     expected = F.lit(list(HEADERS))
     positions = F.transform(expected, lambda name: F.array_position("header", name).cast("int"))
@@ -21,7 +52,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("file_id")
         .agg(F.min_by("line", "line_no").alias("line"))
-        .select("file_id", csv_fields("line").alias("header"))
+        .select("file_id", csv_fields(F.ltrim("line", F.lit(_BYTE_ORDER_MARK))).alias("header"))
         .withColumns(
             {
                 "positions": positions,
@@ -58,11 +89,3 @@ def audit_files(lines: DataFrame) -> DataFrame:
             lines_where(F.expr("width > header_columns")).alias("long_lines"),
         )
     )
-
-
-def align_fields(fields: DataFrame, headers: DataFrame) -> DataFrame:
-    """Turn the positional `fields` of accepted files into columns named by the headers."""
-    layouts = headers.where("accepted").select("file_id", "positions")
-    return lookup(fields, layouts, ["file_id"]).selectExpr(
-        *[f"element_at(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(HEADERS)]
-    )

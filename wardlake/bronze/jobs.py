@@ -4,14 +4,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlake.bronze.exports import align_fields, read_headers
+from wardlake.bronze.exports import read_exports
 from wardlake.lake import Lake
 from wardlake.schema import HEADERS, ValidationError, require_columns, with_raw_names
 from wardlake.session import run_together
 from wardlake.sources import csv_files
-from wardlake.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -34,19 +32,13 @@ def ingest_exports(lake: Lake, folder: str, escape: str = csv_files.ESCAPE) -> I
     ones filled with nulls and long ones cut. Files that land during the job wait for the next run.
     For files that double their inner quotes, give a quote as the `escape`.
     """
-    headers, found = materialize_measured(
-        read_headers(csv_files.read_lines(lake.spark, folder)),
-        files=F.count("*"),
-        width=F.max(F.when(F.col("accepted"), F.array_max("positions"))),
-    )
-    fields = csv_files.read_fields(lake.spark, folder, found["width"] or len(HEADERS), escape)
-    admissions = align_fields(fields, headers)
+    exports = read_exports(lake.spark, folder, escape)
     rows, rejected = run_together(
         lake.spark,
-        lambda: lake.bronze_admissions.overwrite(admissions),
-        lambda: lake.rejected_files.overwrite(headers.where("NOT accepted")),
+        lambda: lake.bronze_admissions.overwrite(exports.rows.drop("file_id")).count(),
+        lambda: lake.rejected_files.overwrite(exports.headers.where("NOT accepted")).count(),
     )
-    report = IngestReport(found["files"], rejected, rows, len(admissions.columns))
+    report = IngestReport(exports.files, rejected, rows, len(HEADERS))
     log.log(logging.WARNING if rejected else logging.INFO, "%s", report)
     return report
 

@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     full_load = add(commands.full_load, "--lake", *_LOAD, "--format")
     full_load.add_argument("--changes", help="a change feed to merge afterwards, matched by name")
     add(commands.incremental_load, "--lake", *_LOAD)
+    add(commands.accumulate, "--lake", "--exports", "--escape")
     add(commands.quarantine, "--lake")
 
     merge = add(commands.merge, "--lake", "--format")
@@ -63,6 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.check, "--lake", *_RESULT)
     add(commands.repair, "--lake")
     add(commands.publish, "--lake")
+    add(commands.star, "--lake")
+    add(commands.link, "--lake", *_RESULT)
 
     adopt = add(commands.adopt, "--lake", "--history", "--format")
     adopt.add_argument("--registry", help="its names and keys; by default read from the table")
@@ -86,11 +89,6 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.tables, "--lake")
     add(commands.patient, "--lake", *_RESULT).add_argument("key", help="such as P00001")
     add(commands.sql, "--lake", *_RESULT).add_argument("statement")
-    restore = add(commands.restore, "--lake")
-    restore.add_argument("table")
-    restore.add_argument("version", type=int)
-    unused = add(commands.unused, "--lake")
-    unused.add_argument("--keep", type=int, default=10, help="versions that must stay readable")
 
     query = add(commands.query, *_RESULT)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those in `queries`")

@@ -8,15 +8,18 @@ from wardlake.bronze.exports import audit_files
 from wardlake.catalog import QUERIES
 from wardlake.gold.jobs import publish_marts
 from wardlake.gold.refresh import merge_and_refresh
+from wardlake.gold.star import publish_star
 from wardlake.history import jobs as history
 from wardlake.history.changes import as_feed
 from wardlake.history.lookups import billing_history
 from wardlake.history.registry import registry_of
+from wardlake.identity.linkage import link_records
 from wardlake.lake import Lake
 from wardlake.models import jobs as models
 from wardlake.models.tasks import TASKS
 from wardlake.operators import scd2
 from wardlake.plans import runs
+from wardlake.plans.accumulation import load_new_exports
 from wardlake.plans.run_log import RunLog
 from wardlake.schema import PATIENTS
 from wardlake.silver import jobs as silver
@@ -25,6 +28,7 @@ from wardlake.streaming import feeds
 from wardlake.streaming.health import FeedHealthJob
 from wardlake.streaming.landing import BronzeJob, SilverJob
 from wardlake.streaming.patients import CurrentPatientsJob, HistoryJob, HospitalMartJob
+from wardlake.streaming.scoring import ScoringJob
 
 MERGES = {
     "safe": history.merge_changes,
@@ -39,6 +43,7 @@ STREAM_JOBS = {
     "hospitals": HospitalMartJob,
     "health": FeedHealthJob,
     "history": HistoryJob,
+    "predictions": ScoringJob,
 }
 
 
@@ -67,6 +72,11 @@ def incremental_load(spark: SparkSession, args: Namespace) -> None:
     runs.incremental_load(lake, runs.load_bronze(lake, args.exports, run, options), run, options)
 
 
+def accumulate(spark: SparkSession, args: Namespace) -> None:
+    """Add the exports that are new among the folders `file_id=NUMBER` to the clean admissions."""
+    load_new_exports(Lake(spark, args.lake), args.exports, args.escape)
+
+
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the bronze rows that cleaning rejects, each with its reason."""
     lake = Lake(spark, args.lake)
@@ -100,6 +110,18 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publish_marts(Lake(spark, args.lake))
 
 
+def star(spark: SparkSession, args: Namespace) -> None:
+    """Publish and validate the clean admissions as a fact table with six dimensions."""
+    lake = Lake(spark, args.lake)
+    publish_star(lake, lake.silver_admissions.read())
+
+
+def link(spark: SparkSession, args: Namespace) -> None:
+    """Give the clean admissions lasting person keys that split namesakes and join spellings."""
+    lake = Lake(spark, args.lake)
+    _deliver(link_records(lake, lake.silver_admissions.read(), lake.patient_registry.read()), args)
+
+
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Take over a type-2 patient table from another system, with the keys that it has issued."""
     table = spark.read.load(args.history, args.format)
@@ -149,7 +171,7 @@ def tables(spark: SparkSession, args: Namespace) -> None:
     """List the stored tables with their version, rows and columns."""
     for name, table in Lake(spark, args.lake).tables().items():
         rows = table.read()
-        print(f"{name}: version {table.versions.latest().number}, {rows.count()} rows")
+        print(f"{name}: version {table.version()}, {rows.count()} rows")
         print("  " + ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes))
 
 
@@ -164,18 +186,6 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-def restore(spark: SparkSession, args: Namespace) -> None:
-    """Make an earlier version of a table the latest again, for instance to undo a merge."""
-    Lake(spark, args.lake).tables()[args.table].versions.restore(args.version)
-
-
-def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the data folders that only old versions read. Nothing is deleted."""
-    for table in Lake(spark, args.lake).tables().values():
-        for folder in table.versions.unused_folders(args.keep):
-            print(folder)
-
-
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
     _deliver(QUERIES[args.name](spark, args.data), args)

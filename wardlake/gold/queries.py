@@ -4,10 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.gold import jobs, marts, refresh, restatements
+from wardlake.gold import jobs, marts, refresh, restatements, star
 from wardlake.history.inputs import lake_with_history, patient_changes, patient_history
 from wardlake.lake import Lake
 from wardlake.operators.scd2 import current_versions
+from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY
+from wardlake.silver.inputs import clean_admissions
+from wardlake.sources.inputs import read_input
 
 
 def gold_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +76,14 @@ def gold_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.month_end_snapshots(patient_history(spark, data_dir))
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all clean admissions as facts and dimensions, and read them back through the keys."""
+    lake = Lake.temporary(spark)
+    registry = read_input(spark, data_dir, "patient_registry")
+    lake.patient_registry.overwrite(registry.select(NORMALIZED_NAME, PATIENT_KEY))
+    star.publish_star(lake, lake.silver_admissions.overwrite(clean_admissions(spark, data_dir)))
+    return star.resolved_facts(lake).drop(NORMALIZED_NAME)
+
+
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_versions(patient_history(spark, data_dir))

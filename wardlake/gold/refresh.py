@@ -4,32 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.gold import totals
+from wardlake.gold.marts import HOSPITAL_ANALYTICS
 from wardlake.history.jobs import merge_changes
-from wardlake.lake import CURRENT_PART, Lake
+from wardlake.lake import Lake
+from wardlake.session import run_together
 from wardlake.sources.scratch import materialize
-from wardlake.sources.table import Progress
+from wardlake.sources.table import Progress, Table
 
 
 def merge_and_refresh(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Merge a feed, apply its effect to `lake.hospital_totals`, and return the changed mart rows.
+    """Merge a feed, apply its effect to the published hospital mart, and return the changed rows.
 
-    That table is the hospital mart with its additive totals. It records which version of the
-    patient table it reflects, and is rebuilt first if it has fallen behind, for instance because
-    an earlier run stopped between the merge and the refresh. A rerun changes nothing.
+    The exact sums behind the mart are kept in `lake.hospital_totals`. Both tables record which
+    version of the patient table they reflect, and are rebuilt first if they have fallen behind, for
+    instance because a run stopped between the merge and the refresh. A rerun changes nothing.
     """
-    mart, patients = lake.hospital_totals, lake.patient_scd
+    mart, sums = lake.mart(HOSPITAL_ANALYTICS.name), lake.hospital_totals
 
     def in_step() -> Progress:
-        return Progress("patient_scd", patients.version())
+        return Progress("patient_scd", lake.patient_scd.version())
 
+    def follow(table: Table) -> None:
+        if not table.has_reached(in_step()):
+            table.overwrite(with_rows_replaced(table.read(), affected, "hospital"), in_step())
+
+    if not sums.has_reached(in_step()):
+        rebuilt = totals.totals_by(lake.patient_scd.current(), "hospital")
+        sums.overwrite(totals.with_figures(rebuilt), in_step())
     if not mart.has_reached(in_step()):
-        rebuilt = totals.totals_by(patients.read([CURRENT_PART]), "hospital")
-        mart.overwrite(totals.with_figures(rebuilt), in_step())
+        mart.overwrite(sums.read().select("hospital", *totals.FIGURES), in_step())
     merged = merge_changes(lake, changes)
     moved = totals.movements("hospital", joining=merged.opened, leaving=merged.closed())
-    affected = materialize(affected_rows(mart.read(), moved, "hospital"))
-    if not mart.has_reached(in_step()):
-        mart.overwrite(with_rows_replaced(mart.read(), affected, "hospital"), in_step())
+    affected = materialize(affected_rows(sums.read(), moved, "hospital"))
+    run_together(lake.spark, lambda: follow(mart), lambda: follow(sums))
     return affected.where(F.isnotnull("action")).select("hospital", "action", *totals.FIGURES)
 
 
@@ -56,7 +63,7 @@ def affected_rows(mart: DataFrame, moved: DataFrame, key: str) -> DataFrame:
 
 def with_rows_replaced(mart: DataFrame, affected: DataFrame, key: str) -> DataFrame:
     """The mart after the inserts, updates and deletes of `affected_rows`."""
-    remaining = affected.where(F.isnotnull("total_patients")).drop("action")
+    remaining = affected.where(F.isnotnull("total_patients")).select(*mart.columns)
     return _matching(mart, affected, key, "left_anti").unionByName(remaining)
 
 

@@ -1,11 +1,17 @@
 """Change feeds: checking one that is handed in, and deriving one from a full export."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.hashing import fingerprint
 from wardlake.operators import scd2
-from wardlake.schema import PATIENT_KEY, PATIENTS, RECORD_COLUMNS, require_columns
+from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, RECORD_COLUMNS, require_columns
+from wardlake.silver.cleaning import with_normalized_name
+
+# The patient table before keys are attached.
+BY_NAME = replace(PATIENTS, key=NORMALIZED_NAME)
 
 
 def as_feed(changes: DataFrame) -> DataFrame:
@@ -25,14 +31,23 @@ def as_feed(changes: DataFrame) -> DataFrame:
     return changes.select("*", *missing)
 
 
-def decide_export(history: DataFrame, keyed_records: DataFrame) -> DataFrame:
-    """Each keyed patient's latest record as an open version, with what a merge would do with it."""
-    registered = keyed_records.where(F.isnotnull(PATIENT_KEY))
+def latest_by_name(records: DataFrame) -> DataFrame:
+    """The latest record of each normalized name, as an open version."""
+    return scd2.initial_versions(with_normalized_name(records), BY_NAME, "admission_date")
+
+
+def decide_export(history: DataFrame, records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each registered patient's latest record as an open version, with what a merge would do.
+
+    Records are reduced to one per name before they meet the registry, so that join has no hot key.
+    Names that share a key are then reduced again, in the shuffle that the decision needs anyway.
+    """
+    registered = latest_by_name(records).join(registry, NORMALIZED_NAME)
     candidates = scd2.initial_versions(registered, PATIENTS, "admission_date")
     return scd2.decide(history, candidates, PATIENTS)
 
 
-def detect_changes(history: DataFrame, keyed_records: DataFrame) -> DataFrame:
+def detect_changes(history: DataFrame, records: DataFrame, registry: DataFrame) -> DataFrame:
     """The latest records that are news to `history`, typed as `new_key` or `new_version`."""
-    changes = scd2.applied_changes(decide_export(history, keyed_records))
+    changes = scd2.applied_changes(decide_export(history, records, registry))
     return changes.withColumnRenamed(scd2.ACTION, "change_type")

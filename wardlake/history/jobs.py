@@ -1,23 +1,27 @@
-"""The jobs that write the stored patient table. Each changes it in one all-or-nothing step."""
+"""The jobs that write the stored patient table. Each changes it in one all-or-nothing step.
+
+A merge reads and replaces only the buckets that its keys lie in.
+"""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.history.changes import as_feed, decide_export
-from wardlake.lake import CURRENT_PART, Lake
+from wardlake.functions.names import sequence_key
+from wardlake.history.changes import BY_NAME, as_feed, decide_export, latest_by_name
+from wardlake.lake import Lake, new_numbering
 from wardlake.operators import scd2
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, narrow_to
+from wardlake.operators.ranking import number_rows
 from wardlake.operators.rows import count_each, first_per_group
-from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action, Dimension
+from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action
 from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, VERSION_SCHEMA
 from wardlake.session import run_together
 from wardlake.silver.cleaning import with_normalized_name
-from wardlake.silver.jobs import keyed_admissions, renumber_patients
-from wardlake.sources.scratch import materialize_measured, measure
+from wardlake.silver.keys import sequence_keys
+from wardlake.sources.scratch import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +30,10 @@ _COUNTED_ACTIONS = (*Action.REJECTED, Action.UNCHANGED, *Action.APPLIED)
 
 @dataclass(frozen=True)
 class MergeResult:
-    """How many changes met each action, the current rows before, and the new current rows."""
+    """How many changes met each action, and the new current rows.
+
+    `current_before` has the earlier current rows of the buckets that were rewritten.
+    """
 
     actions: dict[str, int]
     current_before: DataFrame
@@ -34,30 +41,41 @@ class MergeResult:
 
     def closed(self) -> DataFrame:
         """The rows that ceased to be current, as they were before."""
-        keys = self.opened.select(PATIENT_KEY)
-        return lookup(self.current_before, keys, [PATIENT_KEY], "left_semi")
+        keys, applied = self.opened.select(PATIENT_KEY), sum(map(self.actions.get, Action.APPLIED))
+        return lookup(self.current_before, keys, [PATIENT_KEY], "left_semi", at_most=applied)
 
 
 def adopt(lake: Lake, history: DataFrame, registry: DataFrame) -> None:
-    """Store a patient table and key registry that were kept elsewhere as the lake's own."""
+    """Replace the patient table and the key registry, such as with those of another system.
+
+    Both are stamped with one new numbering. If only one of the writes succeeds, the stamps differ,
+    and no job will issue a key or merge a change until this is done again.
+    """
+    stamp = new_numbering()
+    registry = registry.select(NORMALIZED_NAME, PATIENT_KEY)
     run_together(
         lake.spark,
-        lambda: lake.patient_scd.overwrite(history.select(*PATIENTS.columns)),
-        lambda: lake.patient_registry.overwrite(registry.select(NORMALIZED_NAME, PATIENT_KEY)),
+        lambda: lake.patient_scd.overwrite(history.select(*PATIENTS.columns), stamp),
+        lambda: lake.patient_registry.overwrite(registry, stamp),
     )
 
 
 def load_latest(lake: Lake, records: DataFrame) -> int:
     """Number all patients afresh and replace the table with each one's latest valid record.
 
-    Copies among the `records` change nothing, so they need not be removed first.
+    The `records` are read once, and copies among them change nothing. Returns the stored versions.
     """
-    return _load(lake, records, scd2.initial_versions)
+    numbered = number_rows(latest_by_name(records), [NORMALIZED_NAME], "number")
+    versions = numbered.withColumn(PATIENT_KEY, sequence_key("number"))
+    return _load(lake, versions, registry=versions)
 
 
 def load_full_history(lake: Lake, records: DataFrame) -> int:
     """Like `load_latest`, but with a version for every day on which a patient was admitted."""
-    return _load(lake, records, scd2.full_history)
+    named = with_normalized_name(records)
+    versions = materialize(scd2.full_history(named, BY_NAME, "admission_date"))
+    registry = sequence_keys(scd2.current_versions(versions).select(NORMALIZED_NAME))
+    return _load(lake, versions.join(registry, NORMALIZED_NAME), registry)
 
 
 def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
@@ -66,45 +84,48 @@ def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
     Each decision goes to the change ledger first, where `rejected_changes` finds the unusable and
     late changes with their reason. The table is then updated from these stored decisions.
     """
-    changes, ledger = as_feed(changes), lake.change_ledger
-    earlier = ledger.version()
-    usable = scd2.decide_feed(lake.patient_scd.read(), changes, PATIENTS)
-    ledger.append(usable.unionByName(scd2.unusable_changes(changes, PATIENTS)))
-    decided = ledger.read_since(earlier)
-    actions = measure(decided, **count_each(ACTION, _COUNTED_ACTIONS))
-    return _add(lake, scd2.versions_to_add(decided, PATIENTS), actions)
+    lake.require_one_numbering()
+    changes, table = as_feed(changes), lake.patient_scd
+    touched = table.touched_by(changes)
+    history = narrow_to(table.read(touched.partitions), changes, [PATIENT_KEY], touched.at_most)
+    usable = scd2.decide_feed(history, changes, PATIENTS)
+    unusable = scd2.unusable_changes(changes, PATIENTS)
+    return _apply(lake, lake.change_ledger.append(usable.unionByName(unusable)))
 
 
-def merge_export(lake: Lake) -> MergeResult:
-    """Merge each registered patient's latest stored admission, if it is newer than the table."""
+def merge_export(lake: Lake, records: DataFrame) -> MergeResult:
+    """Merge each registered patient's latest of the `records`, if it is newer than the table."""
+    lake.require_one_numbering()
     lake.patient_scd.create_if_missing(VERSION_SCHEMA)
-    decided, actions = materialize_measured(
-        decide_export(lake.patient_scd.read(), keyed_admissions(lake)),
-        **count_each(ACTION, _COUNTED_ACTIONS),
-    )
-    return _add(lake, scd2.applied_changes(decided).drop(ACTION), actions)
+    decided = decide_export(lake.patient_scd.read(), records, lake.patient_registry.read())
+    return _apply(lake, materialize(decided))
 
 
 def merge_changes_unguarded(lake: Lake, changes: DataFrame) -> None:
     """Merge a feed with `scd2.merge_unguarded`. Running it again damages the table further."""
-    current = lake.patient_scd.read([CURRENT_PART])
-    merged = scd2.merge_unguarded(current, as_feed(changes), PATIENTS)
-    lake.patient_scd.replace_partitions([CURRENT_PART], merged)
+    lake.require_one_numbering()
+    usable, table = scd2.usable_changes(as_feed(changes), PATIENTS), lake.patient_scd
+    partitions = table.current_partitions_of(usable)
+    merged = scd2.merge_unguarded(table.read(partitions), usable, PATIENTS)
+    table.replace_partitions(partitions, merged)
 
 
 def backfill_changes(lake: Lake, changes: DataFrame) -> None:
     """Merge a feed with late changes at their true place; unusable ones go to the ledger."""
-    changes, table = as_feed(changes), lake.patient_scd
+    lake.require_one_numbering()
+    changes = as_feed(changes)
+    usable = scd2.usable_changes(changes, PATIENTS)
+    touched = lake.patient_scd.touched_by(usable)
     run_together(
         lake.spark,
         lambda: lake.change_ledger.append(scd2.unusable_changes(changes, PATIENTS)),
-        lambda: table.overwrite(scd2.backfill(table.read(), changes, PATIENTS)),
+        lambda: touched.replace_with(scd2.rebuild_timelines(touched.rows(), usable, PATIENTS)),
     )
 
 
-def repair(lake: Lake) -> int:
-    """Rewrite the table as one clean timeline per patient; count the versions that remain."""
-    return lake.patient_scd.overwrite(scd2.repair(lake.patient_scd.read(), PATIENTS))
+def repair(lake: Lake) -> None:
+    """Rewrite the table as one clean timeline per patient."""
+    lake.patient_scd.overwrite(scd2.repair(lake.patient_scd.read(), PATIENTS))
 
 
 def rejected_changes(lake: Lake) -> DataFrame:
@@ -116,28 +137,24 @@ def rejected_changes(lake: Lake) -> DataFrame:
     return first_per_group(lake.change_ledger.read(), [CHANGE_ID], is_rejected).where(is_rejected)
 
 
-def _load(
-    lake: Lake, records: DataFrame, build: Callable[[DataFrame, Dimension, str], DataFrame]
-) -> int:
-    """Issue a key for every record and store the versions that `build` makes of them.
+def _load(lake: Lake, versions: DataFrame, registry: DataFrame) -> int:
+    adopt(lake, versions, registry)
+    found = measure(lake.patient_scd.read(), versions=F.count("*"), keys=F.count_if(scd2.CURRENT))
+    log.info("loaded %(versions)d records for %(keys)d distinct keys", found)
+    return found["versions"]
 
-    Names and fresh keys correspond one to one, so versions are chosen by name and keyed afterwards.
-    The join then meets the few versions of a frequent name instead of all its admissions.
-    """
-    patients = renumber_patients(lake, records)
-    by_name = replace(PATIENTS, key=NORMALIZED_NAME)
-    versions = build(with_normalized_name(records), by_name, "admission_date")
-    keyed = versions.join(lake.patient_registry.read(), NORMALIZED_NAME, "left")
-    stored = lake.patient_scd.overwrite(keyed.select(*PATIENTS.columns))
-    log.info("loaded %d records for %d distinct keys", stored, patients)
-    return stored
-
-
-def _add(lake: Lake, added: DataFrame, actions: dict[str, int]) -> MergeResult:
-    """Closed versions never change, so only the current partition is read and rewritten."""
-    current = lake.patient_scd.read([CURRENT_PART])
-    if any(actions[action] for action in Action.APPLIED):
-        merged = scd2.add_versions(current, added, PATIENTS)
-        lake.patient_scd.replace_partitions([CURRENT_PART], merged)
+
+def _apply(lake: Lake, decided: DataFrame) -> MergeResult:
+    """Carry out stored decisions. Closed versions never change, so they are not even read."""
+    table, added = lake.patient_scd, scd2.versions_to_add(decided, PATIENTS)
+    actions, partitions = run_together(
+        lake.spark,
+        lambda: measure(decided, **count_each(ACTION, _COUNTED_ACTIONS)),
+        lambda: table.current_partitions_of(scd2.applied_changes(decided)),
+    )
+    current = table.read(partitions)
+    if partitions:
+        merged = scd2.add_versions(current, added, PATIENTS, at_most=sum(partitions.values()))
+        table.replace_partitions(partitions, merged)
     log.info("merged changes: %s", actions)
     return MergeResult(actions, current, scd2.current_versions(added))

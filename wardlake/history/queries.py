@@ -11,6 +11,7 @@ from wardlake.history.lookups import FIRST_KEY, billing_history, with_version_at
 from wardlake.history.registry import registry_mismatches
 from wardlake.lake import Lake
 from wardlake.operators import scd2
+from wardlake.operators.joins import lookup
 from wardlake.schema import PATIENTS
 from wardlake.silver.inputs import clean_admissions, valid_admissions
 from wardlake.silver.keys import with_keys
@@ -68,7 +69,9 @@ def scd2_merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_merge_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients for whom switching from the unguarded merge to the safe one changes the rows."""
-    history, changes = patient_history(spark, data_dir), patient_changes(spark, data_dir)
+    changes = patient_changes(spark, data_dir)
+    keys = changes.select(PATIENTS.key).distinct()
+    history = materialize(lookup(patient_history(spark, data_dir), keys, keys.columns, "left_semi"))
     unguarded = scd2.merge_unguarded(history, changes, PATIENTS)
     return scd2.differences(unguarded, scd2.merge(history, changes, PATIENTS), PATIENTS).toDF(
         PATIENTS.key, "only_unguarded", "only_safe", "current_unguarded", "current_safe"
@@ -78,8 +81,8 @@ def scd2_merge_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed that the raw admissions imply for registered patients."""
     registry = read_input(spark, data_dir, "patient_registry")
-    keyed = with_keys(valid_admissions(spark, data_dir), registry)
-    return detect_changes(patient_history(spark, data_dir), keyed)
+    records = valid_admissions(spark, data_dir)
+    return detect_changes(patient_history(spark, data_dir), records, registry)
 
 
 def scd2_key_history(spark: SparkSession, data_dir: str, key: str = FIRST_KEY) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.identity import linkage, spellings
+from wardlake.lake import Lake
 from wardlake.silver.inputs import clean_admissions
 from wardlake.sources.inputs import read_input
+from wardlake.sources.scratch import materialize
 
 
 def patient_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +22,8 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_probabilistic_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean admission under a learned key that splits namesakes and joins spellings."""
     registry = read_input(spark, data_dir, "patient_registry")
-    return linkage.link_records(clean_admissions(spark, data_dir), registry)
+    admissions = materialize(clean_admissions(spark, data_dir))
+    return linkage.link_records(Lake.temporary(spark), admissions, registry)
 
 
 def _names_and_traits(spark: SparkSession, data_dir: str) -> DataFrame:

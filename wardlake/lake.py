@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
-from wardlake.schema import PATIENT_KEY
-from wardlake.sources.keyed_table import KeyedTable
+from wardlake.schema import PATIENT_KEY, ValidationError
+from wardlake.sources.buckets import BucketedTable, HistoryTable
 from wardlake.sources.location import Location
 from wardlake.sources.scratch import scratch_folder
-from wardlake.sources.table import Table
+from wardlake.sources.table import Progress, Table
 
-CURRENT_PART = "current"
+_NUMBERING = "numbering"
 
 # Partition labels. A redelivered message is an exact copy, so it falls on the same day.
 _DAY_RECEIVED = "unix_seconds(received_at) div 86400"
 _WEEK_RECEIVED = f"{_DAY_RECEIVED} div 7"
 _MONTH_ADMITTED = "date_format(admission_date, 'yyyy-MM')"
-_CURRENT_OR_CLOSED = f"if(is_current, '{CURRENT_PART}', 'closed')"
 
 
-class Lake:
-    """The tables under one root folder. Jobs take a `Lake` and pass data to each other through it.
+def new_numbering() -> Progress:
+    """A stamp for a registry with fresh keys, and for the patient table that uses them."""
+    return Progress(_NUMBERING, uuid4().int)
 
-    The patient table keeps current and closed rows in separate partitions: a merge rewrites only
-    the former, and the marts read nothing else.
-    """
+
+class Lake:
+    """The tables under one root folder. Jobs take a `Lake` and pass data to each other in it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -34,23 +36,29 @@ class Lake:
         # Written by batch jobs.
         self.bronze_admissions = Table(bronze / "admissions")
         self.rejected_files = Table(bronze / "rejected_files")
+        self.landed_admissions = Table(bronze / "landed_admissions")
+        self.export_batch = Table(bronze / "export_batch")
+        self.export_ledger = Table(silver / "export_ledger")
         self.silver_admissions = Table(silver / "admissions")
+        self.export_admissions = Table(silver / "export_admissions")
         self.negative_billing = Table(silver / "negative_billing")
         self.quarantine = Table(silver / "quarantine")
         self.patient_registry = Table(silver / "patient_registry")
-        self.patient_scd = Table(silver / "patient_scd", _CURRENT_OR_CLOSED)
+        self.patient_scd = HistoryTable(silver / "patient_scd", PATIENT_KEY)
         self.change_ledger = Table(silver / "change_ledger")
+        self.person_keys = Table(silver / "person_keys")
         self.hospital_totals = self.mart("hospital_totals")
         self.patient_sketches = self.mart("patient_sketches")
 
         # Written by streaming jobs.
-        self.messages = Table(bronze / "messages", _DAY_RECEIVED, gather=True)
-        self.seen_messages = Table(bronze / "seen_messages", _DAY_RECEIVED, gather=True)
-        self.rejected_messages = Table(silver / "rejected_messages", _WEEK_RECEIVED, gather=True)
-        self.live_admissions = Table(silver / "live_admissions", _MONTH_ADMITTED, gather=True)
-        self.live_patients = KeyedTable(silver / "live_patients", PATIENT_KEY)
-        self.live_patient_scd = KeyedTable(silver / "live_patient_scd", PATIENT_KEY)
+        self.messages = Table(bronze / "messages", _DAY_RECEIVED)
+        self.seen_messages = Table(bronze / "seen_messages", _DAY_RECEIVED)
+        self.rejected_messages = Table(silver / "rejected_messages", _WEEK_RECEIVED)
+        self.live_admissions = Table(silver / "live_admissions", _MONTH_ADMITTED)
+        self.live_patients = BucketedTable(silver / "live_patients", PATIENT_KEY)
+        self.live_patient_scd = BucketedTable(silver / "live_patient_scd", PATIENT_KEY)
         self.live_hospital_analytics = self.mart("live_hospital_analytics")
+        self.live_predictions = Table(self.root / "gold" / "live_predictions", _DAY_RECEIVED)
         self.feed_health = self.mart("feed_health")
 
     @classmethod
@@ -62,13 +70,17 @@ class Lake:
         """The gold table of this name."""
         return Table(self.root / "gold" / name)
 
-    def tables(self) -> dict[str, Table | KeyedTable]:
+    def require_one_numbering(self) -> None:
+        """Raise `ValidationError` unless a key means one patient in the registry and the table."""
+        if self.patient_registry.position(_NUMBERING) != self.patient_scd.position(_NUMBERING):
+            raise ValidationError(
+                "the key registry and the patient table come from different numberings;"
+                " finish or repeat the full load or adoption that stopped"
+            )
+
+    def tables(self) -> dict[str, Table]:
         """The tables that have been written, under the names that they have here."""
-        named = {
-            name: table
-            for name, table in vars(self).items()
-            if isinstance(table, Table | KeyedTable)
-        }
+        named = {name: table for name, table in vars(self).items() if isinstance(table, Table)}
         named |= {name: self.mart(name) for name in (self.root / "gold").names()}
         return {name: table for name, table in named.items() if table.exists()}
 

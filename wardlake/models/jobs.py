@@ -51,7 +51,7 @@ class ModelStore:
     def deployed(self) -> PipelineModel:
         """The model that the reviews have left in service."""
         last = self.last_review()
-        if last is None:
+        if last is None or last.deployed_model_id is None:
             raise FileNotFoundError(f"no model has been promoted under {self._folder}")
         return self.load(last.deployed_model_id)
 
@@ -68,35 +68,43 @@ def score(
     losses = {"loss": F.avg(task.loss(F.col("prediction")))}
     if baseline is not None:
         losses["baseline_loss"] = F.avg(task.loss(F.lit(baseline)))
-    store.predictions.overwrite(task.score(model, examples).drop("tokens"))
-    report = measure(store.predictions.read(), scored=F.count("*"), **losses)
-    report |= task.diagnostics(store.predictions.read())
+    stored = store.predictions.overwrite(task.score(model, examples).drop("tokens"))
+    report = measure(stored, scored=F.count("*"), **losses) | task.diagnostics(stored)
     log.info("%s, by %s: %s", task.name, task.loss_name, report)
     return report
 
 
+def train(store: ModelStore, examples: DataFrame) -> PipelineModel:
+    """Learn from all `examples`, store the model, and return the stored copy."""
+    return store.load(store.save(store.task.fit(examples)))
+
+
 def train_and_score(store: ModelStore, examples: DataFrame, cutoff: date) -> dict:
     """Learn from what was known before `cutoff`, then `score` what is due from that day on.
 
     The model is stored, and it is the stored copy that scores.
     """
     task, training = store.task, examples.where(F.col("known_on") < cutoff)
-    model_id, baseline = run_together(
-        examples.sparkSession,
-        lambda: store.save(task.fit(training)),
-        lambda: task.baseline(training),
+    model, baseline = run_together(
+        examples.sparkSession, lambda: train(store, training), lambda: task.baseline(training)
     )
-    due = examples.where(F.col("scored_on") >= cutoff)
-    return score(store, store.load(model_id), due, baseline)
+    return score(store, model, examples.where(F.col("scored_on") >= cutoff), baseline)
+
+
+def review_days(admissions: DataFrame, since: date) -> list[date]:
+    """The first day after each month that has admissions, from `since` on."""
+    day = F.add_months(F.trunc("admission_date", "month"), 1)
+    days = admissions.where(day.between(since, date.max)).select(day).distinct()
+    return sorted(row[0] for row in days.collect())
 
 
 def review(store: ModelStore, examples: DataFrame, today: date) -> None:
     """Train a candidate, hold it against the deployed model, and promote it if it is better.
 
     Both are judged on the outcomes that became known in the last full month before `today`; the
-    candidate learns only from earlier ones. The first candidate is promoted unopposed. Appending to
-    the version log is what deploys a model, so a review either happens whole or not at all. One
-    whose month has already been used is skipped.
+    candidate learns only from earlier ones. It is never promoted without records of both kinds,
+    not even if no model is deployed yet. Appending to the version log is what deploys a model, so a
+    review either happens whole or not at all. One whose month has already been used is skipped.
     """
     month_end = today.replace(day=1) - timedelta(days=1)
     month_start = month_end.replace(day=1)
@@ -104,24 +112,28 @@ def review(store: ModelStore, examples: DataFrame, today: date) -> None:
     if last and last.holdout_month >= month_start:
         return
 
-    model_id = store.save(task.fit(examples.where(F.col("known_on") < month_start)))
-    deployed = store.load(last.deployed_model_id) if last else None
+    training = examples.where(F.col("known_on") < month_start)
+    model_id, learned = run_together(spark, lambda: store.save(task.fit(training)), training.count)
+    serving = (last.deployed_version, last.deployed_model_id) if last else (None, None)
+    deployed = store.load(serving[1]) if serving[1] else None
     holdout = examples.where(F.col("known_on").between(month_start, month_end))
     records, loss, deployed_loss = _compare(task, holdout, store.load(model_id), deployed)
     version = last.version + 1 if last else 1
-    promoted = last is None or (loss is not None and loss < deployed_loss)
+    promoted = learned > 0 and loss is not None and (deployed is None or loss < deployed_loss)
+    deployed_version, deployed_model_id = (version, model_id) if promoted else serving
     entry = {
         "model": F.lit(task.name),
         "version": F.lit(version),
         "holdout_month": F.lit(month_start),
+        "training_records": F.lit(learned).cast("bigint"),
         "holdout_records": F.lit(records).cast("bigint"),
         "metric": F.lit(task.loss_name),
         "candidate_loss": F.lit(loss).cast("double"),
         "deployed_loss": F.lit(deployed_loss).cast("double"),
         "promoted": F.lit(promoted),
-        "deployed_version": F.lit(version if promoted else last.deployed_version),
+        "deployed_version": F.lit(deployed_version).cast("int"),
         "model_id": F.lit(model_id),
-        "deployed_model_id": F.lit(model_id if promoted else last.deployed_model_id),
+        "deployed_model_id": F.lit(deployed_model_id).cast("string"),
     }
     store.version_log.append(spark.range(1, numPartitions=1).withColumns(entry).drop("id"))
     log.info("%s version %d: loss %s against %s", task.name, version, loss, deployed_loss)

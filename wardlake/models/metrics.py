@@ -1,21 +1,15 @@
 """Measures of a model's quality that are not a plain mean."""
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_BINS = 10_000
 
 
 def area_under_roc(scored: DataFrame, probability: str, outcome: str) -> float | None:
     """The chance that a true outcome has a higher probability than a false one; ties count half.
 
-    Probabilities are compared to four decimals, so only a histogram of 10,001 bins is fetched.
+    It is None unless both outcomes occur.
     """
-    bins = scored.groupBy(F.floor(F.col(probability) * _BINS)).agg(
-        F.count_if(outcome), F.count_if(~F.col(outcome))
-    )
-    positives = negatives = ordered_pairs = 0
-    for _, true, false in sorted(bins.collect()):
-        ordered_pairs += true * (negatives + false / 2)
-        positives, negatives = positives + true, negatives + false
-    return ordered_pairs / (positives * negatives) if positives and negatives else None
+    pairs = scored.selectExpr(f"{probability} AS rawPrediction", f"double({outcome}) AS label")
+    if pairs.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(numBins=0).evaluate(pairs)

@@ -1,6 +1,5 @@
 """Named prediction and monitoring queries over a data folder."""
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -14,9 +13,8 @@ from wardlake.session import run_together
 from wardlake.silver.inputs import clean_admissions
 from wardlake.sources.scratch import materialize
 
-# The first day that models do not learn from, and the days on which they are then reviewed.
+# The first day that models do not learn from.
 CUTOFF = date(2025, 1, 1)
-REVIEW_DAYS = (CUTOFF, date(2025, 5, 1), date(2025, 9, 1), date(2026, 1, 1))
 
 
 def predict_billing_amount(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -40,11 +38,12 @@ def predict_readmission_risk(
 
 
 def model_retrain_and_promote(
-    spark: SparkSession, data_dir: str, review_days: Sequence[date] = REVIEW_DAYS
+    spark: SparkSession, data_dir: str, since: date = CUTOFF
 ) -> DataFrame:
-    """Review the three models on each day, with what was known by then; return the version log."""
+    """Review the three models after every month, with what was known by then; return the log."""
     lake = Lake.temporary(spark)
     admissions = materialize(clean_admissions(spark, data_dir))
+    review_days = jobs.review_days(admissions, since) or [since]
 
     def follow(task: Task) -> DataFrame:
         store = jobs.ModelStore(lake, task)

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from wardlake.schema import NORMALIZED_NAME
 from wardlake.session import run_together
 from wardlake.silver.cleaning import with_normalized_name
-from wardlake.sources.scratch import materialize_measured
+from wardlake.sources.scratch import materialize_counted, materialize_measured, release
 
 _COORDINATES = {
     "age": "average_age",
     "frequency": "ln(admissions)",
     "billing": "log1p(least(average_billing, 1e300))",
 }
-_CELLS_PER_DEVIATION = (8, 2**40)
-_ENOUGH_CELLS = 500
 _STARTS = ("k-means||", "random", "random")
 
 
@@ -49,11 +47,7 @@ def patient_segments(admissions: DataFrame, segments: int = 5) -> DataFrame:
         return F.lit(0.0) if is_constant else (F.expr(_COORDINATES[name]) - mean) / deviation
 
     points = patients.withColumns({name: standardized(name) for name in _COORDINATES})
-    cells, cell_count = _weighted_cells(points)
-    if cell_count <= segments:
-        centers = [cell.features for cell in cells.take(segments)]
-    else:
-        centers = _best_clustering(cells, segments).clusterCenters()
+    centers = _best_centers(points, segments)
     distances = [
         " + ".join(f"pow({name} - {place}D, 2)" for name, place in zip(_COORDINATES, center))
         for center in centers
@@ -62,31 +56,28 @@ def patient_segments(admissions: DataFrame, segments: int = 5) -> DataFrame:
     return points.selectExpr(*patients.columns, f"array_min(array({choices})).col2 AS segment")
 
 
-def _weighted_cells(points: DataFrame) -> tuple[DataFrame, int]:
-    """The mean and the number of the points in each cell of a grid, and the number of cells.
+def _best_centers(points: DataFrame, segments: int) -> list:
+    """Of several starts, the one that uses the most segments and then leaves the least distance.
 
-    Every patient counts, but k-means iterates over some thousand cells instead of all patients.
-    Where the coarse grid has too few cells to stand for the points, a very fine one is used.
+    Patients with the very same point are one weighted point, so that no start draws it twice.
+    With no more points than segments there is nothing to cluster.
     """
-    mean_point = array_to_vector(F.array(*[F.avg(name) for name in _COORDINATES]))
-    for resolution in _CELLS_PER_DEVIATION:
-        cell = F.array(*[F.floor(F.col(name) * resolution) for name in _COORDINATES]).alias("cell")
-        cells = points.groupBy(cell).agg(mean_point.alias("features"), F.count("*").alias("weight"))
-        cells, found = materialize_measured(cells.orderBy("cell"), cells=F.count("*"))
-        if found["cells"] >= _ENOUGH_CELLS:
-            break
-    return cells, found["cells"]
-
-
-def _best_clustering(cells: DataFrame, segments: int) -> KMeansModel:
-    """Of several starts, the one that uses the most segments and then leaves the least distance."""
+    weighted, count = materialize_counted(
+        points.groupBy(*_COORDINATES)
+        .agg(F.count("*").alias("weight"))
+        .orderBy(*_COORDINATES)
+        .select(array_to_vector(F.array(*_COORDINATES)).alias("features"), "weight")
+    )
+    if count <= segments:
+        return [point.features for point in weighted.take(segments)]
     attempts = [
         KMeans(k=segments, initMode=start, seed=seed, weightCol="weight", maxIter=100, tol=0.02)
         for seed, start in enumerate(_STARTS)
     ]
-    models = run_together(cells.sparkSession, *[partial(kmeans.fit, cells) for kmeans in attempts])
+    models = run_together(points.sparkSession, *[partial(x.fit, weighted) for x in attempts])
+    release(weighted)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
-    return max(models, key=quality)
+    return max(models, key=quality).clusterCenters()

@@ -2,15 +2,16 @@
 
 A record is described by a few tokens such as `age=6` and `condition=sepsis`. Records with the same
 tokens are combined into one weighted row before fitting, so the solver iterates over a table whose
-size follows the number of combinations, not of admissions. A token that training has not seen is
-ignored when scoring.
+size follows the number of combinations, not of admissions. Every token and every outcome of the
+training records is learned, however rare. A token that training has not seen is ignored when
+scoring.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,19 @@ from wardlake.analytics.stays import DISCHARGE, READMISSION_DAYS, discharge_days
 from wardlake.models.metrics import area_under_roc
 from wardlake.operators.joins import lookup
 from wardlake.schema import NORMALIZED_NAME, PLACEHOLDER_NAMES, RECORD_COLUMNS
-from wardlake.sources.scratch import materialize
+from wardlake.sources.scratch import materialize, materialize_counted, release
 
-_VOCABULARY_SIZE = 2_000
+_EVERY_TOKEN = 2**31 - 1
 _AGE_BAND = "least(greatest(age, 0), 99) div 10"
 _NIGHTS = "datediff(discharge_date, admission_date)"
 _STAY_BAND = f"least(greatest({_NIGHTS}, 0) div 4, 4)"
+_NIGHTS_BAND = f"if({_NIGHTS} < 0, -1, floor(4 * ln(1 + least({_NIGHTS}, 60))))"
+
+
+def _tokens(**features: str) -> str:
+    """SQL for an array of `name=value` tokens, blind to case and spaces."""
+    values = (f"concat('{name}=', concat_ws('/', {parts}))" for name, parts in features.items())
+    return "array(" + ", ".join(f"lower(replace({value}, ' '))" for value in values) + ")"
 
 
 class Task(ABC):
@@ -37,6 +45,7 @@ class Task(ABC):
 
     name: str
     loss_name: str
+    tokens: str
 
     @abstractmethod
     def examples(self, admissions: DataFrame) -> DataFrame:
@@ -73,18 +82,17 @@ class BillingAmount(Task):
 
     name = "billing_amount"
     loss_name = "mean_absolute_error"
+    tokens = _tokens(
+        condition="medical_condition",
+        case="medical_condition, admission_type",
+        nights=_NIGHTS_BAND,
+        course=f"medical_condition, {_NIGHTS_BAND}",
+        insurer="insurance_provider",
+        age=_AGE_BAND,
+    )
 
     def examples(self, admissions: DataFrame) -> DataFrame:
-        nights = f"if({_NIGHTS} < 0, -1, floor(4 * ln(1 + least({_NIGHTS}, 60))))"
-        tokens = _tokens(
-            condition="medical_condition",
-            case="medical_condition, admission_type",
-            nights=nights,
-            course=f"medical_condition, {nights}",
-            insurer="insurance_provider",
-            age=_AGE_BAND,
-        )
-        return _examples(admissions, tokens, "billing_amount", "admission_date")
+        return _examples(admissions, self.tokens, "billing_amount", "admission_date")
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         cells = (
@@ -92,7 +100,7 @@ class BillingAmount(Task):
             .groupBy("tokens")
             .agg(F.avg(F.log1p("outcome")).alias("label"), F.count("*").alias("weight"))
         )
-        return _fit(cells, 1, LinearRegression(weightCol="weight", regParam=1e-3, solver="normal"))
+        return _fit(cells, 1, LinearRegression(weightCol="weight", regParam=1e-3))
 
     def prediction(self) -> Column:
         return F.expr("expm1(least(greatest(prediction, 0), 700))")
@@ -109,24 +117,27 @@ class LabResult(Task):
 
     name = "test_result"
     loss_name = "error_rate"
-    most_classes = 20
+    tokens = _tokens(
+        condition="medical_condition",
+        type="admission_type",
+        medication="medication",
+        treatment="medical_condition, medication",
+        age=_AGE_BAND,
+    )
 
     def examples(self, admissions: DataFrame) -> DataFrame:
-        tokens = _tokens(
-            condition="medical_condition",
-            type="admission_type",
-            medication="medication",
-            age=_AGE_BAND,
-        )
-        return _examples(admissions, tokens, "test_results", "admission_date")
+        return _examples(admissions, self.tokens, "test_results", "admission_date")
 
     def fit(self, examples: DataFrame) -> PipelineModel:
-        counts = materialize(examples.groupBy("tokens", "outcome").count())
-        results = self._common_results(counts)
-        label = F.array_position(F.lit(results), F.col("outcome")) - 1
-        cells = counts.select("tokens", label.alias("label"), F.col("count").alias("weight"))
-        naming = IndexToString(inputCol="prediction", outputCol="result", labels=results)
-        return _fit(cells.where("label >= 0"), len(results), _logistic_regression(), naming)
+        weight = F.count("*").alias("weight")
+        counts, size = materialize_counted(examples.groupBy("tokens", "outcome").agg(weight))
+        indexer = StringIndexer(inputCol="outcome", outputCol="label")
+        index = indexer.fit(counts if size else counts.sparkSession.sql("SELECT '' AS outcome"))
+        naming = IndexToString(inputCol="prediction", outputCol="result", labels=index.labels)
+        cells = index.transform(counts).drop("outcome")
+        model = _fit(cells, len(index.labels), _logistic_regression(), naming)
+        release(counts)
+        return model
 
     def prediction(self) -> Column:
         return F.col("result")
@@ -135,13 +146,8 @@ class LabResult(Task):
         return (F.col("outcome") != prediction).cast("double")
 
     def baseline(self, examples: DataFrame) -> str:
-        return self._common_results(examples.groupBy("outcome").count())[0]
-
-    def _common_results(self, counts: DataFrame) -> list[str]:
-        """The results worth predicting, commonest first. A stray spelling is never likeliest."""
-        totals = counts.groupBy("outcome").agg(F.sum("count").alias("records"))
-        ranked = totals.orderBy(F.desc("records"), "outcome").take(self.most_classes)
-        return [row.outcome for row in ranked if 100 * row.records >= ranked[0].records] or [""]
+        commonest = examples.groupBy("outcome").count().orderBy(F.desc("count"), "outcome").first()
+        return commonest.outcome if commonest else ""
 
 
 class ReadmissionRisk(Task):
@@ -152,19 +158,19 @@ class ReadmissionRisk(Task):
 
     name = "readmission_risk"
     loss_name = "log_loss"
+    tokens = _tokens(
+        condition="medical_condition",
+        type="admission_type",
+        result="test_results",
+        age=_AGE_BAND,
+        stay=_STAY_BAND,
+        visits="least(floor(log2(discharges_so_far)), 5)",
+    )
 
     def examples(self, admissions: DataFrame) -> DataFrame:
         stays = named_stays(admissions).where(~F.col(NORMALIZED_NAME).isin(*PLACEHOLDER_NAMES))
-        tokens = _tokens(
-            condition="medical_condition",
-            type="admission_type",
-            result="test_results",
-            age=_AGE_BAND,
-            stay=_STAY_BAND,
-            visits="least(floor(log2(discharges_so_far)), 5)",
-        )
         followed = lookup(stays, materialize(discharge_days(stays)), DISCHARGE)
-        return _examples(followed, tokens, "readmitted", "discharge_date", READMISSION_DAYS)
+        return _examples(followed, self.tokens, "readmitted", "discharge_date", READMISSION_DAYS)
 
     def fit(self, examples: DataFrame) -> PipelineModel:
         cells = examples.groupBy("tokens", F.expr("int(outcome) AS label"))
@@ -188,12 +194,6 @@ class ReadmissionRisk(Task):
 TASKS = (BillingAmount(), LabResult(), ReadmissionRisk())
 
 
-def _tokens(**features: str) -> str:
-    """SQL for an array of `name=value` tokens, blind to case and spaces."""
-    values = (f"concat('{name}=', concat_ws('/', {parts}))" for name, parts in features.items())
-    return "array(" + ", ".join(f"lower(replace({value}, ' '))" for value in values) + ")"
-
-
 def _examples(
     records: DataFrame, tokens: str, outcome: str, scored_on: str, days_until_known: int = 0
 ) -> DataFrame:
@@ -221,5 +221,7 @@ def _fit(cells: DataFrame, labels: int, *stages: object) -> PipelineModel:
         "array('prior') AS tokens", "double(id) AS label", "1e-6D AS weight"
     )
     training = materialize(prior.unionByName(cells).hint("rebalance"))
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    return Pipeline(stages=[counter, *stages]).fit(training)
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_EVERY_TOKEN)
+    model = Pipeline(stages=[counter, *stages]).fit(training)
+    release(training)
+    return model

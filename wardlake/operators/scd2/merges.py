@@ -16,6 +16,7 @@ from wardlake.operators.joins import lookup, narrow_to
 from wardlake.operators.rows import distinct_rows, first_per_group, highest
 from wardlake.operators.scd2.dimension import CHANGE_ID, CURRENT, END, START, Dimension
 from wardlake.operators.scd2.versions import chain_versions, current_versions, preference
+from wardlake.sources.scratch import materialize_counted
 
 ACTION = "action"
 
@@ -81,14 +82,14 @@ def decide(history: DataFrame, candidates: DataFrame, dimension: Dimension) -> D
 
 
 def decide_feed(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """`decide` on the winning changes. Of a small feed, only its own keys' history is shuffled."""
-    concerned = narrow_to(history, changes, [dimension.key], changes.count())
-    return decide(concerned, winning_changes(changes, dimension), dimension)
+    """`decide` on the winning changes of a feed."""
+    return decide(history, winning_changes(changes, dimension), dimension)
 
 
 def explain_changes(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """What `merge` would do with each distinct `change_id`."""
-    decided = decide_feed(history, changes, dimension)
+    concerned = narrow_to(history, changes, [dimension.key], changes.count())
+    decided = decide_feed(concerned, changes, dimension)
     passed_over = F.when(_is_usable(dimension), Action.SUPERSEDED).otherwise(Action.UNUSABLE)
     return (
         changes.select(CHANGE_ID, dimension.key, START)
@@ -108,14 +109,17 @@ def versions_to_add(decided: DataFrame, dimension: Dimension) -> DataFrame:
     return chain_versions(applied_changes(decided), dimension).select(*dimension.columns)
 
 
-def add_versions(history: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:
+def add_versions(
+    history: DataFrame, added: DataFrame, dimension: Dimension, at_most: int | None = None
+) -> DataFrame:
     """Add versions and close the current rows of their keys the day before the first of them.
 
-    Closed rows pass through untouched, so `history` may be just the current part of a table.
+    Closed rows pass through untouched, so `history` may be just the current part of a table. If
+    the `added` are known to be `at_most` so many that they can be broadcast, it is not shuffled.
     """
     closing = added.groupBy(dimension.key).agg(F.date_sub(F.min(START), 1).alias("_last_day"))
     closes = F.col(CURRENT) & F.col("_last_day").isNotNull()
-    updated = lookup(history, closing, [dimension.key], "left").withColumns(
+    updated = lookup(history, closing, [dimension.key], "left", at_most=at_most).withColumns(
         {
             END: F.when(closes, F.col("_last_day")).otherwise(F.col(END)),
             CURRENT: F.col(CURRENT) & ~closes,
@@ -127,7 +131,8 @@ def add_versions(history: DataFrame, added: DataFrame, dimension: Dimension) ->
 def merge(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
     """The table after a guarded merge. Merging the same feed again changes nothing."""
     decided = decide_feed(history, changes, dimension)
-    return add_versions(history, versions_to_add(decided, dimension), dimension)
+    added, count = materialize_counted(versions_to_add(decided, dimension))
+    return add_versions(history, added, dimension, count)
 
 
 def merge_unguarded(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
@@ -140,12 +145,13 @@ def merge_unguarded(history: DataFrame, changes: DataFrame, dimension: Dimension
     key = dimension.key
     usable = usable_changes(changes, dimension).select(CHANGE_ID, *dimension.columns)
     current_keys = current_versions(history).select(key).distinct().withColumn("_inserts", F.lit(1))
-    inserted = (
+    inserted, count = materialize_counted(
         first_per_group(usable, [key], highest(CHANGE_ID))
         .join(current_keys, key, "left")
         .withColumn("_insert", F.explode(F.sequence(F.lit(1), F.coalesce("_inserts", F.lit(2)))))
+        .select(*dimension.columns)
     )
-    return add_versions(history, inserted.select(*dimension.columns), dimension)
+    return add_versions(history, inserted, dimension, count)
 
 
 def backfill(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:

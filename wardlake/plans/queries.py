@@ -10,6 +10,7 @@ from wardlake.history.jobs import adopt
 from wardlake.lake import Lake
 from wardlake.operators.rows import count_rows
 from wardlake.plans import runs
+from wardlake.plans.accumulation import landed_exports, load_new_exports
 from wardlake.plans.run_log import RunLog, RunStopped
 from wardlake.silver.inputs import raw_admissions
 from wardlake.sources.csv_files import unpack_lines
@@ -32,6 +33,17 @@ def silver_load_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.patient_scd.read()
 
 
+def silver_accumulate_loads(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """Add the exports to the clean admissions in several runs; return what each export added."""
+    lake = Lake.temporary(spark)
+    landing = lake.root / "landing"
+    unpack_lines(read_input(spark, data_dir, "export_lines"), str(landing))
+    exports_per_run = len(landed_exports(landing)) // loads + 1
+    for _ in range(loads):
+        load_new_exports(lake, str(landing), most_exports=exports_per_run)
+    return lake.export_ledger.read()
+
+
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the raw admissions into the standing patient table, republish, and return the table."""
     lake = Lake.temporary(spark)

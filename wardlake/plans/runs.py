@@ -11,7 +11,7 @@ from wardlake.gold.jobs import store_marts, validate_marts
 from wardlake.gold.marts import MART_NAMES
 from wardlake.history import jobs as history
 from wardlake.history.lookups import FIRST_KEY
-from wardlake.lake import CURRENT_PART, Lake
+from wardlake.lake import Lake
 from wardlake.operators.scd2 import CURRENT
 from wardlake.plans.run_log import RunLog
 from wardlake.schema import PATIENT_KEY, ValidationError
@@ -22,8 +22,9 @@ from wardlake.sources.csv_files import ESCAPE
 log = logging.getLogger(__name__)
 
 # The stages that a run records. Each mart is a stage too.
-INGEST, CLEAN, LOAD, REGISTER, MERGE = "ingest", "clean", "load", "register", "merge"
-STAGES = (INGEST, CLEAN, LOAD, REGISTER, MERGE, *MART_NAMES)
+INGEST, CLEAN, ACCUMULATE = "ingest", "clean", "accumulate"
+LOAD, REGISTER, MERGE = "load", "register", "merge"
+STAGES = (INGEST, CLEAN, ACCUMULATE, LOAD, REGISTER, MERGE, *MART_NAMES)
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,15 @@ def incremental_load(
 ) -> dict[str, int]:
     """Fold a new export into the standing patient table and republish; count each mart's rows.
 
-    Issued keys stay as they are, and loading the same export again changes nothing.
+    Its clean admissions join those of earlier loads. Issued keys stay as they are, and loading the
+    same export again changes nothing.
     """
-    run = run or RunLog(lake)
-    run.stage(CLEAN, silver.clean, lake, bronze, options.strict, options.enforce_dates)
-    run.stage(REGISTER, silver.register_patients, lake, lake.silver_admissions.read())
-    run.stage(MERGE, history.merge_export, lake)
+    lake.require_one_numbering()
+    run, export = run or RunLog(lake), lake.export_admissions
+    run.stage(CLEAN, silver.clean, lake, bronze, options.strict, options.enforce_dates, export)
+    run.stage(ACCUMULATE, silver.accumulate, lake, export.read())
+    run.stage(REGISTER, silver.register_patients, lake, export.read())
+    run.stage(MERGE, history.merge_export, lake, export.read())
     return publish_gold(lake, run)
 
 
@@ -92,7 +96,7 @@ def rebuild_silver(
 def publish_gold(lake: Lake, run: RunLog) -> dict[str, int]:
     """Publish the marts that this run still lacks, side by side, then validate all of them."""
     missing = set(MART_NAMES) - run.finished()
-    store_marts(lake, lake.patient_scd.read([CURRENT_PART]), missing, on_stored=run.record)
+    store_marts(lake, lake.patient_scd.current(), missing, on_stored=run.record)
     return validate_marts(lake, lake.patient_scd.read())
 
 

@@ -83,9 +83,9 @@ def require_columns(rows: DataFrame, expected: Iterable[str]) -> None:
         raise ValidationError(f"missing columns: {', '.join(missing)}")
 
 
-def with_raw_names(bronze: DataFrame) -> DataFrame:
-    """Select the fifteen text columns under their raw names, given either those or the headers."""
+def with_raw_names(bronze: DataFrame, *carried: str) -> DataFrame:
+    """Select `carried` and the fifteen text columns, under their raw names if they have headers."""
     if set(HEADERS) & set(bronze.columns):
         bronze = bronze.withColumnsRenamed(dict(zip(HEADERS, RAW_COLUMNS)))
     require_columns(bronze, RAW_COLUMNS)
-    return bronze.select(*RAW_COLUMNS)
+    return bronze.select(*carried, *RAW_COLUMNS)

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.lake import Lake
+from wardlake.functions.hashing import fingerprint
+from wardlake.lake import Lake, new_numbering
 from wardlake.operators.rows import count_copies, count_each
-from wardlake.schema import RECORD_COLUMNS, REGISTRY_SCHEMA
+from wardlake.schema import RECORD_COLUMNS, RECORD_SCHEMA, REGISTRY_SCHEMA
 from wardlake.session import run_together
 from wardlake.silver import cleaning, keys, quality
 from wardlake.sources.scratch import measure, observed
+from wardlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -29,25 +31,32 @@ class CleaningReport:
 
 
 def clean(
-    lake: Lake, bronze: DataFrame, strict: bool = False, enforce_dates: bool = False
+    lake: Lake,
+    bronze: DataFrame,
+    strict: bool = False,
+    enforce_dates: bool = False,
+    into: Table | None = None,
 ) -> CleaningReport:
-    """Replace the silver table with the clean admissions and set negative bills aside.
+    """Replace the silver table, or the table `into`, with the clean admissions.
 
-    `strict` fails on unreadable values instead of dropping their records. `enforce_dates` also
-    drops records that are discharged before admission, which are otherwise only counted.
+    Negative bills are set aside. `strict` fails on unreadable values instead of dropping their
+    records. `enforce_dates` also drops records that are discharged before admission, which are
+    otherwise only counted.
     """
+    kept = F.col("is_valid") & cleaning.is_stay() if enforce_dates else F.col("is_valid")
     records, figures = observed(
         cleaning.with_verdicts(count_copies(cleaning.conform(bronze, strict))),
+        stored=F.count_if(kept),
         stages=F.struct(*quality.stage_measures()),
         nulls=F.struct(*quality.null_measures()),
         ranges=F.struct(*quality.range_measures()),
         invalid_dates=quality.invalid_dates_measure(),
     )
-    kept = F.col("is_valid") & cleaning.is_stay() if enforce_dates else F.col("is_valid")
-    stored, negative = run_together(
+    table = into or lake.silver_admissions
+    _, negative = run_together(
         lake.spark,
-        lambda: lake.silver_admissions.overwrite(records.where(kept).select(*RECORD_COLUMNS)),
-        lambda: lake.negative_billing.overwrite(cleaning.negative_billing(bronze)),
+        lambda: table.overwrite(records.where(kept).select(*RECORD_COLUMNS)),
+        lambda: lake.negative_billing.overwrite(cleaning.negative_billing(bronze)).count(),
     )
     seen = figures()
     report = CleaningReport(
@@ -56,7 +65,7 @@ def clean(
         ranges=seen["ranges"].asDict(),
         invalid_dates=seen["invalid_dates"],
         negative_billing=negative,
-        stored=stored,
+        stored=seen["stored"],
     )
     log.info("%s", report)
     return report
@@ -64,28 +73,48 @@ def clean(
 
 def quarantine(lake: Lake, bronze: DataFrame) -> dict[str, int]:
     """Replace the quarantine table with the rows that cleaning rejects; count them by reason."""
-    lake.quarantine.overwrite(cleaning.rejected_records(bronze))
-    counts = measure(lake.quarantine.read(), **count_each("reason", cleaning.REASONS))
+    rejected = lake.quarantine.overwrite(cleaning.rejected_records(bronze))
+    counts = measure(rejected, **count_each("reason", cleaning.REASONS))
     log.info("quarantined records by reason: %s", counts)
     return counts
 
 
+def accumulate(lake: Lake, records: DataFrame) -> int:
+    """Add to the silver table those of the distinct clean `records` that it lacks; count them."""
+    added = lake.silver_admissions.append(unseen_records(lake, records)).count()
+    log.info("added %d new clean admissions", added)
+    return added
+
+
+def unseen_records(lake: Lake, records: DataFrame) -> DataFrame:
+    """The rows of the stored frame `records` whose record the silver table does not hold.
+
+    Only the table's admissions of the same period are read, and they are shuffled as fingerprints.
+    """
+    lake.silver_admissions.create_if_missing(RECORD_SCHEMA)
+    day, record = F.col("admission_date"), fingerprint(RECORD_COLUMNS).alias("_record")
+    period = measure(records, first=F.min(day), last=F.max(day))
+    stored = lake.silver_admissions.read().where(day.between(period["first"], period["last"]))
+    unseen = records.select("*", record).join(stored.select(record), "_record", "left_anti")
+    return unseen.drop("_record")
+
+
 def renumber_patients(lake: Lake, records: DataFrame) -> int:
-    """Replace the registry by numbering the patients in `records` afresh; count them."""
-    patients = lake.patient_registry.overwrite(keys.sequence_keys(keys.distinct_names(records)))
+    """Replace the registry by numbering the patients in `records` afresh; count them.
+
+    A patient table with the old keys takes no merges afterwards, until it is loaded again.
+    """
+    registry = keys.sequence_keys(keys.distinct_names(records))
+    patients = lake.patient_registry.overwrite(registry, new_numbering()).count()
     log.info("numbered %d distinct patient keys", patients)
     return patients
 
 
 def register_patients(lake: Lake, records: DataFrame) -> int:
     """Issue keys to the names in `records` that have none yet; count them. No key ever changes."""
+    lake.require_one_numbering()
     registry = lake.patient_registry
     registry.create_if_missing(REGISTRY_SCHEMA)
-    issued = registry.append(keys.new_keys(registry.read(), records))
+    issued = registry.append(keys.new_keys(registry.read(), records)).count()
     log.info("issued %d new patient keys", issued)
     return issued
-
-
-def keyed_admissions(lake: Lake) -> DataFrame:
-    """The stored clean admissions, each with its key from the stored registry."""
-    return keys.with_keys(lake.silver_admissions.read(), lake.patient_registry.read())

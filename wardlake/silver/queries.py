@@ -147,9 +147,9 @@ def silver_keyed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean admission with its patient's readable key."""
     lake = Lake.temporary(spark)
     records = lake.silver_admissions.overwrite(clean_admissions(spark, data_dir))
-    patients = jobs.renumber_patients(lake, lake.silver_admissions.read())
-    log.info("keyed %d records with %d distinct keys", records, patients)
-    return jobs.keyed_admissions(lake)
+    patients = jobs.renumber_patients(lake, records)
+    log.info("keyed %d records with %d distinct keys", records.count(), patients)
+    return keys.with_keys(records, lake.patient_registry.read())
 
 
 def silver_keyed_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ _LOSSLESS = {
 _FEWEST_LINES_PER_FILE, _MOST_LINES_PER_FILE = 5_000, 500_000
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Scan the files under `folder` as `file_id` (the path), `line_no` and `line`.
 
     `line_no` is no count, only a value that sorts the lines of a file, so that a large file can be
@@ -33,7 +33,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_fields(spark: SparkSession, folder: str, width: int, escape: str = ESCAPE) -> DataFrame:
+def read_fields(
+    spark: SparkSession, folder: str | list[str], width: int, escape: str = ESCAPE
+) -> DataFrame:
     """Scan the data lines under `folder` as `file_id` and an array of their first `width` fields.
 
     Spark would apply one header to all files, so fields are read by position. The schema has one

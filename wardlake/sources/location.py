@@ -30,11 +30,6 @@ class Location:
         system, path = (self / pattern)._resolve()
         return sorted(status.getPath().getName() for status in system.globStatus(path) or ())
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
-
     def make_folder(self) -> Location:
         """Make this folder and any missing parents."""
         system, path = self._resolve()

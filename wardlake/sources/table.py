@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite leaves half a table. So
 every write goes to a new folder, and then one small file names the folders that now make up the
-table. Readers see the old version or the new one, and earlier versions stay readable:
+table. Readers see the old version or the new one:
 
     <table>/data/<write id>/[part=<label>/]*.parquet
     <table>/versions/<number>.json
@@ -10,7 +10,7 @@ table. Readers see the old version or the new one, and earlier versions stay rea
 A table has one writer at a time. Nothing here ever deletes data.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.sources.location import Location
-from wardlake.sources.versions import DATA_FOLDER, Version, Versions
+from wardlake.sources.versions import Version, Versions
 
 _PART = "part"
 _UNPARTITIONED = "all"
-_MOST_WRITES = 32
 
 
 class Progress(NamedTuple):
@@ -35,72 +34,71 @@ class Progress(NamedTuple):
 
 
 class Table:
-    """A versioned Parquet table.
+    """A versioned Parquet table. Every write returns a scan of just the rows that it has stored.
 
     `partition_by` is a SQL expression that gives each row a label of letters, digits, `-` and `_`.
     Reads and updates can be confined to some labels. The expression is stored with the first
-    version and holds from then on. Set `gather` when there are many labels: rows are then shuffled
-    by label before they are written, with large labels split, so that files do not get tiny.
+    version and holds from then on. Rows are shuffled by label before they are written, with large
+    labels split, and each file is in the order of `sort_by`, so that a search skips most of it.
     """
 
-    def __init__(self, location: Location, partition_by: str | None = None, gather: bool = False):
+    def __init__(
+        self, location: Location, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ):
         self.location = location
-        self.versions = Versions(location)
+        self._versions = Versions(location)
         self._partition_by = partition_by
-        self._gather = gather
+        self._sort_by = sort_by
 
     def version(self) -> int:
         """The number of the latest version, or 0 if there is none."""
-        return self.versions.latest().number
+        return self._latest().number
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
         return self.version() > 0
 
-    def read(
-        self, partitions: Collection[str] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """Scan the latest or an earlier version. Later writes do not change the frame."""
-        state = self._latest() if version is None else self.versions.get(version)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Scan the latest version, or some partitions. Later writes do not change the frame."""
+        state = self._latest()
         if not state.number:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        return self._scan(state, state.folders_of(partitions))
+        return self._scan(StructType.fromJson(state.schema), state.folders_of(partitions))
 
-    def read_since(self, version: int) -> DataFrame:
-        """Scan only the rows of the latest version that were written after `version`."""
-        state = self._latest()
-        return self._scan(state, state.folders_of() - self.versions.get(version).folders_of())
+    def partitions(self) -> list[str]:
+        """The labels of the partitions that hold rows."""
+        return list(self._latest().folders)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that `rows` belong in."""
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The labels of the partitions that `rows` belong in, and how many belong in each."""
         label = F.expr(self._latest().partition_by or f"'{_UNPARTITIONED}'").cast("string")
-        return sorted(row[0] for row in rows.select(label).distinct().collect())
+        return dict(rows.groupBy(label).count().collect())
 
-    def size(self, partitions: Collection[str] | None = None) -> int:
-        """The bytes that the latest version, or some of its partitions, takes up."""
-        return sum((self.location / name).size() for name in self._latest().folders_of(partitions))
+    def position(self, source: str) -> int:
+        """The position in `source` that the last write from it had, or -1 if there was none."""
+        return self._latest().progress.get(source, -1)
 
     def has_reached(self, progress: Progress) -> bool:
         """Whether a write with this or a later position of the source has been committed."""
-        return self._latest().progress.get(progress.source, -1) >= progress.position
+        return self.position(progress.source) >= progress.position
 
     def create_if_missing(self, columns: str) -> None:
         """Store an empty first version with columns such as `"id bigint, name string"`."""
         if not self.exists():
             schema = StructType.fromDDL(columns).jsonValue()
-            self.versions.commit(Version(1, self._partition_by, schema))
+            self._versions.commit(Version(1, self._partition_by, schema))
 
-    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Replace the whole table with `rows` and return their number."""
+    def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Replace the whole table with `rows`."""
         return self._add(replace(self._latest(), folders={}), rows, progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Add `rows` and return their number."""
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Add `rows`."""
         return self.replace_partitions((), rows, progress)
 
     def replace_partitions(
         self, partitions: Collection[str], rows: DataFrame, progress: Progress | None = None
-    ) -> int:
+    ) -> DataFrame:
         """Empty `partitions` and add `rows`, wherever they belong, in one step."""
         state, emptied = self._latest(), set(partitions)
         kept = {label: names for label, names in state.folders.items() if label not in emptied}
@@ -108,58 +106,31 @@ class Table:
             raise ValueError(f"the rows do not have the columns of the table at {self.location}")
         return self._add(replace(state, folders=kept), rows, progress)
 
-    def compact(self, most_writes: int = _MOST_WRITES) -> list[str]:
-        """Join the small folders of partitions that have more than `most_writes`; name those."""
-        state = self._latest()
-        kept = {
-            label: self._large_folders(names)
-            for label, names in state.folders.items()
-            if len(names) > most_writes
-        }
-        if kept:
-            base = replace(state, folders=state.folders | kept)
-            small = self._scan(state, state.folders_of() - base.folders_of())
-            self._add(base, small.hint("rebalance"), progress=None)
-        return list(kept)
-
-    def _large_folders(self, oldest_first: list[str]) -> list[str]:
-        """The leading folders that each outweigh all later ones together.
-
-        Sparing them means that a row is rewritten only when its folder at least doubles.
-        """
-        sizes = [(self.location / name).size() for name in oldest_first]
-        small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        return oldest_first[: next(small, 0)]
-
     def _latest(self) -> Version:
-        state = self.versions.latest()
+        state = self._versions.latest()
         return state if state.number else Version(partition_by=self._partition_by)
 
-    def _scan(self, state: Version, folders: set[str]) -> DataFrame:
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [str(self.location / name) for name in sorted(folders)]
-        return self.location.spark.read.schema(StructType.fromJson(state.schema)).parquet(*paths)
+        return self.location.spark.read.schema(schema).parquet(*paths)
 
-    def _add(self, base: Version, rows: DataFrame, progress: Progress | None) -> int:
-        written, count = self._write(rows, base.partition_by)
-        folders = dict(base.folders)
+    def _add(self, base: Version, rows: DataFrame, progress: Progress | None) -> DataFrame:
+        written, folders = self._write(rows, base.partition_by), dict(base.folders)
         for label, name in written.items():
             folders[label] = [*folders.get(label, ()), name]
         reached = base.progress | ({progress.source: progress.position} if progress else {})
         schema = rows.schema.jsonValue()
-        self.versions.commit(Version(base.number + 1, base.partition_by, schema, folders, reached))
-        return count
+        self._versions.commit(Version(base.number + 1, base.partition_by, schema, folders, reached))
+        return self._scan(rows.schema, written.values())
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> tuple[dict[str, str], int]:
-        name = f"{DATA_FOLDER}/{uuid4().hex}"
+    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+        name = f"data/{uuid4().hex}"
         target = self.location / name
-        if partition_by:
-            rows = rows.withColumn(_PART, F.expr(partition_by).cast("string"))
-            rows = rows.hint("rebalance", _PART) if self._gather else rows
-        rows.write.parquet(str(target), partitionBy=_PART if partition_by else None)
-        if partition_by:
-            parts = target.names(f"{_PART}=*")
-            written = {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in parts}
-        else:
-            written = {_UNPARTITIONED: name}
-        paths = [str(self.location / folder) for folder in written.values()]
-        return written, rows.sparkSession.read.schema(rows.schema).parquet(*paths).count()
+        if not partition_by:
+            rows.write.parquet(str(target))
+            return {_UNPARTITIONED: name}
+        labelled = rows.withColumn(_PART, F.expr(partition_by).cast("string"))
+        ordered = labelled.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._sort_by)
+        ordered.write.parquet(str(target), partitionBy=_PART)
+        parts = target.names(f"{_PART}=*")
+        return {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in parts}

@@ -3,12 +3,10 @@
 import json
 from bisect import bisect_left
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from wardlake.sources.location import Location
 
-DATA_FOLDER = "data"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -43,39 +41,13 @@ class Versions:
         while not is_missing(known + step):
             step *= 2
         if newer := bisect_left(range(known + 1, known + step), True, key=is_missing):
-            self._last_seen = self.get(known + newer)
+            self._last_seen = Version(**json.loads(self._file(known + newer).read_text()))
         return self._last_seen
 
-    def get(self, number: int) -> Version:
-        """The version with this number."""
-        if not number:
-            return Version()
-        if not self._file(number).exists():
-            raise FileNotFoundError(f"the table at {self.location} has no version {number}")
-        return Version(**json.loads(self._file(number).read_text()))
-
     def commit(self, version: Version) -> None:
         """Publish a version. Raises `FileExistsError` if another writer has taken its number."""
         self._file(version.number).create_text(json.dumps(asdict(version)))
         self._last_seen = version
 
-    def restore(self, number: int) -> None:
-        """Undo later writes by committing an earlier version again. No data is copied."""
-        if number < 1:
-            raise ValueError("versions are numbered from 1")
-        self.commit(replace(self.get(number), number=self.latest().number + 1))
-
-    def unused_folders(self, keep: int = 1) -> list[str]:
-        """The data folders that none of the latest `keep` versions reads.
-
-        An operator may delete them while no job writes the table or still reads an older version.
-        """
-        if keep < 1:
-            raise ValueError("the latest version must be kept")
-        kept = [self.get(number) for number in range(self.latest().number, 0, -1)[:keep]]
-        used = {name.split("/")[1] for version in kept for name in version.folders_of()}
-        data = self.location / DATA_FOLDER
-        return [str(data / name) for name in data.names() if name not in used]
-
     def _file(self, number: int) -> Location:
         return self.location / f"versions/{number:010d}.json"

@@ -54,4 +54,3 @@ class FeedHealthJob(StreamJob):
             )
             self._hours.overwrite(hours, batch)
         self._seen.append(unseen.select("message_id", "received_at"), batch)
-        self._seen.compact()

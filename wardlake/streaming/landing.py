@@ -27,7 +27,7 @@ class BronzeJob(StreamJob):
         return parse_messages(feed).withColumn("payload", F.expr("if(well_formed, NULL, payload)"))
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
-        _append_unseen(self._messages, rows, ["message_id"], batch)
+        append_unseen(self._messages, rows, ["message_id"], batch)
 
 
 class SilverJob(StreamJob):
@@ -48,19 +48,19 @@ class SilverJob(StreamJob):
         rejected = rows.where(F.isnotnull("reason")).drop("well_formed", *RAW_COLUMNS)
         run_together(
             rows.sparkSession,
-            lambda: _append_unseen(self._admissions, valid_records(rows), RECORD_COLUMNS, batch),
-            lambda: _append_unseen(self._rejected, rejected, ["message_id"], batch),
+            lambda: append_unseen(self._admissions, valid_records(rows), RECORD_COLUMNS, batch),
+            lambda: append_unseen(self._rejected, rejected, ["message_id"], batch),
         )
 
 
 def stored_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys in `table` that may be among `rows`. Equal keys must share their partition."""
-    return narrow_to(table.read(table.partitions_of(rows)).select(*key), rows, key, rows.count())
+    partitions = table.partitions_of(rows)
+    return narrow_to(table.read(partitions).select(*key), rows, key, sum(partitions.values()))
 
 
-def _append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: Progress) -> None:
+def append_unseen(table: Table, rows: DataFrame, key: Sequence[str], batch: Progress) -> None:
     """Append the distinct rows whose key is not stored yet."""
     if not table.has_reached(batch):
         unseen = distinct_rows(rows).join(stored_keys(table, rows, key), list(key), "left_anti")
         table.append(unseen.select(*rows.columns), batch)
-        table.compact()

@@ -1,4 +1,7 @@
-"""Jobs that update patients in place: their latest record, the hospital mart, their history."""
+"""Jobs that update patients in place: their latest record, the hospital mart, their history.
+
+A batch reads and replaces only the buckets that its patients lie in.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +34,8 @@ class CurrentPatientsJob(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         if not self._patients.has_reached(batch):
-            self._patients.upsert(rows, _latest(self._patients.rows_of(rows), rows), batch)
+            touched = self._patients.touched_by(rows)
+            touched.replace_with(_latest(touched.rows(), rows), batch)
 
 
 class HospitalMartJob(CurrentPatientsJob):
@@ -52,13 +56,14 @@ class HospitalMartJob(CurrentPatientsJob):
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         if self._patients.has_reached(batch):
             return
-        with cached(self._patients.rows_of(rows)) as before:
+        touched = self._patients.touched_by(rows)
+        with cached(touched.rows()) as before:
             after = _latest(before, rows)
             if not self._mart.has_reached(batch):
                 moved = totals.movements("hospital", joining=after, leaving=before)
                 standing = totals.adjusted(self._mart.read(), "hospital", moved)
                 self._mart.overwrite(totals.with_figures(standing), batch)
-            self._patients.upsert(rows, after, batch)
+            touched.replace_with(after, batch)
 
 
 class HistoryJob(StreamJob):
@@ -85,8 +90,8 @@ class HistoryJob(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Progress) -> None:
         if not self._versions.has_reached(batch):
-            rebuilt = scd2.rebuild_timelines(self._versions.rows_of(rows), rows, PATIENTS)
-            self._versions.upsert(rows, rebuilt, batch)
+            touched = self._versions.touched_by(rows)
+            touched.replace_with(scd2.rebuild_timelines(touched.rows(), rows, PATIENTS), batch)
 
 
 def _latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

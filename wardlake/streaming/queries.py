@@ -1,18 +1,24 @@
 """Named queries that replay the feeds of a data folder through the streaming jobs."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.gold.totals import FIGURES
 from wardlake.history.inputs import patient_changes, patient_history
 from wardlake.lake import Lake
+from wardlake.models.jobs import ModelStore, train
+from wardlake.models.queries import CUTOFF
 from wardlake.schema import PATIENTS, RAW_COLUMNS
+from wardlake.silver.inputs import clean_admissions
 from wardlake.sources.inputs import read_input
+from wardlake.sources.scratch import materialize_counted
 from wardlake.streaming.feeds import StreamJob, replay
 from wardlake.streaming.health import FeedHealthJob
 from wardlake.streaming.landing import BronzeJob, SilverJob
 from wardlake.streaming.patients import CurrentPatientsJob, HistoryJob, HospitalMartJob
+from wardlake.streaming.scoring import SCORED_TASKS, ScoringJob
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,19 @@ def stream_scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.live_patient_scd.read().select(*PATIENTS.columns)
 
 
+def stream_score_admissions(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Score every message once with the stored models of the admissions before `cutoff`."""
+    lake, admissions = Lake.temporary(spark), clean_admissions(spark, data_dir)
+    training, records = materialize_counted(admissions.where(admissions.admission_date < cutoff))
+    models = {
+        name: train(ModelStore(lake, task), task.examples(training))
+        for name, task in SCORED_TASKS.items()
+        if records
+    }
+    replay(ScoringJob(lake, models), read_input(spark, data_dir, "admission_messages"))
+    return lake.live_predictions.read().drop("received_at")
+
+
 def _replay_messages(spark: SparkSession, data_dir: str, job: Callable[[Lake], StreamJob]) -> Lake:
     lake = Lake.temporary(spark)
     replay(job(lake), read_input(spark, data_dir, "admission_messages"))
