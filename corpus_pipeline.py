@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given, whatever those are called. Every stage reads whole
-texts, and turns an empty table into an empty one.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given, whatever those are called. Every stage reads
+whole texts, and turns an empty table into an empty one.
 """
 
 import argparse
