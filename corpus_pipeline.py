@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.jaccard import drop_near_duplicates
 from wardlake.llm.mixing import mix_documents
+from wardlake.llm.packing import pack_pieces
 from wardlake.llm.quality_classifier import keep_good_documents
-from wardlake.llm.queries import MIX, packing_plan, quality_model
+from wardlake.llm.queries import MIX, SEQUENCE_LENGTH, quality_model
 from wardlake.llm.secret_scan import redact_secrets
+from wardlake.llm.tokenizing import Vocabulary, tokenize_into_pieces
 from wardlake.session import start_session
 from wardlake.sources.inputs import read_input
 from wardlake.sources.scratch import materialize, release
@@ -62,9 +64,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, each copy on its own, and place its pieces in sequences of 4,096 tokens.
 
-    A null text is packed as an empty one.
+    Each piece has its token `ids`, its `sequence_id` and its `offset` there, and a sequence lies in
+    one file. A null text is packed as an empty one.
     """
-    return packing_plan(docs)
+    pieces = tokenize_into_pieces(docs, Vocabulary.word_bpe(), SEQUENCE_LENGTH)
+    return pack_pieces(pieces, SEQUENCE_LENGTH, docs.count())
 
 
 STAGES = [

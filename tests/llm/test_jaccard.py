@@ -6,6 +6,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, prose, rows_of
 from tests.records import tuples
@@ -58,12 +60,20 @@ def test_groups_equal_brute_force_when_every_group_is_split(spread_spark):
     assert found == brute_force(texts, Similarity())
 
 
-def test_groups_equal_brute_force_on_dense_sets_at_another_threshold(spark):
+def test_groups_equal_brute_force_on_dense_sets_even_if_tasks_are_lost(spark):
     random, rule = Random(2), Similarity(percent=60, width=1)
     texts = [" ".join(random.sample("abcdefghijklmnopqrstuvwxyz", 1 + i % 12)) for i in range(400)]
     expected = brute_force(texts, rule)
     assert 100 < len({component for *_, component in expected}) < 350
-    assert groups_of(documents(spark, texts), rule) == expected
+
+    @F.udf("bigint")
+    def lost_midway(doc_id):
+        if doc_id % 100 == 99 and not TaskContext.get().attemptNumber():
+            raise OSError("made-up loss of a task")
+        return doc_id
+
+    docs = documents(spark, texts).repartition(3).withColumn("doc_id", lost_midway("doc_id"))
+    assert groups_of(docs, rule) == expected
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):

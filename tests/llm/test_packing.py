@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
@@ -66,8 +67,8 @@ def test_sequences_are_gapless_nearly_full_and_the_same_for_any_partitioning(spr
 
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
-    with pytest.raises(ValueError, match="from 1 to 10"):
-        pack_pieces(columns(spark, doc_id=[1, 2], piece=[0, 0], length=[5, length]), 10)
+    with pytest.raises(PythonException, match="from 1 to 10"):
+        pack_pieces(columns(spark, doc_id=[1, 2], piece=[0, 0], length=[5, length]), 10).collect()
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])

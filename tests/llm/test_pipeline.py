@@ -1,6 +1,5 @@
 """The pipeline on a made-up corpus with planted junk, copies and credentials that open nothing."""
 
-import zlib
 from collections import Counter
 from random import Random
 
@@ -82,8 +81,8 @@ def test_every_copy_is_packed_with_its_redacted_text(stages):
         ids = [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1]
         for start in range(0, len(ids), 4_096):
             piece = np.array(ids[start : start + 4_096], "<u4")
-            expected[row["doc_id"], start, zlib.crc32(piece)] += 1
-    assert Counter((row["doc_id"], row["start"], row["ids_crc32"]) for row in stages[5]) == expected
+            expected[row["doc_id"], start, piece.tobytes()] += 1
+    assert Counter((row["doc_id"], row["start"], row["ids"]) for row in stages[5]) == expected
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

@@ -16,13 +16,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardlake.llm.selection import all_columns
-from wardlake.sources.scratch import materialize_measured
+from wardlake.llm.selection import all_columns, unused_name
 
 OPEN_SEQUENCES = 1_024
-PIECES_PER_SHARD = 32_768
+PIECES_PER_SHARD = 16_384
 
 _PIECES_PER_WAVE_AND_OPEN_SEQUENCE = 4
 _SEQUENCE_BITS = 32
@@ -43,6 +41,8 @@ class BestFitPacker:
 
     def place(self, length: int) -> tuple[int, int]:
         """Put an item into a bin; return the bin's number and the item's offset in it."""
+        if length is None or not 0 < length <= self._capacity:
+            raise ValueError(f"every piece must have a length from 1 to {self._capacity}")
         if fitting := self._occupied >> length:
             free = length + _lowest_bit(fitting)
             number = self._take(free)
@@ -71,6 +71,7 @@ class BestFitPacker:
 def pack_pieces(
     pieces: DataFrame,
     capacity: int,
+    documents: int | None = None,
     open_sequences: int = OPEN_SEQUENCES,
     pieces_per_shard: int = PIECES_PER_SHARD,
 ) -> DataFrame:
@@ -78,6 +79,8 @@ def pack_pieces(
 
     Offsets run from 0 without gaps, and no sequence exceeds `capacity`. The result depends only on
     the rows, not on how they are partitioned: equal lengths are taken in the order of their ids.
+    The number of `documents` sets that of the shards. Give it to spare a pass that counts the
+    pieces.
 
     A repeated row, as a mix makes them, is packed as often as it occurs, and its repeats are moved
     to other waves to keep them apart. Null ids count like any other. A length that is null or not
@@ -86,42 +89,38 @@ def pack_pieces(
     """
     if open_sequences < 1:
         raise ValueError("at least one sequence must be open")
-    pieces, found = materialize_measured(
-        pieces.drop("sequence_id", "offset"),
-        count=F.count("*"),
-        fitting=F.count_if(F.col("length").between(1, capacity)),
-    )
-    if found["fitting"] < found["count"]:
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    shards = max(math.ceil(found["count"] / pieces_per_shard), 1)
+    count = pieces.count() if documents is None else documents
+    shards = max(math.ceil(count / pieces_per_shard), 1)
     per_wave = _PIECES_PER_WAVE_AND_OPEN_SEQUENCE * open_sequences
-    waves = max(math.ceil(found["count"] / shards / per_wave), 1)
+    waves = max(math.ceil(count / shards / per_wave), 1)
 
+    pieces = pieces.drop("sequence_id", "offset")
+    shard, wave, place = (unused_name(pieces, name) for name in ("shard", "wave", "place"))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece", "length"), 1)
-    repeat = F.row_number().over(Window.partitionBy("shard", "doc_id", "piece").orderBy("length"))
+    repeat = F.row_number().over(Window.partitionBy(shard, "doc_id", "piece").orderBy("length"))
     ordered = (
-        pieces.select("doc_id", "piece", "length", F.struct(*all_columns(pieces)).alias("row"))
-        .withColumn("shard", draw % shards)
-        .repartition("shard")
-        .withColumn("wave", (F.shiftright(draw, _SEQUENCE_BITS) + repeat) % waves)
-        .sortWithinPartitions("shard", "wave", F.desc("length"), "doc_id", "piece")
-        .select("row", "shard", "length")
+        pieces.withColumn(shard, draw % shards)
+        .repartition(shard)
+        .withColumn(wave, (F.shiftright(draw, _SEQUENCE_BITS) + repeat) % waves)
+        .sortWithinPartitions(shard, wave, F.desc("length"), "doc_id", "piece")
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only shards and lengths go to Python. The ids wait in the JVM, which can spill them.
+    @F.arrow_udf("struct<sequence_id bigint, offset bigint>")
+    def best_fit(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = packer = None
-        for batch in batches:
+        for in_shard, lengths in batches:
             numbers, offsets = [], []
-            for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
-                if shard != current:
-                    current, packer = shard, BestFitPacker(capacity, open_sequences)
+            for own, length in zip(in_shard.to_pylist(), lengths.to_pylist()):
+                if own != current:
+                    current, packer = own, BestFitPacker(capacity, open_sequences)
                 number, offset = packer.place(length)
-                numbers.append(shard << _SEQUENCE_BITS | number)
+                numbers.append(own << _SEQUENCE_BITS | number)
                 offsets.append(offset)
-            yield pa.record_batch({"row": batch["row"], "sequence_id": numbers, "offset": offsets})
+            yield pa.StructArray.from_arrays([numbers, offsets], ["sequence_id", "offset"])
 
-    schema = StructType([ordered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return ordered.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    placed = ordered.withColumn(place, best_fit.asNondeterministic()(shard, "length"))
+    return placed.select(*all_columns(pieces), f"{place}.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -78,8 +78,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_input(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
+    docs = read_input(spark, data_dir, "documents")
+    pieces = tokenize_into_pieces(docs, Vocabulary.word_bpe(), SEQUENCE_LENGTH)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, SEQUENCE_LENGTH, docs.count())
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +126,3 @@ def quality_model(docs: DataFrame, data_dir: str) -> nbsvm.Model:
     """The classifier for `docs` from the labels of a data folder, less the held-out ones."""
     labels = read_input(docs.sparkSession, data_dir, "labels")
     return train_classifier(docs, labels.where(~is_held_out()))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, each with the CRC-32 of its ids in place of the ids."""
-    pieces = tokenize_into_pieces(docs, Vocabulary.word_bpe(), SEQUENCE_LENGTH)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
