@@ -57,19 +57,17 @@ def with_parts(rows: DataFrame, amount: str) -> DataFrame:
     """
     is_finite, is_small = f"abs({amount}) < double('inf')", f"abs({amount}) < 1e{_LOW_DIGITS}D"
     digits = f"lpad(format_string('%.0f', abs({amount})), {_ALL_DIGITS}, '0')"
+    spelled = rows.selectExpr("*", f"if({is_finite} AND NOT {is_small}, {digits}, NULL) AS _digits")
 
     def group(power: int, width: int) -> str:
-        signed = f"if({amount} < 0, '-', '') || substr({digits}, {-power - width}, {width})"
-        return f"if({is_finite} AND NOT {is_small}, cast({signed} AS decimal({width})), NULL)"
+        signed = f"if({amount} < 0, '-', '') || substr(_digits, {-power - width}, {width})"
+        return f"cast({signed} AS decimal(28,{0 if power else 8}))"
 
-    return rows.selectExpr(
-        "*",
+    return spelled.selectExpr(
+        *rows.columns,
         f"if({is_finite}, 1L, 0L) AS {COUNT}",
         f"if({is_small}, cast({amount} AS decimal(28,8)), {group(0, _LOW_DIGITS)}) AS {LOW}",
-        *[
-            f"cast({group(power, _GROUP_DIGITS)} AS decimal(28)) AS {name}"
-            for name, power in _HIGH.items()
-        ],
+        *[f"{group(power, _GROUP_DIGITS)} AS {name}" for name, power in _HIGH.items()],
     )
 
 
