@@ -110,11 +110,11 @@ def renumber_patients(lake: Lake, records: DataFrame) -> int:
     return patients
 
 
-def register_patients(lake: Lake, records: DataFrame) -> int:
-    """Issue keys to the names in `records` that have none yet; count them. No key ever changes."""
+def register_patients(lake: Lake, records: DataFrame) -> DataFrame:
+    """Issue keys to the names in `records` that have none yet; return them. No key ever changes."""
     lake.require_one_numbering()
     registry = lake.patient_registry
     registry.create_if_missing(REGISTRY_SCHEMA)
-    issued = registry.append(keys.new_keys(registry.read(), records)).count()
-    log.info("issued %d new patient keys", issued)
+    issued = registry.append(keys.new_keys(registry.read(), records))
+    log.info("issued %d new patient keys", issued.count())
     return issued

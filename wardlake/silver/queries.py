@@ -129,12 +129,10 @@ def patient_fixed_width_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the stored registry with the new patients and return it, marking them `is_new`."""
     lake = Lake.temporary(spark)
-    registry = lake.patient_registry
-    registry.overwrite(read_input(spark, data_dir, "patient_registry"))
-    before = registry.version()
-    jobs.register_patients(lake, valid_admissions(spark, data_dir))
-    known = registry.read(version=before).withColumn("is_new", F.lit(False))
-    return known.unionByName(registry.read_since(before).withColumn("is_new", F.lit(True)))
+    known = lake.patient_registry.overwrite(read_input(spark, data_dir, "patient_registry"))
+    new = jobs.register_patients(lake, valid_admissions(spark, data_dir))
+    known = known.withColumn("is_new", F.lit(False))
+    return known.unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 def patient_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
