@@ -25,6 +25,7 @@ EXPECTED = f"The title {LONG} Yes. Part two {OTHER} End."
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{ARTICLE}</article><footer>x",
         f"<div>{COMMENT}</div><main><article>{ARTICLE}</article><div>{COMMENT}</div></main>",
         f"<div>{MENU}</div><div>Sale!</div><div>{ARTICLE}</div><div>{MENU}</div><div>© Site</div>",
+        f"<div id=main><article class=comments-open>{ARTICLE}</article><div>{COMMENT}</div></div>",
         f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy now<tr><td>© Site</table>",
         f"<body>{MENU}{ARTICLE}<div>© Site</div>",
         f"<p class=cookie-bar>{COMMENT}<div>{ARTICLE}</div><div id=commentList>{COMMENT * 9}",
@@ -46,6 +47,12 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(f"{MENU}<div>Short</div>{MENU}<div>{LONG}</div>") == LONG
 
 
+def test_a_page_may_have_a_very_short_article_or_none():
+    assert main_text(f"{MENU}<div><p>Closed today.</p></div><div>© Site</div>") == "Closed today."
+    assert main_text(f"{MENU}<div>Buy now</div><div>© Site</div>") == ""
+    assert main_text("No markup") == "No markup"
+
+
 def test_stop_words_and_links_decide_long_blocks():
     keywords = "cheap shoes boots sandals " * 20
     assert main_text(f"<div>{keywords}</div>{MENU}<div>{LONG}</div>") == LONG

@@ -74,6 +74,7 @@ class Element:
     surrounds: bool = False
     is_header: bool = False
     is_article: bool = False
+    is_main: bool = False
     is_unread: bool = False
     is_link: bool = False
 
@@ -132,6 +133,7 @@ def _describe(tag: str, markup: str, first: int) -> Element:
         surrounds=surrounds and tag not in ("html", "body", "main"),
         is_header=tag == "header" or "header" in words,
         is_article=is_article,
+        is_main=tag == "main" or (tag != "article" and "main" in names),
         is_unread=tag in _UNREAD or (is_hidden and tag not in ("html", "body")),
         is_link=tag == "a" and "href" in values,
     )

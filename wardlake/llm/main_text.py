@@ -104,13 +104,15 @@ def _first_pass(
         ]
 
     # A title counts as decided, also in the article's own header. A page of nothing but short
-    # blocks starts from its longest.
+    # blocks starts from its longest, if that is a paragraph or no boilerplate casts doubt on it.
     aside = _covered(len(blocks), [element for element in surroundings if not element.is_header])
     standing = [place for place, label in enumerate(labels) if label not in _BOILERPLATE]
     headed = [place for place in range(len(blocks)) if in_article[place] and not aside[place]]
     seeds = [place for place in (*standing, *headed) if blocks[place].tag == "h1"]
     if standing and not seeds and Label.GOOD not in labels:
-        seeds = [max(standing, key=lambda place: len(blocks[place].text))]
+        longest = max(standing, key=lambda place: len(blocks[place].text))
+        is_paragraph = blocks[longest].tag == "p" or labels[longest] is Label.NEAR_GOOD
+        seeds = [longest] if is_paragraph or len(standing) == len(blocks) else []
     for place in seeds:
         labels[place] = Label.GOOD
     return labels, in_article
@@ -145,7 +147,7 @@ def _surroundings(blocks: list[Block], labels: list[Label], marked: list[Element
         and not (
             element.tag not in ("aside", "footer", "header", "nav")
             and _within(titles, element)
-            and 2 * _within(prose, element) > prose[-1]
+            and 2 * _within(prose, element) >= prose[-1]
         )
     ]
 
@@ -160,7 +162,7 @@ def _articles(blocks: list[Block], labels: list[Label], marked: list[Element]) -
     body = _running_sum(b.tag != "h1" and x not in _BOILERPLATE for b, x in zip(blocks, labels))
     good, prose = _running_sum(x is Label.GOOD for x in labels), _running_prose(blocks, labels)
     candidates = [element for element in marked if element.is_article and _within(body, element)]
-    for elements in ([x for x in candidates if x.tag != "main"], candidates):
+    for elements in ([x for x in candidates if not x.is_main], candidates):
         if found := (
             [element for element in elements if _within(titles, element)]
             or [element for element in elements if 3 * _within(prose, element) >= prose[-1]]
