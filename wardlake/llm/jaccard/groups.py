@@ -59,10 +59,9 @@ def similarity_groups(
     members = materialize(linking.list_members(entries))
     release(entries)
     placed = linking.place_sets(members, sets, similarity, block_size)
-    merged = connected_components(
-        linking.remaining_links(members, placed, sets, similarity, block_size)
-    )
-    release(sets, members)
+    links = linking.remaining_links(members, placed, sets, similarity, block_size)
+    merged = connected_components(links)
+    release(sets, members, links)
 
     named = _name_components(originals, count, placed, merged)
     release(originals, placed, merged)

@@ -10,7 +10,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.jaccard.shingles import Similarity, find, from_column
@@ -100,11 +100,11 @@ def place_sets(
 def remaining_links(
     members: DataFrame, placed: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
-    """Pairs of labels, `source` and `target`, that connect all linked sets with different labels.
+    """Store pairs of labels, `source` and `target`, that connect all linked sets with two labels.
 
     The larger of two blocks that meet is the host. It is sent once for each batch of its guests.
     """
-    meetings = materialize(_meetings(members, placed))
+    meetings = _meetings(members, placed)
     batches = meetings.groupBy("host").agg(
         F.ceil(F.sum("load") / (_GUEST_BLOCKS_PER_TASK * block_size)).alias("batches")
     )
@@ -114,15 +114,17 @@ def remaining_links(
         "stack(2, host, true, guest, false) AS (block, is_host)",
     )
     called = visits.distinct().join(placed.select("block", "set_id", "label"), "block")
-    return (
+    links = materialize(
         called.join(sets, "set_id")
         .groupBy("host", "batch")
         .applyInArrow(lambda rows: _link_guests(rows, similarity), "source bigint, target bigint")
     )
+    release(meetings)
+    return links
 
 
 def _meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
-    """The pairs of blocks, `host` and `guest`, with a candidate pair that differs in its labels.
+    """Store the pairs of blocks, `host` and `guest`, with a candidate pair of two labels.
 
     Of such a pair at least one is a stray, which lacks the list's usual label. Only strays are
     joined to the rest of a list, so the blocks of one large group never meet each other.
@@ -139,7 +141,7 @@ def _meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
     sides = lookup(present, unsettled.where("is_unsettled"), ["list"])
     side = "struct(load, block, label, smallest, reach)"
     strays = sides.where("(label = usual) IS NOT TRUE")
-    return (
+    meetings = materialize(
         strays.selectExpr("list", "NOT probe AS probe", f"{side} AS a")
         .join(sides.selectExpr("list", "probe", f"{side} AS b"), ["list", "probe"])
         .where("(a.label = b.label) IS NOT TRUE")
@@ -151,9 +153,11 @@ def _meetings(members: DataFrame, placed: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+    release(present)
+    return meetings
 
 
-def _with_tie_break(value: str, key: str):
+def _with_tie_break(value: str, key: str) -> Column:
     """`value` nudged by a hash of `key`. Unlike a struct, a double keeps an aggregation hashed."""
     return F.col(value) + F.pmod(F.xxhash64(key), F.lit(2**20)) / 2**30
 

@@ -70,7 +70,9 @@ def scan_licenses(
     templates of several licenses, such as two versions of one, only the closest is reported.
 
     The bands are derived from the templates, such that a window with just the required
-    `containment` is retrieved with probability `recall`, whatever else is in it.
+    `containment` is retrieved with probability `recall`, whatever else is in it. Few windows hold
+    any template shingles, so one hash per band is cheapest; raise `rows_per_band` for many
+    templates.
 
     Null and empty texts, and an empty table, give no rows. Texts of any length are scanned whole.
     Repeated rows and repeated notices give one row, with the earliest of equally good matches. Rows
