@@ -97,8 +97,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     extra = round_dependently(
         planned.where("size > 0 AND chance > 0"), found["largest"] or 0, recipe.seed, recipe.fan_in
     )
+    # Spark takes the exploded nodes of the tree to be as few as the nodes and would broadcast them.
+    extra = extra.withColumn("extra", F.lit(1)).hint("merge")
     return (
-        planned.join(extra.withColumn("extra", F.lit(1)), ["group", "unit"], "left")
+        planned.join(extra, ["group", "unit"], "left")
         .withColumn("copies", F.expr("int(whole + nvl(extra, 0))"))
         .selectExpr(
             "unit.*", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
