@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
@@ -98,25 +99,38 @@ def review_days(admissions: DataFrame, since: date) -> list[date]:
     return sorted(row[0] for row in days.collect())
 
 
-def review(store: ModelStore, examples: DataFrame, today: date) -> None:
-    """Train a candidate, hold it against the deployed model, and promote it if it is better.
+def review(store: ModelStore, examples: DataFrame, *days: date) -> None:
+    """On each of the `days`, train a candidate and promote it if it beats the deployed model.
 
-    Both are judged on the outcomes that became known in the last full month before `today`; the
+    Both are judged on the outcomes that became known in the last full month before that day; the
     candidate learns only from earlier ones. It is never promoted without records of both kinds,
     not even if no model is deployed yet. Appending to the version log is what deploys a model, so a
     review either happens whole or not at all. One whose month has already been used is skipped.
+    Candidates do not depend on each other and are trained side by side.
     """
-    month_end = today.replace(day=1) - timedelta(days=1)
-    month_start = month_end.replace(day=1)
-    spark, task, last = examples.sparkSession, store.task, store.last_review()
-    if last and last.holdout_month >= month_start:
-        return
+    task, last = store.task, store.last_review()
+    months = {(day.replace(day=1) - timedelta(days=1)).replace(day=1) for day in days}
+    months = sorted(month for month in months if last is None or month > last.holdout_month)
+
+    def candidate(month: date) -> tuple[str, int]:
+        training = examples.where(F.col("known_on") < month)
+        model_id = store.save(task.fit(training))
+        store.load(model_id)
+        return model_id, training.count()
+
+    candidates = run_together(examples.sparkSession, *[partial(candidate, x) for x in months])
+    for month, (model_id, learned) in zip(months, candidates):
+        _judge(store, examples, month, model_id, learned)
 
-    training = examples.where(F.col("known_on") < month_start)
-    model_id, learned = run_together(spark, lambda: store.save(task.fit(training)), training.count)
+
+def _judge(
+    store: ModelStore, examples: DataFrame, month: date, model_id: str, learned: int
+) -> None:
+    """Log how a candidate that has `learned` from so many records does in the holdout `month`."""
+    spark, task, last = examples.sparkSession, store.task, store.last_review()
     serving = (last.deployed_version, last.deployed_model_id) if last else (None, None)
     deployed = store.load(serving[1]) if serving[1] else None
-    holdout = examples.where(F.col("known_on").between(month_start, month_end))
+    holdout = examples.where(F.col("known_on").between(month, F.last_day(F.lit(month))))
     records, loss, deployed_loss = _compare(task, holdout, store.load(model_id), deployed)
     version = last.version + 1 if last else 1
     promoted = learned > 0 and loss is not None and (deployed is None or loss < deployed_loss)
@@ -124,7 +138,7 @@ def review(store: ModelStore, examples: DataFrame, today: date) -> None:
     entry = {
         "model": F.lit(task.name),
         "version": F.lit(version),
-        "holdout_month": F.lit(month_start),
+        "holdout_month": F.lit(month),
         "training_records": F.lit(learned).cast("bigint"),
         "holdout_records": F.lit(records).cast("bigint"),
         "metric": F.lit(task.loss_name),

@@ -48,8 +48,7 @@ def model_retrain_and_promote(
     def follow(task: Task) -> DataFrame:
         store = jobs.ModelStore(lake, task)
         examples = materialize(task.examples(admissions).drop(*RECORD_COLUMNS))
-        for day in review_days:
-            jobs.review(store, examples, day)
+        jobs.review(store, examples, *review_days)
         return store.version_log.read()
 
     logs = run_together(spark, *[partial(follow, task) for task in TASKS])
