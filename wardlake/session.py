@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes every plan again after each stage, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
