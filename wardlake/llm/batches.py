@@ -5,26 +5,45 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 20_000
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut `texts` into runs of at most `SLICE_BYTES` and `SLICE_ROWS`. A longer text is alone."""
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the batches that Spark hands to Python, unless the session has a limit of its own.
+
+    By default a batch of texts has up to 64 MB, and each task holds several copies outside the
+    heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut `texts` into runs that end once they have `most_bytes` or `SLICE_ROWS`.
+
+    Workers outlive their tasks, so what Arrow has freed by the end is handed back to the system.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + SLICE_BYTES, "right")
-        stop = int(np.clip(fitting, start + 1, start + SLICE_ROWS))
+        filling = np.searchsorted(ends, (ends[start - 1] if start else 0) + most_bytes)
+        stop = min(int(filling) + 1, start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of `batches`, cut by `text_slices` of the column `text`."""
     for batch in batches:
-        for rows in text_slices(batch[text]):
+        for rows in text_slices(batch[text], most_bytes):
             yield batch[rows]
 
 

@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import run_starts, small_batches
+from wardlake.llm.batches import keep_batches_small, run_starts, small_batches
 from wardlake.llm.jaccard import parcels
 from wardlake.llm.jaccard.shingles import fingerprints, shingle_sets
 from wardlake.sources.scratch import measure
 
-_TEXT_BYTES_PER_BUCKET = 16 * 2**20
+_TEXT_BYTES_PER_CHUNK, _TEXT_BYTES_PER_BUCKET = 4 * 2**20, 16 * 2**20
 
 # A shingle travels as the 32 bits that its bucket does not imply, with its holder's row in a chunk.
 _HOLDING = np.dtype([("key", "<u4"), ("holder", "<u2")])
@@ -32,11 +32,13 @@ def profile_documents(texts: DataFrame, width: int) -> DataFrame:
     Chunks of documents send their shingles to buckets, which answer with those that they got twice.
     Rows are sorted first, so that a task that is run again forms the same chunks.
     """
+    keep_batches_small(texts.sparkSession)
     text_bytes = measure(texts, size=F.sum(F.octet_length("text")))["size"] or 0
     buckets = parcels.group_count(texts.sparkSession, text_bytes, _TEXT_BYTES_PER_BUCKET)
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_announce(chunk, width, buckets) for chunk in small_batches(batches, "text"))
+        for chunk in small_batches(batches, "text", _TEXT_BYTES_PER_CHUNK):
+            yield _announce(chunk, width, buckets)
 
     return (
         texts.sortWithinPartitions("doc_id", "text")

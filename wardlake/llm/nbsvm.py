@@ -5,6 +5,7 @@ the log of how much likelier it is in one class than in the other. The solver is
 others, "A dual coordinate descent method for large-scale linear SVM", 2008.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,6 +16,7 @@ _SMOOTHING = 1.0
 _FOLDS = 3
 _MOST_EPOCHS, _TOLERANCE = 40, 0.05
 _NEWTON_STEPS = 50
+_ROWS_AT_ONCE = 256
 
 
 class Indicators(NamedTuple):
@@ -27,6 +29,14 @@ class Indicators(NamedTuple):
         """The row of each of the `features`."""
         return np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
 
+    def chunks(self) -> Iterator[tuple[slice, "Indicators"]]:
+        """A few rows at a time, with their place in `features`, to keep temporary arrays small."""
+        start = 0
+        for first in range(0, len(self.sizes), _ROWS_AT_ONCE):
+            sizes = self.sizes[first : first + _ROWS_AT_ONCE]
+            place = slice(start, start := start + sizes.sum())
+            yield place, Indicators(sizes, self.features[place])
+
     def where(self, chosen: np.ndarray) -> "Indicators":
         """Only the rows that are marked in `chosen`."""
         return Indicators(self.sizes[chosen], self.features[np.repeat(chosen, self.sizes)])
@@ -49,8 +59,11 @@ class Model:
 
     def margins(self, examples: Indicators) -> np.ndarray:
         """How far each row lies on the side of class 1."""
-        terms = scale(examples, self.ratios, self.families) * self.weights[examples.features]
-        return np.bincount(examples.rows(), terms, len(examples.sizes)) + self.bias
+        sums = [np.empty(0)]
+        for _, chunk in examples.chunks():
+            terms = scale(chunk, self.ratios, self.families) * self.weights[chunk.features]
+            sums.append(np.bincount(chunk.rows(), terms, len(chunk.sizes)))
+        return np.concatenate(sums) + self.bias
 
     def probabilities(self, examples: Indicators) -> np.ndarray:
         """The chance that each row is of class 1."""
@@ -80,9 +93,10 @@ def log_count_ratios(examples: Indicators, labels: np.ndarray, features: int) ->
 
     A feature that no row has is evidence of nothing and gets 0.
     """
-    counts = np.array(
-        [np.bincount(examples.where(x).features, minlength=features) for x in (labels, ~labels)]
-    )
+    counts = np.zeros((2, features), np.int64)
+    for of_class, members in zip(counts, (labels, ~labels)):
+        for _, chunk in examples.where(members).chunks():
+            of_class += np.bincount(chunk.features, minlength=features)
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + _SMOOTHING
     shares = smoothed / smoothed.sum(axis=1, keepdims=True)
@@ -149,7 +163,9 @@ def _fit_plane(
     examples: Indicators, labels: np.ndarray, features: int, families: int, cost: float
 ) -> Model:
     ratios = log_count_ratios(examples, labels, features)
-    values = scale(examples, ratios, families)
+    values = np.empty(len(examples.features), np.float32)
+    for place, chunk in examples.chunks():
+        values[place] = scale(chunk, ratios, families)
     weights, bias = dual_coordinate_descent(examples, values, labels, features, cost)
     return Model(families, ratios, weights, bias)
 

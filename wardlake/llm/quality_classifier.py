@@ -1,5 +1,6 @@
 """Learning from labelled documents what good text looks like, and scoring a corpus with that."""
 
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.llm import nbsvm
-from wardlake.llm.batches import small_batches, text_slices
+from wardlake.llm.batches import keep_batches_small, small_batches, text_slices
 from wardlake.llm.ngram_features import FAMILIES, FEATURES, ngram_indicators
 from wardlake.llm.selection import all_columns, unused_name
 from wardlake.sources.scratch import materialize, release
@@ -46,6 +47,7 @@ def train_classifier(
     Labels other than 0 and 1 are ignored, and of conflicting ones 0 holds. Repeated rows count
     once. With labels of one class only, or none, every text gets the smoothed share of good ones.
     """
+    keep_batches_small(docs.sparkSession)
     sample = materialize(
         labels.where("quality IN (0, 1)")
         .groupBy("doc_id")
@@ -83,6 +85,7 @@ def score_documents(docs: DataFrame, model: nbsvm.Model, name: str = "score") ->
     or empty text gets the score of a text without n-grams. All rows and columns pass through,
     except that an earlier column `name` is replaced, and an empty table stays empty.
     """
+    keep_batches_small(docs.sparkSession)
     fields = docs.sparkSession.sparkContext.broadcast(asdict(model))
 
     @F.arrow_udf("double")
@@ -111,16 +114,14 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(batches: Iterable[pa.RecordBatch], most_indicators: int, cost: float) -> nbsvm.Model:
-    rows, labels, indicators = [], [], 0
+    features, sizes, labels = array("i"), [], []
     for batch in batches:
         for packed, is_good in zip(batch["features"], batch["is_good"]):
-            if indicators < most_indicators:
-                rows.append(np.frombuffer(packed.as_py(), np.int32))
+            if (before := len(features)) < most_indicators:
+                features.frombytes(packed.as_py())
+                sizes.append(len(features) - before)
                 labels.append(is_good.as_py())
-                indicators += len(rows[-1])
-    sizes = np.array([len(row) for row in rows], np.int64)
-    features = np.concatenate([np.empty(0, np.int32), *rows])
-    examples = nbsvm.Indicators(sizes, features)
+    examples = nbsvm.Indicators(np.array(sizes, np.int64), np.asarray(features))
     return nbsvm.fit(examples, np.array(labels, bool), FEATURES, FAMILIES, cost)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm import randomness
+from wardlake.llm.batches import keep_batches_small
 
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
@@ -110,6 +111,7 @@ def scan_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     scanned on its own, also a repeated one or one without a `doc_id`. Other columns are ignored,
     and an empty table gives an empty result.
     """
+    keep_batches_small(docs.sparkSession)
     return docs.select("doc_id", secrets_in(F.col("text").cast("string"), rate).alias("secrets"))
 
 
@@ -123,6 +125,7 @@ def redact_secrets(
         values = (text.as_py() for text in texts)
         return pa.array([value and redact(value, rate, mark) for value in values], pa.string())
 
+    keep_batches_small(docs.sparkSession)
     return docs.withColumn("text", redacted(F.col("text").cast("string")))
 
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wardlake.llm.batches import small_batches
+from wardlake.llm.batches import keep_batches_small, small_batches
 from wardlake.llm.words import split_words
 
 BYTES_PER_ID = 4
@@ -31,8 +31,9 @@ _PIECE = pa.struct(
 _LETTERS = "".join(x for x in map(chr, (*range(0x41, 0x7B), *range(0xC0, 0x100))) if x.isalpha())
 _PUNCTUATION = '!"#$%&)*,.:;?'
 
-# A worker remembers the ids of this many words, of this many characters at most: about 170 MB.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 1_200_000, 40
+# A worker remembers about a million words with their ids.
+_REMEMBERED_BYTES = 40 * 2**20
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -68,11 +69,12 @@ def tokenize_into_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: in
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
+    keep_batches_small(docs.sparkSession)
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # Each worker unpacks a broadcast once, so the words that it adds serve its later tasks too.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
     end = _packed([vocabulary.end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,31 +99,37 @@ def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[bytes]:
+def _encode_by_word(tokenizer: Tokenizer, known: list, texts: pa.Array) -> list[bytes]:
     """The ids of each text. `Word`, `word` and `word,` share the ids of their letters."""
     vocabulary, codes, rows = split_words(texts)
     endings = pc.utf8_ltrim(vocabulary, _LETTERS)
     is_plain = pc.equal(pc.ascii_trim(endings, _PUNCTUATION), "")
     letters = pc.utf8_lower(pc.ascii_rtrim(vocabulary, _PUNCTUATION))
     parts = pc.if_else(is_plain, letters, vocabulary), pc.if_else(is_plain, endings, "")
-    of_words = pc.binary_join_element_wise(*[_look_up(tokenizer, known, x) for x in parts], b"")
+    ids = _look_up(tokenizer, known, pa.concat_arrays(parts).cast(pa.string()))
+    of_words = pc.binary_join_element_wise(ids[: len(vocabulary)], ids[len(vocabulary) :], b"")
     starts = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
     return pc.binary_join(pa.ListArray.from_arrays(starts, of_words.take(codes)), b"").to_pylist()
 
 
-def _look_up(tokenizer: Tokenizer, known: dict[str, bytes], words: pa.Array) -> pa.Array:
-    """The ids of each word. Small ASCII letters need no normalizing and go right to the model."""
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    distinct, tokenize, found = words.dictionary_encode(), tokenizer.model.tokenize, []
-    for word in distinct.dictionary.to_numpy(zero_copy_only=False):
-        if (ids := known.get(word)) is None:
-            is_bare = word.isascii() and word.isalpha() and word.islower()
-            ids = _packed([x.id for x in tokenize(word)]) if is_bare else _encode(tokenizer, word)
-            if len(word) <= _LONGEST_REMEMBERED_WORD:
-                known[word] = ids
-        found.append(ids)
-    return pa.array(found, pa.binary()).take(distinct.indices)
+def _look_up(tokenizer: Tokenizer, known: list[pa.RecordBatch], words: pa.Array) -> pa.Array:
+    """The ids of each word. Those not `known` yet are encoded, and added while there is room."""
+    distinct, remembered = words.unique(), pa.Table.from_batches(known, _KNOWN)
+    old = remembered.filter(pc.is_in(remembered["word"], distinct))
+    unknown = distinct.filter(pc.invert(pc.is_in(distinct, old["word"])))
+    encoded = [_encode_word(tokenizer, word) for word in unknown.to_numpy(zero_copy_only=False)]
+    new = pa.record_batch([unknown, encoded], schema=_KNOWN)
+    if len(new) and remembered.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+        known.append(new)
+    found = pa.Table.from_batches([*old.to_batches(), new])
+    return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+
+def _encode_word(tokenizer: Tokenizer, word: str) -> bytes:
+    """Small ASCII letters need no normalizing and go right to the model."""
+    if word.isascii() and word.isalpha() and word.islower():
+        return _packed([token.id for token in tokenizer.model.tokenize(word)])
+    return _encode(tokenizer, word)
 
 
 def _packed(ids: list[int]) -> bytes:

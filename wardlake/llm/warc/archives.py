@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlake.llm.batches import SLICE_BYTES, SLICE_ROWS, small_batches
+from wardlake.llm.batches import SLICE_BYTES, SLICE_ROWS, keep_batches_small, small_batches
 from wardlake.llm.warc import frames
 from wardlake.llm.warc.records import ArchiveError, format_record, labelled_digest, parse_record
 from wardlake.operators.joins import lookup
@@ -71,6 +71,7 @@ def read_archives(
             for path, content in zip(batch["path"], batch["content"]):
                 yield from _batched(_records(path.as_py(), content.as_py(), strict, most_bytes))
 
+    keep_batches_small(spark)
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
     files = spark.read.load(folder, "binaryFile", **options)
     records = files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORDS))
@@ -99,6 +100,7 @@ def write_archives(
     A row without a `page_id` is a response that nothing refers to. Other columns are ignored, and
     an empty table gives a folder without records.
     """
+    keep_batches_small(pages.sparkSession)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.selectExpr(
         "bigint(page_id) AS page_id",
