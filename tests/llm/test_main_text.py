@@ -26,6 +26,9 @@ EXPECTED = f"The title {LONG} Yes. Part two {OTHER} End."
         f"<div>{COMMENT}</div><main><article>{ARTICLE}</article><div>{COMMENT}</div></main>",
         f"<div>{MENU}</div><div>Sale!</div><div>{ARTICLE}</div><div>{MENU}</div><div>© Site</div>",
         f"<div id=main><article class=comments-open>{ARTICLE}</article><div>{COMMENT}</div></div>",
+        f"<div class=a>{COMMENT}</div><div class=b>{ARTICLE}</div><div class=c><p>{COMMENT}</div>",
+        f"<section>{ARTICLE.replace('<h2>', '</section><section><h2>')}</section><p>© Site",
+        f"<div class=a>{ARTICLE.replace('</h1>', '</h1></div><div class=b>')}</div>",
         f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Buy now<tr><td>© Site</table>",
         f"<body>{MENU}{ARTICLE}<div>© Site</div>",
         f"<p class=cookie-bar>{COMMENT}<div>{ARTICLE}</div><div id=commentList>{COMMENT * 9}",

@@ -71,6 +71,7 @@ class Element:
     tag: str
     first: int
     end: int = 0
+    classes: str = ""
     surrounds: bool = False
     is_header: bool = False
     is_article: bool = False
@@ -94,7 +95,7 @@ class Block(NamedTuple):
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The blocks of a page in order, and the elements marked as article or as surroundings."""
+    """The blocks of a page in order, and the elements that hold any of them."""
     reader = _Reader()
     for text, tag, is_end, attributes in _tokens(html):
         if text:
@@ -104,7 +105,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
         elif tag:
             reader.open(tag, attributes)
     reader.close("")
-    return reader.blocks, [element for element in reader.marked if element.end > element.first]
+    return reader.blocks, [element for element in reader.elements if element.end > element.first]
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, bool, str]]:
@@ -130,6 +131,7 @@ def _describe(tag: str, markup: str, first: int) -> Element:
     return Element(
         tag,
         first,
+        classes=values.get("class", ""),
         surrounds=surrounds and tag not in ("html", "body", "main"),
         is_header=tag == "header" or "header" in words,
         is_article=is_article,
@@ -144,7 +146,7 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self.marked: list[Element] = []
+        self.elements: list[Element] = []
         self._open = [Element("", 0)]
         self._open_tags = Counter([""])
         self._block_tags = [""]
@@ -173,8 +175,7 @@ class _Reader:
         self._count(element, 1)
         if tag in _BLOCK:
             self._block_tags.append(tag)
-        if element.surrounds or element.is_article:
-            self.marked.append(element)
+        self.elements.append(element)
 
     def close(self, tag: str) -> None:
         """Close the innermost open `tag` and all that is open inside it."""

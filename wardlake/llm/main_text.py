@@ -5,7 +5,7 @@ The first decides the clear cases from a block's length, stop-word density and l
 second lets each undecided block inherit from its nearest decided neighbours.
 
 Comments and notices are prose too, and only their markup gives them away, so the first pass also
-heeds what a page marks as its article and as surroundings.
+heeds what a page marks as its article and as surroundings, or else which element holds the title.
 """
 
 import math
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.llm.batches import keep_batches_small
 from wardlake.llm.html_blocks import Block, Element, read_blocks
 from wardlake.llm.stop_words import STOP_WORDS
 
@@ -34,7 +35,7 @@ class Label(Enum):
     SHORT = "too little to tell"
 
 
-_BOILERPLATE = (Label.BAD, Label.MARKED)
+_BOILERPLATE, _PROSE = (Label.BAD, Label.MARKED), (Label.GOOD, Label.NEAR_GOOD)
 
 
 @dataclass(frozen=True)
@@ -77,31 +78,35 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def extracted(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py() or "", rules) for html in htmls], pa.string())
 
+    keep_batches_small(pages.sparkSession)
     return pages.withColumn("text", extracted(F.col("html").cast("string")))
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page's article in page order, joined by one space."""
-    blocks, marked = read_blocks(html.removeprefix("\ufeff"))
-    blocks, labels, in_article = _without_inserts(blocks, *_first_pass(blocks, marked, rules))
+    blocks, elements = read_blocks(html.removeprefix("\ufeff"))
+    blocks, labels, in_article = _without_inserts(blocks, *_first_pass(blocks, elements, rules))
     labels = _second_pass(blocks, labels, in_article)
     return " ".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
 def _first_pass(
-    blocks: list[Block], marked: list[Element], rules: BlockRules
+    blocks: list[Block], elements: list[Element], rules: BlockRules
 ) -> tuple[list[Label], list[bool]]:
     """The label of each block, and whether it lies in what the page marks as its article."""
     by_text = [rules.label(block) for block in blocks]
-    surroundings = _surroundings(blocks, by_text, marked)
+    surroundings = _surroundings(blocks, by_text, elements)
     outside = _covered(len(blocks), surroundings)
     labels = [Label.MARKED if is_out else label for label, is_out in zip(by_text, outside)]
-    in_article = _covered(len(blocks), _articles(blocks, labels, marked))
+    in_article = _covered(len(blocks), _articles(blocks, labels, elements))
     if any(in_article):
         labels = [
             label if inside or block.tag == "h1" else Label.BAD
             for block, label, inside in zip(blocks, labels, in_article)
         ]
+    elif holders := _like_the_titles_holder(blocks, labels, elements):
+        held = _covered(len(blocks), holders)
+        labels = [label if inside else Label.BAD for label, inside in zip(labels, held)]
 
     # A title counts as decided, also in the article's own header. A page of nothing but short
     # blocks starts from its longest, if that is a paragraph or no boilerplate casts doubt on it.
@@ -133,7 +138,9 @@ def _without_inserts(
     return joined, [labels[place] for place in kept], [in_article[place] for place in kept]
 
 
-def _surroundings(blocks: list[Block], labels: list[Label], marked: list[Element]) -> list[Element]:
+def _surroundings(
+    blocks: list[Block], labels: list[Label], elements: list[Element]
+) -> list[Element]:
     """The elements marked as surroundings, less those that in truth wrap the whole page.
 
     Such a wrapper, often a form, holds the title and most of the prose.
@@ -142,7 +149,7 @@ def _surroundings(blocks: list[Block], labels: list[Label], marked: list[Element
     prose = _running_prose(blocks, labels)
     return [
         element
-        for element in marked
+        for element in elements
         if element.surrounds
         and not (
             element.tag not in ("aside", "footer", "header", "nav")
@@ -152,7 +159,7 @@ def _surroundings(blocks: list[Block], labels: list[Label], marked: list[Element
     ]
 
 
-def _articles(blocks: list[Block], labels: list[Label], marked: list[Element]) -> list[Element]:
+def _articles(blocks: list[Block], labels: list[Label], elements: list[Element]) -> list[Element]:
     """The elements that are rightly marked as article, since teasers bear the same mark.
 
     Those with the title and more come first, then those with a fair part of the prose, then those
@@ -161,22 +168,40 @@ def _articles(blocks: list[Block], labels: list[Label], marked: list[Element]) -
     titles = _running_sum(block.tag == "h1" for block in blocks)
     body = _running_sum(b.tag != "h1" and x not in _BOILERPLATE for b, x in zip(blocks, labels))
     good, prose = _running_sum(x is Label.GOOD for x in labels), _running_prose(blocks, labels)
-    candidates = [element for element in marked if element.is_article and _within(body, element)]
-    for elements in ([x for x in candidates if not x.is_main], candidates):
+    candidates = [element for element in elements if element.is_article and _within(body, element)]
+    for tier in ([x for x in candidates if not x.is_main], candidates):
         if found := (
-            [element for element in elements if _within(titles, element)]
-            or [element for element in elements if 3 * _within(prose, element) >= prose[-1]]
-            or [element for element in elements if _within(good, element)]
+            [element for element in tier if _within(titles, element)]
+            or [element for element in tier if 3 * _within(prose, element) >= prose[-1]]
+            or [element for element in tier if _within(good, element)]
         ):
             return found
     return []
 
 
+def _like_the_titles_holder(
+    blocks: list[Block], labels: list[Label], elements: list[Element]
+) -> list[Element]:
+    """The smallest element with the title and a fair part of the prose, and all others of its kind.
+
+    The others may be further sections of the article. Prose in any different element is not.
+    """
+    titles = _running_sum(b.tag == "h1" and x not in _BOILERPLATE for b, x in zip(blocks, labels))
+    paragraphs, prose = _running_sum(x in _PROSE for x in labels), _running_prose(blocks, labels)
+    holders = [
+        element
+        for element in elements
+        if _within(titles, element)
+        and _within(prose, element) * (3 if _within(paragraphs, element) > 1 else 2) > prose[-1]
+    ]
+    own = holders[-1] if holders else None
+    return [x for x in elements if own and (x.tag, x.classes) == (own.tag, own.classes)]
+
+
 def _second_pass(blocks: list[Block], labels: list[Label], in_article: list[bool]) -> list[Label]:
     """Give each run of undecided blocks the label of the decided blocks around it.
 
-    The ends of the page count as bad. Inside an article, boilerplate is an insert and is looked
-    past.
+    The ends of the page count as bad. Inside an article, boilerplate is looked past.
     """
     decided = list(labels)
     undecided = (Label.SHORT, Label.NEAR_GOOD)
@@ -228,8 +253,7 @@ def _covered(count: int, elements: list[Element]) -> list[bool]:
 
 
 def _running_prose(blocks: list[Block], labels: list[Label]) -> list[int]:
-    prose = (Label.GOOD, Label.NEAR_GOOD)
-    return _running_sum(len(block.text) * (label in prose) for block, label in zip(blocks, labels))
+    return _running_sum(len(block.text) * (label in _PROSE) for block, label in zip(blocks, labels))
 
 
 def _running_sum(values) -> list[int]:
