@@ -82,7 +82,8 @@ def lookup(
     hot = hot or find_hot_keys(facts, on)
     if not hot.count:
         return facts.join(entries, list(on), how)
-    salted = hot.with_spread(facts, on).withColumn(_SALT, F.spark_partition_id() % F.col(_SPREAD))
+    salted = hot.with_spread(facts.withColumn(_SALT, F.spark_partition_id()), on)
+    salted = salted.withColumn(_SALT, F.col(_SALT) % F.col(_SPREAD))
     salts = F.explode(F.sequence(F.lit(0), F.col(_SPREAD) - 1))
     repeated = hot.with_spread(entries, on).withColumn(_SALT, salts)
     return salted.drop(_SPREAD).join(repeated.drop(_SPREAD), [*on, _SALT], how).drop(_SALT)
@@ -92,8 +93,10 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str], at_most: in
     """Leave out the rows whose key is not in `wanted`, if that can be done without a shuffle.
 
     Put it before the aggregation of a large table that only `wanted`, which has `at_most` so many
-    rows, will be joined to. If they are too many to broadcast, all rows come back.
+    rows, will be joined to. If they are too many to broadcast, all rows come back. Only hashes are
+    sent, however wide the key is.
     """
     if not are_few(wanted, at_most):
         return rows
-    return rows.join(F.broadcast(wanted.select(*on)), list(on), "left_semi").select(*rows.columns)
+    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias(_HASH)))
+    return rows.join(hashes, F.xxhash64(*on) == F.col(_HASH), "left_semi")
