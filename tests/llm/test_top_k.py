@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.records import tuples
-from wardlake.llm.top_k import quantize, top_k
+from wardlake.llm.top_k import CANDIDATES_PER_PANEL, quantize, top_k
 
 
 def sparse(spark, vectors: list[tuple[int | None, dict[int, int]]]):
@@ -40,10 +40,19 @@ def test_dense_tied_and_sparse_large_vectors_equal_brute_force(spread_spark, ter
         for i in range(-100, 300)
     ]
     queries = vectors[::2]
-    found = top_k(sparse(spread_spark, queries), sparse(spread_spark, vectors), 7, block_rows=150)
+    found = top_k(sparse(spread_spark, queries), sparse(spread_spark, vectors), 7, block_cells=750)
     assert tuples(found) == brute_force(queries, vectors, 7)
 
 
+@pytest.mark.parametrize("k", [3, CANDIDATES_PER_PANEL + 1])
+def test_winners_and_ties_carry_over_from_panel_to_panel(spark, k):
+    count = 2 * CANDIDATES_PER_PANEL * spark.sparkContext.defaultParallelism + 1
+    vectors = [(i, {0: i % 97 - 48, 1 + i % 5: 1}) for i in range(count)]
+    queries = [vectors[0], vectors[48], vectors[96], vectors[-1]]
+    found = top_k(sparse(spark, queries), sparse(spark, vectors), k)
+    assert tuples(found) == brute_force(queries, vectors, k)
+
+
 def test_odd_rows(spark):
     vectors = sparse(spark, [(1, {0: 2**62}), (2, {0: -4}), (2, {0: -4}), (3, {}), (None, {0: 1})])
     assert tuples(top_k(vectors.where("id = 1"), vectors, 5, skip_own_id=False)) == [

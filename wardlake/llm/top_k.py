@@ -1,14 +1,15 @@
 """Exact top-k search by inner product, accumulating scores one term at a time.
 
 Queries and candidates are each dealt into blocks, and one task scores one pair of blocks. It turns
-its candidates into posting lists, scatters each term's weighted postings into a dense array of
-scores, and selects every query's best by partitioning that array. The few winners of all blocks are
-then merged. Only they are ever rows, never the scored pairs.
+its candidates into posting lists, a panel at a time, scatters each term's weighted postings into a
+dense array of scores, and selects every query's best by partitioning that array. The winners of the
+panels are merged in the task, and those of the blocks by Spark. Scored pairs are never rows.
 
 A vector is a row of `id`, `terms` and `weights`: its non-zero places and their whole-number values.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import run_starts
-from wardlake.sources.scratch import materialize_counted
+from wardlake.sources.scratch import materialize_measured
 
-BLOCK_ROWS = 4_096
+BLOCK_CELLS = 2**21
+
+# So many queries and candidates meet at once, which keeps their scores in the processor's cache.
+QUERIES_PER_STRIP, CANDIDATES_PER_PANEL = 64, 4_096
 
-# So many queries are scored at once, which keeps their scores in the processor's cache.
-_QUERIES_PER_STRIP = 64
 _SCORES = "query_id bigint, id bigint, score bigint"
 _LOWEST_SCORE, _HIGHEST_SCORE = -(2**63) + 1, 2**63 - 1
 
@@ -52,7 +54,7 @@ def top_k(
     candidates: DataFrame,
     k: int,
     skip_own_id: bool = True,
-    block_rows: int = BLOCK_ROWS,
+    block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """For each query its `k` best candidates, as `query_id`, `rank` from 1, `id` and `score`.
 
@@ -62,12 +64,15 @@ def top_k(
 
     Rows with a null are left out, and of rows that repeat an id the one with the greatest vector
     counts. Other columns are ignored. If either table is empty, so is the result.
+
+    A block has about `block_cells` non-zero components, so a task needs the same memory whatever
+    the length of the vectors. Each side is shuffled once for every block of the other.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, query_count = materialize_counted(_one_per_id(queries))
-    candidates, candidate_count = materialize_counted(_one_per_id(candidates))
-    across, down = (max(math.ceil(n / block_rows), 1) for n in (query_count, candidate_count))
+    queries, across = _store(queries, block_cells)
+    candidates, down = _store(candidates, block_cells)
+    down = max(down, math.ceil(candidates.sparkSession.sparkContext.defaultParallelism / across))
 
     def tiles(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> GroupedData:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
@@ -83,6 +88,12 @@ def top_k(
     return winners.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
+def _store(vectors: DataFrame, block_cells: int) -> tuple[DataFrame, int]:
+    """The usable vectors in scratch space, and how many blocks they fill. An id is one cell."""
+    stored, found = materialize_measured(_one_per_id(vectors), cells=F.sum(F.size("terms") + 1))
+    return stored, math.ceil((found["cells"] or 1) / block_cells)
+
+
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     is_whole = "size(terms) = size(weights) AND forall(concat(terms, weights), x -> x IS NOT NULL)"
     usable = vectors.select("id", "terms", "weights").dropna().where(is_whole)
@@ -91,8 +102,9 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 
 
 class _Postings(NamedTuple):
-    """A block's cells by term: those of `terms[i]` lie from `bounds[i]` up to `bounds[i + 1]`."""
+    """The cells of the vectors `ids` by term: `terms[i]` has `bounds[i]` up to `bounds[i + 1]`."""
 
+    ids: np.ndarray
     terms: np.ndarray
     bounds: np.ndarray
     rows: np.ndarray
@@ -110,22 +122,43 @@ def _invert(vectors: pa.Table, kind: type) -> _Postings:
     starts = np.flatnonzero(run_starts(terms[order]))
     rows = pc.list_parent_indices(lists).to_numpy()[order]
     weights = pc.list_flatten(vectors["weights"]).to_numpy()[order].astype(kind)
-    return _Postings(terms[order[starts]], np.append(starts, len(terms)), rows, weights)
+    bounds = np.append(starts, len(terms))
+    return _Postings(vectors["id"].to_numpy(), terms[order[starts]], bounds, rows, weights)
+
+
+def _invert_in_runs(vectors: pa.Table, rows: int, kind: type) -> Iterator[_Postings]:
+    return (_invert(vectors.slice(start, rows), kind) for start in range(0, len(vectors), rows))
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    candidates, kind = candidates.sort_by("id"), _score_type(queries, candidates)
-    ids, postings = candidates["id"].to_numpy(), _invert(candidates, kind)
-    for start in range(0, len(queries) if len(ids) else 0, _QUERIES_PER_STRIP):
-        strip = queries.slice(start, _QUERIES_PER_STRIP)
-        query_ids = strip["id"].to_numpy()
-        scores = _accumulate(_invert(strip, kind), len(strip), postings, len(ids))
-        is_own = (query_ids[:, None] == ids) & skip_own_id
-        scores[is_own] = np.iinfo(scores.dtype).min
-        query, candidate = np.nonzero(_best(scores, k) & ~is_own)
-        found.append(np.stack([query_ids[query], ids[candidate], scores[query, candidate]]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "id", "score"])
+    kind = _score_type(queries, candidates)
+    panels = list(_invert_in_runs(candidates.sort_by("id"), CANDIDATES_PER_PANEL, kind))
+    strips = _invert_in_runs(queries, QUERIES_PER_STRIP, kind)
+    found = [_search_strip(strip, panels, k, skip_own_id) for strip in strips]
+    columns = np.hstack([np.empty((3, 0), np.int64), *found])
+    return pa.table(list(columns), ["query_id", "id", "score"])
+
+
+def _search_strip(
+    strip: _Postings, panels: list[_Postings], k: int, skip_own_id: bool
+) -> np.ndarray:
+    """The query ids, ids and scores of a strip's winners.
+
+    The panels come in the order of their ids and the winners so far stand to the left of each, so
+    the leftmost of equal scores always has the smallest id.
+    """
+    askers = strip.ids[:, None]
+    ids = np.empty((len(askers), 0), np.int64)
+    scores = np.empty((len(askers), 0), np.int32)
+    for panel in panels:
+        scored = _accumulate(strip, panel)
+        scored[(askers == panel.ids) & skip_own_id] = np.iinfo(scored.dtype).min
+        ids = np.hstack([ids, np.broadcast_to(panel.ids, scored.shape)])
+        scores = np.hstack([scores, scored])
+        wins = _best(scores, k)
+        ids, scores = ids[wins].reshape(len(askers), -1), scores[wins].reshape(len(askers), -1)
+    query, place = np.nonzero((askers != ids) | (not skip_own_id))
+    return np.stack([strip.ids[query], ids[query, place], scores[query, place]])
 
 
 def _score_type(queries: pa.Table, candidates: pa.Table) -> type:
@@ -137,13 +170,13 @@ def _score_type(queries: pa.Table, candidates: pa.Table) -> type:
     return np.int32 if bound < 2**31 else np.int64 if bound < 2**63 else object
 
 
-def _accumulate(strip: _Postings, queries: int, postings: _Postings, candidates: int) -> np.ndarray:
+def _accumulate(strip: _Postings, panel: _Postings) -> np.ndarray:
     """The scores of a strip of queries, one row each, added up term by term."""
-    kind = postings.weights.dtype
-    scores = np.zeros((candidates, queries), kind)
-    _, in_strip, in_block = np.intersect1d(strip.terms, postings.terms, True, return_indices=True)
+    queries, kind = len(strip.ids), panel.weights.dtype
+    scores = np.zeros((len(panel.ids), queries), kind)
+    _, in_strip, in_panel = np.intersect1d(strip.terms, panel.terms, True, return_indices=True)
     for (askers, factors), (holders, weights) in zip(
-        map(strip.of, in_strip), map(postings.of, in_block)
+        map(strip.of, in_strip), map(panel.of, in_panel)
     ):
         if 8 * len(askers) < queries:
             scores[np.ix_(holders, askers)] += np.outer(weights, factors)
