@@ -97,6 +97,19 @@ def test_a_key_is_found_behind_a_prefix_and_inside_a_path():
     assert KEY not in redact(f"made_up_{KEY}")
 
 
+@pytest.mark.parametrize(
+    ("text", "kinds"),
+    [
+        (f"token={KEY}", ["assign"]),
+        (f"api_key: {KEY}==", ["assign"]),
+        (f"secret = v1.{KEY}.{KEY[::-1]} or {KEY}", ["assign", "random"]),
+        (f"{KEY}/{KEY[::-1]}", ["random"]),
+    ],
+)
+def test_a_random_string_within_another_finding_is_not_reported_again(text, kinds):
+    assert [finding.kind for finding in find_secrets(text)] == kinds
+
+
 def test_calls_get_stricter_with_the_number_of_strings_and_milder_with_weight():
     assert randomness.discoveries([], [], 0.05) == []
     assert randomness.discoveries([0.02], [1], 0.05) == [True]

@@ -1,7 +1,8 @@
 """Finding and redacting credentials: by fixed patterns, and by testing strings for randomness."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -56,7 +57,8 @@ def find_secrets(text: str, rate: float = FALSE_DISCOVERY_RATE) -> list[Finding]
     - `assign`: a value of six or more characters that is assigned to a password, token or key;
     - `access`: a cloud access key id;
     - `hex`: 24 or more hexadecimal digits;
-    - `random`: any other string that the tests of `randomness` tell from ordinary text.
+    - `random`: a string that the tests of `randomness` tell from ordinary text, unless it lies
+      within another finding.
 
     Among a text's `random` findings, the share of false ones is held to `rate`. So the more long
     strings a text has, the more each must prove. Longer strings are more often keys and get a
@@ -75,13 +77,10 @@ def find_secrets(text: str, rate: float = FALSE_DISCOVERY_RATE) -> list[Finding]
 
     lengths = [string.end - string.start for string in tested]
     called = randomness.discoveries([string.p_value for string in tested], lengths, rate)
-    known, reached = {(finding.start, finding.end) for finding in found}, 0
-    for string, is_secret in zip(tested, called):
-        if is_secret and string.end > reached and (string.start, string.end) not in known:
-            found.append(string)
-            reached = string.end
+    found += compress(tested, called)
     order = (*PATTERN_KINDS, RANDOM_KIND)
-    return sorted(found, key=lambda finding: (finding.start, order.index(finding.kind)))
+    found.sort(key=lambda finding: (finding.start, order.index(finding.kind), -finding.end))
+    return list(_without_covered_strings(found))
 
 
 def redact(text: str, rate: float = FALSE_DISCOVERY_RATE, mark: str = MARK) -> str:
@@ -129,6 +128,14 @@ def redact_secrets(
     return docs.withColumn("text", redacted(F.col("text").cast("string")))
 
 
+def _without_covered_strings(ordered: Iterable[Finding]) -> Iterator[Finding]:
+    reached = 0
+    for finding in ordered:
+        if finding.kind != RANDOM_KIND or finding.end > reached:
+            yield finding
+        reached = max(reached, finding.end)
+
+
 def _test(text: str, run: re.Match) -> Iterator[Finding]:
     """Test a run of symbols whole, and then each long part that a prefix or path may surround."""
     parts = (part.span() for part in _UNBROKEN.finditer(text, *run.span()))
