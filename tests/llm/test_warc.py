@@ -9,9 +9,17 @@ import pytest
 import zstandard
 
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.records import tuples
-from wardlake.llm.warc import ArchiveError, frames, page_id_of, read_archives, write_archives
+from tests.records import columns, tuples
+from wardlake.llm.warc import (
+    ArchiveError,
+    frames,
+    page_id_of,
+    read_archives,
+    resolve_revisits,
+    write_archives,
+)
 from wardlake.llm.warc.records import format_record, labelled_digest, parse_record
+from wardlake.sources.scratch import materialize
 
 
 def made_up_record(number: int) -> bytes:
@@ -61,6 +69,8 @@ def test_pages_come_back_exactly_and_copies_as_revisits(spread_spark, tmp_path):
     shown = ("url", "payload_bytes", "record_type", page_id_of("refers_to"), "payload")
     records = read_archives(spread_spark, str(folder))
     assert tuples(records, page_id_of("record_id"), *shown) == expected
+    resolved = resolve_revisits(materialize(records))
+    assert tuples(resolved, page_id_of("record_id"), "payload") == list(enumerate(payloads))
 
     files = [file.read_bytes() for file in folder.glob("*.warc.zst")]
     assert len(files) > 2
@@ -90,6 +100,20 @@ def test_odd_rows_and_small_payloads(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "empty")).isEmpty()
 
 
+def test_resolving_keeps_every_row_once_and_invents_no_payload(spark):
+    records = columns(
+        spark,
+        offset=list(range(7)),
+        record_type=[*["response"] * 3, *["revisit"] * 3, None],
+        payload_digest=["twice", "twice", None, "twice", "lost", None, None],
+        payload=[b"a", b"a", b"b", None, None, None, None],
+    )
+    resolved = resolve_revisits(records)
+    assert resolved.columns == records.columns
+    expected = [b"a", b"a", b"b", b"a", None, None, None]
+    assert tuples(resolved, "offset", "payload") == list(enumerate(expected))
+
+
 def test_the_dictionary_may_be_plain_compressed_or_absent():
     plain = struct.pack("<II", 0x184D2A5D, len(DICTIONARY)) + DICTIONARY
     extension = struct.pack("<II", 0x184D2A5F, 3) + b"abc"

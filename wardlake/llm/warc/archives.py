@@ -79,6 +79,24 @@ def read_archives(
     return records.withColumns(fields)
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of `read_archives`, with each revisit given the `payload` that it stands for.
+
+    That is the payload of a response with the same `payload_digest`, in whichever file; not every
+    crawler names the record. A revisit without a digest or without such a response keeps its null.
+    All other rows and columns stay as they are, repeated ones too. Only revisits and one response
+    for each of their digests are joined, with a digest of very many revisits spread over tasks.
+    `records` are read several times, so store them first.
+    """
+    digest, is_revisit = ["payload_digest"], F.col("record_type").eqNullSafe("revisit")
+    revisits = records.where(is_revisit).drop("payload")
+    wanted, count = materialize_counted(revisits.select(digest).distinct())
+    responses = records.where("record_type = 'response'").select(*digest, "payload")
+    payloads = lookup(responses, wanted, digest, "left_semi", at_most=count).dropDuplicates(digest)
+    resolved = lookup(revisits, payloads, digest, "left")
+    return records.where(~is_revisit).unionByName(resolved)
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
