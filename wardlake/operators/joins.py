@@ -31,6 +31,17 @@ class HotKeys:
         marked = rows.join(spreads, F.xxhash64(*on) == F.col(_HASH), "left").drop(_HASH)
         return marked.withColumn(_SPREAD, F.coalesce(_SPREAD, F.lit(1)))
 
+    def with_salt(self, rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+        """Add to `rows` which of their key's tasks each goes to. That is 0 unless the key is hot.
+
+        The salt is the partition that a row comes from. That also spreads exact copies, and unlike
+        a random number it is the same when a lost task is run again.
+        """
+        if not self.count:
+            return rows.withColumn(name, F.lit(0))
+        salted = self.with_spread(rows.withColumn(name, F.spark_partition_id()), on)
+        return salted.withColumn(name, F.col(name) % F.col(_SPREAD)).drop(_SPREAD)
+
 
 def are_few(rows: DataFrame, count: int | None) -> bool:
     """Whether `count` narrow rows may be broadcast in the session of `rows`."""
@@ -73,20 +84,15 @@ def lookup(
     salted over several tasks, its entries are repeated for each, and Spark picks the kind of join.
     Finding those keys takes an extra pass over the key columns, so `facts` should be cheap to scan.
     Pass `hot` to reuse an earlier finding.
-
-    The salt is the partition that a fact comes from. That also spreads exact copies, and unlike a
-    random number it is the same when a lost task is run again.
     """
     if are_few(entries, at_most):
         return facts.join(F.broadcast(entries), list(on), how)
     hot = hot or find_hot_keys(facts, on)
     if not hot.count:
         return facts.join(entries, list(on), how)
-    salted = hot.with_spread(facts.withColumn(_SALT, F.spark_partition_id()), on)
-    salted = salted.withColumn(_SALT, F.col(_SALT) % F.col(_SPREAD))
     salts = F.explode(F.sequence(F.lit(0), F.col(_SPREAD) - 1))
-    repeated = hot.with_spread(entries, on).withColumn(_SALT, salts)
-    return salted.drop(_SPREAD).join(repeated.drop(_SPREAD), [*on, _SALT], how).drop(_SALT)
+    repeated = hot.with_spread(entries, on).withColumn(_SALT, salts).drop(_SPREAD)
+    return hot.with_salt(facts, on, _SALT).join(repeated, [*on, _SALT], how).drop(_SALT)
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str], at_most: int) -> DataFrame:
