@@ -14,6 +14,7 @@ NOUNS = tuple("".join(Random(i).choices(ascii_lowercase, k=3 + i % 6)) for i in
 CLASHING_NAMES = (
     *("score", "key", "copies", "size", "words", "group", "unit", "label", "shard", "wave"),
     *("shingles", "position", "fingerprint", "window", "content", "payload", "kept", "odd.name"),
+    "salt",
 )
 
 

@@ -1,7 +1,7 @@
 """Tokenizing against the tokenizer itself, and packing against a search through all open bins."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate
 from random import Random
@@ -65,6 +65,16 @@ def test_sequences_are_gapless_nearly_full_and_the_same_for_any_partitioning(spr
     assert len(sequences) <= 1.005 * sum(lengths) / 512
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_shards(spread_spark, hot_id):
+    pieces = spread_spark.range(1_800, numPartitions=6).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id + 10) AS doc_id", "0 AS piece", "5 AS length"
+    )
+    places = tuples(pack_pieces(pieces, 10, pieces_per_shard=100), "sequence_id", "offset")
+    assert len(set(places)) == len(places) == 1_800
+    assert max(Counter(sequence_id >> 32 for sequence_id, _ in places).values()) < 400
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
     with pytest.raises(PythonException, match="from 1 to 10"):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.selection import all_columns, unused_name
+from wardlake.operators.joins import find_hot_keys
 
 OPEN_SEQUENCES = 1_024
 PIECES_PER_SHARD = 16_384
@@ -71,16 +72,17 @@ class BestFitPacker:
 def pack_pieces(
     pieces: DataFrame,
     capacity: int,
-    documents: int | None = None,
+    documents: DataFrame | None = None,
     open_sequences: int = OPEN_SEQUENCES,
     pieces_per_shard: int = PIECES_PER_SHARD,
 ) -> DataFrame:
     """Add the `sequence_id` of each row of `doc_id`, `piece` and `length`, and its `offset` there.
 
-    Offsets run from 0 without gaps, and no sequence exceeds `capacity`. The result depends only on
-    the rows, not on how they are partitioned: equal lengths are taken in the order of their ids.
-    The number of `documents` sets that of the shards. Give it to spare a pass that counts the
-    pieces.
+    Offsets run from 0 without gaps, and no sequence exceeds `capacity`. Equal lengths are taken in
+    the order of their ids. An id with more rows than `spark.wardlake.hotKeyRows` is salted over
+    several shards; without such an id, the result does not depend on how rows are partitioned.
+    Give the `documents` that the pieces are cut from, and the shards are planned from their ids
+    alone, which spares two passes over the pieces.
 
     A repeated row, as a mix makes them, is packed as often as it occurs, and its repeats are moved
     to other waves to keep them apart. Null ids count like any other. A length that is null or not
@@ -89,17 +91,20 @@ def pack_pieces(
     """
     if open_sequences < 1:
         raise ValueError("at least one sequence must be open")
-    count = pieces.count() if documents is None else documents
+    doc_id = F.col("doc_id").cast(pieces.schema["doc_id"].dataType)
+    ids = (pieces if documents is None else documents).select(doc_id)
+    count, hot = ids.count(), find_hot_keys(ids, ["doc_id"])
     shards = max(math.ceil(count / pieces_per_shard), 1)
     per_wave = _PIECES_PER_WAVE_AND_OPEN_SEQUENCE * open_sequences
     waves = max(math.ceil(count / shards / per_wave), 1)
 
     pieces = pieces.drop("sequence_id", "offset")
-    shard, wave, place = (unused_name(pieces, name) for name in ("shard", "wave", "place"))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece", "length"), 1)
+    salt, shard, wave, place = (unused_name(pieces, x) for x in ("salt", "shard", "wave", "place"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece", "length", F.nullifzero(salt)), 1)
     repeat = F.row_number().over(Window.partitionBy(shard, "doc_id", "piece").orderBy("length"))
     ordered = (
-        pieces.withColumn(shard, draw % shards)
+        hot.with_salt(pieces, ["doc_id"], salt)
+        .withColumn(shard, draw % shards)
         .repartition(shard)
         .withColumn(wave, (F.shiftright(draw, _SEQUENCE_BITS) + repeat) % waves)
         .sortWithinPartitions(shard, wave, F.desc("length"), "doc_id", "piece")

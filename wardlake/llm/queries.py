@@ -82,7 +82,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents")
     pieces = tokenize_into_pieces(docs, Vocabulary.word_bpe(), SEQUENCE_LENGTH)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(digests, SEQUENCE_LENGTH, docs.count())
+    return pack_pieces(digests, SEQUENCE_LENGTH, docs)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
