@@ -68,7 +68,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     one file. A null text is packed as an empty one.
     """
     pieces = tokenize_into_pieces(docs, Vocabulary.word_bpe(), SEQUENCE_LENGTH)
-    return pack_pieces(pieces, SEQUENCE_LENGTH, docs.count())
+    return pack_pieces(pieces, SEQUENCE_LENGTH, docs)
 
 
 STAGES = [
