@@ -78,6 +78,16 @@ def test_held_out_sample_documents_are_classified_right(spark, sample_dir):
     assert (unseen.predicted == unseen.quality).groupby(unseen.quality).mean().min() > 0.9
 
 
+def test_many_texts_under_one_id_are_one_example(spark):
+    docs = documents(spark, TEXTS[:30], ids=[1] * 30)
+    model = classifier.train_classifier(docs, columns(spark, doc_id=[1], quality=[1]))
+    assert model.probabilities(ngram_indicators(pa.array(["any"]))) == pytest.approx([2 / 3])
+
+
+def test_a_document_without_an_id_is_not_held_out(spark):
+    assert tuples(documents(spark, ["no id"], ids=[None]), classifier.is_held_out()) == [(False,)]
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(len(TEXTS))]
     results = []

@@ -27,8 +27,11 @@ _MODEL = (
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is in the fifth that is kept from training, to measure accuracy on."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+    """Whether a document is in the fifth that is kept from training, to measure accuracy on.
+
+    One without an id is not.
+    """
+    return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
 def train_classifier(
@@ -44,8 +47,9 @@ def train_classifier(
     the order of a hash, or as many of them as have `most_indicators` n-grams together. It is the
     same however the rows are partitioned. Each sampled text counts in full.
 
-    Labels other than 0 and 1 are ignored, and of conflicting ones 0 holds. Repeated rows count
-    once. With labels of one class only, or none, every text gets the smoothed share of good ones.
+    Labels other than 0 and 1 are ignored, and of conflicting ones 0 holds. Rows that share a
+    `doc_id` give one example, always from the same of their texts. With labels of one class only,
+    or none, every text gets the smoothed share of good ones.
     """
     keep_batches_small(docs.sparkSession)
     sample = materialize(
@@ -62,8 +66,15 @@ def train_classifier(
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _as_row(_fit(batches, most_indicators, cost)).to_batches()
 
-    examples = texts.mapInArrow(_featurize, _EXAMPLES).distinct().repartition(1)
-    fitted = examples.sortWithinPartitions("draw", "features").mapInArrow(fit, _MODEL).toArrow()
+    fitted = (
+        texts.mapInArrow(_featurize, _EXAMPLES)
+        .groupBy("draw", "is_good")
+        .agg(F.max("features").alias("features"))
+        .repartition(1)
+        .sortWithinPartitions("draw", "is_good")
+        .mapInArrow(fit, _MODEL)
+        .toArrow()
+    )
     release(sample)
     return _from_row(fitted) if len(fitted) else _fit([], most_indicators, cost)
 
