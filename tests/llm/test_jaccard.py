@@ -102,6 +102,14 @@ def test_a_large_group_of_near_copies_needs_no_pairs_of_its_blocks(spark, monkey
     assert met == [0]
 
 
+def test_a_repeated_row_does_not_affect_the_rows_without_an_id(spark):
+    one, other, nameless = (prose(Random(seed), 30) for seed in range(3))
+    texts = [one, one, one, one, other, nameless, nameless]
+    kept = drop_near_duplicates(documents(spark, texts, ids=[1, 1, 2, 2, 3, None, None]))
+    found = [(row["doc_id"], row["text"]) for row in rows_of(kept)]
+    assert found == [(1, one), (3, other), (None, nameless), (None, nameless)]
+
+
 def test_shared_shingles_are_counted_across_partitions(spark):
     texts = hard_corpus(Random(5))
     sets = [shingles_of(text, 5) for text in texts]

@@ -12,7 +12,7 @@ from wardlake.llm.jaccard import linking
 from wardlake.llm.jaccard.screening import profile_documents
 from wardlake.llm.jaccard.segments import index_entries
 from wardlake.llm.jaccard.shingles import Similarity, fingerprints, shingle_sets, to_column
-from wardlake.llm.selection import without_documents
+from wardlake.llm.selection import only_documents, without_documents
 from wardlake.operators.components import connected_components
 from wardlake.operators.joins import lookup
 from wardlake.sources.scratch import materialize, materialize_measured, release
@@ -76,18 +76,23 @@ def similarity_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest `doc_id` of each of the `similarity_groups`.
 
-    All columns come back unchanged. Documents without words or without a `doc_id` all stay. Of rows
-    that repeat both `doc_id` and `text`, one stays.
+    All columns come back unchanged. Documents without words all stay, and so does every row without
+    a `doc_id`. Of rows that repeat both `doc_id` and `text`, one stays. Only the texts of repeated
+    ids are shuffled to find those.
     """
     verdicts, found = materialize_measured(
         similarity_groups(docs, similarity)
         .groupBy("doc_id")
-        .agg(F.expr("bool_and(component_id < doc_id) AS goes"), F.count("*").alias("rows")),
-        has_repeats=F.bool_or(F.col("rows") > 1),
+        .agg(F.expr("bool_and(component_id < doc_id) AS goes"), F.expr("count(*) > 1 AS repeats"))
+        .where("goes OR repeats"),
+        repeats_stay=F.bool_or(~F.col("goes")),
     )
-    kept = without_documents(docs, verdicts.where("goes"))
+    kept = without_documents(docs, verdicts)
+    if found["repeats_stay"]:
+        repeated = only_documents(docs, verdicts.where("NOT goes"))
+        kept = kept.union(repeated.dropDuplicates(["doc_id", "text"]))
     release(verdicts)
-    return kept.dropDuplicates(["doc_id", "text"]) if found["has_repeats"] else kept
+    return kept
 
 
 def _sets_of(
