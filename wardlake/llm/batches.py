@@ -7,10 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 2 * 2**20
+# Hashing the n-grams of a slice takes about fifty times its size.
+SLICE_BYTES = 512 * 2**10
 SLICE_ROWS = 20_000
 
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+# A batch ends with the row that crosses the limit, and its buffers grow by doubling. A limit
+# somewhat below 4 MB keeps them at that size.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_600 * 2**10
 
 
 def keep_batches_small(spark: SparkSession) -> None:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import keep_batches_small, run_starts, small_batches
+from wardlake.llm.batches import keep_batches_small, run_starts, small_batches, text_slices
 from wardlake.llm.jaccard import parcels
 from wardlake.llm.jaccard.shingles import fingerprints, shingle_sets
 from wardlake.sources.scratch import measure
@@ -53,7 +53,8 @@ def profile_documents(texts: DataFrame, width: int) -> DataFrame:
 
 def _announce(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     """A chunk's parcels, and one more message that carries its profiles on to `_tally`."""
-    sets = shingle_sets(chunk["text"], width)
+    texts = chunk["text"]
+    sets = [own for rows in text_slices(texts) for own in shingle_sets(texts[rows], width)]
     sizes = np.array([len(shingles) for shingles in sets], np.int64)
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)

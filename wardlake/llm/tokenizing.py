@@ -31,8 +31,9 @@ _PIECE = pa.struct(
 _LETTERS = "".join(x for x in map(chr, (*range(0x41, 0x7B), *range(0xC0, 0x100))) if x.isalpha())
 _PUNCTUATION = '!"#$%&)*,.:;?'
 
-# A worker remembers about a million words with their ids.
-_REMEMBERED_BYTES = 40 * 2**20
+# A worker remembers about a million words with their ids. Each slice of texts scans them all, so
+# slices are larger here than elsewhere.
+_REMEMBERED_BYTES, _SLICE_BYTES = 40 * 2**20, 2 * 2**20
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
@@ -79,7 +80,7 @@ def tokenize_into_pieces(docs: DataFrame, vocabulary: Vocabulary, max_length: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = shared.value
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", _SLICE_BYTES):
             if vocabulary.uncased_words:
                 encoded = _encode_by_word(tokenizer, known, batch["text"])
             else:
