@@ -123,6 +123,23 @@ def test_only_scratch_tables_can_be_released(spark):
     assert not file.exists()
 
 
+def test_a_step_frees_its_side_tables_and_spares_its_input(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    given = materialize(session.range(3))
+
+    def doubled(rows):
+        release(materialize(rows))
+        return materialize(rows).union(scratch.materialize_step(materialize, rows))
+
+    stored = scratch.materialize_step(doubled, given)
+    with pytest.raises(IndexError):
+        scratch.materialize_step(lambda: doubled(given).columns[1])
+    assert (ids(given), ids(stored)) == ([0, 1, 2], [0, 0, 1, 1, 2, 2])
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_figures_whose_event_never_comes_are_measured_instead(spark, monkeypatch):
     monkeypatch.setattr(scratch, "OBSERVATION_WAIT_SECONDS", 0.1)
     _, figures = observed(spark.range(5), total=F.sum("id"))

@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Thread
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,7 @@ OBSERVATION_WAIT_SECONDS = 10
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_SIDE_TABLES: ContextVar[list[DataFrame]] = ContextVar("side_tables")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
@@ -43,6 +45,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(str(folder / "rows"))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder / "rows"))
     _FOLDERS[stored] = folder
+    _SIDE_TABLES.get([]).append(stored)
+    return stored
+
+
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """`materialize` the result of a call, then free whatever else its thread stored on the way.
+
+    An operator cannot free the tables that its result still reads. Once that result is stored, or
+    has failed, nothing needs them.
+    """
+    side_tables, stored = [], None
+    outer = _SIDE_TABLES.set(side_tables)
+    try:
+        stored = materialize(step(*arguments))
+    finally:
+        _SIDE_TABLES.reset(outer)
+        release(*[rows for rows in side_tables if rows is not stored and rows in _FOLDERS])
+    _SIDE_TABLES.get([]).append(stored)
     return stored
 
 
