@@ -21,7 +21,7 @@ from wardlake.llm.secret_scan import redact_secrets
 from wardlake.llm.tokenizing import Vocabulary, tokenize_into_pieces
 from wardlake.session import start_session
 from wardlake.sources.inputs import read_input
-from wardlake.sources.scratch import materialize, release
+from wardlake.sources.scratch import materialize_step, release
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,10 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's `documents` and return the packed pieces.
 
     Each stage's result is stored in shared scratch space, and freed once the next one is stored.
+    A stage's own side tables are freed as soon as it has ended.
     """
     docs, stored = read_input(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(stage, spark, docs, sf_dir)
         release(*stored)
         stored = [docs]
     return docs
