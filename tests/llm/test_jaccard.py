@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, prose, rows_of
 from tests.records import tuples
-from wardlake.llm.jaccard import Similarity, drop_near_duplicates, linking, similarity_groups
+from wardlake.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    linking,
+    similar_pairs,
+    similarity_groups,
+)
 from wardlake.llm.jaccard.screening import profile_documents
 from wardlake.llm.jaccard.segments import allocate, cut
 
@@ -76,6 +82,31 @@ def test_groups_equal_brute_force_on_dense_sets_even_if_tasks_are_lost(spark):
     assert groups_of(docs, rule) == expected
 
 
+def test_pairs_equal_brute_force_when_every_group_is_split(spread_spark):
+    long_text = prose(Random(6), 30_000)
+    texts = [*hard_corpus(Random(6)), long_text, f"{long_text} more", "1 2 3 4 5 6 7"]
+    texts += ["1 2 3 4 5 6 7 8"] * 2
+    sets = [shingles_of(text, 5) for text in texts]
+    original = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    expected = []
+    for a, b in combinations(sorted(set(original)), 2):
+        shared = len(sets[a] & sets[b])
+        union = len(sets[a]) + len(sets[b]) - shared
+        if shared and 100 * shared >= 75 * union:
+            expected.append((a, b, shared, union, shared / union))
+    assert len(expected) > 250 and expected[-1][-1] == 0.75
+
+    last = len(texts) - 1
+    docs = documents(spread_spark, [*texts, *texts[-2:]], ids=[*range(len(texts)), last, None])
+    links, members = similar_pairs(docs.repartition(4), Similarity(), 600)
+    assert tuples(links) == expected
+    assert tuples(members) == [*enumerate(original), (last, original[last])]
+
+
+def test_an_empty_table_has_no_pairs_and_no_members(spark):
+    assert [tuples(rows) for rows in similar_pairs(documents(spark, []))] == [[], []]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     long_text = prose(Random(3), 150_000)
     exactly_linked, just_apart = "a b c d e f g", "k l m n o p"

@@ -5,11 +5,11 @@
 | `shingles`  | turns texts into sets and says when two sets are linked                      |
 | `screening` | sets aside the texts that share too few shingles with the whole corpus       |
 | `segments`  | indexes the rest by the pigeonhole principle and picks the cheapest probes   |
-| `linking`   | verifies the candidates, without ever listing all pairs of a group           |
-| `groups`    | runs these steps, names the groups and keeps one document of each            |
+| `linking`   | verifies the candidates in blocks; for groups, only those that connect them  |
+| `groups`    | runs these steps and returns the pairs, the groups or one document of each   |
 """
 
-from wardlake.llm.jaccard.groups import drop_near_duplicates, similarity_groups
+from wardlake.llm.jaccard.groups import drop_near_duplicates, similar_pairs, similarity_groups
 from wardlake.llm.jaccard.shingles import Similarity
 
-__all__ = ["Similarity", "drop_near_duplicates", "similarity_groups"]
+__all__ = ["Similarity", "drop_near_duplicates", "similar_pairs", "similarity_groups"]

@@ -1,6 +1,7 @@
-"""Groups of documents that are connected by links, and keeping one document of each."""
+"""Linked documents as pairs or as connected groups, and keeping one document of each group."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +21,24 @@ from wardlake.sources.scratch import materialize, materialize_measured, release
 _SETS = "set_id bigint, size bigint, reach bigint, shingles binary"
 
 
+class SimilarPairs(NamedTuple):
+    """The `links` between distinct sets, and the `members` that each such set stands for."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+class _Index(NamedTuple):
+    """What both forms of the join store first. There are `count` distinct sets that can link."""
+
+    profiles: DataFrame
+    originals: DataFrame
+    count: int
+    sets: DataFrame
+    members: DataFrame
+    placed: DataFrame
+
+
 def similarity_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -39,26 +58,7 @@ def similarity_groups(
     length count in full. Repeated rows each get the same answer. Rows without a `doc_id` are left
     out, other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    texts = texts.where("doc_id IS NOT NULL")
-    profiles = materialize(profile_documents(texts, similarity.width))
-    size, shared = F.col("n_shingles"), F.col("n_shared")
-    can_link = (size > 0) & similarity.holds(shared, size, shared)
-    originals, found = materialize_measured(
-        profiles.where(can_link)
-        .groupBy("fingerprint", size.alias("size"))
-        .agg(F.min("doc_id").alias("doc_id"), F.max(shared).alias("shared"))
-        .withColumn("set_id", F.monotonically_increasing_id()),
-        count=F.count("*"),
-        shingles=F.sum("size"),
-    )
-    count = found["count"]
-
-    sets = materialize(_sets_of(originals, count, texts, similarity))
-    entries = materialize(index_entries(sets, similarity, found["shingles"] or 0))
-    members = materialize(linking.list_members(entries))
-    release(entries)
-    placed = linking.place_sets(members, sets, similarity, block_size)
+    profiles, originals, count, sets, members, placed = _index(docs, similarity, block_size)
     links = linking.remaining_links(members, placed, sets, similarity, block_size)
     merged = connected_components(links)
     release(sets, members, links)
@@ -73,6 +73,44 @@ def similarity_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_size: int = linking.SHINGLES_PER_BLOCK,
+) -> SimilarPairs:
+    """Every link of the join with its exact overlap, without expanding copies into pairs.
+
+    `members` has the `doc_id` of each row and its `original_id`, the smallest id with the very same
+    set. `links` has one row for each two linked sets: their originals, as `doc_id` and an
+    `other_id` that is no smaller, with `n_shared`, `n_union` and the ratio `jaccard`.
+
+    Near copies that all differ have a link for every two of them. Tasks stay bounded and stream
+    those links out, but where only the groups matter, `similarity_groups` is far cheaper. Nulls,
+    empty and long texts, repeated rows, other columns and empty tables are treated as they are
+    there.
+    """
+    profiles, originals, count, sets, members, placed = _index(docs, similarity, block_size)
+    links = linking.all_links(members, placed, sets, similarity, block_size)
+    release(sets, members, placed)
+
+    for end in ("source", "target"):
+        ids = originals.selectExpr(f"set_id AS {end}", f"doc_id AS {end}_id")
+        links = lookup(links, ids, [end], at_most=count)
+    named = originals.selectExpr("fingerprint", "doc_id AS original_id")
+    return SimilarPairs(
+        links.selectExpr(
+            "least(source_id, target_id) AS doc_id",
+            "greatest(source_id, target_id) AS other_id",
+            "n_shared",
+            "n_union",
+            "n_shared / n_union AS jaccard",
+        ),
+        lookup(profiles, named, ["fingerprint"], "left", at_most=count).selectExpr(
+            "doc_id", "coalesce(original_id, doc_id) AS original_id"
+        ),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest `doc_id` of each of the `similarity_groups`.
 
@@ -95,6 +133,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept
 
 
+def _index(docs: DataFrame, similarity: Similarity, block_size: int) -> _Index:
+    """Profile all documents, index the distinct sets that can link, and place them in blocks."""
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = texts.where("doc_id IS NOT NULL")
+    profiles = materialize(profile_documents(texts, similarity.width))
+    size, shared = F.col("n_shingles"), F.col("n_shared")
+    can_link = (size > 0) & similarity.holds(shared, size, shared)
+    originals, found = materialize_measured(
+        profiles.where(can_link)
+        .groupBy("fingerprint", size.alias("size"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max(shared).alias("shared"))
+        .withColumn("set_id", F.monotonically_increasing_id()),
+        count=F.count("*"),
+        shingles=F.sum("size"),
+    )
+    sets = materialize(_sets_of(originals, found["count"], texts, similarity))
+    entries = materialize(index_entries(sets, similarity, found["shingles"] or 0))
+    members = materialize(linking.list_members(entries))
+    release(entries)
+    placed = linking.place_sets(members, sets, similarity, block_size)
+    return _Index(profiles, originals, found["count"], sets, members, placed)
+
+
 def _sets_of(
     originals: DataFrame, count: int, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:

@@ -4,8 +4,11 @@ Thousands of near copies meet in the same lists, and connecting them takes only
 each set is first verified against one anchor, the most central set of its lists, and takes that
 anchor's label if they are linked. Candidates with the same label need no further look. All others
 are verified block against block, which finds every link that is still missing.
+
+Where the links themselves are wanted, `all_links` verifies the same blocks and skips none.
 """
 
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -20,6 +23,9 @@ from wardlake.sources.scratch import materialize, release
 SHINGLES_PER_BLOCK = 250_000
 _GUEST_BLOCKS_PER_TASK = 2
 
+_LINKS = "source bigint, target bigint"
+_MEASURED_LINKS = f"{_LINKS}, n_shared bigint, n_union bigint"
+
 
 def list_members(entries: DataFrame) -> DataFrame:
     """The `set_id`s that `probe` or are posted in each `list` where two sets meet, and its `pivot`.
@@ -100,7 +106,35 @@ def place_sets(
 def remaining_links(
     members: DataFrame, placed: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
-    """Store pairs of labels, `source` and `target`, that connect all linked sets with two labels.
+    """Store pairs of labels, `source` and `target`, that connect linked sets of unlike labels."""
+
+    def verify(rows: pa.Table) -> pa.Table:
+        return _link_guests(rows, similarity)
+
+    return _verify_blocks(members, placed, sets, block_size, verify, _LINKS)
+
+
+def all_links(
+    members: DataFrame, placed: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Store each pair of linked sets once, as `source` and `target` with `n_shared`, `n_union`."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _pair_guests(pa.Table.from_batches(batches), similarity)
+
+    unlabelled = placed.withColumns({"linked": F.lit(False), "label": F.col("set_id")})
+    return _verify_blocks(members, unlabelled, sets, block_size, verify, _MEASURED_LINKS)
+
+
+def _verify_blocks(
+    members: DataFrame,
+    placed: DataFrame,
+    sets: DataFrame,
+    block_size: int,
+    verify: Callable,
+    schema: str,
+) -> DataFrame:
+    """Store what `verify` makes of the sets of each block together with those that it meets.
 
     The larger of two blocks that meet is the host. It is sent once for each batch of its guests.
     """
@@ -114,11 +148,8 @@ def remaining_links(
         "stack(2, host, true, guest, false) AS (block, is_host)",
     )
     called = visits.distinct().join(placed.select("block", "set_id", "label"), "block")
-    links = materialize(
-        called.join(sets, "set_id")
-        .groupBy("host", "batch")
-        .applyInArrow(lambda rows: _link_guests(rows, similarity), "source bigint, target bigint")
-    )
+    gathered = called.join(sets, "set_id").groupBy("host", "batch")
+    links = materialize(gathered.applyInArrow(verify, schema))
     release(meetings)
     return links
 
@@ -167,29 +198,60 @@ def _count_shared(sets: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array([len(find(one, other)[1]) for one, other in pairs], pa.int64())
 
 
+class _Visit:
+    """The sets of a host block, coded once, and the `guests` that are verified against them."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        is_host = rows["is_host"].to_numpy()
+        self.hosts, self.guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
+        self.sizes, self._reaches = rows["size"].to_numpy(), rows["reach"].to_numpy()
+        self._host_sizes, self._host_reaches = self.sizes[is_host], self._reaches[is_host]
+        self._sets, self._similarity = from_column(rows["shingles"]), similarity
+        hosted = np.concatenate(list(compress(self._sets, is_host)))
+        self._known, self._codes = np.unique(hosted, return_inverse=True)
+        self._starts = np.cumsum(self._host_sizes) - self._host_sizes
+
+    def overlaps(self, guest: int, wanted: np.ndarray) -> np.ndarray:
+        """For each host the shingles that it shares with `guest`, or 0 unless wanted and linked."""
+        size, sizes, holds = self.sizes[guest], self._host_sizes, self._similarity.holds
+        _, places = find(self._known, self._sets[guest])
+        in_reach = (self._host_reaches >= size) & (sizes <= self._reaches[guest])
+        candidates = wanted & in_reach & holds(np.minimum(len(places), sizes), size, sizes)
+        if not candidates.any():
+            return np.zeros(len(sizes), np.int64)
+        is_held = np.zeros(len(self._known), bool)
+        is_held[places] = True
+        shared = np.add.reduceat(is_held[self._codes], self._starts, dtype=np.int64)
+        return shared * (candidates & holds(shared, size, sizes))
+
+
 def _link_guests(rows: pa.Table, similarity: Similarity) -> pa.Table:
     """Verify each guest against a block. Hosts take the label of a guest that they are linked to,
     so there are no more links than hosts and guests together."""
-    sets, is_host = from_column(rows["shingles"]), rows["is_host"].to_numpy()
-    labels, sizes, reaches = (rows[name].to_numpy() for name in ("label", "size", "reach"))
-    host_labels, host_sizes, host_reaches = labels[is_host], sizes[is_host], reaches[is_host]
-    known, codes = np.unique(np.concatenate(list(compress(sets, is_host))), return_inverse=True)
-    starts, links = np.cumsum(host_sizes) - host_sizes, []
-
-    for guest in np.flatnonzero(~is_host):
-        label, size = labels[guest], sizes[guest]
-        _, places = find(known, sets[guest])
-        in_reach = (host_reaches >= size) & (host_sizes <= reaches[guest])
-        candidates = (host_labels != label) & in_reach
-        candidates &= similarity.holds(np.minimum(len(places), host_sizes), size, host_sizes)
-        if not candidates.any():
-            continue
-        is_held = np.zeros(len(known), bool)
-        is_held[places] = True
-        shared = np.add.reduceat(is_held[codes], starts, dtype=np.int64)
-        joined = np.unique(host_labels[candidates & similarity.holds(shared, size, host_sizes)])
+    visit, labels = _Visit(rows, similarity), rows["label"].to_numpy()
+    host_labels, links = labels[visit.hosts], []
+    for guest, label in zip(visit.guests, labels[visit.guests]):
+        joined = np.unique(host_labels[visit.overlaps(guest, host_labels != label) > 0])
         host_labels[np.isin(host_labels, joined)] = label
         links += [(label, other) for other in joined]
 
     source, target = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"source": source, "target": target})
+
+
+def _pair_guests(rows: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The links of each guest in turn. Within one block the smaller id reports a pair."""
+    visit = _Visit(rows, similarity)
+    ids, blocks = rows["set_id"].to_numpy(), rows["block"].to_numpy()
+    host_ids, host_sizes, home = ids[visit.hosts], visit.sizes[visit.hosts], rows["host"][0].as_py()
+    for guest in visit.guests:
+        shared = visit.overlaps(guest, (host_ids > ids[guest]) | (blocks[guest] != home))
+        if (linked := np.flatnonzero(shared)).size:
+            yield pa.record_batch(
+                {
+                    "source": np.full(len(linked), ids[guest]),
+                    "target": host_ids[linked],
+                    "n_shared": shared[linked],
+                    "n_union": visit.sizes[guest] + host_sizes[linked] - shared[linked],
+                }
+            )
