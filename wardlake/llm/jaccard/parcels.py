@@ -9,6 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from wardlake.llm.batches import run_starts
@@ -20,21 +21,32 @@ def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     return max(math.ceil(total / per_group), 2 * spark.sparkContext.defaultParallelism)
 
 
-def pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[list[int], list[bytes]]:
+def pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, pa.Array]:
     """The buckets that the sorted `hashes` fall into, and a parcel of `records` for each."""
     bucket = part_of(hashes, buckets)
     starts = np.flatnonzero(run_starts(bucket))
-    return bucket[starts].tolist(), [part.tobytes() for part in np.split(records, starts)[1:]]
+    return bucket[starts], _wrap(records, np.append(starts, len(records)))
 
 
 def unpack(parcels: pa.ChunkedArray, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all parcels end to end, and where each parcel ends."""
-    blobs = parcels.to_pylist()
-    ends = np.cumsum([len(blob) // record.itemsize for blob in blobs], dtype=np.int64)
-    return np.frombuffer(b"".join(blobs), record), ends
+    ends = np.cumsum(pc.binary_length(parcels).to_numpy(), dtype=np.int64) // record.itemsize
+    return np.frombuffer(b"".join(parcels.to_numpy()), record), ends
 
 
 def replies(records: np.ndarray, wanted: np.ndarray, ends: np.ndarray) -> pa.Array:
     """For each parcel that was unpacked, a parcel of those of its `records` that are `wanted`."""
-    parts = zip(np.split(records, ends[:-1]), np.split(wanted, ends[:-1]))
-    return pa.array([part[chosen].tobytes() for part, chosen in parts], pa.binary())
+    places = np.flatnonzero(wanted)
+    return _wrap(records[places], np.searchsorted(places, np.append(0, ends)))
+
+
+def is_filled(parcels: pa.Array) -> pa.Array:
+    """Whether each parcel has a record. The more buckets there are, the fewer replies do."""
+    return pc.greater(pc.binary_length(parcels), 0)
+
+
+def _wrap(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A parcel of the `records` from each of the `bounds` up to the next."""
+    offsets = pa.array(bounds * records.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +73,14 @@ def _announce(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch
         [chunk["doc_id"], fingerprints(sets), sizes, shared],
         ["doc_id", "fingerprint", "n_shingles", "n_shared"],
     )
-    name = chunk["position"][0].as_py()
+    name, count = chunk["position"][0].as_py(), len(packed) + 1
+    only_in_last = np.append(np.zeros(count), len(sets)).astype(np.int32)
     return pa.record_batch(
         {
-            "bucket": [*addressed, name % buckets],
-            "chunk": [name] * (len(packed) + 1),
-            "parcel": [*packed, b""],
-            "profiles": pa.ListArray.from_arrays([0] * (len(packed) + 1) + [len(sets)], profiles),
+            "bucket": np.append(addressed, name % buckets),
+            "chunk": np.full(count, name),
+            "parcel": pa.concat_arrays([packed, pa.array([b""])]),
+            "profiles": pa.ListArray.from_arrays(only_in_last, profiles),
         }
     )
 
@@ -91,7 +93,9 @@ def _answer(messages: pa.Table) -> pa.Table:
     shared = np.empty(len(keys), bool)
     shared[order] = _repeated(keys[order])
     answers = parcels.replies(holders, shared & (holders != _SEVERAL_HOLDERS), ends)
-    return messages.set_column(messages.column_names.index("parcel"), "parcel", answers)
+    answered = messages.set_column(messages.column_names.index("parcel"), "parcel", answers)
+    has_profiles = pc.greater(pc.list_value_length(messages["profiles"]), 0)
+    return answered.filter(pc.or_(parcels.is_filled(answers), has_profiles))
 
 
 def _tally(messages: pa.Table) -> pa.Table:

@@ -119,7 +119,8 @@ def _total_lengths(messages: pa.Table) -> pa.Table:
     totals, places = _sum_by_key(counted["key"], counted["whole"], counted["deleted"])
     can_meet = (totals["whole"] > 0) & (totals["whole"] + totals["deleted"] > 1)
     answers = parcels.replies(totals[places], can_meet[places], ends)
-    return messages.drop_columns("parcel").append_column("parcel", answers)
+    answered = messages.drop_columns("parcel").append_column("parcel", answers)
+    return answered.filter(parcels.is_filled(answers))
 
 
 def _sum_by_key(
