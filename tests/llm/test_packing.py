@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, rows_of, with_clashing_columns
@@ -75,6 +76,17 @@ def test_a_row_that_is_a_third_of_the_table_is_spread_over_shards(spread_spark,
     assert max(Counter(sequence_id >> 32 for sequence_id, _ in places).values()) < 400
 
 
+@pytest.mark.parametrize("shards, per_task", [(7, 1), (16, 2)])
+def test_one_shuffle_gives_every_task_as_many_shards(spark, capsys, shards, per_task):
+    pieces = spark.range(100 * shards).selectExpr("id AS doc_id", "0 AS piece", "3 AS length")
+    packed = pack_pieces(pieces, 10, pieces_per_shard=100)
+    dealt = set(tuples(packed, F.spark_partition_id(), F.shiftright("sequence_id", 32)))
+    assert len(dealt) == shards
+    assert set(Counter(task for task, _ in dealt).values()) == {per_task}
+    packed.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
     with pytest.raises(PythonException, match="from 1 to 10"):

@@ -97,6 +97,8 @@ def pack_pieces(
     shards = max(math.ceil(count / pieces_per_shard), 1)
     per_wave = _PIECES_PER_WAVE_AND_OPEN_SEQUENCE * open_sequences
     waves = max(math.ceil(count / shards / per_wave), 1)
+    # Shards are dealt to tasks in turn. Hashing would give some tasks several and others none.
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     pieces = pieces.drop("sequence_id", "offset")
     salt, shard, wave, place = (unused_name(pieces, x) for x in ("salt", "shard", "wave", "place"))
@@ -104,8 +106,8 @@ def pack_pieces(
     repeat = F.row_number().over(Window.partitionBy(shard, "doc_id", "piece").orderBy("length"))
     ordered = (
         hot.with_salt(pieces, ["doc_id"], salt)
-        .withColumn(shard, draw % shards)
-        .repartition(shard)
+        .withColumn(shard, (draw % shards).cast("int"))
+        .repartitionById(tasks, shard)
         .withColumn(wave, (F.shiftright(draw, _SEQUENCE_BITS) + repeat) % waves)
         .sortWithinPartitions(shard, wave, F.desc("length"), "doc_id", "piece")
     )
