@@ -1,5 +1,7 @@
 """Keeping the memory of a Python task bounded, whatever the size of the batches it is handed."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +31,7 @@ def keep_batches_small(spark: SparkSession) -> None:
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut `texts` into runs that end once they have `most_bytes` or `SLICE_ROWS`.
 
-    Workers outlive their tasks, so what Arrow has freed by the end is handed back to the system.
+    Workers outlive their tasks, so what has been freed by the end is handed back to the system.
     """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
@@ -38,7 +40,14 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slic
         stop = min(int(filling) + 1, start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Trim Arrow's allocator and, with the GNU C library, that of NumPy and the tokenizer."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def small_batches(

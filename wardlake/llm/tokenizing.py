@@ -33,7 +33,7 @@ _PUNCTUATION = '!"#$%&)*,.:;?'
 
 # A worker remembers about a million words with their ids. Each slice of texts scans them all, so
 # slices are larger here than elsewhere.
-_REMEMBERED_BYTES, _SLICE_BYTES = 40 * 2**20, 2 * 2**20
+_REMEMBERED_BYTES, _SLICE_BYTES = 40 * 2**20, 2**20
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 
