@@ -75,3 +75,10 @@ def test_a_step_per_key_covers_hot_and_usual_keys(spread_spark):
 
 def test_linkage_shuffles_records_only_in_compact_form(shuffles_of):
     assert not carrying(shuffles_of("patient_probabilistic_linkage"), "medication")
+
+
+def test_validating_the_star_shuffles_no_fact(shuffles_of):
+    joins_to_store_and_to_read = 5 + 7
+    shuffles = shuffles_of("gold_star_schema")
+    assert carrying(shuffles, "billing_amount") == joins_to_store_and_to_read
+    assert not carrying(shuffles, "medication")

@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.lake import Lake
+from wardlake.operators.compact import compactly
 from wardlake.operators.joins import are_few, find_hot_keys, lookup
 from wardlake.operators.ranking import number_rows
 from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, RECORD_COLUMNS, ValidationError
 from wardlake.session import run_together
+from wardlake.silver.cleaning import with_normalized_name
 from wardlake.silver.jobs import register_patients
-from wardlake.silver.keys import distinct_names, with_keys
-from wardlake.sources.scratch import materialize, measure, release
+from wardlake.silver.keys import distinct_names
+from wardlake.sources.scratch import measure
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,9 @@ _ISSUED = {PATIENT_KEY: (PATIENTS, NORMALIZED_NAME), **_NUMBERED}
 _DATES = {"admission_date_key": "admission_date", "discharge_date_key": "discharge_date"}
 KEYS = (*_ISSUED, *_DATES)
 
+_REPLACED = (*(column for _, column in _ISSUED.values()), *_DATES.values())
+_OWN_VALUES = tuple(name for name in RECORD_COLUMNS if name not in _REPLACED)
+
 
 def publish_star(lake: Lake, admissions: DataFrame) -> int:
     """Extend the dimensions, replace the facts and validate both; return the number of facts.
@@ -49,33 +54,31 @@ def publish_star(lake: Lake, admissions: DataFrame) -> int:
         partial(_store_calendar, lake, admissions),
         *[partial(_issue_keys, lake, admissions, key) for key in _NUMBERED],
     )
-    keyed = materialize(with_keys(admissions, lake.patient_registry.read()))
-    replaced = [*(column for _, column in _ISSUED.values()), *_DATES.values()]
-    facts = _attach(lake, keyed, dict(_NUMBERED.values()))
+    dimensions = {column: lake.mart(name).read() for name, column in _NUMBERED.values()}
+    dimensions[NORMALIZED_NAME] = lake.patient_registry.read()
+    named = with_normalized_name(admissions.select(*RECORD_COLUMNS))
+    facts = _attach(named, dimensions, replace=True)
     facts = facts.withColumns({key: date_key(day) for key, day in _DATES.items()})
-    lake.mart(FACTS).overwrite(facts.select(*KEYS, *RECORD_COLUMNS).drop(*replaced))
-    release(keyed)
+    lake.mart(FACTS).overwrite(facts.select(*KEYS, *_OWN_VALUES))
     return validate_star(lake, admissions.count())
 
 
 def resolved_facts(lake: Lake) -> DataFrame:
     """The stored facts with their keys, and with the values that the stored dimensions give."""
-    keys = {dimension: key for key, (dimension, _) in _ISSUED.items()}
-    resolved = _attach(lake, lake.mart(FACTS).read(), keys)
     calendar = lake.mart(CALENDAR).read().select("date_key", "date")
-    days = calendar.count()
-    for key, day in _DATES.items():
-        resolved = lookup(resolved, calendar.toDF(key, day), [key], "left", at_most=days)
+    dimensions = {key: lake.mart(name).read() for key, (name, _) in _ISSUED.items()}
+    dimensions |= {key: calendar.toDF(key, day) for key, day in _DATES.items()}
+    resolved = _attach(lake.mart(FACTS).read(), dimensions)
     return resolved.select(*KEYS, *RECORD_COLUMNS, NORMALIZED_NAME)
 
 
 def validate_star(lake: Lake, admissions: int) -> int:
     """Raise `ValidationError` unless there are so many facts and each key finds exactly one row."""
-    unresolved = " OR ".join(f"{name} IS NULL" for name in (*RECORD_COLUMNS, NORMALIZED_NAME))
-    lost = F.count_if(F.expr(unresolved))
-    found = measure(resolved_facts(lake), resolved=F.count("*"), lost=lost)
     facts = lake.mart(FACTS).read().count()
-    if found["lost"] or not admissions == facts == found["resolved"]:
+    if facts != admissions or not _all_resolve(lake):
+        unresolved = " OR ".join(f"{name} IS NULL" for name in (*RECORD_COLUMNS, NORMALIZED_NAME))
+        lost = F.count_if(F.expr(unresolved))
+        found = measure(resolved_facts(lake), resolved=F.count("*"), lost=lost)
         raise ValidationError(
             f"{admissions} admissions gave {facts} facts that resolve to {found['resolved']} rows,"
             f" {found['lost']} of them with a key that its dimension lacks"
@@ -89,15 +92,44 @@ def date_key(day: str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def _attach(lake: Lake, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Join some dimensions to the stored `rows`, each on the column that is given for it."""
-    dimensions = [lake.mart(name).read() for name in columns]
-    sizes = run_together(lake.spark, *[dimension.count for dimension in dimensions])
-    joined = rows
-    for column, dimension, size in zip(columns.values(), dimensions, sizes):
-        hot = None if are_few(dimension, size) else find_hot_keys(rows, [column])
-        joined = lookup(joined, dimension, [column], "left", hot, size)
-    return joined
+def _all_resolve(lake: Lake) -> bool:
+    """Whether every fact has all its values. Keys are checked column by column, not as facts."""
+    facts, calendar = lake.mart(FACTS).read(), lake.mart(CALENDAR).read()
+    dimensions = {
+        key: lake.mart(name).read().select(key, value) for key, (name, value) in _ISSUED.items()
+    } | dict.fromkeys(_DATES, calendar.select("date_key", "date"))
+    faults = [_faulty_keys(facts.select(key), rows) for key, rows in dimensions.items()]
+    faults.append(facts.where(" OR ".join(f"{name} IS NULL" for name in _OWN_VALUES)))
+    return not any(run_together(lake.spark, *[rows.count for rows in faults]))
+
+
+def _faulty_keys(used: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The `used` keys that do not find exactly one row, with a value, among keys and values."""
+    uses = used.toDF("key").selectExpr("key", "true AS is_used", "0 AS weight")
+    rows = dimension.toDF("key", "value").selectExpr("key", "false", "if(value IS NULL, 2, 1)")
+    is_faulty = F.expr("bool_or(is_used) AND (key IS NULL OR sum(weight) <> 1) AS is_faulty")
+    return uses.union(rows).groupBy("key").agg(is_faulty).where("is_faulty")
+
+
+def _attach(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], replace: bool = False
+) -> DataFrame:
+    """Join to the stored `rows` the dimension of each of some columns, which it may `replace`.
+
+    Rows are shuffled while they are narrowest: broadcast dimensions come first where keys replace
+    texts, and last where texts are added.
+    """
+    counts = run_together(rows.sparkSession, *[table.count for table in dimensions.values()])
+    sizes = dict(zip(dimensions, counts))
+
+    def join_all(joined: DataFrame) -> DataFrame:
+        for column in sorted(sizes, key=sizes.get, reverse=not replace):
+            hot = None if are_few(rows, sizes[column]) else find_hot_keys(rows, [column])
+            joined = lookup(joined, dimensions[column], [column], "left", hot, sizes[column])
+            joined = joined.drop(column) if replace else joined
+        return joined
+
+    return compactly(rows, dimensions, join_all)
 
 
 def _store_patients(lake: Lake, admissions: DataFrame) -> None:
