@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.records import columns, tuples
+from tests.records import columns, frame, record, tuples
+from wardlake.analytics.dashboards import billing_cube
 from wardlake.catalog import QUERIES
 from wardlake.operators.compact import compactly
 from wardlake.operators.joins import BROADCAST_ROWS_SETTING, per_key, sieve
@@ -82,3 +83,20 @@ def test_validating_the_star_shuffles_no_fact(shuffles_of):
     shuffles = shuffles_of("gold_star_schema")
     assert carrying(shuffles, "billing_amount") == joins_to_store_and_to_read
     assert not carrying(shuffles, "medication")
+
+
+def test_the_cube_keeps_no_sums_per_patient(shuffles_of):
+    shuffles = shuffles_of("dashboard_billing_cube")
+    by_patient = [shuffle for shuffle in shuffles if "normalized_name" in shuffle]
+    assert by_patient
+    assert not carrying(by_patient, "sum", "billing_sum")
+
+
+def test_the_cube_counts_patients_in_few_and_in_many_cells_once(spark):
+    visits = [record("Many", medical_condition=f"condition {number}") for number in range(70)]
+    visits += [record("Few", medical_condition=f"condition {number}") for number in range(2)]
+    cube = billing_cube(frame(spark, "records", *visits))
+    expected = [(None, 72, 2), ("condition 0", 2, 2), ("condition 1", 2, 2)]
+    expected += [(f"condition {number}", 1, 1) for number in range(2, 70)]
+    found = tuples(cube, "medical_condition", "admissions", "patients")
+    assert sorted(found, key=str) == sorted(expected * 8, key=str)

@@ -15,32 +15,71 @@ from wardlake.sources.scratch import materialize, materialize_measured
 CUBE_CATEGORIES = ("medical_condition", "insurance_provider", "admission_type")
 CUBE_DIMENSIONS = ("admission_year", *CUBE_CATEGORIES)
 
+# `array_distinct` compares structs pair by pair, so it is used on short lists only.
+_FEW_CELLS = 64
+
 
 def billing_cube(admissions: DataFrame) -> DataFrame:
     """Admissions, exact distinct patients and billing for all subsets of `CUBE_DIMENSIONS`.
 
-    Dimensions outside a subset are null. A plain cube with a distinct count would shuffle every
-    patient sixteen times. But most patients lie in a single cell and so count once in any subset:
-    they are added up per cell first, and only the others keep their name into the cube.
+    Dimensions outside a subset are null. The wide exact sums are kept per cell, never per patient,
+    and patients are counted apart from them.
     """
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("admissions", *money.PARTS)]
-    patient_cells = (
-        money.with_parts(with_normalized_name(admissions), "billing_amount")
-        .withColumns({"admission_year": F.year("admission_date"), "admissions": F.lit(1)})
-        .groupBy(NORMALIZED_NAME, *CUBE_DIMENSIONS)
-        .agg(*sums)
+    bills = materialize(
+        with_normalized_name(admissions)
+        .withColumn("admission_year", F.year("admission_date"))
+        .select(NORMALIZED_NAME, *CUBE_DIMENSIONS, "billing_amount")
     )
-    in_several_cells = F.count("*").over(Window.partitionBy(NORMALIZED_NAME)) > 1
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("admissions", *money.PARTS)]
     cube = (
-        patient_cells.withColumn("patient", F.when(in_several_cells, F.col(NORMALIZED_NAME)))
-        .groupBy("patient", *CUBE_DIMENSIONS)
-        .agg(*sums, F.count_if(F.isnull("patient")).alias("single_cell_patients"))
+        money.with_parts(bills, "billing_amount")
+        .withColumn("admissions", F.lit(1))
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*sums)
         .cube(*CUBE_DIMENSIONS)
-        .agg(*sums, F.expr("sum(single_cell_patients) + count(DISTINCT patient) AS patients"))
+        .agg(F.grouping_id().alias("subset"), *sums)
+        .unionByName(_patient_counts(bills), allowMissingColumns=True)
+        .groupBy("subset", *CUBE_DIMENSIONS)
+        .agg(*sums, F.sum("patients").alias("patients"))
+        .drop("subset")
     )
     return money.with_total_and_mean(cube, "total_billing", "average_billing").drop(*money.PARTS)
 
 
+def _patient_counts(bills: DataFrame) -> DataFrame:
+    """Counts that add up to the distinct `patients` of each `subset` and combination of values.
+
+    A cube with a distinct count holds every patient sixteen times. Instead each patient's own cells
+    are rolled up and made distinct within one row, so tasks hold only a count per combination. The
+    plain cube is left to the names that lie in very many cells.
+    """
+    patients = (
+        bills.select(NORMALIZED_NAME, *CUBE_DIMENSIONS)
+        .distinct()
+        .groupBy(NORMALIZED_NAME)
+        .agg(F.collect_list(F.struct(*CUBE_DIMENSIONS)).alias("cells"))
+    )
+    rolled_up = ", ".join(
+        f"if(getbit(subset, {bit}) = 0, cell.{name}, NULL) AS {name}"
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    )
+    in_few_cells = (
+        patients.where(F.size("cells") <= _FEW_CELLS)
+        .selectExpr("cells", f"explode(sequence(0L, {2 ** len(CUBE_DIMENSIONS) - 1}L)) AS subset")
+        .selectExpr("subset", f"transform(cells, cell -> struct({rolled_up})) AS cells")
+        .selectExpr("subset", "inline(array_distinct(cells))")
+        .groupBy("subset", *CUBE_DIMENSIONS)
+        .agg(F.count("*").alias("patients"))
+    )
+    in_many_cells = (
+        patients.where(F.size("cells") > _FEW_CELLS)
+        .select(NORMALIZED_NAME, F.inline("cells"))
+        .cube(*CUBE_DIMENSIONS)
+        .agg(F.grouping_id().alias("subset"), F.count_distinct(NORMALIZED_NAME).alias("patients"))
+    )
+    return in_few_cells.unionByName(in_many_cells)
+
+
 def monthly_counts(admissions: DataFrame) -> DataFrame:
     """The `admissions` per condition and `month`, which is a `month_number`."""
     month = month_number("admission_date").alias("month")
