@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.records import columns, frame, record, tuples
+from tests.records import columns, frame, record, tuples, version
 from wardlake.analytics.dashboards import billing_cube
 from wardlake.catalog import QUERIES
+from wardlake.history.changes import decide_export, stored_decisions
 from wardlake.operators.compact import compactly
 from wardlake.operators.joins import BROADCAST_ROWS_SETTING, per_key, sieve
 
@@ -100,3 +101,24 @@ def test_the_cube_counts_patients_in_few_and_in_many_cells_once(spark):
     expected += [(f"condition {number}", 1, 1) for number in range(2, 70)]
     found = tuples(cube, "medical_condition", "admissions", "patients")
     assert sorted(found, key=str) == sorted(expected * 8, key=str)
+
+
+def test_versions_reach_their_buckets_in_compact_form(shuffles_of):
+    by_bucket = [names for names in shuffles_of("medallion_incremental_run") if "part" in names]
+    assert carrying(by_bucket, JOINED) == len(by_bucket) == 2
+
+
+def test_stored_decisions_cover_new_known_and_shared_keys(spread_spark):
+    keys = {"ann": "A", "bob": "B", "bobby": "B", "cy": "C", "di": "D"}
+    entries = [{"normalized_name": name, "patient_key": key} for name, key in keys.items()]
+    visits = [record(name, admitted) for admitted, name in enumerate(keys, start=2)]
+    visits += [record("Cy", admitted) for admitted in range(1, 20)]
+    tables = (
+        frame(spread_spark, "patient_history", version("A", 1), version("D", 30)),
+        frame(spread_spark, "records", *visits, record("Unregistered")),
+        frame(spread_spark, "patient_registry", *entries),
+    )
+    decided = stored_decisions(*tables)
+    actions = [("A", "new_version"), ("B", "new_key"), ("C", "new_key"), ("D", "late")]
+    assert tuples(decided, "patient_key", "action") == actions
+    assert tuples(decided) == tuples(decide_export(*tables))

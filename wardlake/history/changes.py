@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.hashing import fingerprint
 from wardlake.operators import scd2
+from wardlake.operators.joins import per_key, sieve
 from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, RECORD_COLUMNS, require_columns
 from wardlake.silver.cleaning import with_normalized_name
+from wardlake.sources.scratch import materialize
 
 # The patient table before keys are attached.
 BY_NAME = replace(PATIENTS, key=NORMALIZED_NAME)
@@ -42,12 +44,35 @@ def decide_export(history: DataFrame, records: DataFrame, registry: DataFrame) -
     Records are reduced to one per name before they meet the registry, so that join has no hot key.
     Names that share a key are then reduced again, in the shuffle that the decision needs anyway.
     """
-    registered = latest_by_name(records).join(registry, NORMALIZED_NAME)
-    candidates = scd2.initial_versions(registered, PATIENTS, "admission_date")
-    return scd2.decide(history, candidates, PATIENTS)
+    return _decide_registered(history, _latest_registered(with_normalized_name(records), registry))
+
+
+def stored_decisions(history: DataFrame, records: DataFrame, registry: DataFrame) -> DataFrame:
+    """Store the rows of `decide_export`, for `records` that are cheap to scan.
+
+    They are shuffled once, by name. A key that has one name and no history can only be new, so just
+    the records of the other keys go on to be compared.
+    """
+    named = with_normalized_name(records)
+    latest = materialize(per_key(named, NORMALIZED_NAME, lambda x: _latest_registered(x, registry)))
+    shared = registry.groupBy(PATIENT_KEY).count().where("count > 1").select(PATIENT_KEY)
+    known = history.select(PATIENT_KEY).union(materialize(shared))
+    doubtful, new = sieve(latest, known, [PATIENT_KEY])
+    decided = materialize(_decide_registered(history, doubtful))
+    return decided.unionByName(new.withColumn(scd2.ACTION, F.lit(scd2.Action.NEW_KEY)))
 
 
 def detect_changes(history: DataFrame, records: DataFrame, registry: DataFrame) -> DataFrame:
     """The latest records that are news to `history`, typed as `new_key` or `new_version`."""
     changes = scd2.applied_changes(decide_export(history, records, registry))
     return changes.withColumnRenamed(scd2.ACTION, "change_type")
+
+
+def _latest_registered(named: DataFrame, registry: DataFrame) -> DataFrame:
+    latest = scd2.initial_versions(named, BY_NAME, "admission_date")
+    return latest.join(registry, NORMALIZED_NAME).select(*PATIENTS.columns)
+
+
+def _decide_registered(history: DataFrame, registered: DataFrame) -> DataFrame:
+    candidates = scd2.initial_versions(registered, PATIENTS, "admission_date")
+    return scd2.decide(history, candidates, PATIENTS)

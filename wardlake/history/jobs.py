@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import sequence_key
-from wardlake.history.changes import BY_NAME, as_feed, decide_export, latest_by_name
+from wardlake.history.changes import BY_NAME, as_feed, latest_by_name, stored_decisions
 from wardlake.lake import Lake, new_numbering
 from wardlake.operators import scd2
 from wardlake.operators.joins import lookup, narrow_to
@@ -90,15 +90,19 @@ def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
     history = narrow_to(table.read(touched.partitions), changes, [PATIENT_KEY], touched.at_most)
     usable = scd2.decide_feed(history, changes, PATIENTS)
     unusable = scd2.unusable_changes(changes, PATIENTS)
-    return _apply(lake, lake.change_ledger.append(usable.unionByName(unusable)))
+    decided = lake.change_ledger.append(usable.unionByName(unusable))
+    return _apply(lake, decided, scd2.versions_to_add(decided, PATIENTS))
 
 
 def merge_export(lake: Lake, records: DataFrame) -> MergeResult:
-    """Merge each registered patient's latest of the `records`, if it is newer than the table."""
+    """Merge each registered patient's latest of the `records`, if it is newer than the table.
+
+    That is one open version per key, so there is nothing to chain.
+    """
     lake.require_one_numbering()
     lake.patient_scd.create_if_missing(VERSION_SCHEMA)
-    decided = decide_export(lake.patient_scd.read(), records, lake.patient_registry.read())
-    return _apply(lake, materialize(decided))
+    decided = stored_decisions(lake.patient_scd.read(), records, lake.patient_registry.read())
+    return _apply(lake, decided, scd2.applied_changes(decided).select(*PATIENTS.columns))
 
 
 def merge_changes_unguarded(lake: Lake, changes: DataFrame) -> None:
@@ -144,9 +148,9 @@ def _load(lake: Lake, versions: DataFrame, registry: DataFrame) -> int:
     return found["versions"]
 
 
-def _apply(lake: Lake, decided: DataFrame) -> MergeResult:
+def _apply(lake: Lake, decided: DataFrame, added: DataFrame) -> MergeResult:
     """Carry out stored decisions. Closed versions never change, so they are not even read."""
-    table, added = lake.patient_scd, scd2.versions_to_add(decided, PATIENTS)
+    table = lake.patient_scd
     actions, partitions = run_together(
         lake.spark,
         lambda: measure(decided, **count_each(ACTION, _COUNTED_ACTIONS)),

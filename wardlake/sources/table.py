@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlake.operators.compact import compactly
 from wardlake.sources.location import Location
 from wardlake.sources.versions import Version, Versions
 
@@ -130,7 +131,8 @@ class Table:
             rows.write.parquet(str(target))
             return {_UNPARTITIONED: name}
         labelled = rows.withColumn(_PART, F.expr(partition_by).cast("string"))
-        ordered = labelled.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._sort_by)
+        dealt = compactly(labelled, [_PART], lambda narrow: narrow.hint("rebalance", _PART))
+        ordered = dealt.sortWithinPartitions(_PART, *self._sort_by)
         ordered.write.parquet(str(target), partitionBy=_PART)
         parts = target.names(f"{_PART}=*")
         return {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in parts}
