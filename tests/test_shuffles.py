@@ -122,3 +122,7 @@ def test_stored_decisions_cover_new_known_and_shared_keys(spread_spark):
     actions = [("A", "new_version"), ("B", "new_key"), ("C", "new_key"), ("D", "late")]
     assert tuples(decided, "patient_key", "action") == actions
     assert tuples(decided) == tuples(decide_export(*tables))
+
+
+def test_the_first_load_shuffles_records_by_name_and_by_bucket_only(shuffles_of):
+    assert carrying(shuffles_of("silver_scd2_initial_load"), JOINED, "medication", "min") == 2

@@ -13,7 +13,8 @@ from wardlake.functions.names import sequence_key
 from wardlake.history.changes import BY_NAME, as_feed, latest_by_name, stored_decisions
 from wardlake.lake import Lake, new_numbering
 from wardlake.operators import scd2
-from wardlake.operators.joins import lookup, narrow_to
+from wardlake.operators.compact import compactly
+from wardlake.operators.joins import lookup, narrow_to, split_hot_keys
 from wardlake.operators.ranking import number_rows
 from wardlake.operators.rows import count_each, first_per_group
 from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action
@@ -63,9 +64,19 @@ def adopt(lake: Lake, history: DataFrame, registry: DataFrame) -> None:
 def load_latest(lake: Lake, records: DataFrame) -> int:
     """Number all patients afresh and replace the table with each one's latest valid record.
 
-    The `records` are read once, and copies among them change nothing. Returns the stored versions.
+    The `records` should be cheap to scan, and copies among them change nothing. One shuffle into
+    ranges of names serves both to choose and to number; hot names are reduced before it. Returns
+    the stored versions.
     """
-    numbered = number_rows(latest_by_name(records), [NORMALIZED_NAME], "number")
+    named = with_normalized_name(records.select(*PATIENTS.attributes))
+    usual, hot = split_hot_keys(named, [NORMALIZED_NAME])
+    ranged = compactly(
+        usual.unionByName(latest_by_name(hot).select(*named.columns)),
+        [NORMALIZED_NAME],
+        lambda narrow: narrow.repartitionByRange(NORMALIZED_NAME),
+    )
+    latest = scd2.initial_versions(ranged, BY_NAME, "admission_date")
+    numbered = number_rows(latest, [NORMALIZED_NAME], "number")
     versions = numbered.withColumn(PATIENT_KEY, sequence_key("number"))
     return _load(lake, versions, registry=versions)
 

@@ -22,7 +22,7 @@ from wardlake.sources.scratch import materialize
 def silver_scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and key the raw admissions and store each patient's latest as the first version."""
     lake = Lake.temporary(spark)
-    jobs.load_latest(lake, valid_admissions(spark, data_dir))
+    jobs.load_latest(lake, materialize(valid_admissions(spark, data_dir)))
     return lake.patient_scd.read()
 
 

@@ -35,6 +35,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(Location(spark, root), f"wardlake-{purpose}")
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """Zstandard, whose files are smaller than Snappy's, unless the session names a codec."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space and return a scan of the result.
 
@@ -42,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     single columns, and tells the planner the true size.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(str(folder / "rows"))
+    rows.write.parquet(str(folder / "rows"), compression=parquet_codec(rows.sparkSession))
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(folder / "rows"))
     _FOLDERS[stored] = folder
     _SIDE_TABLES.get([]).append(stored)

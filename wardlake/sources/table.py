@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.operators.compact import compactly
 from wardlake.sources.location import Location
+from wardlake.sources.scratch import parquet_codec
 from wardlake.sources.versions import Version, Versions
 
 _PART = "part"
@@ -126,13 +127,13 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         name = f"data/{uuid4().hex}"
-        target = self.location / name
+        target, codec = self.location / name, parquet_codec(self.location.spark)
         if not partition_by:
-            rows.write.parquet(str(target))
+            rows.write.parquet(str(target), compression=codec)
             return {_UNPARTITIONED: name}
         labelled = rows.withColumn(_PART, F.expr(partition_by).cast("string"))
         dealt = compactly(labelled, [_PART], lambda narrow: narrow.hint("rebalance", _PART))
         ordered = dealt.sortWithinPartitions(_PART, *self._sort_by)
-        ordered.write.parquet(str(target), partitionBy=_PART)
+        ordered.write.parquet(str(target), partitionBy=_PART, compression=codec)
         parts = target.names(f"{_PART}=*")
         return {part.removeprefix(f"{_PART}="): f"{name}/{part}" for part in parts}
