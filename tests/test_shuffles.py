@@ -126,3 +126,7 @@ def test_stored_decisions_cover_new_known_and_shared_keys(spread_spark):
 
 def test_the_first_load_shuffles_records_by_name_and_by_bucket_only(shuffles_of):
     assert carrying(shuffles_of("silver_scd2_initial_load"), JOINED, "medication", "min") == 2
+
+
+def test_a_feed_meets_the_registry_once(shuffles_of):
+    assert shuffles_of("silver_load_and_merge").count({"normalized_name", "patient_key"}) == 1

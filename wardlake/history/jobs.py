@@ -14,7 +14,7 @@ from wardlake.history.changes import BY_NAME, as_feed, latest_by_name, stored_de
 from wardlake.lake import Lake, new_numbering
 from wardlake.operators import scd2
 from wardlake.operators.compact import compactly
-from wardlake.operators.joins import lookup, narrow_to, split_hot_keys
+from wardlake.operators.joins import likely_matches, lookup, split_hot_keys
 from wardlake.operators.ranking import number_rows
 from wardlake.operators.rows import count_each, first_per_group
 from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action
@@ -98,7 +98,7 @@ def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:
     lake.require_one_numbering()
     changes, table = as_feed(changes), lake.patient_scd
     touched = table.touched_by(changes)
-    history = narrow_to(table.read(touched.partitions), changes, [PATIENT_KEY], touched.at_most)
+    history = likely_matches(table.read(touched.partitions), changes.select(PATIENT_KEY))
     usable = scd2.decide_feed(history, changes, PATIENTS)
     unusable = scd2.unusable_changes(changes, PATIENTS)
     decided = lake.change_ledger.append(usable.unionByName(unusable))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.hashing import fingerprint
-from wardlake.operators.joins import lookup, narrow_to
+from wardlake.operators.joins import are_few, lookup, narrow_to, sieve
 from wardlake.operators.rows import distinct_rows, first_per_group, highest
 from wardlake.operators.scd2.dimension import CHANGE_ID, CURRENT, END, START, Dimension
 from wardlake.operators.scd2.versions import chain_versions, current_versions, preference
@@ -116,16 +116,23 @@ def add_versions(
 
     Closed rows pass through untouched, so `history` may be just the current part of a table. If
     the `added` are known to be `at_most` so many that they can be broadcast, it is not shuffled.
+    Otherwise only the rows whose key may be among them are.
     """
+    if are_few(added, at_most):
+        touched, untouched = history, history.limit(0)
+    else:
+        key = F.col(dimension.key).cast(history.schema[dimension.key].dataType)
+        touched, untouched = sieve(history, added.select(key), [dimension.key])
     closing = added.groupBy(dimension.key).agg(F.date_sub(F.min(START), 1).alias("_last_day"))
     closes = F.col(CURRENT) & F.col("_last_day").isNotNull()
-    updated = lookup(history, closing, [dimension.key], "left", at_most=at_most).withColumns(
+    updated = lookup(touched, closing, [dimension.key], "left", at_most=at_most).withColumns(
         {
             END: F.when(closes, F.col("_last_day")).otherwise(F.col(END)),
             CURRENT: F.col(CURRENT) & ~closes,
         }
     )
-    return updated.select(*history.columns).unionByName(added, allowMissingColumns=True)
+    kept = updated.select(*history.columns).unionByName(untouched)
+    return kept.unionByName(added, allowMissingColumns=True)
 
 
 def merge(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:

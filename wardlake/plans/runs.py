@@ -12,12 +12,15 @@ from wardlake.gold.marts import MART_NAMES
 from wardlake.history import jobs as history
 from wardlake.history.lookups import FIRST_KEY
 from wardlake.lake import Lake
+from wardlake.operators.joins import likely_matches
 from wardlake.operators.scd2 import CURRENT
 from wardlake.plans.run_log import RunLog
-from wardlake.schema import PATIENT_KEY, ValidationError
+from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, ValidationError
 from wardlake.silver import jobs as silver
+from wardlake.silver.cleaning import with_normalized_name
 from wardlake.silver.keys import with_keys
 from wardlake.sources.csv_files import ESCAPE
+from wardlake.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +104,10 @@ def publish_gold(lake: Lake, run: RunLog) -> dict[str, int]:
 
 
 def _merge_by_name(lake: Lake, changes: DataFrame) -> None:
-    history.merge_changes(lake, with_keys(changes, lake.patient_registry.read()))
+    names = with_normalized_name(changes).select(NORMALIZED_NAME)
+    keyed = materialize(with_keys(changes, likely_matches(lake.patient_registry.read(), names)))
+    history.merge_changes(lake, keyed)
+    release(keyed)
     _read_back(lake, FIRST_KEY)
 
 
