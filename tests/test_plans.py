@@ -182,3 +182,8 @@ def test_numbers_joins_and_counts_hold_when_tasks_are_run_again(spread_spark, la
     table = Table(lake.root / "joined")
     assert table.overwrite(joined.select(lost_midway("id").alias("id"), "number")).count() == 900
     assert tuples(table.read()) == [(i, i + 1 if i % 3 else 1) for i in range(900)]
+
+
+def test_the_variants_of_names_are_made_once(all_plans_of):
+    plans = all_plans_of("patient_identity_clusters")
+    assert len(re.findall(r"explode\(sequence\(\d, length\(text", plans)) == 1
