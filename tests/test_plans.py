@@ -187,3 +187,9 @@ def test_numbers_joins_and_counts_hold_when_tasks_are_run_again(spread_spark, la
 def test_the_variants_of_names_are_made_once(all_plans_of):
     plans = all_plans_of("patient_identity_clusters")
     assert len(re.findall(r"explode\(sequence\(\d, length\(text", plans)) == 1
+
+
+def test_only_names_with_a_shared_variant_are_compared(plan_of):
+    plan = plan_of("patient_name_near_matches")
+    assert "overlay" not in plan
+    assert re.search(r"BroadcastHashJoin\nLeft keys \[1\]: \[pmod\(xxhash64\(id#", plan)
