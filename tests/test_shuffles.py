@@ -130,3 +130,7 @@ def test_the_first_load_shuffles_records_by_name_and_by_bucket_only(shuffles_of)
 
 def test_a_feed_meets_the_registry_once(shuffles_of):
     assert shuffles_of("silver_load_and_merge").count({"normalized_name", "patient_key"}) == 1
+
+
+def test_the_full_history_shuffles_records_by_name_and_by_bucket_only(shuffles_of):
+    assert carrying(shuffles_of("scd2_full_history"), JOINED, "medication", "min") == 2

@@ -14,15 +14,15 @@ from wardlake.history.changes import BY_NAME, as_feed, latest_by_name, stored_de
 from wardlake.lake import Lake, new_numbering
 from wardlake.operators import scd2
 from wardlake.operators.compact import compactly
-from wardlake.operators.joins import likely_matches, lookup, split_hot_keys
+from wardlake.operators.joins import likely_matches, lookup, per_key, split_hot_keys
 from wardlake.operators.ranking import number_rows
 from wardlake.operators.rows import count_each, first_per_group
 from wardlake.operators.scd2 import ACTION, CHANGE_ID, Action
 from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, VERSION_SCHEMA
 from wardlake.session import run_together
 from wardlake.silver.cleaning import with_normalized_name
-from wardlake.silver.keys import sequence_keys
-from wardlake.sources.scratch import materialize, measure
+from wardlake.silver.keys import distinct_names, sequence_keys
+from wardlake.sources.scratch import measure
 
 log = logging.getLogger(__name__)
 
@@ -83,10 +83,13 @@ def load_latest(lake: Lake, records: DataFrame) -> int:
 
 def load_full_history(lake: Lake, records: DataFrame) -> int:
     """Like `load_latest`, but with a version for every day on which a patient was admitted."""
-    named = with_normalized_name(records)
-    versions = materialize(scd2.full_history(named, BY_NAME, "admission_date"))
-    registry = sequence_keys(scd2.current_versions(versions).select(NORMALIZED_NAME))
-    return _load(lake, versions.join(registry, NORMALIZED_NAME), registry)
+    registry = sequence_keys(distinct_names(records))
+
+    def keyed_versions(named: DataFrame) -> DataFrame:
+        return scd2.full_history(named, BY_NAME, "admission_date").join(registry, NORMALIZED_NAME)
+
+    versions = per_key(with_normalized_name(records), NORMALIZED_NAME, keyed_versions)
+    return _load(lake, versions, registry)
 
 
 def merge_changes(lake: Lake, changes: DataFrame) -> MergeResult:

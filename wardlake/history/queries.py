@@ -29,7 +29,7 @@ def silver_scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a patient table with a version for every day of admission."""
     lake = Lake.temporary(spark)
-    jobs.load_full_history(lake, valid_admissions(spark, data_dir))
+    jobs.load_full_history(lake, materialize(valid_admissions(spark, data_dir)))
     return lake.patient_scd.read()
 
 
