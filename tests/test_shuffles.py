@@ -134,3 +134,7 @@ def test_a_feed_meets_the_registry_once(shuffles_of):
 
 def test_the_full_history_shuffles_records_by_name_and_by_bucket_only(shuffles_of):
     assert carrying(shuffles_of("scd2_full_history"), JOINED, "medication", "min") == 2
+
+
+def test_a_lookup_by_day_joins_whole_records_once(shuffles_of):
+    assert carrying(shuffles_of("scd2_asof_lookup"), "room_number") == 1

@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from wardlake.functions.names import normalize
 from wardlake.operators import scd2
-from wardlake.schema import PATIENT_KEY, PATIENTS, RECORD_COLUMNS
+from wardlake.operators.compact import compactly
+from wardlake.operators.joins import lookup
+from wardlake.schema import NORMALIZED_NAME, PATIENT_KEY, PATIENTS, RECORD_COLUMNS
+from wardlake.silver.cleaning import with_normalized_name
+from wardlake.silver.keys import with_keys
+from wardlake.sources.scratch import materialize
 
 FIRST_KEY = "P00001"
 
@@ -22,5 +28,19 @@ def billing_history(history: DataFrame, key: str) -> DataFrame:
 
 def with_version_at_admission(keyed_records: DataFrame, history: DataFrame) -> DataFrame:
     """Add the start, hospital and insurer of the version in force on the day of admission."""
-    records = keyed_records.select(*RECORD_COLUMNS, PATIENT_KEY)
+    present = [name for name in RECORD_COLUMNS if name in keyed_records.columns]
+    records = keyed_records.select(*present, PATIENT_KEY)
     return scd2.as_of(records, history, PATIENTS, "admission_date", _VERSION_COLUMNS)
+
+
+def with_key_and_version(records: DataFrame, registry: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to stored `records` their registry key and the columns of `with_version_at_admission`.
+
+    Both depend on name and day alone and are found for these, so records are shuffled only once.
+    """
+    visits = records.select(normalize("name").alias("name"), "admission_date").distinct()
+    keyed = materialize(with_keys(visits, registry).dropna(subset=PATIENT_KEY))
+    found = with_version_at_admission(keyed, history).withColumnRenamed("name", NORMALIZED_NAME)
+    on = [NORMALIZED_NAME, "admission_date"]
+    joined = compactly(with_normalized_name(records), on, lambda x: lookup(x, found, on, "left"))
+    return joined.drop(NORMALIZED_NAME)

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.history import jobs
 from wardlake.history.changes import detect_changes
 from wardlake.history.inputs import lake_with_history, patient_changes, patient_history
-from wardlake.history.lookups import FIRST_KEY, billing_history, with_version_at_admission
+from wardlake.history.lookups import FIRST_KEY, billing_history, with_key_and_version
 from wardlake.history.registry import registry_mismatches
 from wardlake.lake import Lake
 from wardlake.operators import scd2
 from wardlake.operators.joins import lookup
 from wardlake.schema import PATIENTS
 from wardlake.silver.inputs import clean_admissions, valid_admissions
-from wardlake.silver.keys import with_keys
 from wardlake.sources.inputs import read_input
 from wardlake.sources.scratch import materialize
 
@@ -105,8 +104,8 @@ def scd2_snapshot_at_date(
 def scd2_asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean admission beside what the patient table said on its day of admission."""
     registry = read_input(spark, data_dir, "patient_registry")
-    keyed = with_keys(materialize(clean_admissions(spark, data_dir)), registry)
-    return with_version_at_admission(keyed, patient_history(spark, data_dir))
+    admissions = materialize(clean_admissions(spark, data_dir))
+    return with_key_and_version(admissions, registry, patient_history(spark, data_dir))
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
